@@ -1,0 +1,43 @@
+"""Repeatable random columns.
+
+A draw is a hash of a seed, a stream name and the columns that identify the row. Unlike ``rand``,
+it does not depend on partitioning or row order, so a retried task draws the same values.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+class Draws:
+    """Independent random streams for the rows that ``identity`` tells apart."""
+
+    def __init__(self, seed: int, *identity: Column | str):
+        self._source = (F.lit(seed), *identity)
+
+    def uniform(self, stream: str) -> Column:
+        """A double strictly between 0 and 1."""
+        bits = F.shiftrightunsigned(F.xxhash64(*self._source, F.lit(stream)), 12)
+        return (bits + 0.5) / 2.0**52
+
+    def integer(self, stream: str, below: int) -> Column:
+        return F.floor(self.uniform(stream) * below)
+
+    def normal(self, stream: str, mean: Column | float = 0.0, deviation: Column | float = 1.0) -> Column:
+        """A normal value, by the Box-Muller transform."""
+        radius = F.sqrt(-2.0 * F.ln(self.uniform(f"{stream}/radius")))
+        return radius * F.cos(self.uniform(f"{stream}/angle") * math.tau) * deviation + mean
+
+    def log_normal(self, stream: str, mean: float, deviation: float) -> Column:
+        return F.exp(self.normal(stream, mean, deviation))
+
+    def choice(self, stream: str, weights: Mapping[object, float]) -> Column:
+        """One of the keys of ``weights``, with chances in proportion to their values."""
+        point = self.uniform(stream) * sum(weights.values())
+        options = zip(weights, accumulate(weights.values()))
+        return F.coalesce(*(F.when(point < limit, value) for value, limit in options), F.lit([*weights][-1]))

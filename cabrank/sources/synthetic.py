@@ -1,0 +1,82 @@
+"""Seeded sample trips of any number, for filling a new warehouse and for load tests."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cabrank.functions.draws import Draws
+from cabrank.functions.numbers import clamp, flag
+from cabrank.functions.times import clock_time, is_night, plus_seconds
+from cabrank.functions.trips import PICKUP
+from cabrank.operators.cleaning import PLAUSIBLE, PLAUSIBLE_DURATION
+from cabrank.operators.skew import lookup
+from cabrank.operators.windows import with_totals_before
+from cabrank.operators.zones import AIRPORT, distinct_zones
+from cabrank.sources.files import materialize
+from cabrank.sources.schemas import TRIPS
+
+# What a sample trip looks like. Pairs are the mean and deviation of a normal draw.
+FIRST_PICKUP, PICKUPS_BEFORE = datetime(2015, 1, 1), datetime(2015, 6, 30)
+LOG_MILES = (0.8, 0.8)
+MINUTES_PER_MILE, EXTRA_MINUTES = 4.0, (5.0, 3.0)
+FARE_PER_MILE, BASE_FARE = 2.5, (3.0, 1.5)
+PASSENGER_SHARES = {1: 0.60, 2: 0.20, 3: 0.12, 4: 0.08}
+TIP_RATIO, NIGHT_BONUS, AIRPORT_BONUS, TIP_RATIO_RANGE = (0.15, 0.08), 0.05, 0.08, (0.0, 0.5)
+SURCHARGES = (0.0, 0.5, 1.0)
+DEGREES_FROM_CENTRE = 0.005
+
+_ROWS_PER_TASK = 2_000_000
+
+
+def sample_trips(zones: DataFrame, count: int, seed: int = 42) -> DataFrame:
+    """``count`` trips between uniformly chosen zones. The same arguments give the same rows.
+
+    The airport bonus goes to a random share of trips, equal to the airports' share of the zones.
+    It is thus noise to a model, and the pickup hour is the only thing that predicts a tip ratio.
+    """
+    spark = zones.sparkSession
+    places = materialize(_numbered(zones))
+    zone_count, airports = places.agg(F.count("*"), F.count_if(F.col("zone_type") == AIRPORT)).first()
+    if not zone_count:
+        raise ValueError("sample trips need at least one zone")
+
+    draws = Draws(seed, "id")
+    trips = spark.range(0, count, 1, max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK))
+    for end in ("pickup", "dropoff"):
+        placed = lookup(trips.withColumn("number", draws.integer(end, zone_count)), places, ["number"])
+        position = (
+            draws.normal(f"{end}_{axis}", F.col(f"centre_{axis}"), DEGREES_FROM_CENTRE).alias(f"{end}_{axis}")
+            for axis in ("lon", "lat")
+        )
+        trips = placed.select(*trips.columns, F.col("zone_id").alias(f"{end}_zone_id"), *position)
+    for name, value in _measures(draws, airports / zone_count).items():
+        trips = trips.withColumn(name, value)
+    return trips.select(*(F.col(name).cast(kind) for name, kind in TRIPS.items()))
+
+
+def _numbered(zones: DataFrame) -> DataFrame:
+    """The distinct zones with a gapless ``number`` from 0."""
+    places = distinct_zones(zones, "zone_type", "centre_lon", "centre_lat")
+    places = places.withColumns({"draw": F.xxhash64("zone_id"), "one": F.lit(1)})
+    return with_totals_before(places, [], F.shiftright("draw", 50), ["draw", "zone_id"], {"number": "one"})
+
+
+def _measures(draws: Draws, airport_share: float) -> dict[str, Column]:
+    """The remaining columns, each of which may use those before it."""
+    miles, fare = F.col("trip_distance"), F.col("fare_amount")
+    span = int((PICKUPS_BEFORE - FIRST_PICKUP).total_seconds())
+    seconds = F.floor((miles * MINUTES_PER_MILE + draws.normal("duration", *EXTRA_MINUTES)) * 60)
+    bonus = is_night(PICKUP) * NIGHT_BONUS + flag(draws.uniform("airport") < airport_share) * AIRPORT_BONUS
+    ratio = clamp(draws.normal("tip", *TIP_RATIO) + bonus, *TIP_RATIO_RANGE)
+    return {
+        PICKUP: plus_seconds(clock_time(FIRST_PICKUP), draws.integer("time", span)),
+        "trip_distance": clamp(draws.log_normal("distance", *LOG_MILES), *PLAUSIBLE["trip_distance"]),
+        "dropoff_datetime": plus_seconds(PICKUP, clamp(seconds, *PLAUSIBLE_DURATION)),
+        "passenger_count": draws.choice("passengers", PASSENGER_SHARES),
+        "fare_amount": clamp(miles * FARE_PER_MILE + draws.normal("fare", *BASE_FARE), *PLAUSIBLE["fare_amount"]),
+        "tip_amount": clamp(fare * ratio, *PLAUSIBLE["tip_amount"]),
+        "total_amount": fare + F.col("tip_amount") + draws.choice("surcharge", dict.fromkeys(SURCHARGES, 1)),
+    }
