@@ -36,7 +36,8 @@ def plus_seconds(time: Column | str, seconds: Column | str) -> Column:
 
 def whole_seconds(time: Column | str) -> Column:
     """The time with any fraction of a second cut off."""
-    return plus_seconds(time, -(F.extract(F.lit("SECOND"), time) % 1))
+    origin = clock_time(datetime.min)
+    return plus_seconds(origin, seconds_between(origin, time))
 
 
 def year_month(time: Column | str) -> Column:

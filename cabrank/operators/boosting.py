@@ -3,16 +3,20 @@
 MLlib's boosted trees do not fit here: they reject nulls, cannot stop on AUC or wait out a plateau,
 have a different shape from the stored models, and cost one job per level of every tree.
 
-Training is a sequence of Spark aggregations:
+Training is a sequence of Spark aggregations, and only their sums leave the executors:
 
 1. Split the examples, and choose candidate borders from the training rows' value counts.
 2. Group the rows that lie between the same borders. With a handful of features this leaves a table
    whose size is set by the borders, not by the data.
-3. Run one pass over those groups per tree. Executors sum gradient histograms; the sums pick splits.
-4. Every ``patience`` trees, measure the exact held-out AUC of each new tree and decide whether to stop.
+3. Run one pass over the groups per tree. It sums gradient histograms, which pick the splits, and a
+   histogram of scores, which gives the loss and the held-out AUC.
+
+Leaf values are whole multiples of a small step. Scores are therefore integers, a histogram of them
+is a complete ranking, and the AUC is exact without a sort. The result depends on the rows and the
+seed, not on their order or partitioning.
 
 Splits and leaves use the second-order rule of Chen and Guestrin, "XGBoost: A Scalable Tree Boosting
-System" (KDD 2016). The result depends on the rows and the seed, not on their order or partitioning.
+System" (KDD 2016).
 """
 
 from __future__ import annotations
@@ -21,7 +25,6 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +32,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import sums, total
-from cabrank.operators.ensemble import Ensemble, Tree, feature_matrix, group_by_borders
-from cabrank.operators.metrics import auc_by_tree, stopping_point
+from cabrank.operators.ensemble import Ensemble, Router, Tree, feature_matrix, group_by_borders
+from cabrank.operators.metrics import CLASS_COUNTS, histogram_auc, stopping_point
 from cabrank.operators.shards import Shards
 from cabrank.operators.splitting import SEED, TEST_SHARE, split_counts
 from cabrank.sources.files import materialize
 
+# The unit of leaf values, in log-odds.
+STEP = 2.0**-12
+
+# Gradients are kept on this grid, so that their sums are exact in any order.
+_GRADIENT_GRID = 2.0**20
+
 # Every number exceeds this border and null does not, so a tree can single out missing values.
 _NULL_BORDER = float(np.finfo(np.float32).min)
 
 # Values are counted at this many significant bits, which leaves under 40,000 per feature.
 _BORDER_BITS = 7
 
-# Gradients are kept on this grid, so that their sums are exact in any order.
-_GRID = 2.0**20
+# Cached scores are brought up to date after this many trees; in between, a pass adds the newer ones.
+_TREES_PER_REFRESH = 16
+
+# The largest move of a leaf, before the learning rate. It also bounds the score histogram.
+_MAX_MOVE = 4.0
+
+_TRAIN_COUNTS = ("train_positives", "train_negatives")
 
-_COUNTS = ("train_positives", "train_negatives", "positives", "negatives")
+# The groups with training rows and the groups with held-out rows, each as four arrays: the bin in
+# every feature, the score in steps, the positives and the negatives.
+_Shard = list[tuple[np.ndarray, ...]]
 
 
 @dataclass(frozen=True)
@@ -80,42 +96,39 @@ def train_classifier(
     examples: DataFrame, features: Sequence[str], label: str, options: BoostingOptions = BoostingOptions()
 ) -> Training:
     """Train on numeric ``features``, which may be null, and a 0/1 ``label``."""
-    features = tuple(features)
     examples = examples.select(*(F.col(name).cast("float") for name in features), label)
     counted = materialize(split_counts(examples, label, options.test_share, options.seed))
     borders = candidate_borders(counted, features, "train", options.borders_per_feature)
     counts = [F.col(side) * share for side in ("train", "test") for share in (F.col(label), 1 - F.col(label))]
-    measures = (total(count).alias(name) for count, name in zip(counts, _COUNTS))
+    names = (*_TRAIN_COUNTS, *CLASS_COUNTS)
+    measures = (total(count).alias(name) for count, name in zip(counts, names))
     groups = materialize(group_by_borders(counted, borders, *measures))
 
-    train_positives, train_negatives, test_positives, test_negatives = groups.agg(*sums(*_COUNTS)).first()
-    train_rows = train_positives + train_negatives
-    if not train_rows:
+    train_positives, train_negatives, test_positives, test_negatives = groups.agg(*sums(*names)).first()
+    if not train_positives + train_negatives:
         raise ValueError("there are no rows to train on")
-    training = groups.where("train_positives + train_negatives > 0").select(*features, *_COUNTS[:2])
-    held_out = groups.where("positives + negatives > 0").select(*features, *_COUNTS[2:])
-    prior = math.log((train_positives + 0.5) / (train_negatives + 0.5))
+    prior = round(math.log((train_positives + 0.5) / (train_negatives + 0.5)) / STEP)
 
-    trees, losses, areas = [], [], []
-    best = seen = 0
     cuts = list(borders.values())
-    with Shards(training, partial(_decode, cuts)) as shards:
-        growing = _grow(shards, cuts, prior, options)
-        while len(trees) < options.max_trees and seen - best < options.patience:
-            wanted = min(max(len(trees), options.patience) + options.patience, options.max_trees)
-            for tree, loss in islice(growing, wanted - len(trees)):
-                trees.append(tree)
-                losses.append(loss / train_rows)
-            areas += auc_by_tree(held_out, Ensemble(features, tuple(trees)), skip=len(areas))
+    trees, losses, areas = [], [], []
+    with Shards(groups, partial(_decode, cuts)) as shards:
+        for tree, loss, area in _grow(shards, [len(own) for own in cuts], prior, options):
+            real_borders = tuple(cuts[feature][cut] for feature, cut in zip(tree.features, tree.borders))
+            start = 0 if trees else prior
+            trees.append(Tree(tree.features, real_borders, tuple((start + n) * STEP for n in tree.leaves)))
+            losses.append(loss)
+            areas.append(area)
             best, seen = stopping_point(areas, options.patience)
+            if seen >= min(best + options.patience, options.max_trees):
+                break
     return Training(
-        model=Ensemble(features, tuple(trees[:best])),
-        train_rows=train_rows,
+        model=Ensemble(tuple(features), tuple(trees[:best])),
+        train_rows=train_positives + train_negatives,
         test_rows=test_positives + test_negatives,
         positives=train_positives + test_positives,
-        train_losses=losses[:seen],
-        test_areas=areas[:seen],
-        held_out=held_out,
+        train_losses=losses,
+        test_areas=areas,
+        held_out=groups.where("positives + negatives > 0").drop(*_TRAIN_COUNTS),
     )
 
 
@@ -127,8 +140,8 @@ def candidate_borders(
     They come from exact counts of coarsened values. A quantile sketch would depend on row order.
     """
     values = rows.where(F.col(weight) > 0).unpivot(weight, list(features), "feature", "value")
-    step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs("value"))) + 1 - _BORDER_BITS)
-    coarse = F.coalesce(F.ceil(F.col("value") / step) * step, F.lit(0.0))
+    unit = F.pow(F.lit(2.0), F.floor(F.log2(F.abs("value"))) + 1 - _BORDER_BITS)
+    coarse = F.coalesce(F.ceil(F.col("value") / unit) * unit, F.lit(0.0))
     counts = (
         values.where(F.abs("value") < math.inf)
         .groupBy("feature", coarse.alias("value"))
@@ -141,79 +154,95 @@ def candidate_borders(
         chosen = np.arange(len(own) - 1)
         if len(own) > limit:
             reached = own["weight"].cumsum().to_numpy()
-            chosen = np.intersect1d(chosen, np.searchsorted(reached, reached[-1] * np.arange(1, limit) / limit))
+            quantiles = np.searchsorted(reached, reached[-1] * np.arange(1, limit) / limit)
+            chosen = np.intersect1d(chosen, quantiles)
         borders[name] += [value for value in own["value"].iloc[chosen] if value > _NULL_BORDER]
     return borders
 
 
-def _decode(borders: list[list[float]], batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    *features, positives, negatives = batch.columns
-    inputs = feature_matrix(features)
-    bins = np.array([np.searchsorted(np.float32(cuts), row) for cuts, row in zip(borders, inputs)], np.uint16)
-    return inputs, bins, positives.to_numpy().astype(float), negatives.to_numpy().astype(float)
+def _decode(borders: list[list[float]], rows: pa.Table) -> _Shard:
+    inputs = feature_matrix(rows.columns[: len(borders)])
+    bins = np.array([np.searchsorted(np.float32(cuts), values) for cuts, values in zip(borders, inputs)])
+    bins = bins.astype(np.min_scalar_type(max(map(len, borders))))
+    shard = []
+    for names in (_TRAIN_COUNTS, CLASS_COUNTS):
+        counts = np.array([rows[name].to_numpy() for name in names], np.float64)
+        present = counts.any(axis=0)
+        scores = np.zeros(present.sum(), np.int32)
+        shard.append((bins.compress(present, axis=1), scores, *counts.compress(present, axis=1)))
+    return shard
+
+
+def _with_trees(trees: Sequence[Tree], shard: _Shard) -> _Shard:
+    return [(bins, sum(map(Router(bins).values, trees), scores), *counts) for bins, scores, *counts in shard]
 
 
 def _grow(
-    shards: Shards, borders: list[list[float]], prior: float, options: BoostingOptions
-) -> Iterator[tuple[Tree, float]]:
-    """Yield trees without end, each with the total training loss after it.
+    shards: Shards, cuts: list[int], prior: int, options: BoostingOptions
+) -> Iterator[tuple[Tree, float, float | None]]:
+    """Yield trees over bins and steps without end, each with the loss and held-out AUC after it.
 
     Growing one tree at a time would take a pass per level. Instead ``depth`` drafts are under way
     at once, one level apart, and each pass extends them all and completes the oldest. Upper levels
     are thus chosen a few small steps early, while leaf values always use up-to-date gradients.
     """
     random = np.random.default_rng(options.seed)
-    width = max(map(len, borders)) + 1
-    trees: list[Tree] = []
-    drafts: list[Tree] = []
+    pending, drafts, finished = [Tree(leaves=(prior,))], [], None
+    scores = range(prior, prior + 1)
     while True:
+        if len(pending) >= _TREES_PER_REFRESH:
+            shards.update(partial(_with_trees, pending))
+            pending = []
         drafts.append(Tree())
-        start = 0.0 if trees else prior
-        loss, *histograms = shards.sum(partial(_histograms, start, trees, drafts, width))
-        if trees:
-            yield trees[-1], float(loss)
-        drafts = [_deepen(*pair, borders, options, random) for pair in zip(drafts, histograms)]
+        training, held_out, *histograms = shards.sum(partial(_histograms, pending, drafts, scores, max(cuts) + 1))
+        if finished:
+            log_odds = np.arange(scores.start, scores.stop) * STEP
+            loss = np.average(np.logaddexp(0.0, [-log_odds, log_odds]), weights=training)
+            yield finished, float(loss), histogram_auc(*held_out)
+        drafts = [_deepen(*pair, cuts, options, random) for pair in zip(drafts, histograms)]
         if len(drafts) == options.depth:
-            done = drafts.pop(0)
-            trees.append(done._replace(leaves=tuple(start + leaf for leaf in done.leaves)))
+            finished = drafts.pop(0)
+            pending.append(finished)
+            taken = np.flatnonzero((training + held_out).any(axis=0)) + scores.start
+            scores = range(taken[0] + min(finished.leaves), taken[-1] + max(finished.leaves) + 1)
 
 
 def _histograms(
-    start: float, trees: list[Tree], drafts: list[Tree], width: int, shard: tuple[np.ndarray, ...]
+    pending: list[Tree], drafts: list[Tree], scores: range, width: int, shard: _Shard
 ) -> list[np.ndarray]:
-    """A shard's loss and, per draft, its sums indexed by (gradient or curvature, feature, leaf, bin)."""
-    inputs, bins, positives, negatives = shard
-    log_odds = sum((tree.values(inputs) for tree in trees), np.full(len(positives), start))
-    rows, surprise = positives + negatives, np.logaddexp(0.0, -log_odds)
-    chance = np.exp(-surprise)
-    gradient = positives - rows * np.rint(chance * _GRID) / _GRID
-    curvature = rows * np.rint(chance * (1.0 - chance) * _GRID) / _GRID
-
-    results = [np.sum(rows * surprise + negatives * log_odds)]
+    """A shard's training and held-out counts by (class, score), then one array per draft.
+
+    A draft's sums are indexed by (gradient or curvature, feature, leaf, bin).
+    """
+    shard = _with_trees(pending, shard)
+    results = [np.array([np.bincount(own - scores.start, n, len(scores)) for n in counts]) for _, own, *counts in shard]
+
+    bins, own_scores, positives, negatives = shard[0]
+    chance = np.exp(-np.logaddexp(0.0, -np.arange(scores.start, scores.stop) * STEP))
+    per_row = np.rint(np.array([chance, chance * (1.0 - chance)]) * _GRADIENT_GRID) / _GRADIENT_GRID
+    expected, curvature = per_row.take(own_scores - scores.start, axis=1) * (positives + negatives)
+    gradient, router = positives - expected, Router(bins)
     for draft in drafts:
-        leaves = 2 ** len(draft.features)
-        slots = draft.leaf_numbers(inputs).astype(np.intp) * width + bins
-        totals = [[np.bincount(slot, weights, leaves * width) for slot in slots] for weights in (gradient, curvature)]
-        results.append(np.reshape(totals, (2, len(bins), leaves, width)))
+        size = 2 ** len(draft.features) * width
+        first_slot = router.leaf_numbers(draft).astype(np.intp) * width
+        slots = (first_slot + feature_bins for feature_bins in bins)
+        totals = [[np.bincount(slot, values, size) for values in (gradient, curvature)] for slot in slots]
+        results.append(np.stack(totals, axis=1).reshape(2, len(bins), -1, width))
     return results
 
 
 def _deepen(
-    draft: Tree,
-    histogram: np.ndarray,
-    borders: list[list[float]],
-    options: BoostingOptions,
-    random: np.random.Generator,
+    draft: Tree, histogram: np.ndarray, cuts: list[int], options: BoostingOptions, random: np.random.Generator
 ) -> Tree:
     """The draft with the level added that lowers the loss most, and leaf values to match."""
     below = histogram.cumsum(axis=3)
     gradient, curvature = np.concatenate([below, below[..., -1:] - below], axis=2)
-    steps = gradient / (curvature + options.leaf_penalty)
-    gains = (gradient * steps).sum(axis=1)
+    moves = np.clip(gradient / (curvature + options.leaf_penalty), -_MAX_MOVE, _MAX_MOVE)
+    gains = (gradient * moves).sum(axis=1)
     # Noise about the size of a chance gain keeps drafts that see the same gradients from being alike.
     gains += random.standard_normal(gains.shape)
-    for feature, cuts in enumerate(borders):
-        gains[feature, len(cuts) :] = -np.inf
+    for feature, count in enumerate(cuts):
+        gains[feature, count:] = -np.inf
     feature, cut = map(int, np.unravel_index(gains.argmax(), gains.shape))
-    leaves = options.learning_rate * steps[feature, :, cut]
-    return Tree((*draft.features, feature), (*draft.borders, borders[feature][cut]), tuple(leaves.tolist()))
+    leaves = np.rint(moves[feature, :, cut] * options.learning_rate / STEP).astype(int)
+    return Tree((*draft.features, feature), (*draft.borders, cut), tuple(leaves.tolist()))

@@ -17,22 +17,25 @@ from cabrank.operators.matrices import directions, unit_rows
 from cabrank.operators.shards import Shards
 
 # Centres are fitted to a random share of a large table; more vectors per centre add little.
-VECTORS_PER_CENTRE = 128
+VECTORS_PER_CENTRE = 40
+_MIN_SHARE = 2_000
 
 # Directions are added on this grid, so that their sums are exact in any order.
 _GRID = 2.0**24
 
 
-def random_vectors(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
-    """The directions of up to ``count`` distinct vectors, in a repeatable random order."""
-    draw = F.xxhash64(F.lit(seed), "vector").alias("draw")
-    chosen = vectors.select("vector").distinct().orderBy(draw).limit(count)
-    return directions(chosen.toArrow()["vector"])
+def _random_share(items: DataFrame, ids: int, wanted: int, seed: int) -> DataFrame:
+    """The distinct vectors of about ``wanted`` of the table's ``ids`` items."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "item_id"), max(ids, 1))
+    return items.where(draw < max(wanted, _MIN_SHARE)).select("vector").distinct()
 
 
-def similarities(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Cosine similarities, rounded so that equal vectors get equal values wherever they are in a batch."""
-    return np.round(vectors @ centres.T, 9)
+def random_directions(items: DataFrame, ids: int, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` distinct directions, in a repeatable random order, from a table of ``ids`` items."""
+    drawn = _random_share(items, ids, 2 * count, seed).withColumn("draw", F.xxhash64(F.lit(seed), "vector"))
+    chosen = directions(drawn.orderBy("draw").limit(count).toArrow()["vector"])
+    one_of_each = {row.tobytes(): position for position, row in enumerate(chosen.round(6))}
+    return chosen[list(one_of_each.values())]
 
 
 def sums_by_cell(vectors: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,30 +54,29 @@ def spread_over(cells: int, sums: tuple[np.ndarray, np.ndarray]) -> list[np.ndar
 
 
 def nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    pieces = np.array_split(vectors, len(vectors) * len(centres) // (1 << 22) + 1)
-    return np.concatenate([similarities(piece, centres).argmax(axis=1) for piece in pieces])
+    pieces = np.array_split(vectors, len(vectors) * len(centres) // (1 << 19) + 1)
+    return np.concatenate([(piece @ centres.T).argmax(axis=1) for piece in pieces])
 
 
-def training_share(vectors: DataFrame, rows: int, centres: int, seed: int) -> DataFrame:
-    """A repeatable random share of a table of ``rows`` vectors that is enough to fit the centres."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "item_id"), max(rows, 1))
-    return vectors.where(draw < centres * VECTORS_PER_CENTRE).select("vector")
+def refine_centres(items: DataFrame, ids: int, start: np.ndarray, seed: int, iterations: int = 4) -> np.ndarray:
+    """Move unit-length centres towards the clusters of the items, one Spark pass per iteration."""
 
-
-def fit_centres(vectors: DataFrame, start: np.ndarray, iterations: int = 4) -> np.ndarray:
-    """Move unit-length centres towards the clusters of ``vectors``, one Spark pass per iteration."""
-
-    def decode(batch: pa.RecordBatch) -> np.ndarray:
-        return directions(batch["vector"]).astype(np.float32)
+    def decode(rows: pa.Table) -> np.ndarray:
+        return directions(rows["vector"]).astype(np.float32)
 
     centres = start
-    with Shards(vectors.select("vector").distinct(), decode) as shards:
-        for _ in range(iterations):
+    with Shards(_random_share(items, ids, len(start) * VECTORS_PER_CENTRE, seed), decode) as shards:
+        for _ in range(iterations if len(start) else 0):
             (totals,) = shards.sum(partial(_reassign, centres))
             centres = np.where(totals.any(axis=1, keepdims=True), unit_rows(totals), centres)
     return centres
 
 
+def fit_centres(items: DataFrame, ids: int, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` cluster centres of a table with ``ids`` items, each with a usable ``vector``."""
+    return refine_centres(items, ids, random_directions(items, ids, count, seed), seed)
+
+
 def _reassign(centres: np.ndarray, shard: np.ndarray) -> list[np.ndarray]:
     vectors = shard.astype(np.float64)
     return spread_over(len(centres), sums_by_cell(vectors, nearest_cells(vectors, centres)))

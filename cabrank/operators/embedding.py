@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from importlib.util import find_spec
 
 import numpy as np
 import pandas as pd
@@ -17,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabrank.functions.draws import Draws
-from cabrank.functions.vectors import DIMENSIONS, unit_vector
+from cabrank.functions.vectors import DIMENSIONS
 from cabrank.operators.matrices import to_vectors, unit_rows
 
 Encoder = Callable[[list[str]], np.ndarray]
 
+_TEXTS_PER_CALL = 512
+
 
 @dataclass(frozen=True)
 class WordHashEncoder:
@@ -82,6 +84,10 @@ class SentenceModelEncoder:
 
     model: str = "all-MiniLM-L6-v2"
 
+    @staticmethod
+    def is_installed() -> bool:
+        return find_spec("sentence_transformers") is not None
+
     @cached_property
     def _loaded(self):
         from sentence_transformers import SentenceTransformer
@@ -115,13 +121,14 @@ def embed(text: Column | str, encoder: Encoder = WordHashEncoder(), dimensions:
     def embedding(texts: pa.Array) -> pa.Array:
         distinct = pc.unique(texts.filter(pc.not_equal(texts, "")))
         vectors = np.zeros((len(distinct) + 1, dimensions), np.float32)
-        if len(distinct):
-            encoded = np.asarray(encoder(distinct.to_pylist()), np.float32)
-            if encoded.shape != (len(distinct), dimensions):
-                raise ValueError(f"expected {len(distinct)} vectors of {dimensions} values, got {encoded.shape}")
+        for start in range(0, len(distinct), _TEXTS_PER_CALL):
+            some = distinct[start : start + _TEXTS_PER_CALL].to_pylist()
+            encoded = np.asarray(encoder(some), np.float32)
+            if encoded.shape != (len(some), dimensions):
+                raise ValueError(f"expected {len(some)} vectors of {dimensions} values, got {encoded.shape}")
             if not np.isfinite(encoded).all():
                 raise ValueError("the encoder returned values that are not finite")
-            vectors[:-1] = encoded
+            vectors[start : start + len(some)] = encoded
         return to_vectors(vectors[pc.index_in(texts, distinct).fill_null(-1).to_numpy()])
 
     return embedding(text)
@@ -132,11 +139,15 @@ def grouped_random_vector(
 ) -> Column:
     """A unit vector scattered around its group's random centre. The null group's centre is zero."""
 
-    def element(position: Column) -> Column:
-        centre = Draws(seed, group, position).normal("centre", deviation=centre_deviation)
-        noise = Draws(seed, identity, position).normal("noise", deviation=noise_deviation)
-        return F.when(group.isNull(), 0.0).otherwise(centre) + noise
+    def normals(seeds: pa.Array) -> np.ndarray:
+        """Standard normal values that depend on the seed alone, by the Box-Muller transform."""
+        counters = seeds.to_numpy()[:, None] + np.arange(2 * dimensions)
+        uniform = ((pd.util.hash_array(counters.ravel()) >> 12) + 0.5).reshape(counters.shape) / 2.0**52
+        return np.sqrt(-2.0 * np.log(uniform[:, :dimensions])) * np.cos(2.0 * np.pi * uniform[:, dimensions:])
+
+    @F.arrow_udf("array<float>")
+    def scatter(centre: pa.Array, centre_scale: pa.Array, own: pa.Array, own_scale: pa.Array) -> pa.Array:
+        return to_vectors(unit_rows(normals(centre) * np.c_[centre_scale] + normals(own) * np.c_[own_scale]))
 
-    scattered = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), element)
-    # Binding the vector to a lambda variable draws it once, although scaling reads it twice.
-    return F.transform(F.array(scattered), lambda vector: unit_vector(vector))[0]
+    centre_scale = F.when(group.isNull(), 0.0).otherwise(centre_deviation)
+    return scatter(F.xxhash64(F.lit(seed), group), centre_scale, F.xxhash64(identity, F.lit(seed)), noise_deviation)

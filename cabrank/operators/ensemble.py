@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,16 +28,30 @@ class Tree(NamedTuple):
     borders: tuple[float, ...] = ()
     leaves: tuple[float, ...] = ()
 
-    def leaf_numbers(self, inputs: np.ndarray) -> np.ndarray:
-        """The leaf of each column of ``inputs``. NaN stands for null and exceeds no border."""
-        numbers = np.zeros(inputs.shape[1], np.min_scalar_type(2 ** len(self.features) - 1))
-        for feature, border in zip(self.features[::-1], self.borders[::-1]):
-            numbers += numbers
-            numbers += (inputs[feature] > np.float32(border)).view(np.uint8)
+
+class Router:
+    """Sends the columns of a matrix, which has one row per feature, down any number of trees.
+
+    NaN stands for null and exceeds no border. Trees repeat each other's tests, so each is done once.
+    """
+
+    def __init__(self, inputs: np.ndarray):
+        self._inputs = inputs
+        self._digits: dict[tuple[int, int, float], np.ndarray] = {}
+
+    def leaf_numbers(self, tree: Tree) -> np.ndarray:
+        numbers = np.zeros(self._inputs.shape[1], np.min_scalar_type(2 ** len(tree.features) - 1))
+        for test in zip(count(), tree.features, tree.borders):
+            if test not in self._digits:
+                level, feature, border = test
+                exceeds = self._inputs[feature] > border
+                self._digits[test] = exceeds.astype(np.min_scalar_type(2**level)) * 2**level
+            numbers += self._digits[test]
         return numbers
 
-    def values(self, inputs: np.ndarray) -> np.ndarray:
-        return np.take(self.leaves, self.leaf_numbers(inputs))
+    def values(self, tree: Tree) -> np.ndarray:
+        # Leaf numbers are always in range; clipping is merely the fastest mode of ``take``.
+        return np.array(tree.leaves).take(self.leaf_numbers(tree), mode="clip")
 
 
 @dataclass(frozen=True)
@@ -65,15 +80,12 @@ class Ensemble:
 
     def stages(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """The log-odds after each tree, for a matrix with one row per feature."""
-        log_odds = 0.0
-        for tree in self.trees:
-            log_odds = log_odds + tree.values(inputs)
-            yield log_odds
+        return accumulate(map(Router(inputs).values, self.trees))
 
     def evaluate(self, inputs: np.ndarray) -> np.ndarray:
         """The log-odds from all trees, for a matrix with one row per feature."""
         self._expect(len(inputs))
-        return sum((tree.values(inputs) for tree in self.trees), np.zeros(inputs.shape[1]))
+        return sum(map(Router(inputs).values, self.trees), np.zeros(inputs.shape[1]))
 
     def log_odds(self, *inputs: Column | str) -> Column:
         """The log-odds of each row. Inputs default to the columns named like the features."""
@@ -133,8 +145,8 @@ def group_by_borders(rows: DataFrame, borders: Mapping[str, Sequence[float]], *m
     and the number of groups is bounded by the borders however many rows there are. A group's
     feature value is the next border up, which scores exactly like its members.
     """
-    snapped = [F.expr(_next_border(f"`{name}`", [*cuts, math.inf])).alias(name) for name, cuts in borders.items()]
-    return rows.groupBy(*snapped).agg(*measures)
+    keys = {name: _next_border(f"`{name}`", [*cuts, math.inf]) for name, cuts in borders.items()}
+    return rows.groupBy(*(F.expr(sql).alias(name) for name, sql in keys.items())).agg(*measures)
 
 
 def _next_border(column: str, borders: Sequence[float]) -> str:

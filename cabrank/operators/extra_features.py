@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cabrank.functions.trips import PICKUP
 from cabrank.operators import clustering
 from cabrank.operators.matrices import directions, to_vectors
-from cabrank.operators.skew import lookup
 from cabrank.operators.windows import HOUR, Lag, Rolling, window_features
 from cabrank.operators.zones import searchable
 
@@ -32,26 +31,20 @@ def with_recent_history(trips: DataFrame) -> DataFrame:
     return window_features(hashed, PICKUP, [rolling], lag).drop("_tip_hash")
 
 
-def zone_anchors(zones: DataFrame, count: int = 4, seed: int = 42) -> dict[str, list[float]]:
-    """Feature names, each with a typical direction of the zone vectors: the centre of one cluster."""
-    items = searchable(zones)
-    sample = clustering.training_share(items, items.select("item_id").distinct().count(), count, seed)
-    start = clustering.random_vectors(sample, count, seed)
-    centres = clustering.fit_centres(sample, start) if len(start) else []
-    return {f"zone_likeness_{number}": centre.tolist() for number, centre in enumerate(centres)}
+def zone_anchors(zones: DataFrame, count: int = 4, seed: int = 42) -> list[list[float]]:
+    """A few typical directions of the usable zone vectors, each the centre of one cluster."""
+    distinct_ids = zones.select("zone_id").distinct().count()
+    return clustering.fit_centres(searchable(zones), distinct_ids, count, seed).tolist()
 
 
-def with_zone_likeness(trips: DataFrame, zones: DataFrame, anchors: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Add the cosine similarity of the pickup zone to each anchor; null without a usable zone vector."""
-    if not anchors:
-        return trips
-    centres = np.array(list(anchors.values()))
+def zone_likeness(zones: DataFrame, anchors: Sequence[Sequence[float]]) -> DataFrame:
+    """The cosine similarity of each usable zone to each anchor, as ``likeness_0``, ``likeness_1``, ..."""
+    centres = np.array(anchors)
 
     @F.arrow_udf("array<float>")
     def likeness(vectors: pa.Array) -> pa.Array:
-        return to_vectors(clustering.similarities(directions(vectors), centres))
+        return to_vectors(directions(vectors) @ centres.T)
 
     measured = searchable(zones).select("item_id", likeness("vector").alias("likeness"))
-    columns = (f"likeness[{position}] AS {name}" for position, name in enumerate(anchors))
-    per_zone = measured.selectExpr("item_id AS pickup_zone_id", *columns).dropDuplicates(["pickup_zone_id"])
-    return lookup(trips, per_zone, ["pickup_zone_id"])
+    columns = (f"likeness[{position}] AS likeness_{position}" for position in range(len(anchors)))
+    return measured.selectExpr("item_id AS zone_id", *columns)

@@ -1,4 +1,9 @@
-"""Moving vector columns between Arrow and NumPy inside a task."""
+"""Moving vector columns between Arrow and NumPy inside a task.
+
+A vector column is either ``array<float>`` or *packed*: the same floats as one binary value. Spark
+converts and writes arrays element by element but copies binary values whole, so vectors that are
+stored or passed on many times are packed first.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,10 @@ import pyarrow.compute as pc
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row per vector. The vectors must have equal sizes and no nulls."""
-    values = pc.list_flatten(vectors).to_numpy()
+    if pa.types.is_nested(vectors.type):
+        values = pc.list_flatten(vectors).to_numpy()
+    else:
+        values = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), "<f4")
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
@@ -29,3 +37,7 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     """The matrix rows as an ``array<float>`` column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+
+
+def pack(vectors: pa.Array) -> pa.Array:
+    return pa.array([row.tobytes() for row in to_matrix(vectors).astype("<f4", copy=False)], pa.binary())

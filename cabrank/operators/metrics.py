@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabrank.functions.numbers import rounded, scaled, sums, total
+from cabrank.functions.numbers import rounded, scaled, sums
 from cabrank.operators.ensemble import Ensemble, feature_matrix
 from cabrank.sources.inputs import local_frame
 
@@ -78,24 +78,27 @@ def roc_auc(tallies: DataFrame, by: Sequence[str] = (), also_sum: Sequence[str]
     return totals.withColumn("roc_auc", area).drop("_lead")
 
 
+def histogram_auc(positives: np.ndarray, negatives: np.ndarray) -> float | None:
+    """The ROC area from class counts per ascending score, worked out in unbounded integers."""
+    counts = np.array([positives, negatives], np.int64)
+    positives, negatives = counts[:, counts.any(axis=0)].astype(object)
+    twice_pairs = 2 * positives.sum() * negatives.sum()
+    return positives @ (2 * negatives.cumsum() - negatives) / twice_pairs if twice_pairs else None
+
+
 def approximate_roc_auc(tallies: DataFrame, tolerance: float = 0.002, bins: int = 4096) -> DataFrame:
     """The ROC area of probabilities from one histogram, guaranteed to be within ``tolerance``.
 
     Only pairs that share a bin but not a score can be misjudged, each by a half. If there are too
     many of those, the exact area is returned instead.
     """
-    histogram = tallies.groupBy(F.floor(F.col("score") * bins).alias("bin")).agg(
-        *sums(*CLASS_COUNTS), (F.min("score") < F.max("score")).alias("mixed")
-    )
-    positives = negatives = twice_right = doubtful = 0
-    for _, bin_positives, bin_negatives, mixed in sorted(histogram.collect()):
-        twice_right += bin_positives * (2 * negatives + bin_negatives)
-        doubtful += bin_positives * bin_negatives * mixed
-        positives, negatives = positives + bin_positives, negatives + bin_negatives
-    twice_pairs = 2 * positives * negatives
-    if doubtful > tolerance * twice_pairs:
+    mixed = (F.min("score") < F.max("score")).alias("mixed")
+    per_bin = tallies.groupBy(F.floor(F.col("score") * bins).alias("bin")).agg(*sums(*CLASS_COUNTS), mixed)
+    histogram = per_bin.toArrow().sort_by("bin")
+    positives, negatives, is_mixed = (histogram[name].to_numpy() for name in (*CLASS_COUNTS, "mixed"))
+    row = (int(positives.sum()), int(negatives.sum()), histogram_auc(positives, negatives))
+    if np.sum(0.5 * positives * negatives * is_mixed) > tolerance * row[0] * row[1]:
         return roc_auc(tallies)
-    row = (positives, negatives, twice_right / twice_pairs if twice_pairs else None)
     columns = {"positives": "bigint", "negatives": "bigint", "roc_auc": "double"}
     return local_frame(tallies.sparkSession, [row], columns)
 

@@ -9,7 +9,8 @@ bounded on both sides.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from cabrank.functions.numbers import rounded
 from cabrank.functions.vectors import DISTANCE_DECIMALS
-from cabrank.operators.matrices import directions, to_matrix, unit_rows
+from cabrank.operators.matrices import directions, pack, to_matrix
 from cabrank.operators.skew import lookup
 from cabrank.session import SHUFFLE_PARTITIONS, VECTOR_BLOCK_ROWS, VECTOR_LOOKUP_ROWS
 from cabrank.sources.files import materialize
@@ -30,6 +31,7 @@ NEIGHBOURS = 5
 _SCALE = 10**DISTANCE_DECIMALS
 _EXCLUDED = 3 * _SCALE
 _PAIRS_PER_PRODUCT = 1 << 20
+_PAIRS_PER_PIECE = 128
 
 
 def nearest(
@@ -54,10 +56,10 @@ def nearest(
     items without repeats. ``in_cells`` turns the probed cells into a filter that prunes the scan.
     """
     options = [name for name in ("radius", "label", "cells") if name in queries.columns]
-    queries = queries.select("query_id", "vector", *options)
+    queries = queries.selectExpr("query_id", "vector AS query_vector", *options)
     restricted_by = [name for name, option in (("label", "label"), ("cell", "cells")) if option in options]
     compared = [F.col("item_id").cast("bigint"), "vector", *restricted_by]
-    schema = StructType().add("query_id", queries.schema["query_id"].dataType)
+    schema = StructType([queries.schema["query_id"]]).toNullable()
     schema = schema.add("item_id", "long").add("distance", "double").add("matches", "long")
 
     limit = VECTOR_BLOCK_ROWS.of(queries.sparkSession)
@@ -120,7 +122,7 @@ def _scan_in_tiles(queries: DataFrame, items: DataFrame, k: int, schema: StructT
 
 def _shortlist(queries: pa.Table, batches: Iterable[pa.RecordBatch], k: int) -> pa.Table:
     """Each query's best ``k`` among some items. Its first row carries its number of matches."""
-    vectors = directions(queries["vector"])
+    vectors = directions(queries["query_vector"])
     best = np.empty((0, 3), np.int64)
     matches = np.zeros(len(vectors), np.int64)
     for batch in filter(len, batches):
@@ -195,35 +197,41 @@ def _leading(triples: np.ndarray, k: int) -> np.ndarray:
 def with_pair_distance(pairs: DataFrame, items: DataFrame, left: str, right: str) -> DataFrame:
     """Add the rounded ``distance`` between the two items that a row names; null if either is absent.
 
-    ``items`` has one usable ``vector`` per ``item_id``, and the two id columns are never null. Up to
-    a checked number of items, the vectors are broadcast and only ids pass through the tasks. Beyond
-    it, they are joined to the rows.
+    ``items`` has an ``item_id`` and a usable ``vector``, and may repeat rows. Up to a checked number
+    of items, the vectors are broadcast and only ids pass through the tasks. Beyond it, they are
+    joined to the rows.
     """
     spark = pairs.sparkSession
-    limit = VECTOR_LOOKUP_ROWS.of(spark)
-    table = items.select("item_id", "vector").limit(limit + 1).toArrow()
-    if table.num_rows <= limit:
-        shared = spark.sparkContext.broadcast(table.combine_chunks())
+    if items.count() <= VECTOR_LOOKUP_ROWS.of(spark):
+        table = items.select("item_id", "vector").toArrow()
+        shared = spark.sparkContext.broadcast((table["item_id"], to_matrix(table["vector"])))
 
         @F.arrow_udf("double")
-        def distance_by_id(*sides: pa.Array) -> pa.Array:
-            known = shared.value
-            return _distances(*(known["vector"].take(pc.index_in(ids, known["item_id"])) for ids in sides))
+        def by_id(*sides: pa.Array) -> pa.Array:
+            ids, matrix = shared.value
+            return _pair_distances([pc.index_in(side, ids) for side in sides], lambda rows: matrix[rows.to_numpy()])
 
-        return pairs.withColumn("distance", rounded(distance_by_id(left, right), DISTANCE_DECIMALS))
+        return pairs.withColumn("distance", rounded(by_id(left, right), DISTANCE_DECIMALS))
 
+    @F.arrow_udf("double")
+    def by_vector(*sides: pa.Array) -> pa.Array:
+        return _pair_distances(sides, to_matrix)
+
+    packed = items.select("item_id", F.arrow_udf(pack, "binary")("vector")).distinct()
     joined = pairs
     for side in (left, right):
-        vectors = items.select(F.col("item_id").alias(side), F.col("vector").alias(f"_{side}"))
-        joined = lookup(joined, vectors, [side])
-    distance = F.arrow_udf(_distances, "double")(f"_{left}", f"_{right}")
-    return joined.select(*pairs.columns, rounded(distance, DISTANCE_DECIMALS).alias("distance"))
-
-
-def _distances(left: pa.Array, right: pa.Array) -> pa.Array:
-    known = pc.and_(left.is_valid(), right.is_valid()).to_numpy(zero_copy_only=False)
-    distances = np.zeros(len(known))
-    if known.any():
-        one, other = (unit_rows(to_matrix(side.filter(known))) for side in (left, right))
-        distances[known] = np.maximum(1.0 - np.einsum("ij,ij->i", one, other), 0.0)
+        joined = lookup(joined, packed.toDF(side, f"_{side}"), [side], keys_from=pairs)
+    distance = rounded(by_vector(f"_{left}", f"_{right}"), DISTANCE_DECIMALS)
+    return joined.select(*pairs.columns, distance.alias("distance"))
+
+
+def _pair_distances(sides: Sequence[pa.Array], vectors_of: Callable[[pa.Array], np.ndarray]) -> pa.Array:
+    """Row-wise distances where neither side is null, worked out in pieces that fit the CPU cache."""
+    known = pc.and_(*(side.is_valid() for side in sides)).to_numpy(zero_copy_only=False)
+    positions, distances = np.flatnonzero(known), np.zeros(len(known))
+    dot = partial(np.einsum, "ij,ij->i")
+    for start in range(0, len(positions), _PAIRS_PER_PIECE):
+        rows = positions[start : start + _PAIRS_PER_PIECE]
+        one, other = (vectors_of(side.take(rows)).astype(np.float64) for side in sides)
+        distances[rows] = np.abs(1.0 - dot(one, other) / np.sqrt(dot(one, one) * dot(other, other)))
     return pa.array(distances, mask=~known)

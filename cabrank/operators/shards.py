@@ -1,7 +1,7 @@
 """Repeated passes over a table, for algorithms that only need a sum from each pass.
 
-Boosting and k-means read the same rows dozens of times. Decoding them into NumPy once and caching
-the arrays on the executors makes a pass several times cheaper than a fresh DataFrame job. The cache
+Boosting and k-means read the same rows many times. Decoding them into NumPy once and caching the
+arrays on the executors makes a pass several times cheaper than a fresh DataFrame job. The cache
 keeps its lineage, so a lost executor's share is simply computed again.
 """
 
@@ -16,27 +16,46 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+_SHARD_BYTES = 4 << 20
+
 # The most partial sums that any one place adds up; more than that are combined on executors first.
 _FAN_IN = 64
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= _SHARD_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 class Shards:
-    """A DataFrame cached as one NumPy object per Arrow batch. Use it as a context manager."""
+    """A DataFrame cached as NumPy objects of a few megabytes each. Use it as a context manager."""
 
-    def __init__(self, rows: DataFrame, decode: Callable[[pa.RecordBatch], object]):
+    def __init__(self, rows: DataFrame, decode: Callable[[pa.Table], object]):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch({"shard": [pickle.dumps(decode(batch))]})
+            for table in _gathered(batches):
+                yield pa.record_batch({"shard": [pickle.dumps(decode(table))]})
 
-        packed = rows.mapInArrow(pack, "shard binary").rdd
-        self._shards = packed.map(lambda row: pickle.loads(row.shard)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._shards = rows.mapInArrow(pack, "shard binary").rdd
         self._depth = math.ceil(math.log(max(self._shards.getNumPartitions(), 2), _FAN_IN))
+        self._cached = []
+        self.update(lambda row: pickle.loads(row.shard))
 
     def __enter__(self) -> Shards:
         return self
 
     def __exit__(self, *_) -> None:
-        self._shards.unpersist()
+        self._release(keep=0)
+
+    def update(self, change: Callable[[object], object]) -> None:
+        """Replace each shard by ``change`` of it, as part of the next pass."""
+        self._shards = self._shards.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(self._shards)
 
     def sum(self, measure: Callable[[object], list[np.ndarray]]) -> list[np.ndarray]:
         """Add up, array by array, what ``measure`` returns for each shard. The table must have rows."""
@@ -44,4 +63,10 @@ class Shards:
         def add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
             return [a + b for a, b in zip(left, right)]
 
-        return self._shards.map(measure).treeReduce(add, self._depth)
+        totals = self._shards.map(measure).treeReduce(add, self._depth)
+        self._release(keep=1)
+        return totals
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()

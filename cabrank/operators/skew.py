@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabrank.session import HEAVY_KEY_ROWS, SHUFFLE_PARTITIONS
+from cabrank.functions.numbers import total
+from cabrank.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, SHUFFLE_PARTITIONS
 from cabrank.sources.files import materialize
 from cabrank.sources.inputs import local_frame
 
@@ -34,6 +35,15 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of numbers and strings is within the broadcast limit, measuring it if in doubt."""
+    if is_small(rows):
+        return True
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    (size,) = rows.agg(total(sum(text, F.lit(8 * (len(rows.columns) + 1))))).first()
+    return size <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be scanned in parallel, ahead of costly per-row work."""
     spark = rows.sparkSession
@@ -86,9 +96,18 @@ class HeavyKeys:
         )
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts with possibly heavy keys to a table of any size that has few rows per key."""
-    if is_small(dimension) or not (heavy := HeavyKeys(facts, on)):
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts with possibly heavy keys to a table of any size that has few rows per key.
+
+    ``keys_from`` is a frame with the same keys as ``facts`` that is cheaper to sample.
+    """
+    if is_small(dimension) or not (heavy := HeavyKeys(keys_from or facts, on)):
         return facts.join(dimension, list(on), how)
     facts, dimension = heavy.salt(facts, dimension, "_salt")
     return facts.join(dimension, [*on, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import logging
 import math
+from collections.abc import Iterator
 from functools import partial
 from uuid import uuid4
 
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.vectors import DIMENSIONS, is_usable
 from cabrank.operators import clustering
-from cabrank.operators.matrices import directions, to_vectors, unit_rows
+from cabrank.operators.matrices import directions, pack, to_vectors, unit_rows
 from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.shards import Shards
 from cabrank.operators.skew import lookup, top_per_key
 from cabrank.session import INDEX_PARTITION_ROWS
 from cabrank.sources.files import Document, Folder, materialize
+from cabrank.sources.schemas import ddl
 from cabrank.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -46,7 +48,7 @@ _MIN_MARGIN = 0.1
 _QUERIES_PER_PRODUCT = 256
 
 _ENTRIES = Layout(
-    {"item_id": "bigint", "label": "string", "vector": "array<float>", "cell": "int", "cell_range": "int"},
+    {"item_id": "bigint", "label": "string", "vector": "binary", "cell": "int", "cell_range": "int"},
     sort_by=("cell", "item_id"),
     partition_by="cell_range",
 )
@@ -89,9 +91,8 @@ class VectorIndex:
         items = items.where(usable)
 
         cells = min(math.ceil(4 * math.sqrt(rows)), math.ceil(rows / 8), MAX_CELLS)
-        sample = clustering.training_share(items, rows, cells, seed)
-        shuffled = clustering.random_vectors(sample, cells + TUNING_QUERIES, seed).reshape(-1, dimensions)
-        centres = clustering.fit_centres(sample, shuffled[:cells]) if rows else np.eye(1, dimensions)
+        shuffled = clustering.random_directions(items, rows, cells + TUNING_QUERIES, seed)
+        centres = clustering.refine_centres(items, rows, shuffled[:cells], seed) if rows else np.eye(1, dimensions)
 
         settings = {
             "dimensions": dimensions,
@@ -105,7 +106,7 @@ class VectorIndex:
         index = cls(spark, path, settings, centres)
         index.entries.replace(index._placed(items.dropDuplicates(["item_id"])))
         settings["sizes"] = index._cell_sizes()
-        settings["margin"] = index._tuned_margin(shuffled[-TUNING_QUERIES:])
+        settings["margin"] = index._tuned_margin(shuffled[-TUNING_QUERIES:]) if rows else _MIN_MARGIN
         index._save_settings()
         log.info("indexed %d vectors in %d cells; skipped %d items", rows, len(centres), skipped)
         return index
@@ -133,7 +134,8 @@ class VectorIndex:
         thus looks further than one inside a cluster. ``effort`` scales the margin: 0 is the
         cheapest search and ``EXHAUSTIVE`` an exact one.
         """
-        probing = self._with_cells(queries, k, F.lit(effort))
+        usable = queries.where(is_usable("vector", self.settings["dimensions"]))
+        probing = self._with_cells(usable, k, F.lit(effort))
         return nearest(probing, self.entries.read(), k, count_matches, self._in_cells)
 
     def neighbours(self, k: int = NEIGHBOURS, effort: float = 1.0) -> DataFrame:
@@ -153,8 +155,8 @@ class VectorIndex:
         means = self.centres
         if len(self):
 
-            def partial_sums(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-                return clustering.sums_by_cell(directions(batch["vector"]), batch["cell"].to_numpy())
+            def partial_sums(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+                return clustering.sums_by_cell(directions(rows["vector"]), rows["cell"].to_numpy())
 
             with Shards(entries.select("vector", "cell"), partial_sums) as shards:
                 means = unit_rows(*shards.sum(partial(clustering.spread_over, cells)))
@@ -168,14 +170,15 @@ class VectorIndex:
         return entries.select("item_id", "cell", centre_distance("vector", "cell").alias("centre_distance"))
 
     def _placed(self, items: DataFrame) -> DataFrame:
-        centres = self._shared_centres
+        centres, cells_per_range = self._shared_centres, self.settings["cells_per_range"]
 
-        @F.arrow_udf("int")
-        def home_cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(clustering.nearest_cells(directions(vectors), centres.value), pa.int32())
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, labels, vectors in (batch.columns for batch in batches):
+                cells = clustering.nearest_cells(directions(vectors), centres.value).astype(np.int32)
+                yield pa.record_batch([ids, labels, pack(vectors), cells, cells // cells_per_range], names)
 
-        placed = items.select("item_id", "label", "vector", home_cell("vector").alias("cell"))
-        return placed.withColumn("cell_range", F.expr(f"int(cell DIV {self.settings['cells_per_range']})"))
+        names = list(_ENTRIES.columns)
+        return items.selectExpr("bigint(item_id)", "string(label)", "vector").mapInArrow(place, ddl(_ENTRIES.columns))
 
     def _in_cells(self, cells: list[int]) -> Column:
         ranges = {cell // self.settings["cells_per_range"] for cell in cells}
@@ -184,7 +187,6 @@ class VectorIndex:
 
     def _with_cells(self, queries: DataFrame, k: int, effort: Column) -> DataFrame:
         centres, sizes = self._shared_centres, np.array(self.settings["sizes"])
-        queries = queries.where(is_usable("vector", self.settings["dimensions"]))
         margin = F.when(effort == EXHAUSTIVE, EXHAUSTIVE).otherwise(effort * self.settings["margin"])
 
         @F.arrow_udf("array<int>")
@@ -229,7 +231,7 @@ def _gaps(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, k: int) -
 
     Cells without items get NaN, which is within no margin.
     """
-    distances = 1.0 - clustering.similarities(vectors, centres)
+    distances = 1.0 - vectors @ centres.T
     sizes = np.broadcast_to(sizes, distances.shape)
     distances[sizes == 0] = np.nan
     # Each cell that counts has an item, so the nearest ``k`` cells are enough to look at.

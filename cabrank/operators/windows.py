@@ -16,10 +16,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cabrank.functions.numbers import sums
+from cabrank.functions.numbers import flag, sums
 from cabrank.functions.times import epoch_seconds
 from cabrank.operators.skew import HeavyKeys, lookup, with_range_slices
 
@@ -29,6 +29,7 @@ DAY = 24 * HOUR
 SECOND = "_second"
 _SLICE = "_slice"
 _BLOCK = "_block"
+_OFFSET = "_offset"
 _SERIES = "_series"
 
 
@@ -87,33 +88,48 @@ def window_features(
     return light_result.union(_through_cells(heavy_rows, [_SERIES], rolling, lag).select(result))
 
 
+def _measures(rolling: Sequence[Rolling]) -> dict[str, Column]:
+    """What a single row adds to the sums behind the rolling columns."""
+    measures = {}
+    for spec in rolling:
+        measures |= {f"_sum_{spec.value}": F.col(spec.value), f"_n_{spec.value}": flag(F.isnotnull(spec.value))}
+        if spec.count_name:
+            measures["_rows"] = F.lit(1)
+    return measures
+
+
 def _in_place(rows: DataFrame, keys: Sequence[str], rolling: Sequence[Rolling], lag: Lag | None) -> DataFrame:
     """Treat each row as its own cell. One shuffle, by group, serves every window."""
-    rows = rows.repartition(*keys).withColumn("_rows", F.lit(1))
+    rows = rows.repartition(*keys)
     if lag:
         series = Window.partitionBy(*keys).orderBy(SECOND, lag.value, *lag.ties)
         rows = rows.withColumn(lag.name, F.lag(lag.value, 1, lag.first).over(series))
-    for value in dict.fromkeys(spec.value for spec in rolling):
-        known = F.col(value).isNotNull().cast("int")
-        rows = rows.withColumns({f"_sum_{value}": F.col(value), f"_n_{value}": known})
-    return _with_means(rows, keys, rolling)
+    return _with_means(Timeline(rows.withColumns(_measures(rolling)), keys), rolling).cells
 
 
 def _through_cells(
     rows: DataFrame, keys: Sequence[str], rolling: Sequence[Rolling], lag: Lag | None
 ) -> DataFrame:
     cell_key = [SECOND, *keys]
-    measures = [F.count("*").alias("_rows")]
-    for value in dict.fromkeys(spec.value for spec in rolling):
-        measures += [F.sum(value).alias(f"_sum_{value}"), F.count(value).alias(f"_n_{value}")]
+    measures = [F.sum(value).alias(name) for name, value in _measures(rolling).items()]
+    if lag:
+        measures.append(F.max(lag.value).alias("_last"))
+    timeline = _with_means(Timeline(rows.groupBy(cell_key).agg(*measures), keys), rolling)
     if not lag:
-        return lookup(rows, _with_means(rows.groupBy(cell_key).agg(*measures), keys, rolling), cell_key)
-
-    cells = rows.groupBy(cell_key).agg(*measures, F.max(lag.value).alias("_last"))
-    cells = with_previous(cells, keys, ["_last"], "_previous")
+        return lookup(rows, timeline.cells, cell_key)
     first = F.lit(lag.first).cast(rows.schema[lag.value].dataType)
-    cells = cells.withColumn("_before", field_or("_previous", "_last", first))
-    return join_with_lag(rows, _with_means(cells, keys, rolling), cell_key, lag, "_before")
+    cells = timeline.add_previous(["_last"], "_previous").cells
+    return join_with_lag(rows, cells.withColumn("_before", field_or("_previous", "_last", first)), cell_key, lag, "_before")
+
+
+def _with_means(timeline: Timeline, rolling: Sequence[Rolling]) -> Timeline:
+    for spec in rolling:
+        totals = {"_window_sum": f"_sum_{spec.value}", "_window_n": f"_n_{spec.value}"}
+        if spec.count_name:
+            totals[spec.count_name] = "_rows"
+        timeline.add_trailing_sums(totals, spec.seconds, spec.own_second)
+        timeline.cells = timeline.cells.withColumn(spec.name, F.try_divide("_window_sum", "_window_n"))
+    return timeline
 
 
 def field_or(struct: str, name: str, default: Column | float) -> Column:
@@ -143,60 +159,65 @@ def join_with_lag(rows: DataFrame, cells: DataFrame, on: Sequence[str], lag: Lag
     return rows.join(cells, on, "left").withColumn(lag.name, previous).drop(_SLICE)
 
 
-def _with_means(cells: DataFrame, keys: Sequence[str], rolling: Sequence[Rolling]) -> DataFrame:
-    for spec in rolling:
-        totals = {"_window_sum": f"_sum_{spec.value}", "_window_n": f"_n_{spec.value}"}
-        if spec.count_name:
-            totals[spec.count_name] = "_rows"
-        cells = with_trailing_sums(cells, keys, totals, spec.seconds, spec.own_second)
-        cells = cells.withColumn(spec.name, F.try_divide("_window_sum", "_window_n"))
-    return cells
+class Timeline:
+    """Cells with a ``SECOND`` column, in one series per value of ``keys``, gaining columns step by step."""
 
+    def __init__(self, cells: DataFrame, keys: Sequence[str] = ()):
+        self._source = cells
+        self._keys = list(keys)
+        self._block = _block_of(DAY)
+        self.cells = cells.withColumns({_BLOCK: self._block, _OFFSET: F.col(SECOND)})
 
-def with_trailing_sums(
-    cells: DataFrame, keys: Sequence[str], totals: Mapping[str, str], seconds: int, own_second: bool = True
-) -> DataFrame:
-    """Add sums over the trailing ``seconds``; ``totals`` maps each new column to the one it adds up.
+    def add_trailing_sums(self, totals: Mapping[str, str], seconds: int, own_second: bool = True) -> Timeline:
+        """Add sums over the trailing ``seconds``; ``totals`` maps each new column to the one it adds up.
 
-    Each cell goes to its own block and, as a guest, to the next one at the same offset. A window is
-    the block's own cells up to that offset plus its guests from that offset on.
-    """
-    if seconds < 1:
-        raise ValueError(f"a window must be at least one second long, not {seconds}")
-    guest = F.col("_guest") == 1
-    placed = cells.withColumn("_guest", F.expr("explode(array(0, 1))")).withColumns(
-        {_BLOCK: F.floor(F.col(SECOND) / seconds) + F.col("_guest"), "_offset": F.pmod(SECOND, seconds)}
-    )
-    block = Window.partitionBy(*keys, _BLOCK)
-    head = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0 if own_second else -1)
-    tail = block.orderBy(F.desc("_offset"))
-
-    def window_sum(name: str) -> Column:
-        from_head = F.sum(F.when(~guest, F.col(name))).over(head)
-        from_tail = F.sum(F.when(guest, F.col(name))).over(tail)
-        return F.coalesce(from_head, F.lit(0)) + F.coalesce(from_tail, F.lit(0))
-
-    summed = placed.withColumns({new: window_sum(name) for new, name in totals.items()})
-    return summed.where(~guest).drop("_guest", _BLOCK, "_offset")
-
-
-def with_previous(cells: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """Add ``columns`` of the previous cell, however long ago, as a struct that is null for the first.
-
-    The first cell of a day takes its value from a table of day ends, which grows with the calendar
-    and not with the data.
-    """
-    day = [_BLOCK, *keys]
-    measures = [column for column in cells.columns if column not in (SECOND, *keys)]
-    cells = cells.withColumn(_BLOCK, F.floor(F.col(SECOND) / DAY))
-    # Keeping whole cells here lets both branches read the same shuffle instead of scanning twice.
-    day_ends = cells.groupBy(day).agg(F.max(F.struct(SECOND, *measures)).alias("_end"))
-    ending = F.struct(*(F.col("_end")[column].alias(column) for column in columns))
-    over_days = Window.partitionBy(*keys).orderBy(_BLOCK)
-    day_starts = day_ends.select(*day, F.lag(ending).over(over_days).alias("_start"))
-    within_day = F.lag(F.struct(*columns)).over(Window.partitionBy(day).orderBy(SECOND))
-    joined = cells.join(day_starts, day, "left")
-    return joined.withColumn(name, F.coalesce(within_day, "_start")).drop(_BLOCK, "_start")
+        Each cell goes to its own block and, as a guest, to the next one at the same offset. A window
+        is the block's own cells up to that offset plus its guests from that offset on.
+        """
+        if seconds < 1:
+            raise ValueError(f"a window must be at least one second long, not {seconds}")
+        self._block = _block_of(seconds)
+        guest = F.col("_guest") == 1
+        placed = self.cells.withColumn("_guest", F.expr("explode(array(0, 1))"))
+        placed = placed.withColumns({_BLOCK: self._block + F.col("_guest"), _OFFSET: F.pmod(SECOND, seconds)})
+        block = Window.partitionBy(*self._keys, _BLOCK)
+        tail = block.orderBy(F.desc(_OFFSET))
+        head = block.orderBy(_OFFSET).rangeBetween(Window.unboundedPreceding, 0 if own_second else -1)
+
+        def running(name: str, among: Column, frame: WindowSpec) -> Column:
+            return F.coalesce(F.sum(F.when(among, F.col(name))).over(frame), F.lit(0))
+
+        summed = placed.withColumns({new: running(old, guest, tail) for new, old in totals.items()})
+        summed = summed.withColumns({new: F.col(new) + running(old, ~guest, head) for new, old in totals.items()})
+        self.cells = summed.where(~guest).drop("_guest")
+        return self
+
+    def add_previous(self, columns: Sequence[str], name: str) -> Timeline:
+        """Add ``columns`` of the previous cell, however long ago, as a struct that is null for the first.
+
+        Keys must not be null. The first cell of a block takes its value from a table of block ends,
+        which grows with the calendar and not with the data. Blocks are those of the last step, so
+        the cells stay where they are.
+        """
+        block = [*self._keys, _BLOCK]
+        within = F.lag(F.struct(*columns)).over(Window.partitionBy(block).orderBy(_OFFSET))
+        # Keeping whole cells here lets both branches read the same shuffle instead of scanning twice.
+        whole = F.struct(SECOND, *(column for column in self._source.columns if column != SECOND))
+        ends = self._source.withColumn(_BLOCK, self._block).groupBy(block).agg(F.max(whole).alias("_end"))
+        ending = F.struct(*(F.col("_end")[column].alias(column) for column in columns))
+        start = F.lag(ending).over(Window.partitionBy(self._keys).orderBy(_BLOCK))
+        joined = self.cells.withColumn(name, within).join(ends.select(*block, start.alias("_start")), block, "left")
+        self.cells = joined.withColumn(name, F.coalesce(name, "_start")).drop("_start")
+        return self
+
+
+def _block_of(seconds: int) -> Column:
+    return _never_null(F.floor(F.col(SECOND) / seconds))
+
+
+def _never_null(number: Column) -> Column:
+    """A join key for which Spark adds no null filter, which would set two branches' scans apart."""
+    return F.coalesce(number, F.lit(0))
 
 
 def with_totals_before(
@@ -204,17 +225,18 @@ def with_totals_before(
 ) -> DataFrame:
     """Add sums over all earlier cells of a group; ``totals`` maps each new column to its source.
 
-    ``keys`` are never null, and ``block`` cuts ``order`` into consecutive runs. Each run is summed
-    in its own task, and only one row per run passes through the window that spans the group.
+    ``block`` cuts ``order`` into consecutive runs. Each run is summed in its own task, and only one
+    row per run passes through the window that spans the group.
     """
-    run = [_BLOCK, *keys]
-    cells = cells.withColumn(_BLOCK, block)
+    series = {_SERIES: F.struct(*keys)} if keys else {}
+    run = [_BLOCK, *series]
+    cells = cells.withColumns({_BLOCK: _never_null(block), **series})
 
     def before(name: str, partition: Sequence[str], ordering: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
     run_totals = cells.groupBy(run).agg(*sums(*totals.values()))
-    offsets = run_totals.select(*run, *(before(old, keys, [_BLOCK]).alias(new) for new, old in totals.items()))
+    offsets = run_totals.select(*run, *(before(old, series, [_BLOCK]).alias(new) for new, old in totals.items()))
     running = {new: F.col(new) + before(old, run, order) for new, old in totals.items()}
-    return cells.join(offsets, run, "left").withColumns(running).drop(_BLOCK)
+    return cells.join(offsets, run, "left").withColumns(running).drop(*run)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.functions.vectors import is_usable, norm, vector_fault, zero_vector
 from cabrank.operators.embedding import Encoder, WordHashEncoder, embed, grouped_random_vector
-from cabrank.operators.skew import first_per_key, lookup
+from cabrank.operators.skew import first_per_key, fits_broadcast, lookup
 from cabrank.sources.schemas import ZONE_RECORD
 
 AIRPORT = "Airport"
@@ -54,10 +56,16 @@ def answers(found: DataFrame, *more: str) -> DataFrame:
     return found.selectExpr("query_id AS search_id", "item_id AS zone_id", "rank", "distance", *more)
 
 
-def with_zone(trips: DataFrame, zones: DataFrame, end: str, *columns: str) -> DataFrame:
-    """Add columns of the zone at a trip's ``end``, pickup or dropoff, prefixed by that word."""
-    record = distinct_zones(zones, *columns)
-    return lookup(trips, record.toDF(*(f"{end}_{name}" for name in record.columns)), [f"{end}_zone_id"])
+def with_zones(
+    trips: DataFrame, zones: DataFrame, columns: Sequence[str], ends: Sequence[str] = ("pickup",)
+) -> DataFrame:
+    """Add number or string columns of the zones at a trip's ``ends``, as in ``pickup_borough``."""
+    records, small = distinct_zones(zones, *columns), fits_broadcast(zones.select("zone_id", *columns))
+    joined = trips
+    for end in ends:
+        own, key = records.toDF(*(f"{end}_{name}" for name in records.columns)), [f"{end}_zone_id"]
+        joined = joined.join(F.broadcast(own), key, "left") if small else lookup(joined, own, key, "left", trips)
+    return joined
 
 
 def zone_text() -> Column:

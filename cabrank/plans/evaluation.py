@@ -15,7 +15,7 @@ from cabrank.functions.trips import PICKUP, is_paid
 from cabrank.operators import metrics, predictions
 from cabrank.operators.ensemble import Ensemble
 from cabrank.operators.metrics import CLASS_COUNTS
-from cabrank.operators.zones import with_zone
+from cabrank.operators.zones import with_zones
 from cabrank.plans.scoring import batch_score_write
 from cabrank.plans.training import AFTER_TRAINING
 from cabrank.sources.inputs import local_frame, read_input
@@ -67,7 +67,7 @@ def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibration of logged probabilities within each pickup borough."""
     paid = read_input(spark, data_dir, "trips").where(is_paid())
-    trips = with_zone(paid, read_input(spark, data_dir, "zones"), "pickup", "borough")
+    trips = with_zones(paid, read_input(spark, data_dir, "zones"), ["borough"])
     tallies = pair_tallies(read_input(spark, data_dir, "prediction_log"), trips, ["pickup_borough"])
     return metrics.calibration(tallies, ["pickup_borough"]).withColumnRenamed("pickup_borough", "borough")
 

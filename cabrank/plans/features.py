@@ -12,7 +12,7 @@ from cabrank.functions.times import Period, calendar_fields, is_night, is_weeken
 from cabrank.functions.trips import PICKUP, is_generous, is_paid, tip_ratio
 from cabrank.operators.cleaning import PLAUSIBLE, clamp_measures
 from cabrank.operators.windows import DAY, HOUR, Lag, Rolling, window_features
-from cabrank.operators.zones import AIRPORT, with_zone
+from cabrank.operators.zones import AIRPORT, with_zones
 from cabrank.sources.inputs import read_input
 from cabrank.sources.warehouse import FEATURE_COLUMNS
 
@@ -113,24 +113,21 @@ def trip_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the borough and centre of its pickup zone and of its dropoff zone."""
     kept = [PICKUP, "pickup_zone_id", "dropoff_zone_id"]
     trips, zones = read_input(spark, data_dir, "trips").select(kept), read_input(spark, data_dir, "zones")
-    for end in ("pickup", "dropoff"):
-        trips = with_zone(trips, zones, end, "borough", "centre_lon", "centre_lat")
-    return trips.select(*kept, *(name for name in trips.columns if name not in kept))
+    located = with_zones(trips, zones, ["borough", "centre_lon", "centre_lat"], ["pickup", "dropoff"])
+    return located.select(*kept, *(name for name in located.columns if name not in kept))
 
 
 def tip_rate_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often night, weekend and airport trips are tipped generously."""
     paid = read_input(spark, data_dir, "trips").where(is_paid())
-    flags = [is_night(PICKUP).alias("is_night"), is_weekend(PICKUP).alias("is_weekend")]
-    per_zone = paid.groupBy("pickup_zone_id", *flags).agg(
-        F.count("*").alias("trips"), F.sum(is_generous()).alias("generous")
-    )
     airports = read_input(spark, data_dir, "zones").where(F.col("zone_type") == AIRPORT)
-    return (
-        with_zone(per_zone, airports, "pickup", "zone_type")
-        .groupBy("is_night", "is_weekend", flag(F.isnotnull("pickup_zone_type")).alias("is_airport"))
-        .agg(F.sum("trips").alias("trips"), (F.sum("generous") / F.sum("trips")).alias("positive_share"))
-    )
+    flags = {
+        "is_night": is_night(PICKUP),
+        "is_weekend": is_weekend(PICKUP),
+        "is_airport": flag(F.isnotnull("pickup_zone_type")),
+    }
+    kinds = with_zones(paid, airports, ["zone_type"]).withColumns(flags).groupBy(*flags)
+    return kinds.agg(F.count("*").alias("trips"), F.avg(is_generous()).alias("positive_share"))
 
 
 def clamp_trip_measures(spark: SparkSession, data_dir: str) -> DataFrame:

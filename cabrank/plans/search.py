@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import total
 from cabrank.functions.trips import is_generous, is_paid
 from cabrank.functions.vectors import is_usable
-from cabrank.operators.embedding import Encoder, WordHashEncoder, embed
+from cabrank.operators.embedding import Encoder, SentenceModelEncoder, WordHashEncoder, embed
 from cabrank.operators.hourly import state_aggregates
 from cabrank.operators.phrases import first_containing
 from cabrank.operators.search import NEIGHBOURS, nearest, with_pair_distance
@@ -21,18 +23,21 @@ from cabrank.operators.zones import (
     vector_queries,
     with_text_vectors,
     zone_items,
+    zone_text,
 )
 from cabrank.sources.files import materialize
 from cabrank.sources.inputs import read_input
 
+log = logging.getLogger(__name__)
+
 # Cosine distances below which a zone counts as similar: in general, and inside a chosen borough.
 RADIUS = 0.5
 BOROUGH_RADIUS = 0.7
 
 
 def _described(found: DataFrame, zones: DataFrame, *columns: str) -> DataFrame:
-    """Add zone columns to a search result. Joining first leaves only the hits to de-duplicate."""
-    return found.join(zones.selectExpr("zone_id AS item_id", *columns), "item_id").distinct()
+    """A search result with further columns of its zones."""
+    return found.join(distinct_zones(zones, *columns), "zone_id").select(*found.columns, *columns)
 
 
 def knn_exact(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -54,7 +59,7 @@ def hybrid_search(
     """The nearest zones of every search vector among those in its borough and within a radius."""
     zones = read_input(spark, data_dir, "zones")
     queries = vector_queries(read_input(spark, data_dir, "zone_searches"), radius, in_borough=True)
-    return answers(_described(nearest(queries, searchable(zones), k), zones, "borough"), "borough")
+    return _described(answers(nearest(queries, searchable(zones), k)), zones, "borough")
 
 
 def similar_zone_report(
@@ -66,8 +71,8 @@ def similar_zone_report(
     modes = (("nearest", None, None), ("radius", RADIUS, None), ("hybrid", BOROUGH_RADIUS, borough))
     settings = F.array(*(F.struct(*map(F.lit, mode)) for mode in modes))
     queries = example.select("vector", F.inline(settings).alias("query_id", "radius", "label"))
-    found = _described(nearest(queries, searchable(zones), k), zones, *TEXT_COLUMNS)
-    return found.selectExpr("query_id AS search_mode", "rank", "item_id AS zone_id", *TEXT_COLUMNS, "distance")
+    found = _described(answers(nearest(queries, searchable(zones), k)), zones, *TEXT_COLUMNS)
+    return found.selectExpr("search_id AS search_mode", "rank", "zone_id", *TEXT_COLUMNS, "distance")
 
 
 def search_by_example(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -91,6 +96,24 @@ def text_search(
     return answers(nearest(queries, items, k)).select("search_id", "rank", "zone_id", "distance")
 
 
+def semantic_search_pretrained(
+    spark: SparkSession, data_dir: str, model: str = SentenceModelEncoder.model, k: int = NEIGHBOURS
+) -> DataFrame:
+    """The zones closest in meaning to each typed phrase, by a pretrained sentence model.
+
+    Where ``sentence-transformers`` is not installed, this warns and matches words instead. The
+    ``encoder`` column says which of the two produced the rows.
+    """
+    if SentenceModelEncoder.is_installed():
+        encoder, name = SentenceModelEncoder(model), model
+    else:
+        log.warning("sentence-transformers is not installed; matching shared words instead of meaning")
+        encoder, name = WordHashEncoder(), "word_hash"
+    found = text_search(spark, data_dir, encoder, k)
+    texts = read_input(spark, data_dir, "zones").select("zone_id", zone_text().alias("zone_text"))
+    return _described(found, texts, "zone_text").withColumn("encoder", F.lit(name))
+
+
 def similar_zone_trip_stats(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Demand and tipping for a described place, pooled from the paid pickups of its most similar zones."""
     similar = materialize(knn_exact(spark, data_dir, k).selectExpr("search_id", "zone_id AS pickup_zone_id"))

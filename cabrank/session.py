@@ -23,6 +23,9 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A join or window key with more rows than this is spread over several tasks.
 HEAVY_KEY_ROWS = Setting("spark.cabrank.heavyKeyRows", 100_000)
 
+# A lookup table is broadcast if it is measured to take no more than this.
+BROADCAST_BYTES = Setting("spark.cabrank.broadcastBytes", 64 << 20)
+
 # The most query vectors that are broadcast, and the size of each side of a search tile beyond that.
 VECTOR_BLOCK_ROWS = Setting("spark.cabrank.vectorBlockRows", 10_000)
 
@@ -45,6 +48,7 @@ def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the Python call site of every column expression triples the cost of building a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
     if local_cores is None:

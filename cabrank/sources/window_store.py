@@ -16,15 +16,7 @@ from cabrank.functions.numbers import flag, rounded, sums
 from cabrank.functions.times import epoch_seconds
 from cabrank.functions.trips import PICKUP
 from cabrank.operators.hourly import MEAN_DECIMALS, STATE, state_aggregates
-from cabrank.operators.windows import (
-    HOUR,
-    SECOND,
-    Lag,
-    field_or,
-    join_with_lag,
-    with_previous,
-    with_trailing_sums,
-)
+from cabrank.operators.windows import HOUR, SECOND, Lag, Timeline, field_or, join_with_lag
 from cabrank.sources.files import materialize, scratch_folder
 from cabrank.sources.monthly import by_month, months_of
 from cabrank.sources.tables import Batches, Table
@@ -41,15 +33,15 @@ def _per_second(trips: DataFrame) -> DataFrame:
 
 def _with_features(seconds: DataFrame) -> DataFrame:
     """Add the features to per-second totals, with how many trips counted in ``added_n`` they saw."""
-    seconds = seconds.withColumn(SECOND, epoch_seconds(PICKUP))
-    seconds = with_previous(seconds, [], ["last_distance", "added_n"], "previous")
     totals = {"tips": "tip_sum", "tipped": "tip_n", "window_trips": "trip_n", "added_trips": "added_n"}
+    timeline = Timeline(seconds.withColumn(SECOND, epoch_seconds(PICKUP)))
+    timeline.add_trailing_sums(totals, WINDOW_SECONDS).add_previous(["last_distance", "added_n"], "previous")
     features = {
         "rolling_avg_tip_3h": rounded(F.try_divide("tips", "tipped"), MEAN_DECIMALS),
         "distance_before": field_or("previous", "last_distance", 0.0),
         "follows_added": F.col("previous.added_n") > 0,
     }
-    return with_trailing_sums(seconds, [], totals, WINDOW_SECONDS).withColumns(features)
+    return timeline.cells.withColumns(features)
 
 
 class WindowStore:

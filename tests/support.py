@@ -3,15 +3,85 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from cabrank.sources.files import Folder
+from cabrank.sources.inputs import local_frame
 from cabrank.sources.schemas import INPUTS
 
+_ARROW_TYPES = {
+    "smallint": pa.int16(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "float": pa.float32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+_ARROW_TYPES |= {f"array<{name}>": pa.list_(kind) for name, kind in _ARROW_TYPES.items()}
+
+
+def write_input(folder: Path, name: str, rows: list[dict]) -> None:
+    """Write one input table. Columns that a row leaves out are null."""
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in INPUTS[name].items()])
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+
+
+def input_frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows with the columns of an input table. Columns that a row leaves out are null."""
+    return local_frame(spark, [[row.get(column) for column in INPUTS[name]] for row in rows], INPUTS[name])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict):
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Interrupted(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def crash_before_publishing(path_part: str, after: int = 0):
+    """Let a table's files be written, then crash before they count, as a killed job would."""
+    publish, calls = Folder.publish, count()
+
+    def failing(folder: Folder, name: str, content: bytes) -> None:
+        if path_part in folder.path and next(calls) >= after:
+            raise Interrupted
+        publish(folder, name, content)
+
+    with patch.object(Folder, "publish", failing), pytest.raises(Exception) as failure:
+        yield
+    assert failure.errisinstance(Interrupted) or "Interrupted" in str(failure.value)
+
+
+def brute_force_auc(scores, labels) -> float:
+    """The share of positive-negative pairs in the right order, ties counting half."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return float(np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2)
+
 
 def duckdb_result(data_dir: str, sql: str) -> pa.Table:
     """Run SQL with the inputs in ``data_dir`` as views."""
