@@ -23,6 +23,9 @@ TRIP_FEATURES = (
     "fare_amount",
 )
 
+# The trip columns from which those inputs, and the trip key, are derived.
+MODEL_SOURCES = (PICKUP, "trip_distance", "passenger_count", "fare_amount")
+
 
 def is_paid(fare: Column | str = "fare_amount") -> Column:
     return as_column(fare) > 0

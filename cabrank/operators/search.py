@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from cabrank.functions.numbers import rounded
 from cabrank.functions.vectors import DISTANCE_DECIMALS
 from cabrank.operators.matrices import directions, pack, to_matrix
-from cabrank.operators.skew import lookup
+from cabrank.operators.skew import lookup, scatter
 from cabrank.session import SHUFFLE_PARTITIONS, VECTOR_BLOCK_ROWS, VECTOR_LOOKUP_ROWS
 from cabrank.sources.files import materialize
 
@@ -105,13 +105,13 @@ def _scan_in_tiles(queries: DataFrame, items: DataFrame, k: int, schema: StructT
     grid = F.broadcast(blocks.join(items.groupBy("region").agg(pieces.alias("shards")), "region"))
     tiled_queries = queries.join(grid, "region").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
     tiled_queries = tiled_queries.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    scatter = F.xxhash64("item_id", F.spark_partition_id())
-    tiled_items = items.join(grid, "region").withColumn("shard", F.pmod(scatter, "shards"))
+    shard = F.pmod(F.xxhash64("item_id", scatter(items)), "shards")
+    tiled_items = items.join(grid, "region").withColumn("shard", shard)
     tiled_items = tiled_items.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
 
     def search_tile(rows: pa.Table) -> pa.Table:
-        block, shard = rows.filter(rows["item_id"].is_null()), rows.filter(rows["item_id"].is_valid())
-        return _shortlist(block, shard.to_batches() if block.num_rows else [], k)
+        asking, offered = rows.filter(rows["item_id"].is_null()), rows.filter(rows["item_id"].is_valid())
+        return _shortlist(asking, offered.to_batches() if asking.num_rows else [], k)
 
     tile = ["region", "block", "shard"]
     both = tiled_queries.unionByName(tiled_items, allowMissingColumns=True).drop("blocks", "shards")
@@ -217,7 +217,8 @@ def with_pair_distance(pairs: DataFrame, items: DataFrame, left: str, right: str
     def by_vector(*sides: pa.Array) -> pa.Array:
         return _pair_distances(sides, to_matrix)
 
-    packed = items.select("item_id", F.arrow_udf(pack, "binary")("vector")).distinct()
+    packing = F.arrow_udf(pack, "binary")("vector").alias("vector")
+    packed = materialize(items.dropDuplicates(["item_id"]).select("item_id", packing))
     joined = pairs
     for side in (left, right):
         joined = lookup(joined, packed.toDF(side, f"_{side}"), [side], keys_from=pairs)

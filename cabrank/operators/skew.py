@@ -2,13 +2,14 @@
 
 Adaptive execution splits a skewed join only when both sides come straight out of a shuffle, and it
 never splits a window. These helpers cover the other cases. They change how rows are laid out and
-never which rows come out. Salts come from the input partition number, so a retried task sends
-every row to the same place as before.
+never which rows come out. No salt is random, so a task that is retried after an executor is lost
+sends every row to the same place as before.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,9 +31,27 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _has_vectors(rows: DataFrame) -> bool:
+    return any(kind == "binary" or kind.startswith("array") for _, kind in rows.dtypes)
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast these rows of its own accord."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the estimate is within Spark's own broadcast threshold, and can be trusted.
+
+    It cannot for vectors, because Spark assumes that an array has one element.
+    """
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return not _has_vectors(rows) and estimated_bytes(rows) <= threshold
+
+
+def scatter(rows: DataFrame) -> Column:
+    """A number that tells apart even equal rows, and is the same each time a task is run.
+
+    Files are read in a fixed order, so a row's position serves. After a shuffle the order can change
+    between attempts and only the partition is certain, but then no partition is unduly large.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return F.spark_partition_id() if re.search(r"\bExchange\b", plan) else F.monotonically_increasing_id()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -88,7 +107,7 @@ class HeavyKeys:
 
     def salt(self, dealt: DataFrame, copied: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Add a join column that sends each heavy row to one piece and its partners to all pieces."""
-        one_piece = F.spark_partition_id() % F.col("_pieces")
+        one_piece = (scatter(dealt) % F.col("_pieces")).cast("int")
         every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         return (
             self.mark(dealt).withColumn(name, one_piece).drop("_pieces"),
@@ -107,10 +126,13 @@ def lookup(
 
     ``keys_from`` is a frame with the same keys as ``facts`` that is cheaper to sample.
     """
-    if is_small(dimension) or not (heavy := HeavyKeys(keys_from or facts, on)):
-        return facts.join(dimension, list(on), how)
-    facts, dimension = heavy.salt(facts, dimension, "_salt")
-    return facts.join(dimension, [*on, "_salt"], how).drop("_salt")
+    if not is_small(dimension) and (heavy := HeavyKeys(keys_from or facts, on)):
+        facts, dimension = heavy.salt(facts, dimension, "_salt")
+        on = [*on, "_salt"]
+    if _has_vectors(dimension):
+        # Spark would otherwise broadcast on the strength of its far too low estimate.
+        dimension = dimension.hint("merge")
+    return facts.join(dimension, list(on), how).drop("_salt")
 
 
 def many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -132,11 +154,11 @@ def with_range_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataF
     Range boundaries are sampled, so the result is stored to give every later step the same slices.
     """
     sliced = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession) * 2, *order, "_origin")
+        rows.withColumn("_tie", scatter(rows))
+        .repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession) * 2, *order, "_tie")
         .withColumn(name, F.spark_partition_id())
     )
-    return materialize(sliced.drop("_origin"))
+    return materialize(sliced.drop("_tie"))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

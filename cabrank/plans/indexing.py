@@ -89,24 +89,18 @@ def ann_recall(
     index = zone_index(spark, data_dir, output_dir)
     queries = vector_queries(read_input(spark, data_dir, "zone_searches"))
     exact = nearest(queries, searchable(read_input(spark, data_dir, "zones")))
-    reach = exact.groupBy(F.col("query_id").alias("search_id")).agg(
-        F.max("distance").alias("reach"), F.count("*").alias("exact_rows")
-    )
+    reach = answers(exact).groupBy("search_id").agg(F.max("distance").alias("reach"))
 
+    # All settings run as one batch of queries, so the index is scanned once.
     settings = F.create_map(*(F.lit(part) for setting in efforts.items() for part in setting))
-    trials = queries.selectExpr("query_id AS search_id", "vector")
-    trials = trials.select("*", F.explode(settings).alias("setting", "effort"))
-    trials = trials.withColumn("query_id", F.struct("setting", "search_id"))
+    trials = queries.select("*", F.explode(settings).alias("setting", "effort"))
+    trials = trials.withColumn("query_id", F.struct("setting", F.col("query_id").alias("search_id")))
     found = index.search(trials, effort=F.col("effort"), count_matches=True).select("query_id.*", "*")
-
-    first = F.col("rank") == 1
-    totals = found.join(reach, "search_id").groupBy("setting").agg(
-        F.count_if(first),
-        F.sum(F.when(first, F.col("exact_rows"))),
-        F.count_if(F.col("distance") <= F.col("reach")),
-        F.sum(F.when(first, F.col("matches"))),
-    )
-    rows = dict.fromkeys(efforts, (0, 0, None, None))
-    for setting, searches, exact_rows, right, compared in totals.collect():
-        rows[setting] = (searches, exact_rows, right / exact_rows, compared / (searches * len(index)))
-    return local_frame(spark, [(setting, *row) for setting, row in rows.items()], _RECALL_COLUMNS)
+    per_setting = found.join(reach, "search_id").groupBy("setting")
+    totals = per_setting.agg(F.expr("count_if(distance <= reach)"), F.expr("sum(matches) FILTER (WHERE rank = 1)"))
+
+    searches = queries.count()
+    exact_rows, pairs = searches * min(NEIGHBOURS, len(index)), searches * len(index)
+    shares = {setting: (right / exact_rows, compared / pairs) for setting, right, compared in totals.collect()}
+    rows = [(setting, searches, exact_rows, *shares.get(setting, (None, None))) for setting in efforts]
+    return local_frame(spark, rows, _RECALL_COLUMNS)

@@ -134,5 +134,4 @@ def route_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = ["pickup_zone_id", "dropoff_zone_id"]
     paid = read_input(spark, data_dir, "trips").where(is_paid()).dropna(subset=ends)
     routes = paid.groupBy(ends).agg(F.count("*").alias("trips"), F.avg(is_generous()).alias("positive_share"))
-    items = searchable(read_input(spark, data_dir, "zones")).dropDuplicates(["item_id"])
-    return with_pair_distance(routes, items, *ends)
+    return with_pair_distance(routes, searchable(read_input(spark, data_dir, "zones")), *ends)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import flag
-from cabrank.functions.vectors import NORM_GUARD, all_finite, is_usable, norm, zero_vector
+from cabrank.functions.vectors import all_finite, is_usable, unit_vector, zero_vector
 from cabrank.operators import zones
 from cabrank.operators.embedding import Encoder, WordHashEncoder, embed
 from cabrank.operators.skew import use_all_cores
 from cabrank.sources.inputs import read_input
 from cabrank.sources.schemas import ZONE_RECORD
-from cabrank.sources.warehouse import HISTORY, Warehouse
+from cabrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 def warehouse_with_zones(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     """A warehouse whose zone table starts as a copy of the input zones, unless it was written before."""
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.zones.is_written():
-        warehouse.zones.append(read_input(spark, data_dir, "zones"), HISTORY)
+    if not warehouse.zones.table.is_written():
+        warehouse.zones.replace(read_input(spark, data_dir, "zones"))
     return warehouse
 
 
@@ -61,13 +61,9 @@ def zone_embed_refresh(
 
 def zone_vector_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each zone its newest usable delivered vector, and quarantine the deliveries that do not fit."""
-    warehouse = warehouse_with_zones(spark, data_dir, output_dir)
-    deliveries = read_input(spark, data_dir, "vector_feed")
-    rejected = zones.rejected_deliveries(warehouse.zones.read(), deliveries)
-    quarantine = warehouse.rejected_vectors
-    quarantine.append(rejected.join(quarantine.read(), "delivery_id", "left_anti"))
-    warehouse.zones.rewrite(lambda stored: zones.apply_deliveries(stored, deliveries))
-    return zones.vector_provenance(warehouse.zones.read())
+    table = warehouse_with_zones(spark, data_dir, output_dir).zones
+    table.merge_vectors(read_input(spark, data_dir, "vector_feed"))
+    return zones.vector_provenance(table.read())
 
 
 def vector_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +77,7 @@ def vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite zone vector scaled to unit length, one row per element. Zero vectors stay zero."""
     vectors = read_input(spark, data_dir, "zones").select("zone_id", "embedding")
     finite = zones.distinct_zones(vectors.where(all_finite("embedding")))
-    measured = finite.withColumn("length", norm("embedding") + NORM_GUARD)
-    elements = measured.select("zone_id", "length", F.posexplode("embedding").alias("pos", "element"))
-    return elements.select("zone_id", "pos", (F.col("element") / F.col("length")).cast("float").alias("value"))
+    return finite.select("zone_id", F.posexplode(unit_vector("embedding")).alias("pos", "value"))
 
 
 def embed_by_group(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -10,6 +10,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A row group is the least that a task reads or a filter skips. Parquet's 128 MB is coarse for both.
+PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20)}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing was changed, so the operation can be run again."""
@@ -113,5 +116,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     Compared with ``checkpoint()``, the copy is columnar and Spark knows its true size.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

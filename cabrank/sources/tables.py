@@ -18,7 +18,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabrank.sources.files import ConcurrentWriteError, Document, Folder
+from cabrank.sources.files import PARQUET_OPTIONS, ConcurrentWriteError, Document, Folder
 from cabrank.sources.inputs import local_frame
 from cabrank.sources.schemas import Columns, ddl
 
@@ -140,6 +140,10 @@ class Table:
         """Replace all rows, or those of the given partitions, by ``rows``."""
         self.rewrite(lambda _: rows, partitions)
 
+    def clear(self, version: int) -> None:
+        """Drop all rows, provided that ``version`` is still current. Stored batches stay on record."""
+        self._publish(version, [], None)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, for a retention job to act on."""
         live = {folder.split("/")[0] for folder in self._folders()}
@@ -162,7 +166,7 @@ class Table:
         # stay even however the rows are skewed. Range partitioning would compute them twice.
         arranged = self.layout.conform(rows).hint("rebalance", *partition)
         arranged = arranged.sortWithinPartitions(*partition, *self.layout.sort_by)
-        arranged.write.parquet(f"{self.path}/{name}", partitionBy=partition)
+        arranged.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{name}", partitionBy=partition)
         if not partition:
             return [name]
         children = Folder(self.spark, f"{self.path}/{name}").names()

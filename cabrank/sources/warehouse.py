@@ -16,6 +16,7 @@ from cabrank.sources.hourly_store import HourlyStore
 from cabrank.sources.models import ModelRegistry
 from cabrank.sources.monthly import by_month, months_of
 from cabrank.sources.tables import Batches, Layout, Table
+from cabrank.sources.zone_store import ZoneStore
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +39,6 @@ FEATURE_COLUMNS = {
 _TRIPS = by_month({**schemas.TRIPS, "batch_no": "int"}, batch_no="NULL")
 _REJECTED_TRIPS = Layout({**schemas.TRIP_FEED, "verdict": "string"}, ("batch_no", "verdict"))
 _PREDICTIONS = by_month(schemas.PREDICTIONS, "trip_id", predicted_at="date_trunc('SECOND', now())")
-
-# A zone remembers the delivery that its vector came from, so that an older one cannot replace it.
-_ZONES = Layout(
-    {**schemas.ZONES, "delivery_id": "bigint", "encoded_at": "timestamp_ntz"},
-    ("zone_id",),
-    defaults={"delivery_id": "NULL", "encoded_at": "NULL"},
-)
-_REJECTED_VECTORS = Layout({**schemas.VECTOR_FEED, "reason": "string"}, ("delivery_id",))
 _SEARCH_ANSWERS = Layout(
     {"search_id": "bigint", "zone_id": "bigint", "rank": "int", "distance": "double"}, ("search_id", "rank")
 )
@@ -62,14 +55,13 @@ class Warehouse:
         self.hourly = HourlyStore(spark, f"{path}/hourly_states")
         self.features = Table(spark, f"{path}/features", by_month(FEATURE_COLUMNS))
         self.predictions = Table(spark, f"{path}/predictions", _PREDICTIONS)
-        self.zones = Table(spark, f"{path}/zones", _ZONES)
-        self.rejected_vectors = Table(spark, f"{path}/rejected_vectors", _REJECTED_VECTORS)
+        self.zones = ZoneStore(spark, f"{path}/zones")
         self.search_answers = Table(spark, f"{path}/search_answers", _SEARCH_ANSWERS)
         self.models = ModelRegistry(spark, f"{path}/models")
 
     def create_tables(self) -> None:
         """Create the core tables where absent. Other tables appear with their first write."""
-        for table in (self.trips, self.hourly.table, self.zones, self.predictions):
+        for table in (self.trips, self.hourly.table, self.zones.table, self.predictions):
             table.create()
 
     def insert_trips(self, trips: DataFrame, batches: Batches | None = None) -> DataFrame:

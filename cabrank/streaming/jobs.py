@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabrank.functions.trips import PICKUP
+from cabrank.functions.trips import MODEL_SOURCES, PICKUP
 from cabrank.operators.hourly import final_values
 from cabrank.operators.zones import vector_provenance
 from cabrank.plans.scoring import SCORE_COLUMNS
@@ -14,7 +14,6 @@ from cabrank.sources.inputs import read_input
 from cabrank.sources.models import TIP_CLASSIFIER, read_model
 from cabrank.sources.schemas import TRIPS
 from cabrank.sources.warehouse import Warehouse
-from cabrank.sources.window_store import WindowStore
 from cabrank.streaming import sinks
 from cabrank.streaming.streams import replay
 
@@ -29,15 +28,16 @@ def trip_load_stream(spark: SparkSession, data_dir: str, output_dir: str | None
 def feature_state_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the hourly feature store current from a stream of trips, and serve its final values."""
     store = HourlyStore(spark, output_dir)
-    replay(spark, data_dir, "trips", store.add, f"{store.table.path}/_streams/trips")
+    replay(spark, data_dir, "trips", store.add, f"{store.table.path}/_streams/trips", [PICKUP, "tip_amount"])
     return final_values(store.states())
 
 
 def window_features_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the rolling mean tip and the previous distance current, also where late trips change them."""
     warehouse = Warehouse(spark, output_dir)
-    sink = sinks.KeepWindowFeatures(warehouse.trips, WindowStore(spark, f"{warehouse.path}/second_windows"))
-    replay(spark, data_dir, "trips", sink, f"{warehouse.path}/_streams/window_features")
+    sink = sinks.KeepWindowFeatures(spark, f"{warehouse.path}/window_features")
+    columns = [PICKUP, "trip_distance", "tip_amount"]
+    replay(spark, data_dir, "trips", sink, f"{warehouse.path}/_streams/window_features", columns)
     return sink.features().select(PICKUP, "trip_distance", "rolling_avg_tip_3h", "prev_trip_distance")
 
 
@@ -47,7 +47,7 @@ def score_stream(
     """Score paid trips as they arrive, appending each prediction exactly once."""
     warehouse = Warehouse(spark, output_dir)
     sink = sinks.ScoreTrips(read_model(spark, data_dir, model), warehouse.predictions)
-    replay(spark, data_dir, "trips", sink, f"{warehouse.path}/_streams/score")
+    replay(spark, data_dir, "trips", sink, f"{warehouse.path}/_streams/score", MODEL_SOURCES)
     return warehouse.predictions.read().select(*SCORE_COLUMNS)
 
 
@@ -70,6 +70,6 @@ def search_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def zone_vector_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert a stream of encoder deliveries, so that each zone has its newest good vector."""
     warehouse = warehouse_with_zones(spark, data_dir, output_dir)
-    sink = sinks.UpsertVectors(warehouse.zones)
+    sink = warehouse.zones.upsert_vectors
     replay(spark, data_dir, "vector_feed", sink, f"{warehouse.path}/_streams/zone_vectors")
     return vector_provenance(warehouse.zones.read())

@@ -1,18 +1,23 @@
-"""Sinks for ``streams.start``. ``Warehouse.insert_feed`` and ``HourlyStore.add`` are sinks as they are."""
+"""Sinks for ``streams.start``.
+
+``Warehouse.insert_feed``, ``HourlyStore.add`` and ``ZoneStore.upsert_vectors`` are sinks as they are.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cabrank.functions.numbers import sums
+from cabrank.functions.trips import PICKUP
 from cabrank.operators import metrics, predictions
 from cabrank.operators.ensemble import Ensemble
 from cabrank.operators.metrics import CLASS_COUNTS
 from cabrank.operators.search import nearest
-from cabrank.operators.zones import answers, apply_deliveries, searchable, vector_queries
+from cabrank.operators.zones import answers, searchable, vector_queries
 from cabrank.sources.files import materialize
+from cabrank.sources.monthly import by_month
 from cabrank.sources.tables import Batches, Layout, Table
 from cabrank.sources.window_store import WindowStore
 
@@ -39,22 +44,14 @@ class AnswerSearches:
         self.table.append(answers(nearest(vector_queries(searches), searchable(self.zones))), batch)
 
 
-@dataclass
-class UpsertVectors:
-    """Gives each zone its newest usable delivery, in whatever order deliveries arrive."""
-
-    zones: Table
-
-    def __call__(self, deliveries: DataFrame, batch: Batches) -> None:
-        self.zones.rewrite(lambda stored: apply_deliveries(stored, deliveries), batches=batch)
-
-
-@dataclass
 class KeepWindowFeatures:
     """Appends trips, and repairs the stored window features that they change."""
 
-    trips: Table
-    windows: WindowStore
+    _LAYOUT = by_month({PICKUP: "timestamp_ntz", "trip_distance": "float"})
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.trips = Table(spark, f"{path}/trips", self._LAYOUT)
+        self.windows = WindowStore(spark, f"{path}/seconds")
 
     def __call__(self, trips: DataFrame, batch: Batches) -> None:
         self.windows.add(trips, batch)

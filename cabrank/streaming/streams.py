@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cabrank.sources.files import Document, scratch_folder
+from cabrank.sources.files import PARQUET_OPTIONS, Document, scratch_folder
 from cabrank.sources.inputs import read_input
 from cabrank.sources.schemas import INPUTS, ddl
 from cabrank.sources.tables import Batches
@@ -41,18 +41,28 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = No
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, sink: Sink, state_dir: str, batches: int = 3) -> None:
-    """Run an input at rest through a sink as a stream of about ``batches`` micro-batches.
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    sink: Sink,
+    state_dir: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = 3,
+) -> None:
+    """Run ``columns`` of an input through a sink, as a stream of about ``batches`` micro-batches.
 
-    A micro-batch is made of whole files, so an input with too few is first copied into more.
-    ``state_dir`` keeps the progress, and a second call continues where the first one stopped.
+    A folder of files is read in place. A micro-batch is made of whole files, so an input with too
+    few is first copied into more. ``state_dir`` keeps the progress, and a second call continues
+    where the first one stopped.
     """
     source = Document(spark, f"{state_dir}/source")
     if not source.version():
-        rows, folder = read_input(spark, data_dir, table), f"{data_dir}/{table}.parquet"
+        rows, folder = read_input(spark, data_dir, table).select(*columns), f"{data_dir}/{table}.parquet"
         if len(rows.inputFiles()) < max(batches, 2):
             folder = scratch_folder(spark, f"{table}-files")
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+            rows.write.options(maxRecordsPerFile=math.ceil(rows.count() / batches), **PARQUET_OPTIONS).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        source.write({"folder": folder, "files_per_batch": max(files // batches, 1)})
-    start(watch(spark, table=table, **source.read()), sink, f"{state_dir}/checkpoint").awaitTermination()
+        source.write({"folder": folder, "files_per_batch": math.ceil(files / batches)})
+    stream = watch(spark, table=table, **source.read()).select(*columns)
+    start(stream, sink, f"{state_dir}/checkpoint").awaitTermination()

@@ -49,10 +49,10 @@ def test_a_bad_encoder_leaves_the_zone_table_as_it_was(spark, odd_dir, tmp_path,
 def test_applying_a_feed_again_changes_no_stored_value(spark, odd_dir, tmp_path, job):
     warehouse = Warehouse(spark, str(tmp_path))
     job(spark, odd_dir, warehouse.path)
-    first_zones, first_rejects = warehouse.zones.read(), warehouse.rejected_vectors.read()
+    first_zones, first_rejects = warehouse.zones.read(), warehouse.zones.rejected.read()
     job(spark, odd_dir, warehouse.path)
     assert_same_rows(warehouse.zones.read(), first_zones)
-    assert_same_rows(warehouse.rejected_vectors.read(), first_rejects)
+    assert_same_rows(warehouse.zones.rejected.read(), first_rejects)
     if job is zones.zone_vector_merge:
         reasons = {reason for (reason,) in tuples(first_rejects.select("reason"))}
         assert reasons >= {"no_zone_id", "unknown_zone", "wrong_size", "not_finite", "placeholder"}
