@@ -1,4 +1,4 @@
-"""The command line: ``python -m cabrank list`` and ``python -m cabrank run <job> --data <folder>``."""
+"""The command line: run any job by name, or query a warehouse in SQL."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from cabrank import sql
+from cabrank.functions.times import Period
 from cabrank.plans import (
     evaluation,
     feature_store,
@@ -22,6 +25,7 @@ from cabrank.plans import (
     zones,
 )
 from cabrank.session import session_builder
+from cabrank.sources.warehouse import Warehouse
 from cabrank.streaming import jobs as streams
 
 _MODULES = (loading, features, feature_store, zones, search, indexing, training, scoring, evaluation, workflow, streams)
@@ -29,48 +33,59 @@ _MODULES = (loading, features, feature_store, zones, search, indexing, training,
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that turns a session and a data folder into a DataFrame."""
-    return {
-        name: function
-        for module in _MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and inspect.signature(function).return_annotation == "DataFrame"
-    }
+    return {name: value for module in _MODULES for name, value in vars(module).items() if _is_job(value)}
+
+
+def _is_job(value: object) -> bool:
+    if not inspect.isfunction(value) or value.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(value)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+
+
+def _period(text: str) -> Period:
+    first, last = text.split("..")
+    return Period(*(datetime.fromisoformat(end) if end else None for end in (first, last)))
+
+
+# How a job parameter is read from the command line, by the first type in its annotation.
+_READERS = {"str": str, "int": int, "float": float, "Period": _period}
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cabrank")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--output-dir", help="where the job keeps its tables and models; default: scratch space")
-    run.add_argument("--stage", choices=workflow.STAGES, help="for full_run: run only this stage")
-    run.add_argument("--save", help="a new folder to write the result to as Parquet; default: print its start")
-    run.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--save", help="a new folder to write the result to as Parquet; default: print its start")
+    shared.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+
+    parser = argparse.ArgumentParser(prog="cabrank", description="Periods are written as 2015-01-01..2015-03-01.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    query = commands.add_parser("sql", parents=[shared], help="Run a SQL statement on a warehouse.")
+    query.add_argument("warehouse", help="the --output-dir of earlier jobs")
+    query.add_argument("statement")
+
+    for name, job in jobs().items():
+        description = inspect.getdoc(job)
+        command = commands.add_parser(name, parents=[shared], help=description.splitlines()[0], description=description)
+        command.add_argument("data_dir", help="the folder of input tables")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            if reader := _READERS.get(parameter.annotation.split(" | ")[0]):
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=reader, default=parameter.default)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job = jobs()[arguments.job]
-    options = {name: value for name in ("output_dir", "stage") if (value := getattr(arguments, name))}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
+    arguments = vars(_parser().parse_args(argv))
+    command, save, local_cores = (arguments.pop(name) for name in ("command", "save", "local_cores"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cabrank").setLevel(logging.INFO)
 
-    result = job(session_builder(arguments.local_cores).getOrCreate(), arguments.data, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    spark = session_builder(local_cores).getOrCreate()
+    if command == "sql":
+        sql.register(Warehouse(spark, arguments["warehouse"]))
+        result = spark.sql(arguments["statement"])
+    else:
+        result = jobs()[command](spark, **arguments)
+    if save:
+        result.write.parquet(save)
     else:
         result.show()

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import as_column, flag
 
+HOUR = 3600
+DAY = 24 * HOUR
+
 EPOCH = datetime(1970, 1, 1)
 _TICK = timedelta(microseconds=1)
 

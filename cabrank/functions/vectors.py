@@ -7,8 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabrank.functions.numbers import as_column
-
 DIMENSIONS = 384
 DISTANCE_DECIMALS = 4
 
@@ -57,14 +55,3 @@ def unit_vector(vector: Column | str) -> Column:
 
     # Binding the length to a lambda variable computes it once per row rather than once per element.
     return F.transform(F.array(norm(vector) + NORM_GUARD), divided_by)[0]
-
-
-def cosine_distance(left: Column | str, right: Column | str) -> Column:
-    """One minus cosine similarity, never negative; null for a zero vector or for unequal sizes.
-
-    This suits one comparison per row. To compare many with many, use ``operators.search``.
-    """
-    products = F.zip_with(as_column(left), as_column(right), lambda x, y: x.cast("double") * y)
-    dot = F.aggregate(products, F.lit(0.0), lambda running, product: running + product)
-    # Rounding can leave equal directions a hair below zero.
-    return F.abs(1.0 - F.try_divide(dot, norm(left) * norm(right)))

@@ -41,8 +41,8 @@ from cabrank.sources.files import materialize
 # The unit of leaf values, in log-odds.
 STEP = 2.0**-12
 
-# Gradients are kept on this grid, so that their sums are exact in any order.
-_GRADIENT_GRID = 2.0**20
+# Losses and gradients are kept on this grid, so that their sums are exact in any order.
+_GRID = 2.0**20
 
 # Every number exceeds this border and null does not, so a tree can single out missing values.
 _NULL_BORDER = float(np.finfo(np.float32).min)
@@ -112,11 +112,11 @@ def train_classifier(
     cuts = list(borders.values())
     trees, losses, areas = [], [], []
     with Shards(groups, partial(_decode, cuts)) as shards:
-        for tree, loss, area in _grow(shards, [len(own) for own in cuts], prior, options):
+        for tree, loss, area in _grow(shards, [len(own) + 1 for own in cuts], prior, options):
             real_borders = tuple(cuts[feature][cut] for feature, cut in zip(tree.features, tree.borders))
             start = 0 if trees else prior
             trees.append(Tree(tree.features, real_borders, tuple((start + n) * STEP for n in tree.leaves)))
-            losses.append(loss)
+            losses.append(loss / (train_positives + train_negatives))
             areas.append(area)
             best, seen = stopping_point(areas, options.patience)
             if seen >= min(best + options.patience, options.max_trees):
@@ -178,9 +178,9 @@ def _with_trees(trees: Sequence[Tree], shard: _Shard) -> _Shard:
 
 
 def _grow(
-    shards: Shards, cuts: list[int], prior: int, options: BoostingOptions
+    shards: Shards, bin_counts: list[int], prior: int, options: BoostingOptions
 ) -> Iterator[tuple[Tree, float, float | None]]:
-    """Yield trees over bins and steps without end, each with the loss and held-out AUC after it.
+    """Yield trees over bins and steps without end, each with the total loss and held-out AUC after it.
 
     Growing one tree at a time would take a pass per level. Instead ``depth`` drafts are under way
     at once, one level apart, and each pass extends them all and completes the oldest. Upper levels
@@ -188,61 +188,65 @@ def _grow(
     """
     random = np.random.default_rng(options.seed)
     pending, drafts, finished = [Tree(leaves=(prior,))], [], None
-    scores = range(prior, prior + 1)
+    held_out_scores = range(prior, prior + 1)
     while True:
         if len(pending) >= _TREES_PER_REFRESH:
             shards.update(partial(_with_trees, pending))
             pending = []
         drafts.append(Tree())
-        training, held_out, *histograms = shards.sum(partial(_histograms, pending, drafts, scores, max(cuts) + 1))
+        held_out, loss, *histograms = shards.sum(partial(_measure, pending, drafts, bin_counts, held_out_scores))
         if finished:
-            log_odds = np.arange(scores.start, scores.stop) * STEP
-            loss = np.average(np.logaddexp(0.0, [-log_odds, log_odds]), weights=training)
             yield finished, float(loss), histogram_auc(*held_out)
-        drafts = [_deepen(*pair, cuts, options, random) for pair in zip(drafts, histograms)]
+        drafts = [_deepen(*pair, bin_counts, options, random) for pair in zip(drafts, histograms)]
         if len(drafts) == options.depth:
             finished = drafts.pop(0)
             pending.append(finished)
-            taken = np.flatnonzero((training + held_out).any(axis=0)) + scores.start
-            scores = range(taken[0] + min(finished.leaves), taken[-1] + max(finished.leaves) + 1)
+            taken = np.flatnonzero(held_out.any(axis=0)) + held_out_scores[0] if held_out.any() else [0]
+            held_out_scores = range(taken[0] + min(finished.leaves), taken[-1] + max(finished.leaves) + 1)
 
 
-def _histograms(
-    pending: list[Tree], drafts: list[Tree], scores: range, width: int, shard: _Shard
+def _measure(
+    pending: list[Tree], drafts: list[Tree], bin_counts: list[int], held_out_scores: range, shard: _Shard
 ) -> list[np.ndarray]:
-    """A shard's training and held-out counts by (class, score), then one array per draft.
+    """A shard's held-out counts by (class, score), its training loss, and a histogram for each draft."""
+    (bins, scores, positives, negatives), (_, test_scores, *test_counts) = _with_trees(pending, shard)
+    held_out = np.array([np.bincount(test_scores - held_out_scores[0], n, len(held_out_scores)) for n in test_counts])
 
-    A draft's sums are indexed by (gradient or curvature, feature, leaf, bin).
-    """
-    shard = _with_trees(pending, shard)
-    results = [np.array([np.bincount(own - scores.start, n, len(scores)) for n in counts]) for _, own, *counts in shard]
-
-    bins, own_scores, positives, negatives = shard[0]
-    chance = np.exp(-np.logaddexp(0.0, -np.arange(scores.start, scores.stop) * STEP))
-    per_row = np.rint(np.array([chance, chance * (1.0 - chance)]) * _GRADIENT_GRID) / _GRADIENT_GRID
-    expected, curvature = per_row.take(own_scores - scores.start, axis=1) * (positives + negatives)
-    gradient, router = positives - expected, Router(bins)
-    for draft in drafts:
-        size = 2 ** len(draft.features) * width
-        first_slot = router.leaf_numbers(draft).astype(np.intp) * width
-        slots = (first_slot + feature_bins for feature_bins in bins)
-        totals = [[np.bincount(slot, values, size) for values in (gradient, curvature)] for slot in slots]
-        results.append(np.stack(totals, axis=1).reshape(2, len(bins), -1, width))
-    return results
+    # Scores are few whole numbers, so the costly functions of them are looked up rather than computed.
+    lowest = scores.min(initial=0)
+    log_odds = np.arange(lowest, scores.max(initial=0) + 1) * STEP
+    losses = np.logaddexp(0.0, [-log_odds, log_odds])
+    per_score = np.rint(np.array([*losses, np.exp(-losses[0]), np.exp(-losses.sum(axis=0))]) * _GRID) / _GRID
+    loss_if_positive, loss_if_negative, chance, variance = per_score.take(scores - lowest, axis=1, mode="clip")
+
+    loss = positives @ loss_if_positive + negatives @ loss_if_negative
+    gradient, curvature = positives - (positives + negatives) * chance, (positives + negatives) * variance
+    router = Router(bins)
+
+    def histogram(draft: Tree) -> np.ndarray:
+        """Sums by (gradient or curvature, bin, leaf), with the bins of one feature after another."""
+        leaf, leaves, blocks = router.leaf_numbers(draft), 2 ** len(draft.features), []
+        for own_bins, count in zip(bins, bin_counts):
+            slots = own_bins.astype(np.intp) * leaves + leaf
+            blocks.append([np.bincount(slots, values, count * leaves) for values in (gradient, curvature)])
+        return np.concatenate(blocks, axis=1).reshape(2, -1, leaves)
+
+    return [held_out.astype(np.min_scalar_type(int(held_out.max()))), loss, *map(histogram, drafts)]
 
 
 def _deepen(
-    draft: Tree, histogram: np.ndarray, cuts: list[int], options: BoostingOptions, random: np.random.Generator
+    draft: Tree, histogram: np.ndarray, bin_counts: list[int], options: BoostingOptions, random: np.random.Generator
 ) -> Tree:
     """The draft with the level added that lowers the loss most, and leaf values to match."""
-    below = histogram.cumsum(axis=3)
-    gradient, curvature = np.concatenate([below, below[..., -1:] - below], axis=2)
-    moves = np.clip(gradient / (curvature + options.leaf_penalty), -_MAX_MOVE, _MAX_MOVE)
-    gains = (gradient * moves).sum(axis=1)
-    # Noise about the size of a chance gain keeps drafts that see the same gradients from being alike.
-    gains += random.standard_normal(gains.shape)
-    for feature, count in enumerate(cuts):
-        gains[feature, count:] = -np.inf
-    feature, cut = map(int, np.unravel_index(gains.argmax(), gains.shape))
-    leaves = np.rint(moves[feature, :, cut] * options.learning_rate / STEP).astype(int)
+    candidates = []
+    for feature, own in enumerate(np.split(histogram, np.cumsum(bin_counts)[:-1], axis=1)):
+        below = own.cumsum(axis=1)
+        gradient, curvature = np.concatenate([below, below[:, -1:] - below], axis=2)[:, :-1]
+        moves = np.clip(gradient / (curvature + options.leaf_penalty), -_MAX_MOVE, _MAX_MOVE)
+        # Noise about the size of a chance gain keeps drafts that see the same gradients from being alike.
+        gains = (gradient * moves).sum(axis=1) + random.standard_normal(len(moves))
+        cut = int(gains.argmax())
+        candidates.append((gains[cut], feature, cut, moves[cut]))
+    _, feature, cut, moves = max(candidates)
+    leaves = np.rint(moves * options.learning_rate / STEP).astype(int)
     return Tree((*draft.features, feature), (*draft.borders, cut), tuple(leaves.tolist()))

@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabrank.functions.times import HOUR
 from cabrank.functions.trips import PICKUP
 from cabrank.operators import clustering
 from cabrank.operators.matrices import directions, to_vectors
-from cabrank.operators.windows import HOUR, Lag, Rolling, window_features
-from cabrank.operators.zones import searchable
+from cabrank.operators.windows import Lag, Rolling, window_features
+from cabrank.operators.zone_search import searchable
 
 RECENT_HISTORY = ("prior_avg_tip_3h", "prev_trip_distance")
 

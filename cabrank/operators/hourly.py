@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import rounded, sums, total
-from cabrank.functions.times import epoch_seconds, weekly_hour
+from cabrank.functions.times import HOUR, epoch_seconds, weekly_hour
 from cabrank.functions.trips import PICKUP
 from cabrank.operators.skew import lookup
-from cabrank.operators.windows import HOUR, with_totals_before
+from cabrank.operators.timeline import with_totals_before
 
 WEEKLY_HOUR = ("hour_of_day", "day_of_week")
 STATE = {"tip_sum": "double", "tip_n": "bigint", "trip_n": "bigint"}

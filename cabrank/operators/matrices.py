@@ -21,10 +21,14 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, in doubles. Zero rows stay zero."""
     matrix = np.array(matrix, np.float64)
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    lengths = np.sqrt(row_dots(matrix, matrix))
     matrix /= np.where(lengths > 0, lengths, 1.0)[:, None]
     return matrix
 

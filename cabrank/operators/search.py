@@ -9,30 +9,21 @@ bounded on both sides.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabrank.functions.numbers import rounded
-from cabrank.functions.vectors import DISTANCE_DECIMALS
-from cabrank.operators.matrices import directions, pack, to_matrix
-from cabrank.operators.skew import lookup, scatter
-from cabrank.session import SHUFFLE_PARTITIONS, VECTOR_BLOCK_ROWS, VECTOR_LOOKUP_ROWS
+from cabrank.operators.shortlist import shortlist
+from cabrank.operators.skew import scatter
+from cabrank.session import SHUFFLE_PARTITIONS, VECTOR_BLOCK_ROWS
 from cabrank.sources.files import materialize
 
 NEIGHBOURS = 5
 
-_SCALE = 10**DISTANCE_DECIMALS
-_EXCLUDED = 3 * _SCALE
-_PAIRS_PER_PRODUCT = 1 << 20
-_PAIRS_PER_PIECE = 128
-
 
 def nearest(
     queries: DataFrame,
@@ -55,34 +46,42 @@ def nearest(
     listed once. ``count_matches`` adds ``matches``, the number of all items that matched; it needs
     items without repeats. ``in_cells`` turns the probed cells into a filter that prunes the scan.
     """
-    options = [name for name in ("radius", "label", "cells") if name in queries.columns]
-    queries = queries.selectExpr("query_id", "vector AS query_vector", *options)
-    restricted_by = [name for name, option in (("label", "label"), ("cell", "cells")) if option in options]
-    compared = [F.col("item_id").cast("bigint"), "vector", *restricted_by]
+    has_cells = "cells" in queries.columns
+    queries = _with_defaults(queries, {"radius": "NULL", "label": "NULL", "cells": "array(0)"}).selectExpr(
+        "query_id",
+        "vector AS query_vector",
+        "coalesce(double(radius), double('infinity')) AS radius",
+        "string(label) AS wanted",
+        "cells",
+    )
+    items = _with_defaults(items, {"label": "NULL"})
+    compared = ["bigint(item_id)", "vector", "string(label)", "cell" if has_cells else "0 AS cell"]
     schema = StructType([queries.schema["query_id"]]).toNullable()
     schema = schema.add("item_id", "long").add("distance", "double").add("matches", "long")
 
     limit = VECTOR_BLOCK_ROWS.of(queries.sparkSession)
     block = queries.limit(limit + 1).toArrow()
     if block.num_rows > limit:
-        found = _scan_in_tiles(materialize(queries), items.select(compared), k, schema, limit)
+        found = _scan_in_tiles(materialize(queries), items.selectExpr(compared), k, schema, limit)
     else:
         if in_cells:
             items = items.where(in_cells(pc.unique(pc.list_flatten(block["cells"])).to_pylist()))
-        found = _scan_in_place(block, items.select(compared), k, schema)
+        found = _scan_in_place(block, items.selectExpr(compared), k, schema)
 
     per_query = Window.partitionBy("query_id")
-    ranked = found.withColumn("rank", F.dense_rank().over(per_query.orderBy("distance", "item_id")))
+    rank = F.dense_rank().over(per_query.orderBy("distance", "item_id")).alias("rank")
     counted = [F.sum("matches").over(per_query).alias("matches")] if count_matches else []
-    ranked = ranked.select("query_id", "item_id", "rank", "distance", *counted)
-    return ranked.where(F.col("rank") <= k).distinct()
+    return found.select("query_id", "item_id", rank, "distance", *counted).where(F.col("rank") <= k).distinct()
+
+
+def _with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in defaults.items() if name not in rows.columns))
 
 
 def _scan_in_place(block: pa.Table, items: DataFrame, k: int, schema: StructType) -> DataFrame:
-    if not block.num_rows:
-        items = items.limit(0)
     shared = items.sparkSession.sparkContext.broadcast(block)
-    return items.mapInArrow(lambda batches: _shortlist(shared.value, batches, k).to_batches(), schema)
+    scanned = items if block.num_rows else items.limit(0)
+    return scanned.mapInArrow(lambda batches: shortlist(shared.value, batches, k).to_batches(), schema)
 
 
 def _scan_in_tiles(queries: DataFrame, items: DataFrame, k: int, schema: StructType, size: int) -> DataFrame:
@@ -91,148 +90,34 @@ def _scan_in_tiles(queries: DataFrame, items: DataFrame, k: int, schema: StructT
     Cells are pooled into regions of about one shard, and a query travels only to the regions that
     it probes. A region with many items or many queries is cut further, in that direction only.
     """
-    if "cells" in queries.columns:
-        regions = max(math.ceil(items.count() / size), 1)
-        wanted = F.array_distinct(F.transform("cells", lambda cell: cell % regions))
-        queries = queries.withColumn("region", F.explode(wanted))
-        items = items.withColumn("region", F.col("cell") % regions)
-    else:
-        queries, items = queries.withColumn("region", F.lit(0)), items.withColumn("region", F.lit(0))
+    regions = max(math.ceil(items.count() / size), 1)
+    probed_regions = F.array_distinct(F.transform("cells", lambda cell: cell % regions))
+    queries = queries.withColumn("region", F.explode(probed_regions))
+    items = items.withColumn("region", F.col("cell") % regions)
 
     pieces = F.ceil(F.count("*") / size)
     blocks = queries.groupBy("region").agg(pieces.alias("blocks"))
+    shards = items.groupBy("region").agg(pieces.alias("shards"))
     # There is one row per region, and there are no more regions than an index has cells.
-    grid = F.broadcast(blocks.join(items.groupBy("region").agg(pieces.alias("shards")), "region"))
-    tiled_queries = queries.join(grid, "region").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
-    tiled_queries = tiled_queries.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    shard = F.pmod(F.xxhash64("item_id", scatter(items)), "shards")
-    tiled_items = items.join(grid, "region").withColumn("shard", shard)
-    tiled_items = tiled_items.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    grid = F.broadcast(blocks.join(shards, "region"))
+
+    tiled_queries = (
+        queries.join(grid, "region")
+        .withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
+        .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    )
+    tiled_items = (
+        items.join(grid, "region")
+        .withColumn("shard", F.pmod(F.xxhash64("item_id", scatter(items)), "shards"))
+        .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    )
 
     def search_tile(rows: pa.Table) -> pa.Table:
         asking, offered = rows.filter(rows["item_id"].is_null()), rows.filter(rows["item_id"].is_valid())
-        return _shortlist(asking, offered.to_batches() if asking.num_rows else [], k)
+        return shortlist(asking, offered.to_batches(), k)
 
     tile = ["region", "block", "shard"]
     both = tiled_queries.unionByName(tiled_items, allowMissingColumns=True).drop("blocks", "shards")
     # Tiles are small in bytes but large in work, so their partitions must not be coalesced by size.
     spread = both.repartition(SHUFFLE_PARTITIONS.of(queries.sparkSession) * 4, *tile)
     return spread.groupBy(tile).applyInArrow(search_tile, schema)
-
-
-def _shortlist(queries: pa.Table, batches: Iterable[pa.RecordBatch], k: int) -> pa.Table:
-    """Each query's best ``k`` among some items. Its first row carries its number of matches."""
-    vectors = directions(queries["query_vector"])
-    best = np.empty((0, 3), np.int64)
-    matches = np.zeros(len(vectors), np.int64)
-    for batch in filter(len, batches):
-        # Sorting by id drops repeats, and makes an item's position its tie-break.
-        ids, first = np.unique(batch["item_id"].to_numpy(), return_index=True)
-        batch = batch.take(first)
-        candidates, admits, found = directions(batch["vector"]), _restrictions(queries, batch), [best]
-        for rows, columns in _products(queries, batch):
-            distances = 1.0 - vectors[rows] @ candidates[columns].T
-            admitted = admits(rows, columns, distances)
-            matches[rows] += admitted.sum(axis=1)
-            width = distances.shape[1]
-            keys = np.where(admitted, np.rint(distances * _SCALE), _EXCLUDED) * width + np.arange(width)
-            units, position = np.divmod(np.partition(keys, min(k, width) - 1)[:, :k].astype(np.int64), width)
-            triples = np.stack(np.broadcast_arrays(rows[:, None], units, ids[columns][position]), axis=-1)
-            found.append(triples[units < _EXCLUDED])
-        best = _leading(np.concatenate(found), k)
-    query, units, item = best.T
-    counts = np.where(np.diff(query, prepend=-1) > 0, matches[query], 0)
-    return pa.table(
-        {"query_id": queries["query_id"].take(query), "item_id": item, "distance": units / _SCALE, "matches": counts}
-    )
-
-
-def _products(queries: pa.Table, items: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
-    """The positions of queries and items to multiply, in pieces of bounded size."""
-    if "cells" not in queries.column_names:
-        meetings = [(np.arange(queries.num_rows), slice(None), items.num_rows)]
-    else:
-        probes = queries["cells"].combine_chunks()
-        askers, asked = pc.list_parent_indices(probes).to_numpy(), _positions(pc.list_flatten(probes))
-        members = _positions(items["cell"]).items()
-        meetings = [(askers[asked[cell]], own, len(own)) for cell, own in members if cell in asked]
-    for rows, columns, width in meetings:
-        step = max(_PAIRS_PER_PRODUCT // width, 1)
-        for start in range(0, len(rows), step):
-            yield rows[start : start + step], columns
-
-
-def _positions(values: pa.Array) -> dict[int, np.ndarray]:
-    """The ascending positions at which each value occurs."""
-    order = np.argsort(values.to_numpy(), kind="stable")
-    distinct, starts = np.unique(values.to_numpy()[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
-
-
-def _restrictions(queries: pa.Table, items: pa.RecordBatch):
-    """A function that tells which pairs of a product pass the queries' radius and label."""
-    radius = np.full(queries.num_rows, np.inf)
-    if "radius" in queries.column_names:
-        radius = queries["radius"].cast(pa.float64()).fill_null(np.inf).to_numpy()
-    if "label" not in queries.column_names:
-        return lambda rows, _, distances: distances < radius[rows, None]
-    labels = pc.unique(queries["label"]).drop_null()
-    wanted, held = (pc.index_in(side["label"], labels).fill_null(-1).to_numpy() for side in (queries, items))
-
-    def admits(rows: np.ndarray, columns: np.ndarray | slice, distances: np.ndarray) -> np.ndarray:
-        label = wanted[rows, None]
-        return (distances < radius[rows, None]) & ((label < 0) | (label == held[columns]))
-
-    return admits
-
-
-def _leading(triples: np.ndarray, k: int) -> np.ndarray:
-    """Sort (query, distance, item) rows and keep the first ``k`` distinct ones of each query."""
-    triples = triples[np.lexsort(triples.T[::-1])]
-    triples = triples[np.diff(triples, axis=0, prepend=-1).any(axis=1)]
-    place = np.arange(len(triples)) - np.searchsorted(triples[:, 0], triples[:, 0])
-    return triples[place < k]
-
-
-def with_pair_distance(pairs: DataFrame, items: DataFrame, left: str, right: str) -> DataFrame:
-    """Add the rounded ``distance`` between the two items that a row names; null if either is absent.
-
-    ``items`` has an ``item_id`` and a usable ``vector``, and may repeat rows. Up to a checked number
-    of items, the vectors are broadcast and only ids pass through the tasks. Beyond it, they are
-    joined to the rows.
-    """
-    spark = pairs.sparkSession
-    if items.count() <= VECTOR_LOOKUP_ROWS.of(spark):
-        table = items.select("item_id", "vector").toArrow()
-        shared = spark.sparkContext.broadcast((table["item_id"], to_matrix(table["vector"])))
-
-        @F.arrow_udf("double")
-        def by_id(*sides: pa.Array) -> pa.Array:
-            ids, matrix = shared.value
-            return _pair_distances([pc.index_in(side, ids) for side in sides], lambda rows: matrix[rows.to_numpy()])
-
-        return pairs.withColumn("distance", rounded(by_id(left, right), DISTANCE_DECIMALS))
-
-    @F.arrow_udf("double")
-    def by_vector(*sides: pa.Array) -> pa.Array:
-        return _pair_distances(sides, to_matrix)
-
-    packing = F.arrow_udf(pack, "binary")("vector").alias("vector")
-    packed = materialize(items.dropDuplicates(["item_id"]).select("item_id", packing))
-    joined = pairs
-    for side in (left, right):
-        joined = lookup(joined, packed.toDF(side, f"_{side}"), [side], keys_from=pairs)
-    distance = rounded(by_vector(f"_{left}", f"_{right}"), DISTANCE_DECIMALS)
-    return joined.select(*pairs.columns, distance.alias("distance"))
-
-
-def _pair_distances(sides: Sequence[pa.Array], vectors_of: Callable[[pa.Array], np.ndarray]) -> pa.Array:
-    """Row-wise distances where neither side is null, worked out in pieces that fit the CPU cache."""
-    known = pc.and_(*(side.is_valid() for side in sides)).to_numpy(zero_copy_only=False)
-    positions, distances = np.flatnonzero(known), np.zeros(len(known))
-    dot = partial(np.einsum, "ij,ij->i")
-    for start in range(0, len(positions), _PAIRS_PER_PIECE):
-        rows = positions[start : start + _PAIRS_PER_PIECE]
-        one, other = (vectors_of(side.take(rows)).astype(np.float64) for side in sides)
-        distances[rows] = np.abs(1.0 - dot(one, other) / np.sqrt(dot(one, one) * dot(other, other)))
-    return pa.array(distances, mask=~known)

@@ -34,7 +34,10 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 class Shards:
-    """A DataFrame cached as NumPy objects of a few megabytes each. Use it as a context manager."""
+    """A DataFrame cached in pieces of a few megabytes. Use it as a context manager.
+
+    ``decode`` must return NumPy arrays, or plain lists and tuples of them.
+    """
 
     def __init__(self, rows: DataFrame, decode: Callable[[pa.Table], object]):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +64,7 @@ class Shards:
         """Add up, array by array, what ``measure`` returns for each shard. The table must have rows."""
 
         def add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-            return [a + b for a, b in zip(left, right)]
+            return [np.add(a, b, dtype=np.float64) for a, b in zip(left, right)]
 
         totals = self._shards.map(measure).treeReduce(add, self._depth)
         self._release(keep=1)

@@ -74,8 +74,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 class HeavyKeys:
     """The keys of a table that are too frequent for one task, found from a sample.
 
-    At most one key per shuffle partition is kept, which bounds what is collected and broadcast.
-    Any key beyond those holds less than an average partition.
+    A heavy key has more rows than a *piece*, which is a fixed fraction of an average shuffle
+    partition. There are thus only a few per partition, which bounds what is collected and broadcast.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -87,12 +87,14 @@ class HeavyKeys:
         return bool(self._pieces)
 
     def _find(self, rows: DataFrame) -> list[tuple[int, int]]:
-        limit, partitions = HEAVY_KEY_ROWS.of(self._spark), SHUFFLE_PARTITIONS.of(self._spark)
-        fraction = min(1.0, _SAMPLE_HITS / limit)
-        counts = rows.select(self._hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-        heavy = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(partitions)
-        piece = sum(hits for _, hits in heavy) / (partitions * _PIECES_PER_PARTITION)
-        return [(key, max(2, math.ceil(hits / piece))) for key, hits in heavy]
+        floor = HEAVY_KEY_ROWS.of(self._spark)
+        all_pieces = SHUFFLE_PARTITIONS.of(self._spark) * _PIECES_PER_PARTITION
+        fraction = min(1.0, _SAMPLE_HITS / floor)
+        # The rollup's extra row, under a null key, is the size of the whole sample.
+        counts = rows.select(self._hash.alias("key")).sample(fraction, seed=0).rollup("key").count()
+        hits = dict(counts.where(F.col("count") > floor * fraction).orderBy(F.desc("count")).take(all_pieces + 1))
+        piece = hits.pop(None, 0) / all_pieces
+        return [(key, math.ceil(count / piece)) for key, count in hits.items() if count > piece]
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_pieces``: the number of pieces to cut the row's key into, 1 unless it is heavy."""

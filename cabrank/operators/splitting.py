@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.operators.skew import repeat_rows
-from cabrank.operators.windows import with_totals_before
+from cabrank.operators.timeline import with_totals_before
 from cabrank.session import SHUFFLE_PARTITIONS
 
 TEST_SHARE = 0.2

@@ -12,18 +12,18 @@ import io
 import logging
 import math
 from collections.abc import Iterator
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.vectors import DIMENSIONS, is_usable
-from cabrank.operators import clustering
-from cabrank.operators.matrices import directions, pack, to_vectors, unit_rows
+from cabrank.operators import clustering, probing
+from cabrank.operators.matrices import directions, pack, row_dots, to_vectors, unit_rows
 from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.shards import Shards
 from cabrank.operators.skew import lookup, top_per_key
@@ -41,11 +41,14 @@ MAX_CELLS = 16_384
 TUNING_RECALL = 0.97
 TUNING_QUERIES = 256
 
+# The effort at which every cell is probed.
 EXHAUSTIVE = math.inf
 
 # Tight clusters tune the margin to nothing, which would be too little for queries outside them.
 _MIN_MARGIN = 0.1
-_QUERIES_PER_PRODUCT = 256
+
+# A cell this many times the mean size is likely to be swollen by copies of one vector.
+_SWOLLEN = 16
 
 _ENTRIES = Layout(
     {"item_id": "bigint", "label": "string", "vector": "binary", "cell": "int", "cell_range": "int"},
@@ -54,30 +57,42 @@ _ENTRIES = Layout(
 )
 
 
+@dataclass
+class IndexInfo:
+    """What is stored about an index beside its centres and entries."""
+
+    dimensions: int
+    skipped_items: int
+    cells_per_range: int
+    centres_file: str = field(default_factory=lambda: f"centres-{uuid4().hex}.npy")
+    cell_sizes: list[int] = field(default_factory=list)
+    margin: float = _MIN_MARGIN
+
+
 class VectorIndex:
     """The index at a path. Items have an ``item_id``, a ``vector`` and a ``label`` to filter on."""
 
-    def __init__(self, spark: SparkSession, path: str, settings: dict, centres: np.ndarray):
+    def __init__(self, spark: SparkSession, path: str, info: IndexInfo, centres: np.ndarray):
         self.spark = spark
         self.path = path
-        self.settings = settings
+        self.info = info
         self.entries = Table(spark, f"{path}/entries", _ENTRIES)
         self.centres = centres
         self._shared_centres = spark.sparkContext.broadcast(centres)
 
     def __len__(self) -> int:
-        return sum(self.settings["sizes"])
+        return sum(self.info.cell_sizes)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        return Document(spark, f"{path}/settings").version() > 0
+        return Document(spark, f"{path}/info").version() > 0
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VectorIndex:
-        settings = Document(spark, f"{path}/settings").read()
-        if not settings:
+        if not cls.exists(spark, path):
             raise FileNotFoundError(f"there is no vector index at {path}")
-        return cls(spark, path, settings, np.load(io.BytesIO(Folder(spark, path).read(settings["centres"]))))
+        info = IndexInfo(**Document(spark, f"{path}/info").read())
+        return cls(spark, path, info, np.load(io.BytesIO(Folder(spark, path).read(info.centres_file))))
 
     @classmethod
     def build(cls, items: DataFrame, path: str, dimensions: int = DIMENSIONS, seed: int = 42) -> VectorIndex:
@@ -87,33 +102,27 @@ class VectorIndex:
             raise FileExistsError(f"{path} already holds an index; update it, or build in a new place")
         usable = is_usable("vector", dimensions)
         verdicts = items.groupBy("item_id").agg(F.bool_or(usable).alias("usable"))
-        rows, skipped = verdicts.selectExpr("count_if(usable)", "count_if(NOT usable)").first()
+        count, skipped = verdicts.selectExpr("count_if(usable)", "count_if(NOT usable)").first()
         items = items.where(usable)
 
-        cells = min(math.ceil(4 * math.sqrt(rows)), math.ceil(rows / 8), MAX_CELLS)
-        shuffled = clustering.random_directions(items, rows, cells + TUNING_QUERIES, seed)
-        centres = clustering.refine_centres(items, rows, shuffled[:cells], seed) if rows else np.eye(1, dimensions)
-
-        settings = {
-            "dimensions": dimensions,
-            "skipped": skipped,
-            "centres": f"centres-{uuid4().hex}.npy",
-            "cells_per_range": max(INDEX_PARTITION_ROWS.of(spark) * len(centres) // max(rows, 1), 1),
-        }
-        saved = io.BytesIO()
-        np.save(saved, centres)
-        Folder(spark, path).publish(settings["centres"], saved.getvalue())
-        index = cls(spark, path, settings, centres)
+        cells = min(math.ceil(4 * math.sqrt(count)), math.ceil(count / 8), MAX_CELLS)
+        drawn = clustering.random_directions(items, count, cells + TUNING_QUERIES, seed)
+        centres = clustering.refine_centres(items, count, drawn[:cells], seed) if count else np.eye(1, dimensions)
+
+        cells_per_range = max(INDEX_PARTITION_ROWS.of(spark) * len(centres) // max(count, 1), 1)
+        index = cls(spark, path, IndexInfo(dimensions, skipped, cells_per_range), centres)
+        index._save_centres()
         index.entries.replace(index._placed(items.dropDuplicates(["item_id"])))
-        settings["sizes"] = index._cell_sizes()
-        settings["margin"] = index._tuned_margin(shuffled[-TUNING_QUERIES:]) if rows else _MIN_MARGIN
-        index._save_settings()
-        log.info("indexed %d vectors in %d cells; skipped %d items", rows, len(centres), skipped)
+        index._count_cells()
+        if count:
+            index._tune_margin(drawn[-TUNING_QUERIES:])
+        index._save_info()
+        log.info("indexed %d vectors in %d cells; skipped %d items", count, len(centres), skipped)
         return index
 
     def update(self, items: DataFrame) -> None:
         """Add or replace distinct items around the existing centres, rewriting only affected folders."""
-        placed = materialize(self._placed(items.where(is_usable("vector", self.settings["dimensions"]))))
+        placed = materialize(self._placed(items.where(is_usable("vector", self.info.dimensions))))
         outdated = self.entries.read().join(placed, "item_id", "left_semi")
         touched = outdated.select("cell_range").union(placed.select("cell_range")).distinct().collect()
 
@@ -121,130 +130,93 @@ class VectorIndex:
             return entries.join(placed, "item_id", "left_anti").unionByName(placed)
 
         self.entries.rewrite(upsert, [row.cell_range for row in touched])
-        self.settings["sizes"] = self._cell_sizes()
-        self._save_settings()
+        self._count_cells()
+        self._save_info()
 
     def search(
         self, queries: DataFrame, k: int = NEIGHBOURS, effort: Column | float = 1.0, count_matches: bool = False
     ) -> DataFrame:
-        """``nearest`` through the index, for queries with a usable vector.
+        """``nearest`` through the index, for the queries that have a usable vector.
 
-        A query probes cells from the nearest on until they hold ``k`` items that its ``label``
-        accepts, and then all cells within a margin of that distance. One that lies between clusters
-        thus looks further than one inside a cluster. ``effort`` scales the margin: 0 is the
-        cheapest search and ``EXHAUSTIVE`` an exact one.
+        ``effort`` scales the probing margin: 0 is the cheapest search and ``EXHAUSTIVE`` an exact one.
         """
-        usable = queries.where(is_usable("vector", self.settings["dimensions"]))
-        probing = self._with_cells(usable, k, F.lit(effort))
-        return nearest(probing, self.entries.read(), k, count_matches, self._in_cells)
+        usable = queries.where(is_usable("vector", self.info.dimensions))
+        return nearest(self._with_cells(usable, k, effort), self.entries.read(), k, count_matches, self._in_cells)
 
     def neighbours(self, k: int = NEIGHBOURS, effort: float = 1.0) -> DataFrame:
         """For every item, as ``query_id``, about its ``k`` nearest other items."""
         candidates = entries = self.entries.read()
-        if max(self.settings["sizes"]) > 16 * np.mean(self.settings["sizes"]):
+        if max(self.info.cell_sizes) > _SWOLLEN * np.mean(self.info.cell_sizes):
             # Equal vectors tie, so only their lowest ids can be anyone's neighbours.
             hashed = entries.withColumn("_hash", F.xxhash64("vector"))
             candidates = materialize(top_per_key(hashed, ["_hash", "vector"], ["item_id"], k + 1))
-        queries = self._with_cells(entries.selectExpr("item_id AS query_id", "vector"), k + 1, F.lit(effort))
+        queries = self._with_cells(entries.selectExpr("item_id AS query_id", "vector"), k + 1, effort)
         others = nearest(queries, candidates, k + 1).where("item_id != query_id")
         return top_per_key(others, ["query_id"], ["distance", "item_id"], k)
 
     def describe(self) -> DataFrame:
         """Each item's ``cell``, and its ``centre_distance`` from the mean direction of that cell's items."""
-        entries, cells = self.entries.read(), len(self.centres)
-        means = self.centres
-        if len(self):
+        means = self.spark.sparkContext.broadcast(self._cell_means() if len(self) else self.centres)
 
-            def partial_sums(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-                return clustering.sums_by_cell(directions(rows["vector"]), rows["cell"].to_numpy())
+        @F.arrow_udf("double")
+        def distance(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+            return pa.array(np.abs(1.0 - row_dots(directions(vectors), means.value[cells.to_numpy()])))
 
-            with Shards(entries.select("vector", "cell"), partial_sums) as shards:
-                means = unit_rows(*shards.sum(partial(clustering.spread_over, cells)))
-        shared = self.spark.sparkContext.broadcast(means)
+        return self.entries.read().select("item_id", "cell", distance("vector", "cell").alias("centre_distance"))
 
-        @F.arrow_udf("double")
-        def centre_distance(vectors: pa.Array, cell: pa.Array) -> pa.Array:
-            similarity = np.einsum("ij,ij->i", directions(vectors), shared.value[cell.to_numpy()])
-            return pa.array(np.maximum(1.0 - similarity, 0.0))
+    def _cell_means(self) -> np.ndarray:
+        def partial_sums(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            return clustering.sums_by_cell(directions(rows["vector"]), rows["cell"].to_numpy())
 
-        return entries.select("item_id", "cell", centre_distance("vector", "cell").alias("centre_distance"))
+        with Shards(self.entries.read().select("vector", "cell"), partial_sums) as shards:
+            return unit_rows(*shards.sum(partial(clustering.spread_over, len(self.centres))))
 
     def _placed(self, items: DataFrame) -> DataFrame:
-        centres, cells_per_range = self._shared_centres, self.settings["cells_per_range"]
+        """The items as entries, each in the cell of its nearest centre."""
+        centres, cells_per_range, names = self._shared_centres, self.info.cells_per_range, list(_ENTRIES.columns)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, labels, vectors in (batch.columns for batch in batches):
                 cells = clustering.nearest_cells(directions(vectors), centres.value).astype(np.int32)
                 yield pa.record_batch([ids, labels, pack(vectors), cells, cells // cells_per_range], names)
 
-        names = list(_ENTRIES.columns)
         return items.selectExpr("bigint(item_id)", "string(label)", "vector").mapInArrow(place, ddl(_ENTRIES.columns))
 
     def _in_cells(self, cells: list[int]) -> Column:
-        ranges = {cell // self.settings["cells_per_range"] for cell in cells}
-        listed = [", ".join(map(str, values)) or "NULL" for values in (ranges, cells)]
-        return F.expr("cell_range IN ({}) AND cell IN ({})".format(*listed))
-
-    def _with_cells(self, queries: DataFrame, k: int, effort: Column) -> DataFrame:
-        centres, sizes = self._shared_centres, np.array(self.settings["sizes"])
-        margin = F.when(effort == EXHAUSTIVE, EXHAUSTIVE).otherwise(effort * self.settings["margin"])
-
-        @F.arrow_udf("array<int>")
-        def cells_to_probe(vectors: pa.Array, margins: pa.Array, *labelled: pa.Array) -> pa.Array:
-            pieces = []
-            for start in range(0, len(vectors), _QUERIES_PER_PRODUCT):
-                part = slice(start, start + _QUERIES_PER_PRODUCT)
-                accepted = _accepted_sizes(sizes, labelled[0][part]) if labelled else sizes
-                probed = _gaps(directions(vectors[part]), centres.value, accepted, k) <= np.c_[margins[part]]
-                offsets = np.append(0, probed.sum(axis=1).cumsum()).astype(np.int32)
-                pieces.append(pa.ListArray.from_arrays(offsets, np.nonzero(probed)[1].astype(np.int32)))
-            return pa.concat_arrays(pieces)
+        ranges = {cell // self.info.cells_per_range for cell in cells}
+        listed_ranges, listed_cells = (", ".join(map(str, values)) or "NULL" for values in (ranges, cells))
+        return F.expr(f"cell_range IN ({listed_ranges}) AND cell IN ({listed_cells})")
 
+    def _with_cells(self, queries: DataFrame, k: int, effort: Column | float) -> DataFrame:
+        margin = F.lit(effort) * self.info.margin
+        cells = partial(probing.cells_to_probe, self._shared_centres, np.array(self.info.cell_sizes), k)
         if "label" not in queries.columns:
-            return queries.withColumn("cells", cells_to_probe("vector", margin))
+            return queries.withColumn("cells", cells("vector", margin))
         # A label's list has at most one element per cell.
         per_cell = self.entries.read().groupBy("label", "cell").count()
         per_label = per_cell.groupBy("label").agg(F.collect_list(F.struct("cell", "count")).alias("_sizes"))
         answerable = lookup(queries, per_label, ["label"]).where("label IS NULL OR _sizes IS NOT NULL")
-        return answerable.withColumn("cells", cells_to_probe("vector", margin, "_sizes"))
+        return answerable.withColumn("cells", cells("vector", margin, "_sizes"))
 
-    def _cell_sizes(self) -> list[int]:
+    def _count_cells(self) -> None:
         counts = dict(self.entries.read().groupBy("cell").count().collect())
-        return [counts.get(cell, 0) for cell in range(len(self.centres))]
+        self.info.cell_sizes = [counts.get(cell, 0) for cell in range(len(self.centres))]
 
-    def _tuned_margin(self, vectors: np.ndarray) -> float:
-        """The margin within which the given stored vectors find ``TUNING_RECALL`` of their neighbours."""
+    def _tune_margin(self, vectors: np.ndarray) -> None:
+        """Widen the margin until the given stored vectors find ``TUNING_RECALL`` of their neighbours."""
         queries = pa.table({"query_id": np.arange(len(vectors)), "vector": to_vectors(vectors)})
         entries, k = self.entries.read(), NEIGHBOURS + 1
-        exact = nearest(self.spark.createDataFrame(queries), entries, k).where("rank > 1")
-        found = F.broadcast(exact).join(entries, "item_id").select("query_id", "cell").collect()
-        gaps = _gaps(vectors, self.centres, np.array(self.settings["sizes"]), k)
-        needed = [0.0, *(gaps[query, cell] for query, cell in found)]
-        return max(float(np.quantile(needed, TUNING_RECALL, method="higher")), _MIN_MARGIN)
-
-    def _save_settings(self) -> None:
-        Document(self.spark, f"{self.path}/settings").write(self.settings)
-
-
-def _gaps(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
-    """How much further each centre is than the one by which a query has met ``k`` items.
-
-    Cells without items get NaN, which is within no margin.
-    """
-    distances = 1.0 - vectors @ centres.T
-    sizes = np.broadcast_to(sizes, distances.shape)
-    distances[sizes == 0] = np.nan
-    # Each cell that counts has an item, so the nearest ``k`` cells are enough to look at.
-    near = np.argpartition(distances, min(k, len(centres)) - 1)[:, :k]
-    near = np.take_along_axis(near, np.take_along_axis(distances, near, 1).argsort(), 1)
-    held = np.take_along_axis(sizes, near, 1)
-    needed = (held.cumsum(axis=1) - held < k) & (held > 0)
-    return distances - np.where(needed, np.take_along_axis(distances, near, 1), -1.0).max(axis=1, keepdims=True)
-
-
-def _accepted_sizes(sizes: np.ndarray, labelled: pa.Array) -> np.ndarray:
-    """Per query and cell, the items that match its label: all of them where ``labelled`` is null."""
-    accepted = np.outer(labelled.is_null().to_numpy(zero_copy_only=False), sizes)
-    cells, counts = (field.to_numpy() for field in labelled.flatten().flatten())
-    accepted[pc.list_parent_indices(labelled).to_numpy(), cells] = counts
-    return accepted
+        # There are ``NEIGHBOURS`` rows for each of at most ``TUNING_QUERIES`` vectors.
+        exact = F.broadcast(nearest(self.spark.createDataFrame(queries), entries, k).where("rank > 1"))
+        gaps = probing.gaps(vectors, self.centres, np.array(self.info.cell_sizes), k)
+        homes = exact.join(entries, "item_id").select("query_id", "cell").collect()
+        needed = [gaps[query, cell] for query, cell in homes]
+        self.info.margin = max(float(np.quantile(needed or [0.0], TUNING_RECALL, method="higher")), _MIN_MARGIN)
+
+    def _save_centres(self) -> None:
+        content = io.BytesIO()
+        np.save(content, self.centres)
+        Folder(self.spark, self.path).publish(self.info.centres_file, content.getvalue())
+
+    def _save_info(self) -> None:
+        Document(self.spark, f"{self.path}/info").write(asdict(self.info))

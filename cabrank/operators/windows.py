@@ -1,36 +1,26 @@
-"""Rolling means, lags and running totals over one time order, without a single-task sort.
+"""Rolling means and lags over one time order, without a single-task sort.
 
 A window with no partition key runs in one task, and Spark's sliding frames add up the whole frame
 again for every row. Neither survives a large table, so the work is arranged differently:
 
-1. Rows are reduced to *cells*, one per second, holding sums, counts and the last value.
-2. Time is cut into *blocks* as long as the window. A window is then the tail of one block plus the
-   head of the next, and both are running sums. Nothing is subtracted, so an outlier cannot spoil
-   windows that it is not in.
-3. The cells are joined back to the rows. Only the order inside a second is left to sort out, and a
-   second with very many rows is sliced first.
+1. Rows are reduced to one *cell* per second, holding sums, counts and the last value.
+2. A ``Timeline`` works out each cell's windows and predecessor, block by block.
+3. The cells are joined back to the rows, which are shuffled only this once. What is left to sort
+   out is the order inside a second, and a second with very many rows is sliced first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabrank.functions.numbers import flag, sums
+from cabrank.functions.numbers import flag
 from cabrank.functions.times import epoch_seconds
 from cabrank.operators.skew import HeavyKeys, lookup, with_range_slices
-
-HOUR = 3600
-DAY = 24 * HOUR
-
-SECOND = "_second"
-_SLICE = "_slice"
-_BLOCK = "_block"
-_OFFSET = "_offset"
-_SERIES = "_series"
+from cabrank.operators.timeline import SECOND, Timeline, field_or
 
 
 @dataclass(frozen=True)
@@ -62,79 +52,73 @@ class Lag:
 
 
 def window_features(
-    rows: DataFrame,
-    time: str,
-    rolling: Sequence[Rolling] = (),
-    lag: Lag | None = None,
-    by: Sequence[str] = (),
+    rows: DataFrame, time: str, rolling: Sequence[Rolling] = (), lag: Lag | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add rolling means and a lag over all rows, or over each group of ``by``.
 
     Times are taken at whole seconds. Null keys form a group like any other.
     """
-    names = [name for spec in rolling for name in (spec.count_name, spec.name) if name]
-    result = [*rows.columns, *names, *([lag.name] if lag else [])]
+    added = [name for spec in rolling for name in (spec.count_name, spec.name) if name]
+    result = [*rows.columns, *added, *([lag.name] if lag else [])]
     rows = rows.withColumn(SECOND, epoch_seconds(time))
     if not by:
         return _through_cells(rows, [], rolling, lag).select(result)
 
     # Most groups are small enough for one task, and reducing them to cells would gain nothing.
     heavy = HeavyKeys(rows, by)
-    rows = rows.withColumn(_SERIES, F.struct(*by))
     if not heavy:
         return _in_place(rows, by, rolling, lag).select(result)
     light_rows, heavy_rows = heavy.separate(rows)
-    light_result = _in_place(light_rows, by, rolling, lag).select(result)
-    return light_result.union(_through_cells(heavy_rows, [_SERIES], rolling, lag).select(result))
-
-
-def _measures(rolling: Sequence[Rolling]) -> dict[str, Column]:
-    """What a single row adds to the sums behind the rolling columns."""
-    measures = {}
-    for spec in rolling:
-        measures |= {f"_sum_{spec.value}": F.col(spec.value), f"_n_{spec.value}": flag(F.isnotnull(spec.value))}
-        if spec.count_name:
-            measures["_rows"] = F.lit(1)
-    return measures
+    # A struct of null keys is not null itself, so it joins like any other key.
+    heavy_result = _through_cells(heavy_rows.withColumn("_group", F.struct(*by)), ["_group"], rolling, lag)
+    return _in_place(light_rows, by, rolling, lag).select(result).union(heavy_result.select(result))
 
 
 def _in_place(rows: DataFrame, keys: Sequence[str], rolling: Sequence[Rolling], lag: Lag | None) -> DataFrame:
     """Treat each row as its own cell. One shuffle, by group, serves every window."""
     rows = rows.repartition(*keys)
     if lag:
-        series = Window.partitionBy(*keys).orderBy(SECOND, lag.value, *lag.ties)
-        rows = rows.withColumn(lag.name, F.lag(lag.value, 1, lag.first).over(series))
-    return _with_means(Timeline(rows.withColumns(_measures(rolling)), keys), rolling).cells
+        in_group = Window.partitionBy(*keys).orderBy(SECOND, lag.value, *lag.ties)
+        rows = rows.withColumn(lag.name, F.lag(lag.value, 1, lag.first).over(in_group))
+    timeline = Timeline(rows.withColumns(_measures(rolling)), keys)
+    _add_means(timeline, rolling)
+    return timeline.cells
 
 
-def _through_cells(
-    rows: DataFrame, keys: Sequence[str], rolling: Sequence[Rolling], lag: Lag | None
-) -> DataFrame:
-    cell_key = [SECOND, *keys]
-    measures = [F.sum(value).alias(name) for name, value in _measures(rolling).items()]
+def _through_cells(rows: DataFrame, keys: Sequence[str], rolling: Sequence[Rolling], lag: Lag | None) -> DataFrame:
+    cell = [SECOND, *keys]
+    aggregates = [F.sum(value).alias(name) for name, value in _measures(rolling).items()]
     if lag:
-        measures.append(F.max(lag.value).alias("_last"))
-    timeline = _with_means(Timeline(rows.groupBy(cell_key).agg(*measures), keys), rolling)
+        aggregates.append(F.max(lag.value).alias("_last"))
+    timeline = Timeline(rows.groupBy(cell).agg(*aggregates), keys)
+    _add_means(timeline, rolling)
     if not lag:
-        return lookup(rows, timeline.cells, cell_key)
+        return lookup(rows, timeline.cells, cell)
+
     first = F.lit(lag.first).cast(rows.schema[lag.value].dataType)
-    cells = timeline.add_previous(["_last"], "_previous").cells
-    return join_with_lag(rows, cells.withColumn("_before", field_or("_previous", "_last", first)), cell_key, lag, "_before")
+    timeline.add_previous(["_last"], "_previous")
+    timeline.add_column("_before", field_or("_previous", "_last", first))
+    return join_with_lag(rows, timeline.cells, cell, lag, "_before")
 
 
-def _with_means(timeline: Timeline, rolling: Sequence[Rolling]) -> Timeline:
+def _measures(rolling: Sequence[Rolling]) -> dict[str, Column]:
+    """What a single row adds to the sums behind the rolling columns."""
+    measures = {}
+    for spec in rolling:
+        measures[f"_sum_{spec.value}"] = F.col(spec.value)
+        measures[f"_n_{spec.value}"] = flag(F.isnotnull(spec.value))
+        if spec.count_name:
+            measures["_rows"] = F.lit(1)
+    return measures
+
+
+def _add_means(timeline: Timeline, rolling: Sequence[Rolling]) -> None:
     for spec in rolling:
         totals = {"_window_sum": f"_sum_{spec.value}", "_window_n": f"_n_{spec.value}"}
         if spec.count_name:
             totals[spec.count_name] = "_rows"
         timeline.add_trailing_sums(totals, spec.seconds, spec.own_second)
-        timeline.cells = timeline.cells.withColumn(spec.name, F.try_divide("_window_sum", "_window_n"))
-    return timeline
-
-
-def field_or(struct: str, name: str, default: Column | float) -> Column:
-    """A field of a struct, even if the field is null; ``default`` only if the struct itself is."""
-    return F.when(F.isnull(struct), default).otherwise(F.col(struct)[name])
+        timeline.add_column(spec.name, F.try_divide("_window_sum", "_window_n"))
 
 
 def join_with_lag(rows: DataFrame, cells: DataFrame, on: Sequence[str], lag: Lag, before: str) -> DataFrame:
@@ -146,97 +130,15 @@ def join_with_lag(rows: DataFrame, cells: DataFrame, on: Sequence[str], lag: Lag
     on, order = list(on), [lag.value, *lag.ties]
     if heavy := HeavyKeys(rows, on):
         light_rows, heavy_rows = heavy.separate(rows)
-        sliced = with_range_slices(heavy_rows, [*on, *order], _SLICE)
-        ends = sliced.groupBy(*on, _SLICE).agg(F.max(lag.value).alias("_end"))
-        ahead = F.lag(F.struct("_end")).over(Window.partitionBy(on).orderBy(_SLICE))
-        # There are a few slices per shuffle partition at most.
-        slices = F.broadcast(ends.select(*on, _SLICE, ahead.alias("_ahead")))
-        cells = cells.join(slices, on, "left").fillna({_SLICE: 0})
+        sliced = with_range_slices(heavy_rows, [*on, *order], "_slice")
+        rows = light_rows.withColumn("_slice", F.lit(0)).unionByName(sliced)
+
+        ends = sliced.groupBy(*on, "_slice").agg(F.max(lag.value).alias("_end"))
+        ahead = F.lag(F.struct("_end")).over(Window.partitionBy(on).orderBy("_slice"))
+        # There are only a few slices per shuffle partition.
+        slices = F.broadcast(ends.select(*on, "_slice", ahead.alias("_ahead")))
+        cells = cells.join(slices, on, "left").fillna({"_slice": 0})
         cells = cells.withColumn(before, field_or("_ahead", "_end", F.col(before))).drop("_ahead")
-        rows = light_rows.withColumn(_SLICE, F.lit(0)).unionByName(sliced)
-        on.append(_SLICE)
+        on.append("_slice")
     previous = F.expr(f"lag(`{lag.value}`, 1, `{before}`)").over(Window.partitionBy(on).orderBy(order))
-    return rows.join(cells, on, "left").withColumn(lag.name, previous).drop(_SLICE)
-
-
-class Timeline:
-    """Cells with a ``SECOND`` column, in one series per value of ``keys``, gaining columns step by step."""
-
-    def __init__(self, cells: DataFrame, keys: Sequence[str] = ()):
-        self._source = cells
-        self._keys = list(keys)
-        self._block = _block_of(DAY)
-        self.cells = cells.withColumns({_BLOCK: self._block, _OFFSET: F.col(SECOND)})
-
-    def add_trailing_sums(self, totals: Mapping[str, str], seconds: int, own_second: bool = True) -> Timeline:
-        """Add sums over the trailing ``seconds``; ``totals`` maps each new column to the one it adds up.
-
-        Each cell goes to its own block and, as a guest, to the next one at the same offset. A window
-        is the block's own cells up to that offset plus its guests from that offset on.
-        """
-        if seconds < 1:
-            raise ValueError(f"a window must be at least one second long, not {seconds}")
-        self._block = _block_of(seconds)
-        guest = F.col("_guest") == 1
-        placed = self.cells.withColumn("_guest", F.expr("explode(array(0, 1))"))
-        placed = placed.withColumns({_BLOCK: self._block + F.col("_guest"), _OFFSET: F.pmod(SECOND, seconds)})
-        block = Window.partitionBy(*self._keys, _BLOCK)
-        tail = block.orderBy(F.desc(_OFFSET))
-        head = block.orderBy(_OFFSET).rangeBetween(Window.unboundedPreceding, 0 if own_second else -1)
-
-        def running(name: str, among: Column, frame: WindowSpec) -> Column:
-            return F.coalesce(F.sum(F.when(among, F.col(name))).over(frame), F.lit(0))
-
-        summed = placed.withColumns({new: running(old, guest, tail) for new, old in totals.items()})
-        summed = summed.withColumns({new: F.col(new) + running(old, ~guest, head) for new, old in totals.items()})
-        self.cells = summed.where(~guest).drop("_guest")
-        return self
-
-    def add_previous(self, columns: Sequence[str], name: str) -> Timeline:
-        """Add ``columns`` of the previous cell, however long ago, as a struct that is null for the first.
-
-        Keys must not be null. The first cell of a block takes its value from a table of block ends,
-        which grows with the calendar and not with the data. Blocks are those of the last step, so
-        the cells stay where they are.
-        """
-        block = [*self._keys, _BLOCK]
-        within = F.lag(F.struct(*columns)).over(Window.partitionBy(block).orderBy(_OFFSET))
-        # Keeping whole cells here lets both branches read the same shuffle instead of scanning twice.
-        whole = F.struct(SECOND, *(column for column in self._source.columns if column != SECOND))
-        ends = self._source.withColumn(_BLOCK, self._block).groupBy(block).agg(F.max(whole).alias("_end"))
-        ending = F.struct(*(F.col("_end")[column].alias(column) for column in columns))
-        start = F.lag(ending).over(Window.partitionBy(self._keys).orderBy(_BLOCK))
-        joined = self.cells.withColumn(name, within).join(ends.select(*block, start.alias("_start")), block, "left")
-        self.cells = joined.withColumn(name, F.coalesce(name, "_start")).drop("_start")
-        return self
-
-
-def _block_of(seconds: int) -> Column:
-    return _never_null(F.floor(F.col(SECOND) / seconds))
-
-
-def _never_null(number: Column) -> Column:
-    """A join key for which Spark adds no null filter, which would set two branches' scans apart."""
-    return F.coalesce(number, F.lit(0))
-
-
-def with_totals_before(
-    cells: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], totals: Mapping[str, str]
-) -> DataFrame:
-    """Add sums over all earlier cells of a group; ``totals`` maps each new column to its source.
-
-    ``block`` cuts ``order`` into consecutive runs. Each run is summed in its own task, and only one
-    row per run passes through the window that spans the group.
-    """
-    series = {_SERIES: F.struct(*keys)} if keys else {}
-    run = [_BLOCK, *series]
-    cells = cells.withColumns({_BLOCK: _never_null(block), **series})
-
-    def before(name: str, partition: Sequence[str], ordering: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
-    run_totals = cells.groupBy(run).agg(*sums(*totals.values()))
-    offsets = run_totals.select(*run, *(before(old, series, [_BLOCK]).alias(new) for new, old in totals.items()))
-    running = {new: F.col(new) + before(old, run, order) for new, old in totals.items()}
-    return cells.join(offsets, run, "left").withColumns(running).drop(*run)
+    return rows.join(cells, on, "left").withColumn(lag.name, previous).drop("_slice")

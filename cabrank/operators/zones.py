@@ -34,28 +34,6 @@ def distinct_zones(zones: DataFrame, *columns: str) -> DataFrame:
     return zones.select("zone_id", *columns).distinct() if columns else zones.dropDuplicates(["zone_id"])
 
 
-def zone_items(zones: DataFrame) -> DataFrame:
-    """Zones under the column names that vector search uses."""
-    return zones.selectExpr("zone_id AS item_id", "borough AS label", "embedding AS vector")
-
-
-def searchable(zones: DataFrame) -> DataFrame:
-    """The search items of the zones that have a usable vector. Repeated rows stay."""
-    return zone_items(zones).where(is_usable("vector"))
-
-
-def vector_queries(searches: DataFrame, radius: float | None = None, in_borough: bool = False) -> DataFrame:
-    """The searches that have a usable vector, as queries for ``nearest``."""
-    columns = ["search_id AS query_id", "query_vector AS vector", *(["borough AS label"] if in_borough else [])]
-    queries = searches.where(is_usable("query_vector")).selectExpr(*columns)
-    return queries if radius is None else queries.withColumn("radius", F.lit(radius))
-
-
-def answers(found: DataFrame, *more: str) -> DataFrame:
-    """The result of ``nearest`` in terms of searches and zones."""
-    return found.selectExpr("query_id AS search_id", "item_id AS zone_id", "rank", "distance", *more)
-
-
 def with_zones(
     trips: DataFrame, zones: DataFrame, columns: Sequence[str], ends: Sequence[str] = ("pickup",)
 ) -> DataFrame:
@@ -126,7 +104,7 @@ def apply_deliveries(zones: DataFrame, deliveries: DataFrame) -> DataFrame:
     # Structs compare field by field with null lowest, and ``greatest`` skips a missing offer.
     winner = F.greatest(F.struct(*_VECTOR_COLUMNS), "offer").alias("winner")
     merged = distinct_zones(zones).join(offers, "zone_id", "left").select(*ZONE_RECORD, winner)
-    return merged.select(*ZONE_RECORD, "winner.*")
+    return merged.select(*ZONE_RECORD, "winner.embedding", "winner.delivery_id", "winner.encoded_at")
 
 
 def rejected_deliveries(zones: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import flag, rounded, scaled
-from cabrank.functions.times import Period, calendar_fields, is_night, is_weekend
+from cabrank.functions.times import DAY, HOUR, Period, calendar_fields, is_night, is_weekend
 from cabrank.functions.trips import PICKUP, is_generous, is_paid, tip_ratio
 from cabrank.operators.cleaning import PLAUSIBLE, clamp_measures
-from cabrank.operators.windows import DAY, HOUR, Lag, Rolling, window_features
+from cabrank.operators.windows import Lag, Rolling, window_features
 from cabrank.operators.zones import AIRPORT, with_zones
 from cabrank.sources.inputs import read_input
 from cabrank.sources.warehouse import FEATURE_COLUMNS
@@ -28,7 +29,7 @@ def build_feature_table(trips: DataFrame) -> DataFrame:
     fare = rounded("fare_amount", 2)
     ties = ("fare_amount", "tip_amount", "passenger_count")
     paid = trips.where(is_paid(fare)).select(PICKUP, "trip_distance", *ties)
-    windowed = window_features(paid, PICKUP, [ROLLING_TIP], Lag("prev_trip_distance", "trip_distance", ties))
+    windowed = window_features(paid, PICKUP, [ROLLING_TIP], replace(PREVIOUS_DISTANCE, ties=ties))
     features = {
         **calendar_fields(PICKUP),
         "trip_distance": rounded("trip_distance", 2),
@@ -88,7 +89,7 @@ def zone_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3-hour trip count and mean tip, and the previous distance, within each pickup zone."""
     kept = ["pickup_zone_id", PICKUP, "trip_distance"]
     trips = read_input(spark, data_dir, "trips").select(*kept, "tip_amount")
-    rolling = Rolling("rolling_avg_tip_3h", "tip_amount", 3 * HOUR, count_name="trips_3h")
+    rolling = replace(ROLLING_TIP, count_name="trips_3h")
     return window_features(trips, PICKUP, [rolling], PREVIOUS_DISTANCE, by=["pickup_zone_id"]).select(
         *kept,
         "trips_3h",

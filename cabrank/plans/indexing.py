@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.vector_index import EXHAUSTIVE, VectorIndex
-from cabrank.operators.zones import (
-    answers,
-    distinct_zones,
-    newest_deliveries,
-    searchable,
-    vector_queries,
-    zone_items,
-)
-from cabrank.plans.search import BOROUGH_RADIUS, RADIUS
+from cabrank.operators.zone_search import BOROUGH_RADIUS, RADIUS, answers, searchable, vector_queries, zone_items
+from cabrank.operators.zones import distinct_zones, newest_deliveries
 from cabrank.sources.files import scratch_folder
 from cabrank.sources.inputs import local_frame, read_input
 

@@ -1,4 +1,7 @@
-"""Jobs that score trips with a stored model and maintain the prediction table."""
+"""Jobs that score trips with a stored model and maintain the prediction table.
+
+``model`` names a model of the ``model_trees`` input, or of the registry in ``models_dir``.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from cabrank.functions.numbers import rounded
 from cabrank.functions.times import Period
 from cabrank.functions.trips import PICKUP, is_generous, is_paid, trip_key
 from cabrank.operators import predictions
-from cabrank.operators.ensemble import register_sql_function
+from cabrank.operators.ensemble import Ensemble, register_sql_function
 from cabrank.operators.skew import top_per_key
 from cabrank.sources.inputs import read_input
 from cabrank.sources.models import TIP_CLASSIFIER, read_model, read_models
@@ -20,8 +23,8 @@ from cabrank.sources.tables import Table
 from cabrank.sources.warehouse import HISTORY, Warehouse
 
 SCORING_PERIOD = Period(datetime(2015, 1, 1), datetime(2015, 6, 30))
-REVIEW_PERIOD = Period(datetime(2015, 1, 15))
-REVIEW_DAY = Period(datetime(2015, 1, 15), datetime(2015, 1, 16))
+SHOWN_PERIOD = Period(datetime(2015, 1, 15))
+SHOWN_DAY = Period(datetime(2015, 1, 15), datetime(2015, 1, 16))
 
 SCORE_COLUMNS = ("trip_id", PICKUP, "tip_probability")
 
@@ -40,37 +43,50 @@ FROM (SELECT *, hour(pickup_datetime) AS hour, weekday(pickup_datetime) + 1 AS d
 """
 
 
-def _scored_trips(spark: SparkSession, data_dir: str, period: Period, model: str) -> DataFrame:
-    probability = predictions.tip_probability(read_model(spark, data_dir, model))
+def _scored_trips(trips: DataFrame, period: Period, model: Ensemble) -> DataFrame:
     shown = {
         "distance": rounded("trip_distance", 1),
         "fare": rounded("fare_amount", 2),
         "tip": rounded("tip_amount", 2),
-        "tip_probability": rounded(probability, 3),
+        "tip_probability": rounded(predictions.tip_probability(model), 3),
         "actual": is_generous(),
     }
-    return read_input(spark, data_dir, "trips").where(period.contains(PICKUP) & is_paid()).withColumns(shown)
+    return trips.where(period.contains(PICKUP) & is_paid()).withColumns(shown)
 
 
 def score_rows(
-    spark: SparkSession, data_dir: str, period: Period = REVIEW_PERIOD, model: str = TIP_CLASSIFIER
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = SHOWN_PERIOD,
+    model: str = TIP_CLASSIFIER,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Each paid trip with its predicted chance of a generous tip, beside what really happened."""
-    return _scored_trips(spark, data_dir, period, model).select(*_SHOWN)
+    ensemble = read_model(spark, data_dir, model, models_dir)
+    return _scored_trips(read_input(spark, data_dir, "trips"), period, ensemble).select(*_SHOWN)
 
 
 def score_top_k(
-    spark: SparkSession, data_dir: str, period: Period = REVIEW_DAY, model: str = TIP_CLASSIFIER, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = SHOWN_DAY,
+    k: int = 10,
+    model: str = TIP_CLASSIFIER,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """The trips of a period with the highest predicted chance of a generous tip."""
+    ensemble = read_model(spark, data_dir, model, models_dir)
     order = [F.desc("tip_probability"), *_TIES]
-    top = _scored_trips(spark, data_dir, period, model).orderBy(order).limit(k)
+    top = _scored_trips(read_input(spark, data_dir, "trips"), period, ensemble).orderBy(order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(order)).alias("rank"), *_SHOWN)
 
 
-def daily_top_trips(spark: SparkSession, data_dir: str, model: str = TIP_CLASSIFIER, k: int = 10) -> DataFrame:
+def daily_top_trips(
+    spark: SparkSession, data_dir: str, k: int = 10, model: str = TIP_CLASSIFIER, models_dir: str | None = None
+) -> DataFrame:
     """The highest-scoring trips of every day."""
-    scored = _scored_trips(spark, data_dir, Period(), model).withColumn("pickup_date", F.to_date(PICKUP))
+    trips = read_input(spark, data_dir, "trips").withColumn("pickup_date", F.to_date(PICKUP))
+    scored = _scored_trips(trips, Period(), read_model(spark, data_dir, model, models_dir))
     top = top_per_key(scored, ["pickup_date"], [F.desc("tip_probability"), *_TIES], k)
     return top.select("pickup_date", "rank", *_SHOWN)
 
@@ -87,11 +103,12 @@ def batch_score_write(
     output_dir: str | None = None,
     period: Period = SCORING_PERIOD,
     model: str = TIP_CLASSIFIER,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Score the paid trips of a period and append them to the prediction table, stamped with the time."""
     table = Warehouse(spark, output_dir).predictions
     trips = read_input(spark, data_dir, "trips").where(period.contains(PICKUP))
-    table.append(predictions.predict(trips, read_model(spark, data_dir, model)))
+    table.append(predictions.predict(trips, read_model(spark, data_dir, model, models_dir)))
     return table.read().select(*PREDICTIONS)
 
 
@@ -102,21 +119,30 @@ def _table_of_log(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 
 def score_missing_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = TIP_CLASSIFIER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = TIP_CLASSIFIER,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Score and append only the paid trips that have no prediction yet, and return what was appended."""
-    table = _table_of_log(spark, data_dir, output_dir)
+    ensemble, table = read_model(spark, data_dir, model, models_dir), _table_of_log(spark, data_dir, output_dir)
     missing = predictions.unscored(read_input(spark, data_dir, "trips"), table.read())
-    return table.append(predictions.predict(missing, read_model(spark, data_dir, model))).select(*SCORE_COLUMNS)
+    return table.append(predictions.predict(missing, ensemble)).select(*SCORE_COLUMNS)
 
 
 def rescore_month(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: int = 201503, model: str = TIP_CLASSIFIER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: int = 201503,
+    model: str = TIP_CLASSIFIER,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Replace one month of predictions by fresh scores, leaving the other months' files untouched."""
-    table = _table_of_log(spark, data_dir, output_dir)
+    ensemble, table = read_model(spark, data_dir, model, models_dir), _table_of_log(spark, data_dir, output_dir)
     trips = read_input(spark, data_dir, "trips").where(Period.of_month(month).contains(PICKUP))
-    table.replace(predictions.predict(trips, read_model(spark, data_dir, model)), partitions=[month])
+    table.replace(predictions.predict(trips, ensemble), partitions=[month])
     return table.read().select(*SCORE_COLUMNS)
 
 

@@ -12,28 +12,17 @@ from cabrank.functions.trips import is_generous, is_paid
 from cabrank.functions.vectors import is_usable
 from cabrank.operators.embedding import Encoder, SentenceModelEncoder, WordHashEncoder, embed
 from cabrank.operators.hourly import state_aggregates
+from cabrank.operators.pair_distance import with_pair_distance
 from cabrank.operators.phrases import first_containing
-from cabrank.operators.search import NEIGHBOURS, nearest, with_pair_distance
+from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.skew import lookup
-from cabrank.operators.zones import (
-    TEXT_COLUMNS,
-    answers,
-    distinct_zones,
-    searchable,
-    vector_queries,
-    with_text_vectors,
-    zone_items,
-    zone_text,
-)
+from cabrank.operators.zone_search import BOROUGH_RADIUS, RADIUS, answers, searchable, vector_queries, zone_items
+from cabrank.operators.zones import TEXT_COLUMNS, distinct_zones, with_text_vectors, zone_text
 from cabrank.sources.files import materialize
 from cabrank.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
 
-# Cosine distances below which a zone counts as similar: in general, and inside a chosen borough.
-RADIUS = 0.5
-BOROUGH_RADIUS = 0.7
-
 
 def _described(found: DataFrame, zones: DataFrame, *columns: str) -> DataFrame:
     """A search result with further columns of its zones."""
@@ -79,7 +68,8 @@ def search_by_example(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -
     """For every search, the zones most like the first zone whose name contains its phrase."""
     searches = read_input(spark, data_dir, "zone_searches").select("search_id", "phrase")
     zones = read_input(spark, data_dir, "zones").where(is_usable("embedding"))
-    examples = materialize(lookup(searches, first_containing(searches, zones, "zone_name", "zone_id"), ["phrase"], "inner"))
+    first_matches = first_containing(searches, zones, "zone_name", "zone_id")
+    examples = materialize(lookup(searches, first_matches, ["phrase"], "inner"))
     queries = distinct_zones(zones.join(examples, "zone_id", "left_semi"))
     found = nearest(queries.selectExpr("zone_id AS query_id", "embedding AS vector"), zone_items(zones), k)
     answered = lookup(examples.withColumnRenamed("zone_id", "query_id"), found, ["query_id"], "inner")

@@ -38,7 +38,8 @@ MONTH = "(year(pickup_datetime) * 100 + month(pickup_datetime))::INT"
 WEEKLY_HOUR = "hour(pickup_datetime)::INT AS hour_of_day, isodow(pickup_datetime)::INT AS day_of_week"
 WEEKEND = "(isodow(pickup_datetime) >= 6)::INT"
 
-_KEY_TEXT = f"concat_ws('|', epoch(pickup_datetime)::BIGINT, {_hundredths('trip_distance')}, {_hundredths('fare_amount')})"
+_KEY_PARTS = ("epoch(pickup_datetime)::BIGINT", _hundredths("trip_distance"), _hundredths("fare_amount"))
+_KEY_TEXT = f"concat_ws('|', {', '.join(_KEY_PARTS)})"
 TRIP_KEY = f"('0x' || md5({_KEY_TEXT})[1:15])::BIGINT"
 
 _FLOATS = (

@@ -20,7 +20,7 @@ class Setting:
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
-# A join or window key with more rows than this is spread over several tasks.
+# A join or window key is never spread over several tasks unless it has more rows than this.
 HEAVY_KEY_ROWS = Setting("spark.cabrank.heavyKeyRows", 100_000)
 
 # A lookup table is broadcast if it is measured to take no more than this.

@@ -41,8 +41,12 @@ def read_models(spark: SparkSession, data_dir: str) -> dict[str, Ensemble]:
     return models_from_trees(read_input(spark, data_dir, "model_trees"))
 
 
-def read_model(spark: SparkSession, data_dir: str, name: str = TIP_CLASSIFIER) -> Ensemble:
-    """One model of the ``model_trees`` input."""
+def read_model(
+    spark: SparkSession, data_dir: str, name: str = TIP_CLASSIFIER, models_dir: str | None = None
+) -> Ensemble:
+    """One model: from the registry in ``models_dir`` if that is given, else from the ``model_trees`` input."""
+    if models_dir:
+        return ModelRegistry(spark, models_dir).load(name)
     models = models_from_trees(read_input(spark, data_dir, "model_trees").where(F.col("model_name") == name))
     if name not in models:
         raise UnknownModelError(f"{data_dir} has no model named {name!r}")

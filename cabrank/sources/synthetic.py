@@ -13,7 +13,7 @@ from cabrank.functions.times import clock_time, is_night, plus_seconds
 from cabrank.functions.trips import PICKUP
 from cabrank.operators.cleaning import PLAUSIBLE, PLAUSIBLE_DURATION
 from cabrank.operators.skew import lookup
-from cabrank.operators.windows import with_totals_before
+from cabrank.operators.timeline import with_totals_before
 from cabrank.operators.zones import AIRPORT, distinct_zones
 from cabrank.sources.files import materialize
 from cabrank.sources.schemas import TRIPS

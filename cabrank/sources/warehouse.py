@@ -94,7 +94,7 @@ class Warehouse:
         stored = self.trips.read(months_of(trips)).select(columns)
         if is_small(trips):
             # Only stored rows that hash like an offered one can matter, and the rest need no shuffle.
-            hashes = F.broadcast(trips.select(F.xxhash64(*columns).alias("_hash")))
+            hashes = F.broadcast(trips.select(F.xxhash64(*columns).alias("_hash")).distinct())
             stored = stored.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
         both = stored.withColumn("_stored", F.lit(True)).union(trips.select(*columns, F.lit(False)))
         new = both.groupBy(columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored")

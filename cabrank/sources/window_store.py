@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import flag, rounded, sums
-from cabrank.functions.times import epoch_seconds
+from cabrank.functions.times import HOUR, epoch_seconds
 from cabrank.functions.trips import PICKUP
 from cabrank.operators.hourly import MEAN_DECIMALS, STATE, state_aggregates
-from cabrank.operators.windows import HOUR, SECOND, Lag, Timeline, field_or, join_with_lag
+from cabrank.operators.timeline import SECOND, Timeline, field_or
+from cabrank.operators.windows import Lag, join_with_lag
 from cabrank.sources.files import materialize, scratch_folder
 from cabrank.sources.monthly import by_month, months_of
 from cabrank.sources.tables import Batches, Table
@@ -35,7 +36,8 @@ def _with_features(seconds: DataFrame) -> DataFrame:
     """Add the features to per-second totals, with how many trips counted in ``added_n`` they saw."""
     totals = {"tips": "tip_sum", "tipped": "tip_n", "window_trips": "trip_n", "added_trips": "added_n"}
     timeline = Timeline(seconds.withColumn(SECOND, epoch_seconds(PICKUP)))
-    timeline.add_trailing_sums(totals, WINDOW_SECONDS).add_previous(["last_distance", "added_n"], "previous")
+    timeline.add_trailing_sums(totals, WINDOW_SECONDS)
+    timeline.add_previous(["last_distance", "added_n"], "previous")
     features = {
         "rolling_avg_tip_3h": rounded(F.try_divide("tips", "tipped"), MEAN_DECIMALS),
         "distance_before": field_or("previous", "last_distance", 0.0),

@@ -42,11 +42,15 @@ def window_features_stream(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def score_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = TIP_CLASSIFIER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = TIP_CLASSIFIER,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Score paid trips as they arrive, appending each prediction exactly once."""
     warehouse = Warehouse(spark, output_dir)
-    sink = sinks.ScoreTrips(read_model(spark, data_dir, model), warehouse.predictions)
+    sink = sinks.ScoreTrips(read_model(spark, data_dir, model, models_dir), warehouse.predictions)
     replay(spark, data_dir, "trips", sink, f"{warehouse.path}/_streams/score", MODEL_SOURCES)
     return warehouse.predictions.read().select(*SCORE_COLUMNS)
 

@@ -15,7 +15,7 @@ from cabrank.operators import metrics, predictions
 from cabrank.operators.ensemble import Ensemble
 from cabrank.operators.metrics import CLASS_COUNTS
 from cabrank.operators.search import nearest
-from cabrank.operators.zones import answers, searchable, vector_queries
+from cabrank.operators.zone_search import answers, searchable, vector_queries
 from cabrank.sources.files import materialize
 from cabrank.sources.monthly import by_month
 from cabrank.sources.tables import Batches, Layout, Table

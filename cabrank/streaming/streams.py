@@ -63,6 +63,6 @@ def replay(
             folder = scratch_folder(spark, f"{table}-files")
             rows.write.options(maxRecordsPerFile=math.ceil(rows.count() / batches), **PARQUET_OPTIONS).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        source.write({"folder": folder, "files_per_batch": math.ceil(files / batches)})
+        source.write({"folder": folder, "files_per_batch": max(round(files / batches), 1)})
     stream = watch(spark, table=table, **source.read()).select(*columns)
     start(stream, sink, f"{state_dir}/checkpoint").awaitTermination()

@@ -15,8 +15,11 @@ from tests.support import write_input
 
 # Ends of the jobs' periods and their neighbours, a daylight-saving gap, a month's end, wrong clocks.
 EDGE_TIMES = [
-    *(datetime(2015, *day) + timedelta(seconds=shift) for shift in (-1, 0, 1) for day in ((1, 1), (1, 2), (1, 15))),
-    *(datetime(2015, *day) + timedelta(seconds=shift) for shift in (0, 1) for day in ((1, 16), (3, 1), (5, 1), (6, 30))),
+    *(
+        datetime(2015, month, day) + timedelta(seconds=shift)
+        for month, day in ((1, 1), (1, 2), (1, 15), (1, 16), (3, 1), (5, 1), (6, 30))
+        for shift in (-1, 0, 1)
+    ),
     datetime(2015, 1, 1, 3),
     datetime(2015, 3, 8, 2, 30),
     datetime(2015, 3, 31, 23, 59, 59),
@@ -26,7 +29,8 @@ EDGE_TIMES = [
     datetime(2041, 3, 9, 12),
 ]
 BOROUGHS = ["Velmora", "Velmora", "Velmora", "velmora", "Velmora ", "Île", "Île", None]
-NAMES = ["Quay", "Old Gate", "100% Row", "a_b .* Lane", "Pré-Vert", "霧 🚕 Docks", "Two\nLines", "", None, "x" * 3000 + " End"]
+LONG_NAME = "x" * 3000 + " End"
+NAMES = ["Quay", "Old Gate", "100% Row", "a_b .* Lane", "Pré-Vert", "霧 🚕 Docks", "Two\nLines", "", None, LONG_NAME]
 BROKEN_VECTORS = [
     None,
     [],
@@ -73,7 +77,8 @@ def _trips(chance: random.Random) -> list[dict]:
 
 
 def _trip_feed(chance: random.Random, trips: list[dict]) -> list[dict]:
-    late = [row["pickup_datetime"] + timedelta(seconds=chance.choice([0, 0.75, -600])) for row in chance.sample(trips, 50)]
+    taken = [trip["pickup_datetime"] for trip in chance.sample(trips, 50)]
+    late = [pickup + timedelta(seconds=chance.choice([0, 0.75, -600])) for pickup in taken]
     rows = [_trip(chance, pickup) for pickup in [*late, datetime(2015, 2, 28, 23), datetime(2015, 8, 2)]]
     faults = [
         {"pickup_datetime": None, "passenger_count": -1},
@@ -121,7 +126,7 @@ def _zones(chance: random.Random) -> list[dict]:
 
 
 def _searches(chance: random.Random, zones: list[dict]) -> list[dict]:
-    phrases = [None, "", " ", "%", "_", ".*", "Quay", "quay", "Quay", "é", "🚕", "o\nL", "x End", "Old Gate East", "Ga"]
+    phrases = [None, "", " ", "%", "_", ".*", "Quay", "quay", "Quay", "é", "🚕", "o\nL", "x End", "Old Gates", "Ga"]
     vectors = [zones[12]["embedding"], zones[36]["embedding"], *BROKEN_VECTORS, *(_vector(chance) for _ in range(21))]
     return [
         {

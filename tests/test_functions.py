@@ -3,7 +3,6 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cabrank.functions import numbers, times, trips, vectors
 from cabrank.functions.draws import Draws
@@ -87,12 +86,6 @@ def test_vector_faults_in_order_of_precedence(spark):
     assert values(spark, "array<float>", cases, vectors.vector_fault("x", dimensions=2)) == expected
 
 
-def test_cosine_distance(spark):
-    distance = vectors.cosine_distance("x", F.lit([1.0, 0.0]))
-    found = values(spark, "array<float>", [[2, 0], [1, 1], [0, 1], [-1, 0], [0, 0], [1, 0, 0]], distance)
-    assert found == [0, pytest.approx(1 - math.sqrt(0.5)), 1, 2, None, None]
-
-
 def test_unit_vector_leaves_zero_alone(spark):
     found = values(spark, "array<float>", [[3, 4], [0, 0], None], vectors.unit_vector("x"))
     assert found == [pytest.approx([0.6, 0.8]), [0, 0], None]

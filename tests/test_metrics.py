@@ -28,7 +28,8 @@ def test_auc_equals_brute_force_at_any_scale_of_scores(spark):
 
 def test_auc_counts_more_pairs_than_fit_64_bits(spark):
     many = 10**15
-    assert metrics.roc_auc(local_frame(spark, [(0.2, many, 3 * many), (0.7, many, many)], TALLIES)).first().roc_auc == 0.625
+    tallies = local_frame(spark, [(0.2, many, 3 * many), (0.7, many, many)], TALLIES)
+    assert metrics.roc_auc(tallies).first().roc_auc == 0.625
     assert metrics.histogram_auc([many, many], [3 * many, many]) == 0.625
 
 

@@ -35,14 +35,25 @@ def test_lookup_spreads_a_heavy_key(spark, facts):
 
 def test_many_to_many_spreads_keys_that_are_heavy_on_either_side(spark, facts):
     left = facts.where("id < 2000")
-    right = spark.range(0, 1800, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 3 ELSE id END AS key", "id AS b")
+    right = spark.range(0, 1800, 1, 8).selectExpr("array(7, 3, id)[id % 3] AS key", "id AS b")
     joined, totals = skew.many_to_many(left, right, ["key"]), ["count(*)", "sum(id * b)"]
     assert joined.selectExpr(*totals).first() == left.join(right, "key").selectExpr(*totals).first()
     assert largest_task_share(joined) < 0.35
 
 
-def test_even_keys_are_not_heavy(facts):
+def test_even_keys_are_not_heavy_however_many_rows_each_has(spark, facts):
     assert not skew.HeavyKeys(facts, ["id"])
+    assert not skew.HeavyKeys(spark.range(100_000).selectExpr("id % 100 AS key"), ["key"])
+
+
+def test_copies_within_one_input_partition_are_spread_too(spark, facts):
+    copies = spark.range(0, ROWS, 1, 1).selectExpr("least(id, 7) AS key")
+    assert largest_task_share(skew.lookup(copies, spark.range(10).toDF("key"), ["key"])) < 0.35
+
+
+def test_row_positions_are_not_trusted_after_a_shuffle(facts):
+    assert "monotonically_increasing_id" in str(skew.scatter(facts))
+    assert "spark_partition_id" in str(skew.scatter(facts.select("key").distinct())).lower()
 
 
 def test_range_slices_are_ordered_and_cut_through_copies(facts):

@@ -6,6 +6,7 @@ from cabrank.sources.hourly_store import HourlyStore
 from cabrank.sources.inputs import read_input
 from cabrank.sources.tables import Batches
 from cabrank.sources.window_store import WindowStore
+from cabrank.sources.zone_store import ZoneStore
 from tests.support import assert_same_rows, crash_before_publishing, input_frame, tuples
 
 
@@ -51,3 +52,21 @@ def test_a_repair_rewrites_only_the_months_in_which_a_feature_changes(spark):
     assert before & set(store.table.read().inputFiles()) == set(store.table.read([201501, 201504]).inputFiles())
     stored = store.table.read().select("pickup_month", "rolling_avg_tip_3h", "distance_before")
     assert tuples(stored) == [(201501, 1, 0), (201502, 3, 9), (201503, 2, 28), (201504, 1, 1)]
+
+
+def test_small_vector_batches_leave_the_zone_files_alone_until_they_are_folded_in(spark, odd_dir, tmp_path):
+    store = ZoneStore(spark, str(tmp_path))
+    store.replace(read_input(spark, odd_dir, "zones"))
+    for number, day in enumerate([9, 3]):
+        delivery = {"delivery_id": number, "encoded_at": datetime(2015, 7, day), "zone_id": 1, "embedding": [day] * 384}
+        store.upsert_vectors(input_frame(spark, "vector_feed", [delivery]), Batches("test", [number]))
+    on_the_fly = store.read()
+    assert store.table.version() == 1
+    assert on_the_fly.where("zone_id = 1").first().embedding == [9] * 384
+
+    with crash_before_publishing("pending"):
+        store.fold()
+    assert_same_rows(store.read(), on_the_fly)
+    store.fold()
+    assert not store.pending.is_written()
+    assert_same_rows(store.read(), on_the_fly)

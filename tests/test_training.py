@@ -56,7 +56,7 @@ def test_split_follows_the_seed_and_not_the_layout_or_the_values(spark):
 
 
 def test_borders_separate_few_values_and_spread_evenly_over_many(spark):
-    rows = spark.range(1000).selectExpr("float(id % 3) AS few", "float(id - 300) AS many", "float(NULL) AS none", "1 AS n")
+    rows = spark.range(1000).selectExpr("float(id % 3) few", "float(id - 300) many", "float(NULL) none", "1 n")
     borders = candidate_borders(rows, ["few", "many", "none"], "n", limit=4)
     assert borders["few"][1:] == [0, 1] and borders["none"][1:] == []
     assert borders["many"][1:] == pytest.approx([-50, 200, 450], abs=5)
@@ -139,7 +139,11 @@ def test_tip_classifier_beats_the_simple_rules(spark, small_dir, training_rows,
 
 @pytest.mark.parametrize(
     ("job", "features"),
-    [(training.train_and_score_later, 6), (training.train_with_window_features, 8), (training.train_with_zone_vectors, 10)],
+    [
+        (training.train_and_score_later, 6),
+        (training.train_with_window_features, 8),
+        (training.train_with_zone_vectors, 10),
+    ],
 )
 def test_registered_models_rank_unseen_trips_well(spark, small_dir, training_rows, tmp_path, job, features):
     later = job(spark, small_dir, str(tmp_path)).toPandas()
@@ -147,6 +151,7 @@ def test_registered_models_rank_unseen_trips_well(spark, small_dir, training_row
     assert len(later) == expected.num_rows and later["tip_probability"].between(0, 1).all()
 
     by_hour = later[PICKUP].dt.hour.map(training_rows.groupby("hour_of_day")["target"].mean())
-    assert brute_force_auc(later["tip_probability"], later["actual"]) >= brute_force_auc(by_hour, later["actual"]) - 0.01
+    actual = later["actual"]
+    assert brute_force_auc(later["tip_probability"], actual) >= brute_force_auc(by_hour, actual) - 0.01
     (model,) = Warehouse(spark, str(tmp_path)).models.load_all().values()
     assert len(model.features) == features

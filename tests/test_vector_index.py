@@ -3,7 +3,7 @@ import pytest
 
 from cabrank.operators.matrices import unit_rows
 from cabrank.operators.vector_index import EXHAUSTIVE, VectorIndex
-from cabrank.operators.zones import searchable
+from cabrank.operators.zone_search import searchable
 from cabrank.plans import indexing, search_sql, zones_sql
 from cabrank.plans.shared_sql import usable
 from cabrank.session import INDEX_PARTITION_ROWS
@@ -82,7 +82,7 @@ def test_neighbours_of_every_zone(spark, small_dir, index_dir):
 
 def test_neighbours_in_tiles_among_many_equal_vectors(spark, odd_dir, tmp_path, request):
     index = indexing.zone_index(spark, odd_dir, str(tmp_path))
-    assert (len(index), index.settings["skipped"], index.settings["dimensions"]) == (53, 7, 384)
+    assert (len(index), index.info.skipped_items, index.info.dimensions) == (53, 7, 384)
     request.getfixturevalue("as_if_large")
     found = indexing.zone_neighbours(spark, odd_dir, index.path)
     assert_good_answers(found, odd_dir, search_sql.ranked_zones(ZONES_AS_SEARCHES, "search_id <> zone_id"))

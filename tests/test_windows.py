@@ -7,7 +7,9 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cabrank.operators.windows import DAY, Lag, Rolling, window_features, with_totals_before
+from cabrank.functions.times import DAY
+from cabrank.operators.timeline import with_totals_before
+from cabrank.operators.windows import Lag, Rolling, window_features
 from cabrank.sources.inputs import local_frame
 from tests.support import tuples
 

@@ -1,12 +1,11 @@
 import pytest
 
-from cabrank import cli
 from cabrank.operators.boosting import BoostingOptions
 from cabrank.plans import features_sql, scoring_sql, training_sql, workflow
 from cabrank.plans.shared_sql import VALID_FEED
 from cabrank.plans.workflow import Workflow
 from cabrank.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, crash_before_publishing, duckdb_result
+from tests.support import crash_before_publishing, duckdb_result
 
 
 def rows_over_loaded_trips(data_dir, sql):
@@ -46,14 +45,3 @@ def test_a_single_stage_needs_the_stages_before_it(spark, odd_dir):
         workflow.full_run(spark, odd_dir, stage="score")
     with pytest.raises(ValueError, match="unknown stage"):
         workflow.full_run(spark, odd_dir, stage="deploy")
-
-
-def test_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys, monkeypatch):
-    cli.main(["list"])
-    assert "feature_table" in capsys.readouterr().out
-
-    monkeypatch.setattr(cli, "session_builder", lambda _: type(spark).builder)
-    cli.main(["run", "class_balance", "--data", odd_dir, "--save", str(tmp_path / "result")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), duckdb_result(odd_dir, training_sql.CLASS_BALANCE))
-    with pytest.raises(SystemExit):
-        cli.main(["run", "class_balance", "--data", odd_dir, "--stage", "load"])
