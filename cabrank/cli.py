@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,11 +34,11 @@ _MODULES = (loading, features, feature_store, zones, search, indexing, training,
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that turns a session and a data folder into a DataFrame."""
-    return {name: value for module in _MODULES for name, value in vars(module).items() if _is_job(value)}
+    return {name: value for module in _MODULES for name, value in vars(module).items() if _is_job(value, module)}
 
 
-def _is_job(value: object) -> bool:
-    if not inspect.isfunction(value) or value.__name__.startswith("_"):
+def _is_job(value: object, module: ModuleType) -> bool:
+    if not inspect.isfunction(value) or value.__module__ != module.__name__ or value.__name__.startswith("_"):
         return False
     signature = inspect.signature(value)
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"

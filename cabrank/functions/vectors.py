@@ -19,29 +19,36 @@ def zero_vector(dimensions: int = DIMENSIONS) -> Column:
     return F.array_repeat(F.lit(0.0).cast("float"), dimensions)
 
 
-def all_finite(vector: Column | str) -> Column:
-    """True for a vector that has values and no null, NaN or infinity among them; never null."""
+def _largest_magnitude(vector: Column | str) -> Column:
+    """The largest absolute value; null for a vector that is empty or holds a null or NaN."""
     # ``array_contains`` is null when it finds nothing but meets a null, so it tests for both.
     no_gaps = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
-    bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
-    return F.coalesce(no_gaps & bounded, F.lit(False))
+    return F.when(no_gaps, F.greatest(F.array_max(vector), -F.array_min(vector)))
+
+
+def all_finite(vector: Column | str) -> Column:
+    """True for a vector that has values and no null, NaN or infinity among them; never null."""
+    return F.coalesce(_largest_magnitude(vector) < math.inf, F.lit(False))
+
+
+def is_usable(vector: Column | str, dimensions: int = DIMENSIONS) -> Column:
+    """True for the right number of finite values that are not all zero; never null."""
+    # The logarithm of zero is null, so one comparison rules out both zero and infinity.
+    has_direction = F.ln(_largest_magnitude(vector)) < math.inf
+    return F.coalesce((F.size(vector) == dimensions) & has_direction, F.lit(False))
 
 
 def vector_fault(vector: Column | str, dimensions: int = DIMENSIONS) -> Column:
-    """The first reason why a vector has no direction in the search space, or null if it has one."""
+    """The first reason why a vector is not usable, or null if it is."""
     return (
-        F.when(F.isnull(vector), "missing")
+        F.when(is_usable(vector, dimensions), None)
+        .when(F.isnull(vector), "missing")
         .when(F.size(vector) != dimensions, "wrong_size")
         .when(~all_finite(vector), "not_finite")
-        .when((F.array_min(vector) == 0) & (F.array_max(vector) == 0), "placeholder")
+        .otherwise("placeholder")
     )
 
 
-def is_usable(vector: Column | str, dimensions: int = DIMENSIONS) -> Column:
-    """True for the right number of finite values that are not all zero."""
-    return vector_fault(vector, dimensions).isNull()
-
-
 def norm(vector: Column | str) -> Column:
     """Euclidean length."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x.cast("double") * x))

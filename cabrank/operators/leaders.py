@@ -1,0 +1,58 @@
+"""A second level of pruning, for searching very many queries in an index whose cells have grown large.
+
+An index has a bounded number of cells, because its centres go to every task. Beyond some hundred
+million items, comparing each item with whole cells is therefore quadratic again. Here a random few
+items of each cell become *leaders*, every item follows its nearest leader, and a query is compared
+only with the followers of its nearest leaders. Leaders stay in a table, so there may be any number.
+
+This is the method of Chierichetti et al., "Finding Near Neighbors Through Cluster Pruning" (PODS 2007).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabrank.operators.probing import TUNING_QUERIES
+from cabrank.operators.search import nearest
+from cabrank.operators.skew import first_per_key
+from cabrank.sources.files import materialize
+
+# Misses here add to those among the cells, so this level is tuned more strictly.
+_RECALL = 0.99
+
+# If queries need more leaders than this to find their neighbours, pruning does not pay.
+_MOST_LEADERS = 1024
+
+
+def nearest_by_leaders(queries: DataFrame, items: DataFrame, k: int, followers: int) -> DataFrame:
+    """About what ``nearest`` returns for queries with ``cells`` and distinct items with a ``cell``.
+
+    There is one leader to about ``followers`` items. How many leaders a query needs is measured on a
+    sample; if that is too many, the whole cells are searched after all.
+    """
+    queries, items = materialize(queries), items.select("item_id", "vector", "cell")
+    drawn = items.where(F.pmod(F.xxhash64("item_id"), followers) == 0)
+    leaders = materialize(drawn.union(first_per_key(items, ["cell"], ["item_id"])))
+
+    at_home = items.selectExpr("item_id AS query_id", "vector", "array(cell) AS cells")
+    following = nearest(at_home, leaders, 1).selectExpr("query_id AS item_id", "item_id AS leader")
+    led = materialize(items.join(following, "item_id"))
+
+    needed = _leaders_needed(queries, leaders, led, k)
+    if needed > _MOST_LEADERS:
+        return nearest(queries, items, k)
+    chosen = nearest(queries, leaders, needed).groupBy("query_id").agg(F.collect_list("item_id").alias("cells"))
+    narrowed = materialize(queries.drop("cells").join(chosen, "query_id"))
+    return nearest(narrowed, led.withColumn("cell", F.col("leader")), k)
+
+
+def _leaders_needed(queries: DataFrame, leaders: DataFrame, led: DataFrame, k: int) -> int:
+    """How many of their nearest leaders lead sample queries to ``_RECALL`` of their neighbours."""
+    sample = materialize(queries.orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES))
+    wanted = nearest(sample, led, k).join(led, "item_id").select("query_id", "leader")
+    ranked = nearest(sample, leaders, _MOST_LEADERS).selectExpr("query_id", "item_id AS leader", "rank")
+    found = wanted.join(ranked, ["query_id", "leader"], "left").collect()
+    ranks = [row.rank or _MOST_LEADERS + 1 for row in found]
+    return max(int(np.quantile(ranks or [1], _RECALL, method="higher")), k)

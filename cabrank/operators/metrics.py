@@ -1,8 +1,8 @@
 """Quality measures of a binary classifier.
 
 All of them work on *tallies*: rows of ``score``, ``positives`` and ``negatives``, each standing for
-that many cases. Scores may repeat. Callers can therefore aggregate as early as they like, and never
-have to expand repeated rows or joined pairs.
+that many cases. Callers aggregate as early as they can and never expand repeated rows or joined
+pairs. A score may still occur in several tallies, but these meet in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import rounded, scaled, sums
 from cabrank.operators.ensemble import Ensemble, feature_matrix
+from cabrank.session import SHUFFLE_PARTITIONS
 from cabrank.sources.inputs import local_frame
 
 CLASS_COUNTS = ("positives", "negatives")
@@ -144,9 +145,9 @@ def auc_by_tree(groups: DataFrame, model: Ensemble, skip: int = 0) -> list[float
                 yield pa.record_batch([np.full(len(scores), tree), scores, *counts], names)
 
     names = ["tree", "score", *CLASS_COUNTS]
-    tallies = groups.select(*model.features, *CLASS_COUNTS).mapInArrow(
-        tally, "tree bigint, score double, positives bigint, negatives bigint"
-    )
+    # Few groups become many tallies, so they are dealt out however small they look.
+    dealt = groups.select(*model.features, *CLASS_COUNTS).repartition(SHUFFLE_PARTITIONS.of(groups.sparkSession))
+    tallies = dealt.mapInArrow(tally, "tree bigint, score double, positives bigint, negatives bigint")
     areas = dict(roc_auc(tallies, ["tree"]).select("tree", "roc_auc").collect())
     return [areas.get(tree) for tree in range(skip, len(model.trees))]
 

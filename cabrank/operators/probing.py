@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from cabrank.operators.matrices import directions
 
+# An approximate search is tuned so that this many stored vectors find this share of their neighbours.
+TUNING_QUERIES = 256
+TUNING_RECALL = 0.97
+
 _QUERIES_PER_PRODUCT = 256
 
 
@@ -33,7 +37,7 @@ def cells_to_probe(
         for start in range(0, len(vectors), _QUERIES_PER_PRODUCT):
             part = slice(start, start + _QUERIES_PER_PRODUCT)
             accepted = _accepted_sizes(sizes, labelled[0][part]) if labelled else sizes
-            probed = gaps(directions(vectors[part]), centres.value, accepted, k) <= np.c_[margins[part]]
+            probed = centre_gaps(directions(vectors[part]), centres.value, accepted, k) <= np.c_[margins[part]]
             offsets = np.append(0, probed.sum(axis=1).cumsum()).astype(np.int32)
             pieces.append(pa.ListArray.from_arrays(offsets, np.nonzero(probed)[1].astype(np.int32)))
         return pa.concat_arrays(pieces)
@@ -41,7 +45,7 @@ def cells_to_probe(
     return probe(vector, margin, label_sizes) if label_sizes else probe(vector, margin)
 
 
-def gaps(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+def centre_gaps(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
     """How much further each centre is than the one by which a query has met ``k`` items.
 
     Cells without items get NaN, which is within no margin.

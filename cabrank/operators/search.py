@@ -19,11 +19,13 @@ from pyspark.sql.types import StructType
 
 from cabrank.operators.shortlist import shortlist
 from cabrank.operators.skew import scatter
-from cabrank.session import SHUFFLE_PARTITIONS, VECTOR_BLOCK_ROWS
+from cabrank.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, VECTOR_BLOCK_ROWS
 from cabrank.sources.files import materialize
 
 NEIGHBOURS = 5
 
+_GRID_ROW_BYTES = 32
+
 
 def nearest(
     queries: DataFrame,
@@ -52,10 +54,10 @@ def nearest(
         "vector AS query_vector",
         "coalesce(double(radius), double('infinity')) AS radius",
         "string(label) AS wanted",
-        "cells",
+        "CAST(cells AS array<bigint>)",
     )
     items = _with_defaults(items, {"label": "NULL"})
-    compared = ["bigint(item_id)", "vector", "string(label)", "cell" if has_cells else "0 AS cell"]
+    compared = ["bigint(item_id)", "vector", "string(label)", "bigint(cell)" if has_cells else "0L AS cell"]
     schema = StructType([queries.schema["query_id"]]).toNullable()
     schema = schema.add("item_id", "long").add("distance", "double").add("matches", "long")
 
@@ -91,15 +93,16 @@ def _scan_in_tiles(queries: DataFrame, items: DataFrame, k: int, schema: StructT
     it probes. A region with many items or many queries is cut further, in that direction only.
     """
     regions = max(math.ceil(items.count() / size), 1)
-    probed_regions = F.array_distinct(F.transform("cells", lambda cell: cell % regions))
+    probed_regions = F.array_distinct(F.transform("cells", lambda cell: F.pmod(F.xxhash64(cell), regions)))
     queries = queries.withColumn("region", F.explode(probed_regions))
-    items = items.withColumn("region", F.col("cell") % regions)
+    items = items.withColumn("region", F.pmod(F.xxhash64("cell"), regions))
 
     pieces = F.ceil(F.count("*") / size)
     blocks = queries.groupBy("region").agg(pieces.alias("blocks"))
     shards = items.groupBy("region").agg(pieces.alias("shards"))
-    # There is one row per region, and there are no more regions than an index has cells.
-    grid = F.broadcast(blocks.join(shards, "region"))
+    grid = blocks.join(shards, "region")
+    if regions * _GRID_ROW_BYTES <= BROADCAST_BYTES.of(queries.sparkSession):
+        grid = F.broadcast(grid)
 
     tiled_queries = (
         queries.join(grid, "region")
@@ -107,8 +110,9 @@ def _scan_in_tiles(queries: DataFrame, items: DataFrame, k: int, schema: StructT
         .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     )
     tiled_items = (
-        items.join(grid, "region")
-        .withColumn("shard", F.pmod(F.xxhash64("item_id", scatter(items)), "shards"))
+        items.withColumn("shard", F.xxhash64("item_id", scatter(items)))
+        .join(grid, "region")
+        .withColumn("shard", F.pmod("shard", "shards"))
         .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     )
 

@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.vectors import DIMENSIONS, is_usable
-from cabrank.operators import clustering, probing
+from cabrank.operators import clustering
+from cabrank.operators.leaders import nearest_by_leaders
 from cabrank.operators.matrices import directions, pack, row_dots, to_vectors, unit_rows
+from cabrank.operators.probing import TUNING_QUERIES, TUNING_RECALL, cells_to_probe, centre_gaps
 from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.shards import Shards
 from cabrank.operators.skew import lookup, top_per_key
-from cabrank.session import INDEX_PARTITION_ROWS
+from cabrank.session import INDEX_PARTITION_ROWS, VECTOR_BLOCK_ROWS
 from cabrank.sources.files import Document, Folder, materialize
 from cabrank.sources.schemas import ddl
 from cabrank.sources.tables import Layout, Table
@@ -37,10 +39,6 @@ log = logging.getLogger(__name__)
 # Centres go to every task. This many take 50 MB at 384 doubles each.
 MAX_CELLS = 16_384
 
-# Effort 1 is tuned so that stored vectors find this share of their own exact neighbours.
-TUNING_RECALL = 0.97
-TUNING_QUERIES = 256
-
 # The effort at which every cell is probed.
 EXHAUSTIVE = math.inf
 
@@ -95,7 +93,9 @@ class VectorIndex:
         return cls(spark, path, info, np.load(io.BytesIO(Folder(spark, path).read(info.centres_file))))
 
     @classmethod
-    def build(cls, items: DataFrame, path: str, dimensions: int = DIMENSIONS, seed: int = 42) -> VectorIndex:
+    def build(
+        cls, items: DataFrame, path: str, dimensions: int = DIMENSIONS, max_cells: int = MAX_CELLS, seed: int = 42
+    ) -> VectorIndex:
         """Index the items that have a usable vector. Rows with one ``item_id`` must be copies."""
         spark = items.sparkSession
         if cls.exists(spark, path):
@@ -105,7 +105,7 @@ class VectorIndex:
         count, skipped = verdicts.selectExpr("count_if(usable)", "count_if(NOT usable)").first()
         items = items.where(usable)
 
-        cells = min(math.ceil(4 * math.sqrt(count)), math.ceil(count / 8), MAX_CELLS)
+        cells = min(math.ceil(4 * math.sqrt(count)), math.ceil(count / 8), max_cells)
         drawn = clustering.random_directions(items, count, cells + TUNING_QUERIES, seed)
         centres = clustering.refine_centres(items, count, drawn[:cells], seed) if count else np.eye(1, dimensions)
 
@@ -138,7 +138,7 @@ class VectorIndex:
     ) -> DataFrame:
         """``nearest`` through the index, for the queries that have a usable vector.
 
-        ``effort`` scales the probing margin: 0 is the cheapest search and ``EXHAUSTIVE`` an exact one.
+        ``effort`` scales the probing margin: 0 is cheapest, 1 is as tuned and ``EXHAUSTIVE`` is exact.
         """
         usable = queries.where(is_usable("vector", self.info.dimensions))
         return nearest(self._with_cells(usable, k, effort), self.entries.read(), k, count_matches, self._in_cells)
@@ -146,13 +146,18 @@ class VectorIndex:
     def neighbours(self, k: int = NEIGHBOURS, effort: float = 1.0) -> DataFrame:
         """For every item, as ``query_id``, about its ``k`` nearest other items."""
         candidates = entries = self.entries.read()
-        if max(self.info.cell_sizes) > _SWOLLEN * np.mean(self.info.cell_sizes):
+        mean_size = len(self) / len(self.centres)
+        cells_are_large = mean_size > VECTOR_BLOCK_ROWS.of(self.spark)
+        if cells_are_large or max(self.info.cell_sizes) > _SWOLLEN * mean_size:
             # Equal vectors tie, so only their lowest ids can be anyone's neighbours.
             hashed = entries.withColumn("_hash", F.xxhash64("vector"))
             candidates = materialize(top_per_key(hashed, ["_hash", "vector"], ["item_id"], k + 1))
         queries = self._with_cells(entries.selectExpr("item_id AS query_id", "vector"), k + 1, effort)
-        others = nearest(queries, candidates, k + 1).where("item_id != query_id")
-        return top_per_key(others, ["query_id"], ["distance", "item_id"], k)
+        if cells_are_large:
+            found = nearest_by_leaders(queries, candidates, k + 1, followers=math.isqrt(int(mean_size)))
+        else:
+            found = nearest(queries, candidates, k + 1)
+        return top_per_key(found.where("item_id != query_id"), ["query_id"], ["distance", "item_id"], k)
 
     def describe(self) -> DataFrame:
         """Each item's ``cell``, and its ``centre_distance`` from the mean direction of that cell's items."""
@@ -189,7 +194,7 @@ class VectorIndex:
 
     def _with_cells(self, queries: DataFrame, k: int, effort: Column | float) -> DataFrame:
         margin = F.lit(effort) * self.info.margin
-        cells = partial(probing.cells_to_probe, self._shared_centres, np.array(self.info.cell_sizes), k)
+        cells = partial(cells_to_probe, self._shared_centres, np.array(self.info.cell_sizes), k)
         if "label" not in queries.columns:
             return queries.withColumn("cells", cells("vector", margin))
         # A label's list has at most one element per cell.
@@ -208,7 +213,7 @@ class VectorIndex:
         entries, k = self.entries.read(), NEIGHBOURS + 1
         # There are ``NEIGHBOURS`` rows for each of at most ``TUNING_QUERIES`` vectors.
         exact = F.broadcast(nearest(self.spark.createDataFrame(queries), entries, k).where("rank > 1"))
-        gaps = probing.gaps(vectors, self.centres, np.array(self.info.cell_sizes), k)
+        gaps = centre_gaps(vectors, self.centres, np.array(self.info.cell_sizes), k)
         homes = exact.join(entries, "item_id").select("query_id", "cell").collect()
         needed = [gaps[query, cell] for query, cell in homes]
         self.info.margin = max(float(np.quantile(needed or [0.0], TUNING_RECALL, method="higher")), _MIN_MARGIN)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number Spark property. Settings choose how work is laid out, never its result."""
+    """A whole-number Spark property. Settings choose how work is laid out, and change no exact result."""
 
     key: str
     default: int

@@ -38,7 +38,9 @@ def run(spark, tmp_path_factory, monkeypatch):
 def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    assert set(cli.jobs()) <= set(capsys.readouterr().out.split())
+    words = set(capsys.readouterr().out.split())
+    assert {"feature_table", "score_stream"} <= words
+    assert not {"read_input", "zone_index"} & words
 
 
 def test_job_parameters_become_options(run, odd_dir, warehouse):

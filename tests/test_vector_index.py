@@ -3,10 +3,10 @@ import pytest
 
 from cabrank.operators.matrices import unit_rows
 from cabrank.operators.vector_index import EXHAUSTIVE, VectorIndex
-from cabrank.operators.zone_search import searchable
+from cabrank.operators.zone_search import searchable, zone_items
 from cabrank.plans import indexing, search_sql, zones_sql
 from cabrank.plans.shared_sql import usable
-from cabrank.session import INDEX_PARTITION_ROWS
+from cabrank.session import INDEX_PARTITION_ROWS, VECTOR_BLOCK_ROWS
 from cabrank.sources.inputs import local_frame, read_input
 from tests.support import assert_same_rows, duckdb_result, plan_of, settings, tuples
 
@@ -88,6 +88,14 @@ def test_neighbours_in_tiles_among_many_equal_vectors(spark, odd_dir, tmp_path,
     assert_good_answers(found, odd_dir, search_sql.ranked_zones(ZONES_AS_SEARCHES, "search_id <> zone_id"))
 
 
+def test_neighbours_through_leaders_when_cells_outgrow_a_block(spark, small_dir, tmp_path):
+    index = VectorIndex.build(zone_items(read_input(spark, small_dir, "zones")), str(tmp_path), max_cells=3)
+    with settings(spark, {VECTOR_BLOCK_ROWS.key: 120}):
+        found = index.neighbours()
+    assert not set(found.inputFiles()) & set(index.entries.read().inputFiles())
+    assert_good_answers(found, small_dir, search_sql.ranked_zones(ZONES_AS_SEARCHES, "search_id <> zone_id"))
+
+
 def test_an_updated_index_has_only_current_vectors(spark, odd_dir, tmp_path):
     current = f"(SELECT * FROM ({zones_sql.CURRENT_ZONE_VECTORS}) WHERE {usable('embedding')})"
     found = indexing.ann_index_update(spark, odd_dir, str(tmp_path))
