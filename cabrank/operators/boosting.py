@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import sums, total
-from cabrank.operators.ensemble import Ensemble, Router, Tree, feature_matrix, group_by_borders
+from cabrank.operators.borders import group_by_borders
+from cabrank.operators.ensemble import Ensemble, Router, Tree, feature_matrix
 from cabrank.operators.metrics import CLASS_COUNTS, histogram_auc, stopping_point
 from cabrank.operators.shards import Shards
 from cabrank.operators.splitting import SEED, TEST_SHARE, split_counts

@@ -7,7 +7,6 @@ SQL expression, a 200-tree model would be far too large for Spark's code generat
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import accumulate, count
@@ -15,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SQL_FUNCTION = "model_log_odds"
@@ -109,7 +108,7 @@ def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in floats], np.float32)
 
 
-def register_sql_function(spark: SparkSession, models: Mapping[str, Ensemble], name: str = SQL_FUNCTION):
+def register_sql_function(spark: SparkSession, models: Mapping[str, Ensemble], name: str = SQL_FUNCTION) -> None:
     """Let SQL call ``model_log_odds('<model name>', feature, ...)`` with features by position."""
     models = dict(models)
 
@@ -126,37 +125,3 @@ def register_sql_function(spark: SparkSession, models: Mapping[str, Ensemble], n
         return pa.array(log_odds)
 
     spark.udf.register(name, model_log_odds)
-
-
-def borders_of(*models: Ensemble) -> dict[str, list[float]]:
-    """Per feature, the ascending borders that any tree of the models tests."""
-    borders = {name: set() for model in models for name in model.features}
-    for model in models:
-        for tree in model.trees:
-            for feature, border in zip(tree.features, tree.borders):
-                borders[model.features[feature]].add(border)
-    return {name: sorted(values) for name, values in borders.items()}
-
-
-def group_by_borders(rows: DataFrame, borders: Mapping[str, Sequence[float]], *measures: Column) -> DataFrame:
-    """Aggregate the rows that lie between the same borders in every feature.
-
-    Trees with these borders cannot tell such rows apart, so each group needs scoring only once,
-    and the number of groups is bounded by the borders however many rows there are. A group's
-    feature value is the next border up, which scores exactly like its members.
-    """
-    keys = {name: _next_border(f"`{name}`", [*cuts, math.inf]) for name, cuts in borders.items()}
-    return rows.groupBy(*(F.expr(sql).alias(name) for name, sql in keys.items())).agg(*measures)
-
-
-def _next_border(column: str, borders: Sequence[float]) -> str:
-    """SQL that bisects for the first border which a float column does not exceed."""
-    half = len(borders) // 2
-    if not half:
-        return _float_literal(borders[0])
-    above, below = _next_border(column, borders[half:]), _next_border(column, borders[:half])
-    return f"if({column} > {_float_literal(borders[half - 1])}, {above}, {below})"
-
-
-def _float_literal(value: float) -> str:
-    return f"float('{float(value)!r}')"

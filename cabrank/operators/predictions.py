@@ -4,30 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import rounded, sigmoid
 from cabrank.functions.trips import PICKUP, is_generous, is_paid, trip_features, trip_key
-from cabrank.operators.ensemble import Ensemble, borders_of, group_by_borders
+from cabrank.operators.borders import borders_of, group_by_borders, with_log_odds
+from cabrank.operators.ensemble import Ensemble
 from cabrank.operators.metrics import CLASS_COUNTS, PROBABILITY_DECIMALS, THRESHOLD, class_counts
 from cabrank.operators.skew import lookup, many_to_many
 
 
-def tip_probability(model: Ensemble) -> Column:
-    """A trip's chance of a generous tip.
+def with_tip_probability(trips: DataFrame, model: Ensemble) -> DataFrame:
+    """Add ``tip_probability``, each trip's chance of a generous tip.
 
     The six standard features are prepared as the model records. Any others must be columns.
     """
     standard = trip_features(model.preparation.get("decimals"))
-    return sigmoid(model.log_odds(*(standard.get(name, name) for name in model.features)))
+    inputs = [standard.get(name, F.col(name)) for name in model.features]
+    scored = with_log_odds(trips, model, inputs, "_log_odds")
+    return scored.withColumn("tip_probability", sigmoid("_log_odds")).drop("_log_odds")
 
 
 def predict(trips: DataFrame, model: Ensemble) -> DataFrame:
     """A row of the prediction table for every paid trip."""
     key = F.col("trip_id") if "trip_id" in trips.columns else trip_key()
-    probability = rounded(tip_probability(model), PROBABILITY_DECIMALS).cast("float")
-    return trips.where(is_paid()).select(key.alias("trip_id"), PICKUP, probability.alias("tip_probability"))
+    stored = rounded("tip_probability", PROBABILITY_DECIMALS).cast("float").alias("tip_probability")
+    return with_tip_probability(trips.where(is_paid()), model).select(key.alias("trip_id"), PICKUP, stored)
 
 
 def labelled_groups(trips: DataFrame, *models: Ensemble) -> DataFrame:

@@ -48,10 +48,11 @@ def _scored_trips(trips: DataFrame, period: Period, model: Ensemble) -> DataFram
         "distance": rounded("trip_distance", 1),
         "fare": rounded("fare_amount", 2),
         "tip": rounded("tip_amount", 2),
-        "tip_probability": rounded(predictions.tip_probability(model), 3),
+        "tip_probability": rounded("tip_probability", 3),
         "actual": is_generous(),
     }
-    return trips.where(period.contains(PICKUP) & is_paid()).withColumns(shown)
+    paid = trips.where(period.contains(PICKUP) & is_paid())
+    return predictions.with_tip_probability(paid, model).withColumns(shown)
 
 
 def score_rows(

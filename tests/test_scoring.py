@@ -3,15 +3,17 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from cabrank.operators.ensemble import Ensemble, Tree, borders_of, group_by_borders, register_sql_function
+from cabrank.operators.borders import borders_of, group_by_borders, with_log_odds
+from cabrank.operators.ensemble import Ensemble, Tree, register_sql_function
 from cabrank.plans import scoring, scoring_sql, training
+from cabrank.session import SCORE_TABLE_SIZE
 from cabrank.sources.inputs import local_frame
 from cabrank.sources.models import ModelRegistry, UnknownModelError, read_model
 from cabrank.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, duckdb_result, tuples
+from tests.support import assert_same_rows, duckdb_result, plan_of, settings, tuples
 
 MODEL = Ensemble(("a", "b"), (Tree((0, 1), (0.1, -5.0), (1.0, 2.0, 4.0, 8.0)), Tree(leaves=(0.5,))), {"note": [1]})
-ROWS = [(0.1, -5.0), (0.11, None), (None, 0.0), (9.0, 9.0), (8.0, 8.0)]
+ROWS = [(0.1, -5.0), (0.11, None), (np.nan, 0.0), (9.0, 9.0), (8.0, 8.0)]
 
 
 @pytest.fixture
@@ -19,8 +21,12 @@ def rows(spark):
     return local_frame(spark, ROWS, {"a": "float", "b": "float"})
 
 
-def test_a_null_or_equal_feature_does_not_exceed_a_border(rows):
-    assert [row[0] for row in rows.select(MODEL.log_odds()).collect()] == [1.5, 2.5, 4.5, 8.5, 8.5]
+@pytest.mark.parametrize("table_size", [4, 3], ids=["looked up", "through the trees"])
+def test_a_missing_or_equal_feature_does_not_exceed_a_border(spark, as_if_large, rows, table_size):
+    with settings(spark, {SCORE_TABLE_SIZE.key: table_size}):
+        scored = with_log_odds(rows, MODEL, [F.col("a"), F.col("b")], "log_odds")
+    assert ("Python" in plan_of(scored)) == (table_size < 4)
+    assert [row.log_odds for row in scored.collect()] == [1.5, 2.5, 4.5, 8.5, 8.5]
 
 
 def test_groups_between_borders_score_like_their_rows(rows):
