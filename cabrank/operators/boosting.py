@@ -1,4 +1,4 @@
-"""Distributed gradient boosting of symmetric trees, with log loss and early stopping on AUC.
+"""Distributed gradient boosting with log loss and early stopping on held-out AUC.
 
 MLlib's boosted trees do not fit here: they reject nulls, cannot stop on AUC or wait out a plateau,
 have a different shape from the stored models, and cost one job per level of every tree.
@@ -8,61 +8,29 @@ Training is a sequence of Spark aggregations, and only their sums leave the exec
 1. Split the examples, and choose candidate borders from the training rows' value counts.
 2. Group the rows that lie between the same borders. With a handful of features this leaves a table
    whose size is set by the borders, not by the data.
-3. Run one pass over the groups per tree. It sums gradient histograms, which pick the splits, and a
-   histogram of scores, which gives the loss and the held-out AUC.
+3. Grow trees from histograms of those groups, one pass per tree, until patience runs out.
 
-Leaf values are whole multiples of a small step. Scores are therefore integers, a histogram of them
-is a complete ranking, and the AUC is exact without a sort. The result depends on the rows and the
-seed, not on their order or partitioning.
-
-Splits and leaves use the second-order rule of Chen and Guestrin, "XGBoost: A Scalable Tree Boosting
-System" (KDD 2016).
+The result depends on the rows and the seed, not on their order or partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import sums, total
-from cabrank.operators.borders import group_by_borders
-from cabrank.operators.ensemble import Ensemble, Router, Tree, feature_matrix
-from cabrank.operators.metrics import CLASS_COUNTS, histogram_auc, stopping_point
-from cabrank.operators.shards import Shards
+from cabrank.operators.borders import candidate_borders, group_by_borders
+from cabrank.operators.ensemble import Ensemble
+from cabrank.operators.metrics import stopping_point
 from cabrank.operators.splitting import SEED, TEST_SHARE, split_counts
+from cabrank.operators.tree_growing import TRAIN_COUNTS, TreeGrower
 from cabrank.sources.files import materialize
 
-# The unit of leaf values, in log-odds.
-STEP = 2.0**-12
-
-# Losses and gradients are kept on this grid, so that their sums are exact in any order.
-_GRID = 2.0**20
-
-# Every number exceeds this border and null does not, so a tree can single out missing values.
-_NULL_BORDER = float(np.finfo(np.float32).min)
-
-# Values are counted at this many significant bits, which leaves under 40,000 per feature.
-_BORDER_BITS = 7
-
-# Cached scores are brought up to date after this many trees; in between, a pass adds the newer ones.
-_TREES_PER_REFRESH = 16
-
-# The largest move of a leaf, before the learning rate. It also bounds the score histogram.
-_MAX_MOVE = 4.0
-
-_TRAIN_COUNTS = ("train_positives", "train_negatives")
-
-# The groups with training rows and the groups with held-out rows, each as four arrays: the bin in
-# every feature, the score in steps, the positives and the negatives.
-_Shard = list[tuple[np.ndarray, ...]]
-
 
 @dataclass(frozen=True)
 class BoostingOptions:
@@ -75,6 +43,11 @@ class BoostingOptions:
     borders_per_feature: int = 32
     leaf_penalty: float = 3.0
 
+    def __post_init__(self):
+        for name in ("max_trees", "depth", "learning_rate", "patience", "borders_per_feature", "leaf_penalty"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
+
 
 @dataclass(frozen=True)
 class Training:
@@ -98,156 +71,38 @@ def train_classifier(
 ) -> Training:
     """Train on numeric ``features``, which may be null, and a 0/1 ``label``."""
     examples = examples.select(*(F.col(name).cast("float") for name in features), label)
-    counted = materialize(split_counts(examples, label, options.test_share, options.seed))
-    borders = candidate_borders(counted, features, "train", options.borders_per_feature)
-    counts = [F.col(side) * share for side in ("train", "test") for share in (F.col(label), 1 - F.col(label))]
-    names = (*_TRAIN_COUNTS, *CLASS_COUNTS)
-    measures = (total(count).alias(name) for count, name in zip(counts, names))
-    groups = materialize(group_by_borders(counted, borders, *measures))
-
-    train_positives, train_negatives, test_positives, test_negatives = groups.agg(*sums(*names)).first()
-    if not train_positives + train_negatives:
+    split = materialize(split_counts(examples, label, options.test_share, options.seed))
+    borders = candidate_borders(split, features, "train", options.borders_per_feature)
+    counts = {
+        "train_positives": F.col("train") * F.col(label),
+        "train_negatives": F.col("train") * (1 - F.col(label)),
+        "positives": F.col("test") * F.col(label),
+        "negatives": F.col("test") * (1 - F.col(label)),
+    }
+    groups = materialize(group_by_borders(split, borders, *(total(rows).alias(name) for name, rows in counts.items())))
+
+    totals = groups.agg(*sums(*counts)).first()
+    train_rows = totals.train_positives + totals.train_negatives
+    if not train_rows:
         raise ValueError("there are no rows to train on")
-    prior = round(math.log((train_positives + 0.5) / (train_negatives + 0.5)) / STEP)
+    prior = math.log((totals.train_positives + 0.5) / (totals.train_negatives + 0.5))
 
-    cuts = list(borders.values())
+    grower = TreeGrower([*borders.values()], options.depth, options.learning_rate, options.leaf_penalty, options.seed)
     trees, losses, areas = [], [], []
-    with Shards(groups, partial(_decode, cuts)) as shards:
-        for tree, loss, area in _grow(shards, [len(own) + 1 for own in cuts], prior, options):
-            real_borders = tuple(cuts[feature][cut] for feature, cut in zip(tree.features, tree.borders))
-            start = 0 if trees else prior
-            trees.append(Tree(tree.features, real_borders, tuple((start + n) * STEP for n in tree.leaves)))
-            losses.append(loss / (train_positives + train_negatives))
+    with closing(grower.grow(groups, prior)) as growing:
+        for tree, loss, area in growing:
+            trees.append(tree)
+            losses.append(loss / train_rows)
             areas.append(area)
-            best, seen = stopping_point(areas, options.patience)
-            if seen >= min(best + options.patience, options.max_trees):
+            best, _ = stopping_point(areas, options.patience)
+            if len(trees) == min(best + options.patience, options.max_trees):
                 break
     return Training(
         model=Ensemble(tuple(features), tuple(trees[:best])),
-        train_rows=train_positives + train_negatives,
-        test_rows=test_positives + test_negatives,
-        positives=train_positives + test_positives,
+        train_rows=train_rows,
+        test_rows=totals.positives + totals.negatives,
+        positives=totals.train_positives + totals.positives,
         train_losses=losses,
         test_areas=areas,
-        held_out=groups.where("positives + negatives > 0").drop(*_TRAIN_COUNTS),
-    )
-
-
-def candidate_borders(
-    rows: DataFrame, features: Sequence[str], weight: str, limit: int
-) -> dict[str, list[float]]:
-    """Per feature, up to ``limit`` ascending borders with about equal weight between them.
-
-    They come from exact counts of coarsened values. A quantile sketch would depend on row order.
-    """
-    values = rows.where(F.col(weight) > 0).unpivot(weight, list(features), "feature", "value")
-    unit = F.pow(F.lit(2.0), F.floor(F.log2(F.abs("value"))) + 1 - _BORDER_BITS)
-    coarse = F.coalesce(F.ceil(F.col("value") / unit) * unit, F.lit(0.0))
-    counts = (
-        values.where(F.abs("value") < math.inf)
-        .groupBy("feature", coarse.alias("value"))
-        .agg(F.sum(weight).alias("weight"))
-        .toArrow()
-        .to_pandas()
+        held_out=groups.where("positives + negatives > 0").drop(*TRAIN_COUNTS),
     )
-    borders = {name: [_NULL_BORDER] for name in features}
-    for name, own in counts.sort_values("value").groupby("feature"):
-        chosen = np.arange(len(own) - 1)
-        if len(own) > limit:
-            reached = own["weight"].cumsum().to_numpy()
-            quantiles = np.searchsorted(reached, reached[-1] * np.arange(1, limit) / limit)
-            chosen = np.intersect1d(chosen, quantiles)
-        borders[name] += [value for value in own["value"].iloc[chosen] if value > _NULL_BORDER]
-    return borders
-
-
-def _decode(borders: list[list[float]], rows: pa.Table) -> _Shard:
-    inputs = feature_matrix(rows.columns[: len(borders)])
-    bins = np.array([np.searchsorted(np.float32(cuts), values) for cuts, values in zip(borders, inputs)])
-    bins = bins.astype(np.min_scalar_type(max(map(len, borders))))
-    shard = []
-    for names in (_TRAIN_COUNTS, CLASS_COUNTS):
-        counts = np.array([rows[name].to_numpy() for name in names], np.float64)
-        present = counts.any(axis=0)
-        scores = np.zeros(present.sum(), np.int32)
-        shard.append((bins.compress(present, axis=1), scores, *counts.compress(present, axis=1)))
-    return shard
-
-
-def _with_trees(trees: Sequence[Tree], shard: _Shard) -> _Shard:
-    return [(bins, sum(map(Router(bins).values, trees), scores), *counts) for bins, scores, *counts in shard]
-
-
-def _grow(
-    shards: Shards, bin_counts: list[int], prior: int, options: BoostingOptions
-) -> Iterator[tuple[Tree, float, float | None]]:
-    """Yield trees over bins and steps without end, each with the total loss and held-out AUC after it.
-
-    Growing one tree at a time would take a pass per level. Instead ``depth`` drafts are under way
-    at once, one level apart, and each pass extends them all and completes the oldest. Upper levels
-    are thus chosen a few small steps early, while leaf values always use up-to-date gradients.
-    """
-    random = np.random.default_rng(options.seed)
-    pending, drafts, finished = [Tree(leaves=(prior,))], [], None
-    held_out_scores = range(prior, prior + 1)
-    while True:
-        if len(pending) >= _TREES_PER_REFRESH:
-            shards.update(partial(_with_trees, pending))
-            pending = []
-        drafts.append(Tree())
-        held_out, loss, *histograms = shards.sum(partial(_measure, pending, drafts, bin_counts, held_out_scores))
-        if finished:
-            yield finished, float(loss), histogram_auc(*held_out)
-        drafts = [_deepen(*pair, bin_counts, options, random) for pair in zip(drafts, histograms)]
-        if len(drafts) == options.depth:
-            finished = drafts.pop(0)
-            pending.append(finished)
-            taken = np.flatnonzero(held_out.any(axis=0)) + held_out_scores[0] if held_out.any() else [0]
-            held_out_scores = range(taken[0] + min(finished.leaves), taken[-1] + max(finished.leaves) + 1)
-
-
-def _measure(
-    pending: list[Tree], drafts: list[Tree], bin_counts: list[int], held_out_scores: range, shard: _Shard
-) -> list[np.ndarray]:
-    """A shard's held-out counts by (class, score), its training loss, and a histogram for each draft."""
-    (bins, scores, positives, negatives), (_, test_scores, *test_counts) = _with_trees(pending, shard)
-    held_out = np.array([np.bincount(test_scores - held_out_scores[0], n, len(held_out_scores)) for n in test_counts])
-
-    # Scores are few whole numbers, so the costly functions of them are looked up rather than computed.
-    lowest = scores.min(initial=0)
-    log_odds = np.arange(lowest, scores.max(initial=0) + 1) * STEP
-    losses = np.logaddexp(0.0, [-log_odds, log_odds])
-    per_score = np.rint(np.array([*losses, np.exp(-losses[0]), np.exp(-losses.sum(axis=0))]) * _GRID) / _GRID
-    loss_if_positive, loss_if_negative, chance, variance = per_score.take(scores - lowest, axis=1, mode="clip")
-
-    loss = positives @ loss_if_positive + negatives @ loss_if_negative
-    gradient, curvature = positives - (positives + negatives) * chance, (positives + negatives) * variance
-    router = Router(bins)
-
-    def histogram(draft: Tree) -> np.ndarray:
-        """Sums by (gradient or curvature, bin, leaf), with the bins of one feature after another."""
-        leaf, leaves, blocks = router.leaf_numbers(draft), 2 ** len(draft.features), []
-        for own_bins, count in zip(bins, bin_counts):
-            slots = own_bins.astype(np.intp) * leaves + leaf
-            blocks.append([np.bincount(slots, values, count * leaves) for values in (gradient, curvature)])
-        return np.concatenate(blocks, axis=1).reshape(2, -1, leaves)
-
-    return [held_out.astype(np.min_scalar_type(int(held_out.max()))), loss, *map(histogram, drafts)]
-
-
-def _deepen(
-    draft: Tree, histogram: np.ndarray, bin_counts: list[int], options: BoostingOptions, random: np.random.Generator
-) -> Tree:
-    """The draft with the level added that lowers the loss most, and leaf values to match."""
-    candidates = []
-    for feature, own in enumerate(np.split(histogram, np.cumsum(bin_counts)[:-1], axis=1)):
-        below = own.cumsum(axis=1)
-        gradient, curvature = np.concatenate([below, below[:, -1:] - below], axis=2)[:, :-1]
-        moves = np.clip(gradient / (curvature + options.leaf_penalty), -_MAX_MOVE, _MAX_MOVE)
-        # Noise about the size of a chance gain keeps drafts that see the same gradients from being alike.
-        gains = (gradient * moves).sum(axis=1) + random.standard_normal(len(moves))
-        cut = int(gains.argmax())
-        candidates.append((gains[cut], feature, cut, moves[cut]))
-    _, feature, cut, moves = max(candidates)
-    leaves = np.rint(moves * options.learning_rate / STEP).astype(int)
-    return Tree((*draft.features, feature), (*draft.borders, cut), tuple(leaves.tolist()))

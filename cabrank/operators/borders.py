@@ -19,6 +19,12 @@ from cabrank.operators.ensemble import Ensemble
 from cabrank.operators.skew import is_small
 from cabrank.session import SCORE_TABLE_SIZE
 
+# Every number exceeds this border and null does not, so a tree can single out missing values.
+_NULL_BORDER = float(np.finfo(np.float32).min)
+
+# Values are counted at this many significant bits, which leaves under 40,000 per feature.
+_BORDER_BITS = 7
+
 
 def borders_of(*models: Ensemble) -> dict[str, list[float]]:
     """Per feature, the ascending borders that any tree of the models tests."""
@@ -30,6 +36,32 @@ def borders_of(*models: Ensemble) -> dict[str, list[float]]:
     return {name: sorted(values) for name, values in borders.items()}
 
 
+def candidate_borders(rows: DataFrame, features: Sequence[str], weight: str, limit: int) -> dict[str, list[float]]:
+    """Per feature, up to ``limit`` ascending borders with about equal weight between them.
+
+    They come from exact counts of coarsened values. A quantile sketch would depend on row order.
+    """
+    values = rows.where(F.col(weight) > 0).unpivot(weight, list(features), "feature", "value")
+    unit = F.pow(F.lit(2.0), F.floor(F.log2(F.abs("value"))) + 1 - _BORDER_BITS)
+    coarse = F.coalesce(F.ceil(F.col("value") / unit) * unit, F.lit(0.0))
+    counts = (
+        values.where(F.abs("value") < math.inf)
+        .groupBy("feature", coarse.alias("value"))
+        .agg(F.sum(weight).alias("weight"))
+        .toArrow()
+        .to_pandas()
+    )
+    borders = {name: [_NULL_BORDER] for name in features}
+    for name, own in counts.sort_values("value").groupby("feature"):
+        chosen = np.arange(len(own) - 1)
+        if len(own) > limit:
+            reached = own["weight"].cumsum().to_numpy()
+            quantiles = np.searchsorted(reached, reached[-1] * np.arange(1, limit) / limit)
+            chosen = np.intersect1d(chosen, quantiles)
+        borders[name] += [value for value in own["value"].iloc[chosen] if value > _NULL_BORDER]
+    return borders
+
+
 def group_by_borders(rows: DataFrame, borders: Mapping[str, Sequence[float]], *measures: Column) -> DataFrame:
     """Aggregate the rows that lie between the same borders in every feature.
 

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 SQL_FUNCTION = "model_log_odds"
 
+_ROWS_PER_PIECE = 20_000
+
 
 class Tree(NamedTuple):
     """Level ``i`` adds ``2**i`` to the leaf number if input ``features[i]`` exceeds ``borders[i]``."""
@@ -84,7 +86,11 @@ class Ensemble:
     def evaluate(self, inputs: np.ndarray) -> np.ndarray:
         """The log-odds from all trees, for a matrix with one row per feature."""
         self._expect(len(inputs))
-        return sum(map(Router(inputs).values, self.trees), np.zeros(inputs.shape[1]))
+        log_odds = np.zeros(inputs.shape[1])
+        for start in range(0, len(log_odds), _ROWS_PER_PIECE):
+            piece = slice(start, start + _ROWS_PER_PIECE)
+            log_odds[piece] = sum(map(Router(inputs[:, piece]).values, self.trees))
+        return log_odds
 
     def log_odds(self, *inputs: Column | str) -> Column:
         """The log-odds of each row. Inputs default to the columns named like the features."""

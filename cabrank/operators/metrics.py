@@ -8,7 +8,6 @@ pairs. A score may still occur in several tallies, but these meet in one task.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -129,8 +128,8 @@ def calibration(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return buckets.select(*by, "prob_bucket", cases.alias("trips"), rate.alias("actual_positive_rate"))
 
 
-def auc_by_tree(groups: DataFrame, model: Ensemble, skip: int = 0) -> list[float | None]:
-    """The exact AUC of the model cut after each of its trees but the first ``skip``, from one job.
+def auc_by_tree(groups: DataFrame, model: Ensemble) -> list[float | None]:
+    """The exact AUC of the model cut after each of its trees, from one job.
 
     ``groups`` has the model's feature columns, ``positives`` and ``negatives``.
     """
@@ -138,8 +137,7 @@ def auc_by_tree(groups: DataFrame, model: Ensemble, skip: int = 0) -> list[float
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *features, positives, negatives = batch.columns
-            stages = enumerate(model.stages(feature_matrix(features)))
-            for tree, log_odds in islice(stages, skip, None):
+            for tree, log_odds in enumerate(model.stages(feature_matrix(features))):
                 scores, position = np.unique(log_odds, return_inverse=True)
                 counts = (np.bincount(position, weights).astype(np.int64) for weights in (positives, negatives))
                 yield pa.record_batch([np.full(len(scores), tree), scores, *counts], names)
@@ -149,7 +147,7 @@ def auc_by_tree(groups: DataFrame, model: Ensemble, skip: int = 0) -> list[float
     dealt = groups.select(*model.features, *CLASS_COUNTS).repartition(SHUFFLE_PARTITIONS.of(groups.sparkSession))
     tallies = dealt.mapInArrow(tally, "tree bigint, score double, positives bigint, negatives bigint")
     areas = dict(roc_auc(tallies, ["tree"]).select("tree", "roc_auc").collect())
-    return [areas.get(tree) for tree in range(skip, len(model.trees))]
+    return [areas.get(tree) for tree in range(len(model.trees))]
 
 
 def stopping_point(areas: Iterable[float | None], patience: int) -> tuple[int, int]:

@@ -64,8 +64,13 @@ def outcome_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return outcomes(trips).groupBy("trip_id", *by).agg(*class_counts("actual"))
 
 
-def pair_tallies(predictions: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Tallies of the pairs that ``paired`` would return, from the trips' ``outcome_counts``.
+def pair_tallies(predictions: DataFrame, trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Tallies of the pairs that ``paired`` would return, per value of the trips' columns ``by``."""
+    return tallies_against(predictions, outcome_counts(trips, by), by)
+
+
+def tallies_against(predictions: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pair_tallies`` from the trips' ``outcome_counts``.
 
     Both sides are counted before the join and the counts are multiplied, so a key that is repeated
     a million times on each side still joins as a single row.

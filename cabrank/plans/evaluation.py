@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from cabrank.functions.trips import PICKUP, is_paid
 from cabrank.operators import metrics, predictions
 from cabrank.operators.ensemble import Ensemble
 from cabrank.operators.metrics import CLASS_COUNTS
+from cabrank.operators.predictions import pair_tallies
 from cabrank.operators.zones import with_zones
 from cabrank.plans.scoring import batch_score_write
 from cabrank.plans.training import AFTER_TRAINING
@@ -28,10 +29,6 @@ log = logging.getLogger(__name__)
 PROBE = (1, 1, 0, 2.5, 1, 10)
 
 
-def pair_tallies(logged: DataFrame, trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return predictions.pair_tallies(logged, predictions.outcome_counts(trips, by), by)
-
-
 def _log_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_tallies(read_input(spark, data_dir, "prediction_log"), read_input(spark, data_dir, "trips"))
 
@@ -103,9 +100,11 @@ def score_and_calibrate(spark: SparkSession, data_dir: str, output_dir: str | No
     return metrics.calibration(pair_tallies(stored, read_input(spark, data_dir, "trips"))).orderBy("prob_bucket")
 
 
-def roc_auc_approx(spark: SparkSession, data_dir: str, model: str = TIP_CLASSIFIER) -> DataFrame:
+def roc_auc_approx(
+    spark: SparkSession, data_dir: str, model: str = TIP_CLASSIFIER, models_dir: str | None = None
+) -> DataFrame:
     """A stored model's AUC on all paid trips, to within 0.002, without ranking the scores."""
-    ensemble = read_model(spark, data_dir, model)
+    ensemble = read_model(spark, data_dir, model, models_dir)
     groups = predictions.labelled_groups(read_input(spark, data_dir, "trips"), ensemble)
     return metrics.approximate_roc_auc(groups.withColumn("score", sigmoid(ensemble.log_odds())))
 

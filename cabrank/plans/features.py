@@ -15,7 +15,7 @@ from cabrank.operators.cleaning import PLAUSIBLE, clamp_measures
 from cabrank.operators.windows import Lag, Rolling, window_features
 from cabrank.operators.zones import AIRPORT, with_zones
 from cabrank.sources.inputs import read_input
-from cabrank.sources.warehouse import FEATURE_COLUMNS
+from cabrank.sources.schemas import FEATURES
 
 FEATURE_PERIOD = Period(datetime(2015, 1, 1), datetime(2015, 3, 1))
 SINCE_2015 = Period(datetime(2015, 1, 1))
@@ -38,7 +38,7 @@ def build_feature_table(trips: DataFrame) -> DataFrame:
         "prev_trip_distance": rounded("prev_trip_distance", 2),
         "target": is_generous(fare=fare),
     }
-    return windowed.withColumns(features).select(*FEATURE_COLUMNS)
+    return windowed.withColumns(features).select(*FEATURES)
 
 
 def feature_table(spark: SparkSession, data_dir: str, period: Period = FEATURE_PERIOD) -> DataFrame:

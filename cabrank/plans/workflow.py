@@ -15,7 +15,6 @@ from cabrank.operators import metrics, predictions
 from cabrank.operators.boosting import BoostingOptions
 from cabrank.operators.embedding import Encoder, WordHashEncoder
 from cabrank.operators.zones import with_text_vectors
-from cabrank.plans.evaluation import pair_tallies
 from cabrank.plans.features import FEATURE_PERIOD, build_feature_table
 from cabrank.plans.scoring import SCORING_PERIOD
 from cabrank.plans.training import TRAINING_PERIOD, held_out_report, train_and_register
@@ -99,7 +98,7 @@ class Workflow:
         table.append(predictions.predict(read_period(trips, SCORING_PERIOD), model), Batches("workflow"))
         stored = table.read()
         rows, mean = stored.agg(F.count("*"), F.avg("tip_probability")).first()
-        buckets = sorted(metrics.calibration(pair_tallies(stored, trips.read())).collect())
+        buckets = sorted(metrics.calibration(predictions.pair_tallies(stored, trips.read())).collect())
         return {
             "row_count": rows,
             "metric": mean,

@@ -1,4 +1,4 @@
-"""Declared columns of every input, as mappings from name to Spark SQL type."""
+"""Declared columns of the inputs and of the feature table, as mappings from name to Spark SQL type."""
 
 from __future__ import annotations
 
@@ -67,6 +67,19 @@ MODEL_TREES = {
     "leaf_values": "array<double>",
 }
 
+FEATURES = {
+    "pickup_datetime": "timestamp_ntz",
+    "hour_of_day": "int",
+    "day_of_week": "int",
+    "is_weekend": "int",
+    "trip_distance": "double",
+    "passenger_count": "smallint",
+    "fare_amount": "double",
+    "rolling_avg_tip_3h": "double",
+    "prev_trip_distance": "double",
+    "target": "int",
+}
+
 INPUTS: Mapping[str, Columns] = {
     "trips": TRIPS,
     "trip_feed": TRIP_FEED,

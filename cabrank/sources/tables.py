@@ -12,7 +12,7 @@ Nothing is ever deleted, so a DataFrame keeps reading the contents it was create
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -71,7 +71,7 @@ class Table:
         """Create the table if it is absent, and otherwise check that its columns are as declared."""
         stored = self._contents.read()
         if not stored:
-            self._publish(0, [], None)
+            self._publish(0, [])
         elif stored["columns"] != dict(self.layout.columns):
             raise ValueError(f"{self.path} already holds a table with the columns {stored['columns']}")
 
@@ -88,11 +88,10 @@ class Table:
         return bool(self._folders())
 
     def appended(self, after: int, until: int) -> DataFrame | None:
-        """The rows added between two versions, or None if nothing was written."""
-        earlier, later = set(self._folders(after)), set(self._folders(until))
-        if not earlier <= later:
-            raise ValueError(f"{self.path} was rewritten after version {after}, not only appended to")
-        return self._read(sorted(later - earlier)) if later != earlier else None
+        """The rows that ``append`` added between two versions, or None if there was no such write."""
+        versions = (self._contents.read(version) for version in range(after + 1, until + 1))
+        folders = [folder for contents in versions for folder in contents["appended"]]
+        return self._read(folders) if folders else None
 
     def partitions(self) -> list[int]:
         """The partition values that have rows, in ascending order."""
@@ -111,7 +110,7 @@ class Table:
             return self._read([])
         written = self._write(rows)
         version = self.version()
-        self._publish(version, self._folders(version) + written, batches)
+        self._publish(version, self._folders(version) + written, batches, appended=written)
         return self._read(written)
 
     def append_missing(self, rows: DataFrame, batches: Batches) -> None:
@@ -140,9 +139,13 @@ class Table:
         """Replace all rows, or those of the given partitions, by ``rows``."""
         self.rewrite(lambda _: rows, partitions)
 
+    def compact(self, partitions: Collection[int] | None = None) -> None:
+        """Gather the many small files that frequent appends leave behind."""
+        self.rewrite(lambda rows: rows, partitions)
+
     def clear(self, version: int) -> None:
         """Drop all rows, provided that ``version`` is still current. Stored batches stay on record."""
-        self._publish(version, [], None)
+        self._publish(version, [])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, for a retention job to act on."""
@@ -175,14 +178,16 @@ class Table:
             raise ValueError(f"{self.layout.partition_by} is null in some rows")
         return folders
 
-    def _publish(self, version: int, folders: list[str], batches: Batches | None) -> None:
+    def _publish(
+        self, version: int, folders: list[str], batches: Batches | None = None, appended: Sequence[str] = ()
+    ) -> None:
         loaded = self._contents.read(version).get("batches", {})
         if batches is not None:
             earlier = set(loaded.get(batches.source, ()))
             if repeated := earlier.intersection(batches.numbers):
                 raise ConcurrentWriteError(f"{self.path} already holds {batches.source} {sorted(repeated)}")
             loaded[batches.source] = sorted(earlier.union(batches.numbers))
-        contents = {"columns": dict(self.layout.columns), "folders": folders, "batches": loaded}
+        contents = {"columns": dict(self.layout.columns), "folders": folders, "appended": appended, "batches": loaded}
         self._contents.write(contents, after=version)
 
 

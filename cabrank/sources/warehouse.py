@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabrank.functions.trips import PICKUP
 from cabrank.operators.cleaning import rejected_trips, valid_trips
 from cabrank.operators.skew import is_small
 from cabrank.sources import schemas
@@ -23,19 +22,6 @@ log = logging.getLogger(__name__)
 # An input at rest is copied in as this one batch, so that a job run twice does not copy it twice.
 HISTORY = Batches("history")
 
-FEATURE_COLUMNS = {
-    PICKUP: "timestamp_ntz",
-    "hour_of_day": "int",
-    "day_of_week": "int",
-    "is_weekend": "int",
-    "trip_distance": "double",
-    "passenger_count": "smallint",
-    "fare_amount": "double",
-    "rolling_avg_tip_3h": "double",
-    "prev_trip_distance": "double",
-    "target": "int",
-}
-
 _TRIPS = by_month({**schemas.TRIPS, "batch_no": "int"}, batch_no="NULL")
 _REJECTED_TRIPS = Layout({**schemas.TRIP_FEED, "verdict": "string"}, ("batch_no", "verdict"))
 _PREDICTIONS = by_month(schemas.PREDICTIONS, "trip_id", predicted_at="date_trunc('SECOND', now())")
@@ -53,7 +39,7 @@ class Warehouse:
         self.trips = Table(spark, f"{path}/trips", _TRIPS)
         self.rejected_trips = Table(spark, f"{path}/rejected_trips", _REJECTED_TRIPS)
         self.hourly = HourlyStore(spark, f"{path}/hourly_states")
-        self.features = Table(spark, f"{path}/features", by_month(FEATURE_COLUMNS))
+        self.features = Table(spark, f"{path}/features", by_month(schemas.FEATURES))
         self.predictions = Table(spark, f"{path}/predictions", _PREDICTIONS)
         self.zones = ZoneStore(spark, f"{path}/zones")
         self.search_answers = Table(spark, f"{path}/search_answers", _SEARCH_ANSWERS)

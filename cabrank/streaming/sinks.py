@@ -73,7 +73,7 @@ class KeepCalibration:
         self._outcomes = materialize(predictions.outcome_counts(trips))
 
     def __call__(self, logged: DataFrame, batch: Batches) -> None:
-        tallies = predictions.pair_tallies(logged, self._outcomes)
+        tallies = predictions.tallies_against(logged, self._outcomes)
         buckets = tallies.groupBy(metrics.probability_bucket("score").alias("score"))
         self.table.append(buckets.agg(*sums(*CLASS_COUNTS)), batch)
 

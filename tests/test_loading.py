@@ -40,6 +40,16 @@ def test_merging_keeps_stored_files_and_adds_nothing_the_second_time(spark, odd_
     assert hourly.final_values(warehouse.hourly.states(), by=[]).first().trip_count == warehouse.trips.read().count()
 
 
+def test_compacting_the_trip_table_does_not_count_its_rows_again(spark, odd_dir):
+    warehouse, trips = Warehouse(spark), read_input(spark, odd_dir, "trips").where("month(pickup_datetime) = 5")
+    warehouse.insert_trips(trips)
+    warehouse.trips.append(trips)
+    warehouse.trips.compact()
+    warehouse.hourly.follow(warehouse.trips)
+    assert len(warehouse.trips.read().inputFiles()) == 1
+    assert hourly.final_values(warehouse.hourly.states(), by=[]).first().trip_count == 2 * trips.count()
+
+
 def test_sample_trips_are_plausible_repeatable_and_tipped_better_at_night(spark, odd_dir):
     zones = read_input(spark, odd_dir, "zones")
     trips = loading.generate_trips(spark, odd_dir, count=20_000)

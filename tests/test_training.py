@@ -10,7 +10,8 @@ from cabrank.functions.numbers import flag
 from cabrank.functions.times import Period
 from cabrank.functions.trips import PICKUP, TRIP_FEATURES
 from cabrank.operators import extra_features, splitting
-from cabrank.operators.boosting import BoostingOptions, candidate_borders, train_classifier
+from cabrank.operators.boosting import BoostingOptions, train_classifier
+from cabrank.operators.borders import candidate_borders
 from cabrank.operators.metrics import auc_by_tree
 from cabrank.operators.shards import Shards
 from cabrank.plans import training, training_sql
