@@ -1,4 +1,4 @@
-"""Spherical k-means whose result depends on the vectors alone, not on their order or partitioning.
+"""Spherical k-means whose result depends on the items alone, not on their order or partitioning.
 
 MLlib's ``KMeans`` draws its start per partition, so the same table in another file layout would get
 another index.
@@ -6,6 +6,7 @@ another index.
 
 from __future__ import annotations
 
+import zlib
 from functools import partial
 
 import numpy as np
@@ -23,19 +24,56 @@ _MIN_SHARE = 2_000
 # Directions are added on this grid, so that their sums are exact in any order.
 _GRID = 2.0**24
 
+_PAIRS_PER_PRODUCT = 1 << 19
 
-def _random_share(items: DataFrame, ids: int, wanted: int, seed: int) -> DataFrame:
-    """The distinct vectors of about ``wanted`` of the table's ``ids`` items."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "item_id"), max(ids, 1))
-    return items.where(draw < max(wanted, _MIN_SHARE)).select("vector").distinct()
 
+class VectorSample(Shards):
+    """The directions of enough random items to fit ``centres`` centres, cached on the executors.
 
-def random_directions(items: DataFrame, ids: int, count: int, seed: int) -> np.ndarray:
-    """Up to ``count`` distinct directions, in a repeatable random order, from a table of ``ids`` items."""
-    drawn = _random_share(items, ids, 2 * count, seed).withColumn("draw", F.xxhash64(F.lit(seed), "vector"))
-    chosen = directions(drawn.orderBy("draw").limit(count).toArrow()["vector"])
-    one_of_each = {row.tobytes(): position for position, row in enumerate(chosen.round(6))}
-    return chosen[list(one_of_each.values())]
+    ``items`` has ``ids`` distinct values of ``item_id``, each with a usable ``vector``.
+    """
+
+    def __init__(self, items: DataFrame, ids: int, centres: int, seed: int):
+        wanted = max(centres * VECTORS_PER_CENTRE, _MIN_SHARE)
+        share = items.where(F.pmod(F.xxhash64(F.lit(seed), "item_id"), max(ids, 1)) < wanted)
+        super().__init__(share.select("vector").distinct(), _decode)
+        self._seed = seed
+
+    def draw(self, count: int) -> np.ndarray:
+        """Up to ``count`` distinct directions, in a repeatable random order."""
+        chance = (2 * count + 32) / max(sum(self.collect(len)), 1)
+        lots = {}
+        for drawn in self.collect(partial(_draw_lots, chance, self._seed)):
+            lots |= drawn
+        return np.array([lots[lot] for lot in sorted(lots)[:count]], np.float64)
+
+    def fit(self, start: np.ndarray, iterations: int = 4) -> np.ndarray:
+        """Move centres from ``start`` towards the sample's clusters, one Spark pass per iteration."""
+        centres = start
+        for _ in range(iterations if len(start) else 0):
+            (totals,) = self.sum(partial(_reassign, centres))
+            centres = unit_rows(np.where(totals.any(axis=1, keepdims=True), totals, centres))
+        return centres
+
+
+def _decode(rows: pa.Table) -> np.ndarray:
+    return directions(rows["vector"]).astype(np.float32)
+
+
+def _draw_lots(chance: float, seed: int, shard: np.ndarray) -> dict[tuple[int, bytes], np.ndarray]:
+    """The directions whose hash falls within ``chance``, keyed so that equal ones coincide."""
+    lots = {(zlib.crc32(row, seed), row.tobytes()): row for row in shard.round(5)}
+    return {lot: row for lot, row in lots.items() if lot[0] < chance * 2**32}
+
+
+def _reassign(centres: np.ndarray, shard: np.ndarray) -> list[np.ndarray]:
+    vectors = shard.astype(np.float64)
+    return spread_over(len(centres), sums_by_cell(vectors, nearest_cells(vectors, centres)))
+
+
+def nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    pieces = np.array_split(vectors, len(vectors) * len(centres) // _PAIRS_PER_PRODUCT + 1)
+    return np.concatenate([(piece @ centres.T).argmax(axis=1) for piece in pieces])
 
 
 def sums_by_cell(vectors: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,32 +89,3 @@ def spread_over(cells: int, sums: tuple[np.ndarray, np.ndarray]) -> list[np.ndar
     totals = np.zeros((cells, values.shape[1]))
     totals[present] = values
     return [totals]
-
-
-def nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    pieces = np.array_split(vectors, len(vectors) * len(centres) // (1 << 19) + 1)
-    return np.concatenate([(piece @ centres.T).argmax(axis=1) for piece in pieces])
-
-
-def refine_centres(items: DataFrame, ids: int, start: np.ndarray, seed: int, iterations: int = 4) -> np.ndarray:
-    """Move unit-length centres towards the clusters of the items, one Spark pass per iteration."""
-
-    def decode(rows: pa.Table) -> np.ndarray:
-        return directions(rows["vector"]).astype(np.float32)
-
-    centres = start
-    with Shards(_random_share(items, ids, len(start) * VECTORS_PER_CENTRE, seed), decode) as shards:
-        for _ in range(iterations if len(start) else 0):
-            (totals,) = shards.sum(partial(_reassign, centres))
-            centres = np.where(totals.any(axis=1, keepdims=True), unit_rows(totals), centres)
-    return centres
-
-
-def fit_centres(items: DataFrame, ids: int, count: int, seed: int) -> np.ndarray:
-    """Up to ``count`` cluster centres of a table with ``ids`` items, each with a usable ``vector``."""
-    return refine_centres(items, ids, random_directions(items, ids, count, seed), seed)
-
-
-def _reassign(centres: np.ndarray, shard: np.ndarray) -> list[np.ndarray]:
-    vectors = shard.astype(np.float64)
-    return spread_over(len(centres), sums_by_cell(vectors, nearest_cells(vectors, centres)))

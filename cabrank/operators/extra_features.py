@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.times import HOUR
 from cabrank.functions.trips import PICKUP
-from cabrank.operators import clustering
+from cabrank.operators.clustering import VectorSample
 from cabrank.operators.matrices import directions, to_vectors
 from cabrank.operators.windows import Lag, Rolling, window_features
 from cabrank.operators.zone_search import searchable
@@ -35,7 +35,8 @@ def with_recent_history(trips: DataFrame) -> DataFrame:
 def zone_anchors(zones: DataFrame, count: int = 4, seed: int = 42) -> list[list[float]]:
     """A few typical directions of the usable zone vectors, each the centre of one cluster."""
     distinct_ids = zones.select("zone_id").distinct().count()
-    return clustering.fit_centres(searchable(zones), distinct_ids, count, seed).tolist()
+    with VectorSample(searchable(zones), distinct_ids, count, seed) as sample:
+        return sample.fit(sample.draw(count)).tolist()
 
 
 def zone_likeness(zones: DataFrame, anchors: Sequence[Sequence[float]]) -> DataFrame:

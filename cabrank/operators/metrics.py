@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import rounded, scaled, sums
 from cabrank.operators.ensemble import Ensemble, feature_matrix
-from cabrank.session import SHUFFLE_PARTITIONS
 from cabrank.sources.inputs import local_frame
 
 CLASS_COUNTS = ("positives", "negatives")
@@ -144,7 +143,8 @@ def auc_by_tree(groups: DataFrame, model: Ensemble) -> list[float | None]:
 
     names = ["tree", "score", *CLASS_COUNTS]
     # Few groups become many tallies, so they are dealt out however small they look.
-    dealt = groups.select(*model.features, *CLASS_COUNTS).repartition(SHUFFLE_PARTITIONS.of(groups.sparkSession))
+    cores = groups.sparkSession.sparkContext.defaultParallelism
+    dealt = groups.select(*model.features, *CLASS_COUNTS).repartition(cores)
     tallies = dealt.mapInArrow(tally, "tree bigint, score double, positives bigint, negatives bigint")
     areas = dict(roc_auc(tallies, ["tree"]).select("tree", "roc_auc").collect())
     return [areas.get(tree) for tree in range(len(model.trees))]

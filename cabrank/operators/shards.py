@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,7 @@ class Shards:
         self._cached = []
         self.update(lambda row: pickle.loads(row.shard))
 
-    def __enter__(self) -> Shards:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
@@ -70,6 +71,10 @@ class Shards:
         self._release(keep=1)
         return totals
 
+    def collect(self, summarise: Callable[[object], object]) -> list:
+        """What ``summarise`` returns for each shard, which must be small."""
+        return self._shards.map(summarise).collect()
+
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()

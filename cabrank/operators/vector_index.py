@@ -106,8 +106,9 @@ class VectorIndex:
         items = items.where(usable)
 
         cells = min(math.ceil(4 * math.sqrt(count)), math.ceil(count / 8), max_cells)
-        drawn = clustering.random_directions(items, count, cells + TUNING_QUERIES, seed)
-        centres = clustering.refine_centres(items, count, drawn[:cells], seed) if count else np.eye(1, dimensions)
+        with clustering.VectorSample(items, count, cells, seed) as sample:
+            drawn = sample.draw(cells + TUNING_QUERIES)
+            centres = sample.fit(drawn[:cells]) if count else np.eye(1, dimensions)
 
         cells_per_range = max(INDEX_PARTITION_ROWS.of(spark) * len(centres) // max(count, 1), 1)
         index = cls(spark, path, IndexInfo(dimensions, skipped, cells_per_range), centres)

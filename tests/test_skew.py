@@ -33,6 +33,18 @@ def test_lookup_spreads_a_heavy_key(spark, facts):
     assert largest_task_share(skew.lookup(facts, dimension, ["key"])) < 0.25
 
 
+def test_a_salted_join_loses_no_row_when_its_shuffle_is_lost_halfway(spark, facts):
+    context = spark.sparkContext
+    joined = skew.lookup(facts, spark.range(1000).toDF("key"), ["key"]).select("id").rdd
+    partitions = list(range(joined.getNumPartitions()))
+    before = context.runJob(joined, list, partitions[:3])
+    # This is what Spark does when an executor dies: its shuffle output is forgotten and made again.
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after = context.runJob(joined, list, partitions[3:])
+    assert sorted(row.id for row in before + after) == list(range(ROWS))
+
+
 def test_many_to_many_spreads_keys_that_are_heavy_on_either_side(spark, facts):
     left = facts.where("id < 2000")
     right = spark.range(0, 1800, 1, 8).selectExpr("array(7, 3, id)[id % 3] AS key", "id AS b")
