@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabrank.functions.times import Period, year_month
 from cabrank.functions.trips import PICKUP
@@ -26,6 +29,11 @@ def months_of(rows: DataFrame) -> list[int]:
     return sorted(month for (month,) in rows.select(year_month(PICKUP)).distinct().collect())
 
 
+def days_of(rows: DataFrame) -> list[date]:
+    """The pickup days that occur, in ascending order."""
+    return sorted(day for (day,) in rows.select(F.to_date(PICKUP)).distinct().collect())
+
+
 def read_period(table: Table, period: Period) -> DataFrame:
     """The rows of a ``by_month`` table in a period, read only from the months and days it touches."""
     implied = period.overlaps_month("pickup_month") & period.overlaps_day("pickup_date")

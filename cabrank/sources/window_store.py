@@ -8,6 +8,8 @@ seconds however many trips it has, so a repair never reads or rewrites the trips
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from cabrank.operators.hourly import MEAN_DECIMALS, STATE, state_aggregates
 from cabrank.operators.timeline import SECOND, Timeline, field_or
 from cabrank.operators.windows import Lag, join_with_lag
 from cabrank.sources.files import materialize, scratch_folder
-from cabrank.sources.monthly import by_month, months_of
+from cabrank.sources.monthly import by_month, days_of, months_of
 from cabrank.sources.tables import Batches, Table
 
 WINDOW_SECONDS = 3 * HOUR
@@ -46,6 +48,12 @@ def _with_features(seconds: DataFrame) -> DataFrame:
     return timeline.cells.withColumns(features)
 
 
+def _with_neighbours(wanted: Iterable, present: list) -> set:
+    """From a sorted list, the wanted values and the nearest value on either side of each."""
+    spans = (present[max(bisect_left(present, value) - 1, 0) : bisect_right(present, value) + 1] for value in wanted)
+    return set().union(*spans)
+
+
 class WindowStore:
     """The store at a path, or a new one in scratch space."""
 
@@ -57,13 +65,13 @@ class WindowStore:
         self.table.replace(_with_features(_per_second(trips).withColumn("added_n", F.lit(0))))
 
     def add(self, trips: DataFrame, batches: Batches | None = None) -> DataFrame:
-        """Count further trips, rewriting only the months in which a feature changes.
+        """Count further trips, recomputing only the days around them and rewriting only changed months.
 
         Returns the repaired rows, with ``added_trips`` in their window and an ``is_new`` flag.
         """
         if self.table.holds(batches):
             trips = trips.limit(0)
-        stored = self.table.read(self._with_neighbours(months_of(trips)))
+        stored = self._around(days_of(trips))
         merged = (
             stored.select(*_OWN, F.lit(0).alias("added_n"))
             .union(_per_second(trips).select(*_OWN, "trip_n"))
@@ -80,11 +88,16 @@ class WindowStore:
         self.table.rewrite(upsert, months_of(repaired), batches)
         return repaired
 
-    def _with_neighbours(self, months: list[int]) -> set[int]:
-        """The months themselves and the nearest stored month on either side of each."""
-        stored = self.table.partitions()
-        spans = (stored[max(bisect_left(stored, m) - 1, 0) : bisect_right(stored, m) + 1] for m in months)
-        return set().union(*spans)
+    def _around(self, days: list[date]) -> DataFrame:
+        """The stored seconds that trips on ``days`` can change or depend on.
+
+        A window is shorter than a day and a lag reaches one row back, so it is enough to add the
+        nearest stored day on either side.
+        """
+        months = {day.year * 100 + day.month for day in days}
+        nearby = self.table.read(_with_neighbours(months, self.table.partitions()))
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(_with_neighbours(days, days_of(nearby))))
+        return nearby.where(f"pickup_date IN ({listed or 'NULL'})")
 
     def features_of(self, trips: DataFrame) -> DataFrame:
         """Add ``rolling_avg_tip_3h`` and ``prev_trip_distance`` to the trips that the store counted."""

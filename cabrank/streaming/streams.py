@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cabrank.operators.skew import estimated_bytes
 from cabrank.sources.files import PARQUET_OPTIONS, Document, scratch_folder
 from cabrank.sources.inputs import read_input
 from cabrank.sources.schemas import INPUTS, ddl
@@ -17,11 +18,11 @@ from cabrank.sources.tables import Batches
 Sink = Callable[[DataFrame, Batches], object]
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def watch(spark: SparkSession, folder: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared columns of ``table``."""
     reader = spark.readStream.schema(ddl(INPUTS[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 
@@ -62,7 +63,8 @@ def replay(
         if len(rows.inputFiles()) < max(batches, 2):
             folder = scratch_folder(spark, f"{table}-files")
             rows.write.options(maxRecordsPerFile=math.ceil(rows.count() / batches), **PARQUET_OPTIONS).parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        source.write({"folder": folder, "files_per_batch": max(round(files / batches), 1)})
+        size = estimated_bytes(spark.read.schema(rows.schema).parquet(folder))
+        # Half a batch of slack keeps uneven files from spilling into an extra one.
+        source.write({"folder": folder, "bytes_per_batch": math.ceil(size / (batches - 0.5))})
     stream = watch(spark, table=table, **source.read()).select(*columns)
     start(stream, sink, f"{state_dir}/checkpoint").awaitTermination()

@@ -43,6 +43,16 @@ def test_repaired_windows_equal_rebuilt_ones(spark, odd_dir):
     assert_same_rows(repaired.table.read(), rebuilt.table.read())
 
 
+def test_scattered_repairs_reach_across_midnight_and_across_empty_days(spark):
+    stored = [datetime(2015, 1, day, hour) for day in (1, 2, 5, 6, 7, 8, 12, 13, 20, 21, 22, 30) for hour in (1, 23)]
+    late = [datetime(2015, 1, 6, 0), datetime(2015, 1, 6, 23, 30), datetime(2015, 1, 16), datetime(2015, 1, 29, 22)]
+    repaired, rebuilt = WindowStore(spark), WindowStore(spark)
+    repaired.rebuild(trips_at(spark, *stored))
+    repaired.add(trips_at(spark, *late, tips=[5.0]))
+    rebuilt.rebuild(trips_at(spark, *stored).union(trips_at(spark, *late, tips=[5.0])))
+    assert_same_rows(repaired.table.read(), rebuilt.table.read())
+
+
 def test_a_repair_rewrites_only_the_months_in_which_a_feature_changes(spark):
     store = WindowStore(spark)
     store.rebuild(trips_at(spark, datetime(2015, 1, 9), datetime(2015, 3, 1, 1), datetime(2015, 4, 2)))

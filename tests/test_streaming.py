@@ -52,3 +52,11 @@ def test_new_files_are_picked_up_and_a_new_checkpoint_counts_afresh(spark, odd_d
     trips.write.mode("append").parquet(landing)
     assert drain("first") == 2
     assert drain("second") == 4
+
+
+def test_a_folder_of_uneven_files_is_replayed_whole(spark, odd_dir, tmp_path):
+    trips, sizes = read_input(spark, odd_dir, "trips"), []
+    for rows in (trips, trips.limit(1), trips.limit(2)):
+        rows.write.mode("append").parquet(str(tmp_path / "trips.parquet"))
+    streams.replay(spark, str(tmp_path), "trips", lambda rows, _: sizes.append(rows.count()), str(tmp_path / "state"))
+    assert len(sizes) > 1 and sum(sizes) == trips.count() + 3
