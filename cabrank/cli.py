@@ -66,7 +66,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[shared], help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, parents=[shared], help=summary, description=description)
         command.add_argument("data_dir", help="the folder of input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if reader := _READERS.get(parameter.annotation.split(" | ")[0]):

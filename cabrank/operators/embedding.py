@@ -95,6 +95,7 @@ class SentenceModelEncoder:
         return SentenceTransformer(self.model)
 
     def __getstate__(self) -> dict:
+        """Only the name travels to the executors, never a loaded model."""
         return {"model": self.model}
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:

@@ -27,7 +27,7 @@ def with_tip_probability(trips: DataFrame, model: Ensemble) -> DataFrame:
 
 
 def predict(trips: DataFrame, model: Ensemble) -> DataFrame:
-    """A row of the prediction table for every paid trip."""
+    """A row of the prediction table for every paid trip. A ``trip_id`` that is already there is reused."""
     key = F.col("trip_id") if "trip_id" in trips.columns else trip_key()
     stored = rounded("tip_probability", PROBABILITY_DECIMALS).cast("float").alias("tip_probability")
     return with_tip_probability(trips.where(is_paid()), model).select(key.alias("trip_id"), PICKUP, stored)

@@ -1,4 +1,7 @@
-"""Jobs that keep stored features current as trips arrive, and serve them."""
+"""Jobs that keep stored features current as trips arrive, and serve them.
+
+Here ``output_dir`` is the folder of the one store that a job works on.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Jobs that build the approximate zone index, search it and keep it current."""
+"""Jobs that build the approximate zone index, search it and keep it current.
+
+Here ``output_dir`` is the folder of the index. Jobs that are given the same one build it only once.
+"""
 
 from __future__ import annotations
 
