@@ -39,6 +39,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def create(self) -> str:
+        """Make sure that the folder exists, and return its full location, with the scheme."""
+        self._files.mkdirs(self._child(""))
+        return self._files.makeQualified(self._child("")).toString()
+
     def names(self) -> list[str]:
         """The files and folders directly inside."""
         if not self.has(""):
