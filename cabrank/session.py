@@ -38,6 +38,9 @@ VECTOR_LOOKUP_ROWS = Setting("spark.cabrank.vectorLookupRows", 100_000)
 # The number of vectors per folder of a stored index. An update rewrites whole folders.
 INDEX_PARTITION_ROWS = Setting("spark.cabrank.indexPartitionRows", 100_000)
 
+# The most input that a replayed stream takes in one micro-batch, unless a single file is larger.
+STREAM_BATCH_BYTES = Setting("spark.cabrank.streamBatchBytes", 16 << 30)
+
 
 def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
     """A builder with the library's preferred options; any other session works too.

@@ -39,6 +39,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the name is that of a plain file rather than a folder."""
+        return self._files.isFile(self._child(name))
+
     def create(self) -> str:
         """Make sure that the folder exists, and return its full location, with the scheme."""
         self._files.mkdirs(self._child(""))

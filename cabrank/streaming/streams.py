@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.operators.skew import estimated_bytes
-from cabrank.sources.files import PARQUET_OPTIONS, Document, scratch_folder
-from cabrank.sources.inputs import read_input
+from cabrank.session import STREAM_BATCH_BYTES
+from cabrank.sources.files import PARQUET_OPTIONS, Document, Folder
 from cabrank.sources.schemas import INPUTS, ddl
 from cabrank.sources.tables import Batches
 
@@ -51,20 +52,23 @@ def replay(
     columns: Sequence[str] = ("*",),
     batches: int = 3,
 ) -> None:
-    """Run ``columns`` of an input through a sink, as a stream of about ``batches`` micro-batches.
+    """Run ``columns`` of an input through a sink, in about ``batches`` micro-batches or more if it is large.
 
-    A folder of files is read in place. A micro-batch is made of whole files, so an input with too
-    few is first copied into more. ``state_dir`` keeps the progress, and a second call continues
-    where the first one stopped.
+    A folder is watched in place, so a later call also finds the files that have arrived since. A plain
+    file cannot gain any, and is copied into pieces because a micro-batch is made of whole files.
+    ``state_dir`` keeps those pieces and the progress: a second call continues where the first stopped.
     """
     source = Document(spark, f"{state_dir}/source")
     if not source.version():
-        rows, folder = read_input(spark, data_dir, table).select(*columns), f"{data_dir}/{table}.parquet"
-        if len(rows.inputFiles()) < max(batches, 2):
-            folder = scratch_folder(spark, f"{table}-files")
+        folder = f"{data_dir}/{table}.parquet"
+        rows = spark.read.schema(ddl(INPUTS[table])).parquet(folder).select(*columns)
+        if Folder(spark, data_dir).has_file(f"{table}.parquet"):
+            folder = f"{state_dir}/pieces-{uuid4().hex}"
             rows.write.options(maxRecordsPerFile=math.ceil(rows.count() / batches), **PARQUET_OPTIONS).parquet(folder)
-        size = estimated_bytes(spark.read.schema(rows.schema).parquet(folder))
-        # Half a batch of slack keeps uneven files from spilling into an extra one.
-        source.write({"folder": folder, "bytes_per_batch": math.ceil(size / (batches - 0.5))})
-    stream = watch(spark, table=table, **source.read()).select(*columns)
+        source.write({"folder": folder})
+    folder = source.read()["folder"]
+    size = estimated_bytes(spark.read.schema(ddl(INPUTS[table])).parquet(folder))
+    # Half a batch of slack keeps uneven files from spilling into an extra one.
+    bytes_per_batch = min(math.ceil(size / (batches - 0.5)), STREAM_BATCH_BYTES.of(spark))
+    stream = watch(spark, folder, table, bytes_per_batch).select(*columns)
     start(stream, sink, f"{state_dir}/checkpoint").awaitTermination()

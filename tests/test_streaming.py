@@ -60,3 +60,22 @@ def test_a_folder_of_uneven_files_is_replayed_whole(spark, odd_dir, tmp_path):
         rows.write.mode("append").parquet(str(tmp_path / "trips.parquet"))
     streams.replay(spark, str(tmp_path), "trips", lambda rows, _: sizes.append(rows.count()), str(tmp_path / "state"))
     assert len(sizes) > 1 and sum(sizes) == trips.count() + 3
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_late_file_is_counted_once_however_few_files_came_before(spark, odd_dir, tmp_path, files):
+    trips, landing = read_input(spark, odd_dir, "trips"), str(tmp_path / "trips.parquet")
+
+    def counted():
+        served = jobs.feature_state_stream(spark, str(tmp_path), str(tmp_path / "store"))
+        return served.selectExpr("sum(trip_count)").first()[0]
+
+    trips.repartition(files).write.parquet(landing)
+    assert counted() == trips.count()
+    trips.limit(40).write.mode("append").parquet(landing)
+    assert counted() == counted() == trips.count() + 40
+
+
+def test_the_pieces_of_a_plain_file_live_as_long_as_the_checkpoint(spark, odd_dir, tmp_path):
+    streams.replay(spark, odd_dir, "trips", lambda rows, _: None, str(tmp_path))
+    assert len(list(tmp_path.glob("pieces-*/*.parquet"))) == 3
