@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from importlib.util import find_spec
 
 import numpy as np
 import pandas as pd
@@ -84,10 +83,6 @@ class SentenceModelEncoder:
 
     model: str = "all-MiniLM-L6-v2"
 
-    @staticmethod
-    def is_installed() -> bool:
-        return find_spec("sentence_transformers") is not None
-
     @cached_property
     def _loaded(self):
         from sentence_transformers import SentenceTransformer

@@ -16,7 +16,6 @@ from cabrank.operators.cleaning import rejected_trips, valid_trips, verdict
 from cabrank.sources.inputs import read_input
 from cabrank.sources.monthly import read_period
 from cabrank.sources.schemas import TRIPS
-from cabrank.sources.synthetic import sample_trips
 from cabrank.sources.tables import Batches
 from cabrank.sources.warehouse import HISTORY, Warehouse
 
@@ -99,14 +98,3 @@ def time_range_scan(
         for name, period in ranges.items()
     )
     return reduce(DataFrame.union, scans)
-
-
-def generate_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int | None = None, seed: int = 42
-) -> DataFrame:
-    """Fill a warehouse with seeded sample trips between the real zones, by default as many as the history has."""
-    warehouse = Warehouse(spark, output_dir)
-    count = read_input(spark, data_dir, "trips").count() if count is None else count
-    warehouse.create_tables()
-    warehouse.insert_trips(sample_trips(read_input(spark, data_dir, "zones"), count, seed), Batches("sample", [seed]))
-    return warehouse.trips.read().select(*TRIPS)

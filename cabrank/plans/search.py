@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import total
 from cabrank.functions.trips import is_generous, is_paid
 from cabrank.functions.vectors import is_usable
-from cabrank.operators.embedding import Encoder, SentenceModelEncoder, WordHashEncoder, embed
+from cabrank.operators.embedding import Encoder, WordHashEncoder, embed
 from cabrank.operators.hourly import state_aggregates
 from cabrank.operators.pair_distance import with_pair_distance
 from cabrank.operators.phrases import first_containing
 from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.skew import lookup
 from cabrank.operators.zone_search import BOROUGH_RADIUS, RADIUS, answers, searchable, vector_queries, zone_items
-from cabrank.operators.zones import TEXT_COLUMNS, distinct_zones, with_text_vectors, zone_text
+from cabrank.operators.zones import TEXT_COLUMNS, distinct_zones, with_text_vectors
 from cabrank.sources.files import materialize
 from cabrank.sources.inputs import read_input
 
-log = logging.getLogger(__name__)
-
 
 def _described(found: DataFrame, zones: DataFrame, *columns: str) -> DataFrame:
     """A search result with further columns of its zones."""
@@ -86,24 +82,6 @@ def text_search(
     return answers(nearest(queries, items, k)).select("search_id", "rank", "zone_id", "distance")
 
 
-def semantic_search_pretrained(
-    spark: SparkSession, data_dir: str, model: str = SentenceModelEncoder.model, k: int = NEIGHBOURS
-) -> DataFrame:
-    """The zones closest in meaning to each typed phrase, by a pretrained sentence model.
-
-    Where ``sentence-transformers`` is not installed, this warns and matches words instead. The
-    ``encoder`` column says which of the two produced the rows.
-    """
-    if SentenceModelEncoder.is_installed():
-        encoder, name = SentenceModelEncoder(model), model
-    else:
-        log.warning("sentence-transformers is not installed; matching shared words instead of meaning")
-        encoder, name = WordHashEncoder(), "word_hash"
-    found = text_search(spark, data_dir, encoder, k)
-    texts = read_input(spark, data_dir, "zones").select("zone_id", zone_text().alias("zone_text"))
-    return _described(found, texts, "zone_text").withColumn("encoder", F.lit(name))
-
-
 def similar_zone_trip_stats(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Demand and tipping for a described place, pooled from the paid pickups of its most similar zones."""
     similar = materialize(knn_exact(spark, data_dir, k).selectExpr("search_id", "zone_id AS pickup_zone_id"))

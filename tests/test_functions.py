@@ -5,11 +5,11 @@ import numpy as np
 import pytest
 
 from cabrank.functions import numbers, times, trips, vectors
-from cabrank.functions.draws import Draws
 from cabrank.functions.times import Period
 from cabrank.operators.cleaning import clamp_measures
 from cabrank.sources.inputs import local_frame, read_input
 from tests import odd_inputs
+from tests.draws import Draws
 from tests.support import input_frame
 
 

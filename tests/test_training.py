@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabrank.functions.draws import Draws
 from cabrank.functions.numbers import flag
 from cabrank.functions.times import Period
 from cabrank.functions.trips import PICKUP, TRIP_FEATURES
@@ -17,6 +16,7 @@ from cabrank.operators.shards import Shards
 from cabrank.plans import training, training_sql
 from cabrank.sources.inputs import read_input
 from cabrank.sources.warehouse import Warehouse
+from tests.draws import Draws
 from tests.support import assert_same_rows, brute_force_auc, duckdb_result, tuples
 
 QUICK = BoostingOptions(max_trees=40, depth=3, learning_rate=0.3, patience=18)
