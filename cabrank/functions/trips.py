@@ -64,6 +64,20 @@ def trip_key() -> Column:
 
 
 def _hundredths(name: str) -> Column:
-    units = scaled(name, 2)
-    beyond_bigint = F.when(F.col(name).isNotNull(), F.format_string("%.0f", units))
-    return F.coalesce(units.try_cast("bigint").cast("string"), beyond_bigint, F.lit(""))
+    return F.coalesce(scaled(name, 2).try_cast("bigint").cast("string"), _huge_hundredths(name), F.lit(""))
+
+
+def _huge_hundredths(name: str) -> Column:
+    """The exact digits of a hundred times a float of 2^56 or more, which Java would print rounded.
+
+    Such a float is a bigint times 2^32, 2^64 or 2^96. The product can be too long for a decimal, so it is
+    multiplied out in two halves.
+    """
+    cases = []
+    for power in (2**96, 2**64, 2**32):
+        high, low = divmod(power, 10**9)
+        factor = f"CAST(bigint(abs({name}) / {power}D) AS DECIMAL(17))"
+        tail = f"{factor} * {low}BD"
+        head = f"CAST({factor} * {high}BD + {tail} DIV 1000000000 AS DECIMAL(38))"
+        cases.append(f"WHEN abs({name}) >= {power << 24}D THEN concat({head}, lpad({tail} % 1000000000, 9, '0'))")
+    return F.expr(f"concat(if({name} < 0, '-', ''), CASE {' '.join(cases)} END, '00')")

@@ -69,7 +69,8 @@ def test_period_ends(spark, period, expected):
 
 
 def test_trip_key_can_be_recomputed_outside_spark(spark):
-    measures = [(None, 10.5), (10.5, None), (-0.001, 0.125), (1e15, -3.0)]
+    measures = [(None, 10.5), (10.5, None), (-0.001, 0.125), (1e15, -3.0), (9.2e16, 9.3e16), (1e17, 3e20)]
+    measures += [(-1.2345678 * 2.0**power, 2.0**power) for power in range(55, 128)] + [(3.4028234e38, -3.4028234e38)]
     rows = [{"pickup_datetime": datetime(2015, 1, 3), "trip_distance": d, "fare_amount": f} for d, f in measures]
     keys = input_frame(spark, "trips", rows).select(trips.trip_key()).collect()
     assert [key for (key,) in keys] == [odd_inputs.trip_key(row) for row in rows]
