@@ -19,17 +19,24 @@ from cabrank.plans import (
     features,
     indexing,
     loading,
+    reports,
     scoring,
     search,
     training,
     workflow,
+    zone_pipeline,
     zones,
 )
 from cabrank.session import session_builder
 from cabrank.sources.warehouse import Warehouse
 from cabrank.streaming import jobs as streams
 
-_MODULES = (loading, features, feature_store, zones, search, indexing, training, scoring, evaluation, workflow, streams)
+_MODULES = (
+    *(loading, features, feature_store, reports),
+    *(zones, search, indexing, zone_pipeline),
+    *(training, scoring, evaluation),
+    *(workflow, streams),
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,6 +76,8 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[shared], help=summary, description=description)
         command.add_argument("data_dir", help="the folder of input tables")
+        if job.__module__ != streams.__name__:
+            command.add_argument("--warehouse", help="read the trips, zones and predictions that are stored here")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if reader := _READERS.get(parameter.annotation.split(" | ")[0]):
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", type=reader, default=parameter.default)
@@ -83,9 +92,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = session_builder(local_cores).getOrCreate()
     if command == "sql":
-        sql.register(Warehouse(spark, arguments["warehouse"]))
-        result = spark.sql(arguments["statement"])
+        result = sql.query(Warehouse(spark, arguments["warehouse"]), arguments["statement"])
     else:
+        if stored := arguments.pop("warehouse", None):
+            arguments["data_dir"] = Warehouse(spark, stored).over(arguments["data_dir"])
         result = jobs()[command](spark, **arguments)
     if save:
         result.write.parquet(save)

@@ -62,3 +62,10 @@ def unit_vector(vector: Column | str) -> Column:
 
     # Binding the length to a lambda variable computes it once per row rather than once per element.
     return F.transform(F.array(norm(vector) + NORM_GUARD), divided_by)[0]
+
+
+def cosine_distance(one: Column | str, other: Column | str) -> Column:
+    """1 minus the cosine similarity, never negative; null for a zero vector or for unequal sizes."""
+    products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
+    dot = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    return F.abs(1.0 - F.try_divide(dot, norm(one) * norm(other)))

@@ -11,32 +11,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabrank.operators.matrices import directions, unit_rows
 from cabrank.operators.shards import Shards
 
-# Centres are fitted to a random share of a large table; more vectors per centre add little.
-VECTORS_PER_CENTRE = 40
-_MIN_SHARE = 2_000
-
 # Directions are added on this grid, so that their sums are exact in any order.
 _GRID = 2.0**24
 
 _PAIRS_PER_PRODUCT = 1 << 19
 
 
-class VectorSample(Shards):
-    """The directions of enough random items to fit ``centres`` centres, cached on the executors.
-
-    ``items`` has ``ids`` distinct values of ``item_id``, each with a usable ``vector``.
-    """
+class Directions(Shards):
+    """All distinct values of a usable ``vector`` column, scaled to length 1 and cached on the executors."""
 
-    def __init__(self, items: DataFrame, ids: int, centres: int, seed: int):
-        wanted = max(centres * VECTORS_PER_CENTRE, _MIN_SHARE)
-        share = items.where(F.pmod(F.xxhash64(F.lit(seed), "item_id"), max(ids, 1)) < wanted)
-        super().__init__(share.select("vector").distinct(), _decode)
+    def __init__(self, items: DataFrame, seed: int):
+        super().__init__(items.select("vector").distinct(), _decode)
         self._seed = seed
 
     def draw(self, count: int) -> np.ndarray:
@@ -48,10 +39,10 @@ class VectorSample(Shards):
         return np.array([lots[lot] for lot in sorted(lots)[:count]], np.float64)
 
     def fit(self, start: np.ndarray, iterations: int = 4) -> np.ndarray:
-        """Move centres from ``start`` towards the sample's clusters, one Spark pass per iteration."""
+        """Move centres from ``start`` towards the clusters. Each iteration is one Spark pass over all directions."""
         centres = start
         for _ in range(iterations if len(start) else 0):
-            (totals,) = self.sum(partial(_reassign, centres))
+            totals = self.sum_rows(partial(_reassign, self.context.broadcast(centres)), centres.shape)
             centres = unit_rows(np.where(totals.any(axis=1, keepdims=True), totals, centres))
         return centres
 
@@ -66,9 +57,9 @@ def _draw_lots(chance: float, seed: int, shard: np.ndarray) -> dict[tuple[int, b
     return {lot: row for lot, row in lots.items() if lot[0] < chance * 2**32}
 
 
-def _reassign(centres: np.ndarray, shard: np.ndarray) -> list[np.ndarray]:
+def _reassign(centres: Broadcast, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     vectors = shard.astype(np.float64)
-    return spread_over(len(centres), sums_by_cell(vectors, nearest_cells(vectors, centres)))
+    return sums_by_cell(vectors, nearest_cells(vectors, centres.value))
 
 
 def nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -81,11 +72,3 @@ def sums_by_cell(vectors: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np
     order = np.argsort(cells)
     present, starts = np.unique(cells[order], return_index=True)
     return present, np.add.reduceat(np.rint(vectors[order] * _GRID), starts)
-
-
-def spread_over(cells: int, sums: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
-    """``sums_by_cell`` as a matrix with a row for every cell, which can be added to others."""
-    present, values = sums
-    totals = np.zeros((cells, values.shape[1]))
-    totals[present] = values
-    return [totals]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,33 +10,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.functions.times import HOUR
-from cabrank.functions.trips import PICKUP
-from cabrank.operators.clustering import VectorSample
+from cabrank.functions.trips import PICKUP, is_paid
+from cabrank.functions.vectors import DIMENSIONS
+from cabrank.operators.clustering import Directions
 from cabrank.operators.matrices import directions, to_vectors
 from cabrank.operators.windows import Lag, Rolling, window_features
 from cabrank.operators.zone_search import searchable
+from cabrank.operators.zones import with_zones
+from cabrank.sources.files import materialize
 
 RECENT_HISTORY = ("prior_avg_tip_3h", "prev_trip_distance")
+HISTORY_SECONDS = 3 * HOUR
 
 
-def with_recent_history(trips: DataFrame) -> DataFrame:
-    """Add the mean tip of the three hours before a trip's own second, and the previous trip's distance.
+def with_extra_inputs(trips: DataFrame, preparation: Mapping[str, object], zones: Callable[[], DataFrame]) -> DataFrame:
+    """Add the inputs that a model's ``preparation`` defines beyond the standard six.
 
-    Trips that differ only in their tip are ordered by its hash: repeatably, but in a way that says
-    nothing about which tip is higher.
+    A model with ``history_seconds`` needs the whole history here, and only its paid trips are returned.
+    ``zones`` is called only for a model with ``zone_anchors``.
+    """
+    if seconds := preparation.get("history_seconds"):
+        trips = with_recent_history(trips.where(is_paid()), seconds)
+    if anchors := preparation.get("zone_anchors"):
+        likeness = materialize(zone_likeness(zones(), anchors))
+        trips = with_zones(trips, likeness, likeness.columns[1:])
+    return trips
+
+
+def with_recent_history(trips: DataFrame, seconds: int = HISTORY_SECONDS) -> DataFrame:
+    """Add the mean tip of so many seconds before a trip's own, and the previous trip's distance.
+
+    Trips that are equal in all that a model sees are ordered by where they stand in their files, so
+    that no tip has any say in the order.
     """
     mean, previous = RECENT_HISTORY
-    rolling = Rolling(mean, "tip_amount", 3 * HOUR, own_second=False)
-    lag = Lag(previous, "trip_distance", ties=("fare_amount", "passenger_count", "_tip_hash"))
-    hashed = trips.withColumn("_tip_hash", F.xxhash64(PICKUP, "tip_amount"))
-    return window_features(hashed, PICKUP, [rolling], lag).drop("_tip_hash")
+    origin = {
+        "_file": F.xxhash64(F.substring_index(F.input_file_name(), "/", -1)),
+        "_split": F.input_file_block_start(),
+        "_row": F.monotonically_increasing_id(),
+    }
+    rolling = Rolling(mean, "tip_amount", seconds, own_second=False)
+    lag = Lag(previous, "trip_distance", ties=("fare_amount", "passenger_count", *origin))
+    return window_features(trips.withColumns(origin), PICKUP, [rolling], lag).drop(*origin)
 
 
-def zone_anchors(zones: DataFrame, count: int = 4, seed: int = 42) -> list[list[float]]:
-    """A few typical directions of the usable zone vectors, each the centre of one cluster."""
-    distinct_ids = zones.select("zone_id").distinct().count()
-    with VectorSample(searchable(zones), distinct_ids, count, seed) as sample:
-        return sample.fit(sample.draw(count)).tolist()
+def zone_anchors(zones: DataFrame, count: int = 4, seed: int = 42, dimensions: int = DIMENSIONS) -> list[list[float]]:
+    """A few typical directions, each the centre of one cluster of all usable zone vectors."""
+    with Directions(searchable(zones, dimensions), seed) as vectors:
+        return vectors.fit(vectors.draw(count)).tolist()
 
 
 def zone_likeness(zones: DataFrame, anchors: Sequence[Sequence[float]]) -> DataFrame:
@@ -47,6 +68,6 @@ def zone_likeness(zones: DataFrame, anchors: Sequence[Sequence[float]]) -> DataF
     def likeness(vectors: pa.Array) -> pa.Array:
         return to_vectors(directions(vectors) @ centres.T)
 
-    measured = searchable(zones).select("item_id", likeness("vector").alias("likeness"))
+    measured = searchable(zones, centres.shape[1]).select("item_id", likeness("vector").alias("likeness"))
     columns = (f"likeness[{position}] AS likeness_{position}" for position in range(len(anchors)))
     return measured.selectExpr("item_id AS zone_id", *columns)

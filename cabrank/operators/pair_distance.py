@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +15,25 @@ from cabrank.functions.numbers import rounded
 from cabrank.functions.vectors import DISTANCE_DECIMALS
 from cabrank.operators.matrices import pack, row_dots, to_matrix
 from cabrank.operators.skew import lookup
-from cabrank.session import VECTOR_LOOKUP_ROWS
+from cabrank.session import VECTOR_BLOCK_ROWS, VECTOR_LOOKUP_ROWS
 from cabrank.sources.files import materialize
 
 # This many pairs of vectors fit the CPU cache.
 _PAIRS_PER_PIECE = 128
 
+_PAIRS_PER_TILE = 1_000_000
+_RIGHT_ITEMS_PER_LEFT = 20
+
 
 def with_pair_distance(pairs: DataFrame, items: DataFrame, left: str, right: str) -> DataFrame:
     """Add the rounded ``distance`` between the items ``left`` and ``right``; null if either is absent.
 
     ``items`` has an ``item_id`` and a usable ``vector``, and may repeat rows. Up to a checked number
-    of items, the vectors are broadcast and only ids pass through the tasks. Beyond it, they are
-    joined to the rows.
+    of items, the vectors are broadcast and only ids pass through the tasks. Beyond it, the rows are
+    cut into tiles, and a vector travels once to each tile that needs it instead of once per row.
     """
     items = items.select("item_id", "vector")
-    measure = _by_broadcast if items.count() <= VECTOR_LOOKUP_ROWS.of(pairs.sparkSession) else _by_joins
+    measure = _by_broadcast if items.count() <= VECTOR_LOOKUP_ROWS.of(pairs.sparkSession) else _by_tiles
     measured = measure(pairs, items, [left, right])
     return measured.select(*pairs.columns, rounded("distance", DISTANCE_DECIMALS).alias("distance"))
 
@@ -41,30 +45,39 @@ def _by_broadcast(pairs: DataFrame, items: DataFrame, ends: Sequence[str]) -> Da
     @F.arrow_udf("double")
     def distance(*sides: pa.Array) -> pa.Array:
         ids, matrix = shared.value
-        return _distances([pc.index_in(side, ids) for side in sides], lambda rows: matrix[rows.to_numpy()])
+        return _distances([pc.index_in(side, ids) for side in sides], matrix)
 
     return pairs.withColumn("distance", distance(*ends))
 
 
-def _by_joins(pairs: DataFrame, items: DataFrame, ends: Sequence[str]) -> DataFrame:
-    @F.arrow_udf("double")
-    def distance(*sides: pa.Array) -> pa.Array:
-        return _distances(sides, to_matrix)
+def _by_tiles(pairs: DataFrame, items: DataFrame, ends: Sequence[str]) -> DataFrame:
+    """A tile has the pairs of a small block of left items, and so many of their right items as fit a task."""
+    left, right = ends
+    tile_rows = VECTOR_BLOCK_ROWS.of(pairs.sparkSession)
+    blocks = math.ceil(items.count() / math.ceil(tile_rows / _RIGHT_ITEMS_PER_LEFT))
+    columns, schema = pairs.columns, pairs.withColumn("distance", F.lit(None).cast("double")).schema
+    pairs = materialize(pairs.withColumn("_block", F.pmod(F.xxhash64(left), F.lit(blocks))))
+    load = F.greatest(F.approx_count_distinct(right) / tile_rows, F.count("*") / _PAIRS_PER_TILE)
+    tiled = lookup(pairs, pairs.groupBy("_block").agg(F.ceil(load).alias("_parts")), ["_block"], in_file_order=True)
+    tiled = tiled.select(*columns, F.xxhash64("_block", F.pmod(F.xxhash64(right), "_parts")).alias("_tile"))
+
+    needs = tiled.select(F.col("_tile").alias("tile"), F.explode(F.array(*ends)).alias("item_id")).distinct()
+    packed = items.dropDuplicates(["item_id"]).withColumn("vector", F.arrow_udf(pack, "binary")("vector"))
+    vectors = needs.join(packed.hint("merge"), "item_id")
+
+    def measure(rows: pa.Table, own: pa.Table) -> pa.Table:
+        matrix, places = to_matrix(own["vector"]), [pc.index_in(rows[end], own["item_id"]) for end in ends]
+        return rows.select(columns).append_column("distance", _distances(places, matrix))
 
-    packing = F.arrow_udf(pack, "binary")
-    packed = materialize(items.dropDuplicates(["item_id"]).withColumn("vector", packing("vector")))
-    joined = pairs = materialize(pairs)
-    for end in ends:
-        joined = lookup(joined, packed.toDF(end, f"_{end}"), [end], keys_from=pairs)
-    return joined.withColumn("distance", distance(*(f"_{end}" for end in ends)))
+    return tiled.groupBy("_tile").cogroup(vectors.groupBy("tile")).applyInArrow(measure, schema.toNullable())
 
 
-def _distances(sides: Sequence[pa.Array], vectors_of: Callable[[pa.Array], np.ndarray]) -> pa.Array:
-    """Row-wise distances where neither side is null."""
+def _distances(sides: Sequence[pa.Array], matrix: np.ndarray) -> pa.Array:
+    """The distances between the matrix rows that two columns name, where neither is null."""
     known = pc.and_(*(side.is_valid() for side in sides)).to_numpy(zero_copy_only=False)
     positions, distances = np.flatnonzero(known), np.zeros(len(known))
     for start in range(0, len(positions), _PAIRS_PER_PIECE):
         rows = positions[start : start + _PAIRS_PER_PIECE]
-        one, other = (vectors_of(side.take(rows)).astype(np.float64) for side in sides)
+        one, other = (matrix[side.take(rows).to_numpy()].astype(np.float64) for side in sides)
         distances[rows] = np.abs(1.0 - row_dots(one, other) / np.sqrt(row_dots(one, one) * row_dots(other, other)))
     return pa.array(distances, mask=~known)

@@ -53,10 +53,10 @@ def unscored(trips: DataFrame, predictions: DataFrame) -> DataFrame:
     return lookup(outcomes(trips), predictions.select("trip_id").distinct(), ["trip_id"], "left_anti")
 
 
-def paired(predictions: DataFrame, trips: DataFrame) -> DataFrame:
+def paired(predictions: DataFrame, trips: DataFrame, in_file_order: bool = False) -> DataFrame:
     """One row for each prediction and paid trip with the same key."""
     logged = predictions.select("trip_id", "tip_probability", "predicted_at")
-    return many_to_many(outcomes(trips).select("trip_id", PICKUP, "actual"), logged, ["trip_id"])
+    return many_to_many(outcomes(trips).select("trip_id", PICKUP, "actual"), logged, ["trip_id"], in_file_order)
 
 
 def outcome_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:

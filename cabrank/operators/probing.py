@@ -1,12 +1,17 @@
 """Choosing the index cells that a query looks into.
 
-A query takes cells from the nearest centre on until they hold ``k`` items that it accepts, and then
-all cells whose centre is within a *margin* of that distance. A query between clusters thus looks
-further than one inside a cluster, and a narrow label filter cannot leave it without candidates.
+A query takes cells from the nearest centre on until they hold ``k`` items that it accepts, so a narrow
+label filter cannot leave it without candidates. It then takes a number of further cells, again by rank,
+unless their centres are more than a *margin* further away. Both limits are the caller's effort times a
+figure of the whole index. That number grows with the root of the number of cells, so the larger an index
+is, the smaller the share that a query reads.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,51 +21,57 @@ from pyspark.sql import functions as F
 
 from cabrank.operators.matrices import directions
 
-# An approximate search is tuned so that this many stored vectors find this share of their neighbours.
-TUNING_QUERIES = 256
-TUNING_RECALL = 0.97
+# At effort 1: further cells per root of the number of cells, and the margin per typical cell radius.
+_CELLS_PER_ROOT = 3.0
+_MARGIN_PER_RADIUS = 0.6
+
+# Even cells without any spread leave a margin, so that infinite effort probes them all.
+_MIN_MARGIN = 0.01
 
 _QUERIES_PER_PRODUCT = 256
 
 
-def cells_to_probe(
-    centres: Broadcast, sizes: np.ndarray, k: int, vector: str, margin: Column, label_sizes: str | None = None
-) -> Column:
-    """The cells of each query. ``sizes`` is the number of items in each cell.
-
-    For a query that filters on a label, ``label_sizes`` lists the ``cell`` and ``count`` of its items.
-    """
-
-    @F.arrow_udf("array<int>")
-    def probe(vectors: pa.Array, margins: pa.Array, *labelled: pa.Array) -> pa.Array:
-        pieces = []
-        for start in range(0, len(vectors), _QUERIES_PER_PRODUCT):
-            part = slice(start, start + _QUERIES_PER_PRODUCT)
-            accepted = _accepted_sizes(sizes, labelled[0][part]) if labelled else sizes
-            probed = centre_gaps(directions(vectors[part]), centres.value, accepted, k) <= np.c_[margins[part]]
-            offsets = np.append(0, probed.sum(axis=1).cumsum()).astype(np.int32)
-            pieces.append(pa.ListArray.from_arrays(offsets, np.nonzero(probed)[1].astype(np.int32)))
-        return pa.concat_arrays(pieces)
-
-    return probe(vector, margin, label_sizes) if label_sizes else probe(vector, margin)
-
-
-def centre_gaps(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
-    """How much further each centre is than the one by which a query has met ``k`` items.
-
-    Cells without items get NaN, which is within no margin.
-    """
-    distances = 1.0 - vectors @ centres.T
-    sizes = np.broadcast_to(sizes, distances.shape)
-    distances[sizes == 0] = np.nan
-
-    # Each cell that counts has an item, so the nearest ``k`` cells are enough to look at.
-    query = np.c_[: len(vectors)]
-    near = np.argpartition(distances, min(k, len(centres)) - 1)[:, :k]
-    near = near[query, distances[query, near].argsort()]
-    held = sizes[query, near]
-    needed = (held > 0) & (held.cumsum(axis=1) - held < k)
-    return distances - distances[query, near].max(axis=1, keepdims=True, where=needed, initial=0.0)
+@dataclass(frozen=True)
+class Prober:
+    """``sizes`` is the number of items in each cell, and ``spread`` their mean cosine distance from its centre."""
+
+    centres: Broadcast
+    sizes: np.ndarray
+    spread: float
+
+    def cells(self, k: int, vector: str, effort: Column, *label_sizes: str) -> Column:
+        """The cells of each query. One that filters on a label lists the ``cell`` and ``count`` of its items."""
+
+        @F.arrow_udf("array<int>")
+        def probe(vectors: pa.Array, efforts: pa.Array, *labelled: pa.Array) -> pa.Array:
+            pieces = []
+            for start in range(0, len(vectors), _QUERIES_PER_PRODUCT):
+                part = slice(start, start + _QUERIES_PER_PRODUCT)
+                accepted = _accepted_sizes(self.sizes, labelled[0][part]) if labelled else self.sizes
+                probed = self._chosen(directions(vectors[part]), accepted, k, np.c_[efforts[part]])
+                offsets = np.append(0, probed.sum(axis=1).cumsum()).astype(np.int32)
+                pieces.append(pa.ListArray.from_arrays(offsets, np.nonzero(probed)[1].astype(np.int32)))
+            return pa.concat_arrays(pieces)
+
+        return probe(vector, effort, *label_sizes)
+
+    def _chosen(self, vectors: np.ndarray, sizes: np.ndarray, k: int, effort: np.ndarray) -> np.ndarray:
+        """Whether each query probes each cell. Cells without items get NaN, which is within no margin."""
+        distances = 1.0 - vectors @ self.centres.value.T
+        sizes = np.broadcast_to(sizes, distances.shape)
+        distances[sizes == 0] = np.nan
+
+        query, by_rank = np.c_[: len(vectors)], distances.argsort(axis=1)
+        distances, held = distances[query, by_rank], sizes[query, by_rank]
+        needed = (held > 0) & (held.cumsum(axis=1) - held < k)
+        further = np.arange(1, len(self.sizes) + 1) - needed.sum(axis=1, keepdims=True)
+        gaps = distances - distances.max(axis=1, keepdims=True, where=needed, initial=0.0)
+
+        margin = max(_MARGIN_PER_RADIUS * math.sqrt(2 * self.spread), _MIN_MARGIN)
+        reach = _CELLS_PER_ROOT * math.sqrt(len(self.sizes))
+        probed = np.empty(distances.shape, bool)
+        probed[query, by_rank] = (further <= effort * reach) & (gaps <= effort * margin)
+        return probed
 
 
 def _accepted_sizes(sizes: np.ndarray, labelled: pa.Array) -> np.ndarray:

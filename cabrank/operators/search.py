@@ -110,7 +110,7 @@ def _scan_in_tiles(queries: DataFrame, items: DataFrame, k: int, schema: StructT
         .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     )
     tiled_items = (
-        items.withColumn("shard", F.xxhash64("item_id", scatter(items)))
+        items.withColumn("shard", F.xxhash64("item_id", scatter()))
         .join(grid, "region")
         .withColumn("shard", F.pmod("shard", "shards"))
         .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))

@@ -45,6 +45,7 @@ class Shards:
             for table in _gathered(batches):
                 yield pa.record_batch({"shard": [pickle.dumps(decode(table))]})
 
+        self.context = rows.sparkSession.sparkContext
         self._shards = rows.mapInArrow(pack, "shard binary").rdd
         self._depth = math.ceil(math.log(max(self._shards.getNumPartitions(), 2), _FAN_IN))
         self._cached = []
@@ -71,6 +72,21 @@ class Shards:
         self._release(keep=1)
         return totals
 
+    def sum_rows(self, measure: Callable[[object], tuple[np.ndarray, np.ndarray]], shape: tuple) -> np.ndarray:
+        """Add up a large matrix to which each shard contributes a few numbered rows.
+
+        The rows are reduced by number on the executors, so each is collected once however many shards there are.
+        """
+
+        def numbered(shard: object) -> Iterator[tuple[int, np.ndarray]]:
+            numbers, rows = measure(shard)
+            return zip(numbers.tolist(), rows)
+
+        totals, reducers = np.zeros(shape), min(self._shards.getNumPartitions(), shape[0])
+        for number, row in self._shards.flatMap(numbered).reduceByKey(np.add, reducers, int).collect():
+            totals[number] = row
+        return totals
+
     def collect(self, summarise: Callable[[object], object]) -> list:
         """What ``summarise`` returns for each shard, which must be small."""
         return self._shards.map(summarise).collect()

@@ -9,7 +9,6 @@ sends every row to the same place as before.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +24,9 @@ _SAMPLE_HITS = 50
 _PIECES_PER_PARTITION = 4
 _COPIES_PER_PIECE = 50_000
 
+# A hash filter has at most so many rows, each a number and 64 bits: 16 MB.
+_FILTER_WORDS = 1 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which costs no Spark job."""
@@ -44,14 +46,13 @@ def is_small(rows: DataFrame) -> bool:
     return not _has_vectors(rows) and estimated_bytes(rows) <= threshold
 
 
-def scatter(rows: DataFrame) -> Column:
+def scatter(in_file_order: bool = False) -> Column:
     """A number that tells apart even equal rows, and is the same each time a task is run.
 
-    Files are read in a fixed order, so a row's position serves. After a shuffle the order can change
-    between attempts and only the partition is certain, but then no partition is unduly large.
+    After a shuffle the order of rows can change between attempts and only their partition is certain.
+    A caller who knows that the rows come straight from files can say so, and their position serves.
     """
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return F.spark_partition_id() if re.search(r"\bExchange\b", plan) else F.monotonically_increasing_id()
+    return F.monotonically_increasing_id() if in_file_order else F.spark_partition_id()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -107,9 +108,11 @@ class HeavyKeys:
         marked = self.mark(rows)
         return marked.where("_pieces = 1").drop("_pieces"), marked.where("_pieces > 1").drop("_pieces")
 
-    def salt(self, dealt: DataFrame, copied: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    def salt(
+        self, dealt: DataFrame, copied: DataFrame, name: str, in_file_order: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
         """Add a join column that sends each heavy row to one piece and its partners to all pieces."""
-        one_piece = (scatter(dealt) % F.col("_pieces")).cast("int")
+        one_piece = (scatter(in_file_order) % F.col("_pieces")).cast("int")
         every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         return (
             self.mark(dealt).withColumn(name, one_piece).drop("_pieces"),
@@ -123,13 +126,15 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    in_file_order: bool = False,
 ) -> DataFrame:
     """Join facts with possibly heavy keys to a table of any size that has few rows per key.
 
-    ``keys_from`` is a frame with the same keys as ``facts`` that is cheaper to sample.
+    ``keys_from`` is a frame with the same keys as ``facts`` that is cheaper to sample. ``in_file_order``
+    states that the facts were not shuffled, so that a key can be split even within one partition.
     """
     if not is_small(dimension) and (heavy := HeavyKeys(keys_from or facts, on)):
-        facts, dimension = heavy.salt(facts, dimension, "_salt")
+        facts, dimension = heavy.salt(facts, dimension, "_salt", in_file_order)
         on = [*on, "_salt"]
     if _has_vectors(dimension):
         # Spark would otherwise broadcast on the strength of its far too low estimate.
@@ -137,15 +142,36 @@ def lookup(
     return facts.join(dimension, list(on), how).drop("_salt")
 
 
-def many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join in which either side, or both, may have heavy keys."""
+def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a flag that is true for all rows whose keys occur in ``others``, and false for most of the rest.
+
+    The rows are not shuffled. The keys of ``others`` are hashed into a bitmap of bounded size, which is
+    broadcast; beyond some ten million keys it lets more rows through, but it never holds a wanted one back.
+    """
+    hashed = F.xxhash64(*keys)
+    word, bit = F.pmod(hashed, F.lit(_FILTER_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return marked.withColumn(name, F.getbit("_bits", bit).eqNullSafe(1)).drop("_word", "_bits")
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of all rows that share a key. Wide rows are shuffled only if their key may be repeated."""
+    repeated = rows.groupBy(key).count().where("count > 1")
+    marked = possibly_among(rows, repeated, [key], "_repeated")
+    return marked.where("NOT _repeated").union(marked.where("_repeated").dropDuplicates([key])).drop("_repeated")
+
+
+def many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str], in_file_order: bool = False) -> DataFrame:
+    """An inner join in which either side, or both, may have heavy keys. ``in_file_order`` is as for ``lookup``."""
     heavy_left, heavy_right = HeavyKeys(left, on), HeavyKeys(right, on)
     salts = []
     if heavy_left:
-        left, right = heavy_left.salt(left, right, "_left_salt")
+        left, right = heavy_left.salt(left, right, "_left_salt", in_file_order)
         salts.append("_left_salt")
     if heavy_right:
-        right, left = heavy_right.salt(right, left, "_right_salt")
+        right, left = heavy_right.salt(right, left, "_right_salt", in_file_order)
         salts.append("_right_salt")
     return left.join(right, [*on, *salts]).drop(*salts)
 
@@ -156,7 +182,7 @@ def with_range_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataF
     Range boundaries are sampled, so the result is stored to give every later step the same slices.
     """
     sliced = (
-        rows.withColumn("_tie", scatter(rows))
+        rows.withColumn("_tie", scatter())
         .repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession) * 2, *order, "_tie")
         .withColumn(name, F.spark_partition_id())
     )

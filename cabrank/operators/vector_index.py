@@ -4,6 +4,9 @@ A search *probes* the cells whose centres are nearest to the query and ranks the
 so it can miss a neighbour but never reports a wrong distance. This is the inverted file of Jégou,
 Douze and Schmid, "Product Quantization for Nearest Neighbor Search" (IEEE TPAMI, 2011), without
 quantization. Unlike a graph index, it is a plain table that Spark builds and scans in parallel.
+
+Changed vectors are scattered over all cells. They wait in a side table, which searches apply on the
+fly, until they are a fair share of the index; only then are its folders rewritten.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -23,13 +25,12 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.vectors import DIMENSIONS, is_usable
 from cabrank.operators import clustering
-from cabrank.operators.leaders import nearest_by_leaders
-from cabrank.operators.matrices import directions, pack, row_dots, to_vectors, unit_rows
-from cabrank.operators.probing import TUNING_QUERIES, TUNING_RECALL, cells_to_probe, centre_gaps
+from cabrank.operators.matrices import directions, pack, row_dots, unit_rows
+from cabrank.operators.probing import Prober
 from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.shards import Shards
-from cabrank.operators.skew import lookup, top_per_key
-from cabrank.session import INDEX_PARTITION_ROWS, VECTOR_BLOCK_ROWS
+from cabrank.operators.skew import lookup, possibly_among, top_per_key
+from cabrank.session import INDEX_PARTITION_ROWS
 from cabrank.sources.files import Document, Folder, materialize
 from cabrank.sources.schemas import ddl
 from cabrank.sources.tables import Layout, Table
@@ -42,29 +43,38 @@ MAX_CELLS = 16_384
 # The effort at which every cell is probed.
 EXHAUSTIVE = math.inf
 
-# Tight clusters tune the margin to nothing, which would be too little for queries outside them.
-_MIN_MARGIN = 0.1
+# Changes are folded into the main table when they reach this share of the items.
+_FOLD_AT = 0.5
 
-# A cell this many times the mean size is likely to be swollen by copies of one vector.
-_SWOLLEN = 16
+# An entry's distance from its centre is kept in these whole parts, so that sums of them are exact.
+_OFFSET_UNITS = 1_000_000
 
-_ENTRIES = Layout(
-    {"item_id": "bigint", "label": "string", "vector": "binary", "cell": "int", "cell_range": "int"},
-    sort_by=("cell", "item_id"),
-    partition_by="cell_range",
-)
+# ``digest`` is a hash of label and vector, by which changes are noticed without comparing vectors.
+_COLUMNS = {
+    "item_id": "bigint",
+    "label": "string",
+    "digest": "bigint",
+    "vector": "binary",
+    "offset": "int",
+    "cell": "int",
+    "cell_range": "int",
+}
 
 
 @dataclass
 class IndexInfo:
-    """What is stored about an index beside its centres and entries."""
+    """What is stored about an index beside its centres and entries.
+
+    ``source`` names the state of the items that the index reflects, as given to ``build`` or ``sync``.
+    """
 
     dimensions: int
     skipped_items: int
     cells_per_range: int
+    source: str | None = None
     centres_file: str = field(default_factory=lambda: f"centres-{uuid4().hex}.npy")
     cell_sizes: list[int] = field(default_factory=list)
-    margin: float = _MIN_MARGIN
+    spread: float = 0.0
 
 
 class VectorIndex:
@@ -74,7 +84,8 @@ class VectorIndex:
         self.spark = spark
         self.path = path
         self.info = info
-        self.entries = Table(spark, f"{path}/entries", _ENTRIES)
+        self.table = Table(spark, f"{path}/entries", Layout(_COLUMNS, ("cell", "item_id"), "cell_range"))
+        self.changes = Table(spark, f"{path}/changes", Layout(_COLUMNS, ("cell", "item_id")))
         self.centres = centres
         self._shared_centres = spark.sparkContext.broadcast(centres)
 
@@ -92,11 +103,32 @@ class VectorIndex:
         info = IndexInfo(**Document(spark, f"{path}/info").read())
         return cls(spark, path, info, np.load(io.BytesIO(Folder(spark, path).read(info.centres_file))))
 
+    @classmethod
+    def of(cls, items: DataFrame, source: str, path: str, dimensions: int = DIMENSIONS) -> VectorIndex:
+        """The index of the items as they are in state ``source``: built if absent, brought up to date if behind."""
+        if not cls.exists(items.sparkSession, path):
+            return cls.build(items, path, dimensions, source=source)
+        index = cls.open(items.sparkSession, path)
+        if index.info.dimensions != dimensions:
+            raise ValueError(f"{path} indexes vectors of {index.info.dimensions} values, not {dimensions}")
+        if index.info.source != source:
+            index.sync(items, source)
+        return index
+
     @classmethod
     def build(
-        cls, items: DataFrame, path: str, dimensions: int = DIMENSIONS, max_cells: int = MAX_CELLS, seed: int = 42
+        cls,
+        items: DataFrame,
+        path: str,
+        dimensions: int = DIMENSIONS,
+        max_cells: int = MAX_CELLS,
+        seed: int = 42,
+        source: str | None = None,
     ) -> VectorIndex:
-        """Index the items that have a usable vector. Rows with one ``item_id`` must be copies."""
+        """Index the items that have a usable vector, all of which shape the centres.
+
+        Rows with one ``item_id`` must be copies.
+        """
         spark = items.sparkSession
         if cls.exists(spark, path):
             raise FileExistsError(f"{path} already holds an index; update it, or build in a new place")
@@ -106,32 +138,39 @@ class VectorIndex:
         items = items.where(usable)
 
         cells = min(math.ceil(4 * math.sqrt(count)), math.ceil(count / 8), max_cells)
-        with clustering.VectorSample(items, count, cells, seed) as sample:
-            drawn = sample.draw(cells + TUNING_QUERIES)
-            centres = sample.fit(drawn[:cells]) if count else np.eye(1, dimensions)
+        with clustering.Directions(items, seed) as vectors:
+            centres = vectors.fit(vectors.draw(cells)) if count else np.eye(1, dimensions)
 
         cells_per_range = max(INDEX_PARTITION_ROWS.of(spark) * len(centres) // max(count, 1), 1)
-        index = cls(spark, path, IndexInfo(dimensions, skipped, cells_per_range), centres)
+        index = cls(spark, path, IndexInfo(dimensions, skipped, cells_per_range, source), centres)
         index._save_centres()
-        index.entries.replace(index._placed(items.dropDuplicates(["item_id"])))
-        index._count_cells()
-        if count:
-            index._tune_margin(drawn[-TUNING_QUERIES:])
+        index.table.replace(index._placed(items.dropDuplicates(["item_id"])))
         index._save_info()
         log.info("indexed %d vectors in %d cells; skipped %d items", count, len(centres), skipped)
         return index
 
-    def update(self, items: DataFrame) -> None:
-        """Add or replace distinct items around the existing centres, rewriting only affected folders."""
-        placed = materialize(self._placed(items.where(is_usable("vector", self.info.dimensions))))
-        outdated = self.entries.read().join(placed, "item_id", "left_semi")
-        touched = outdated.select("cell_range").union(placed.select("cell_range")).distinct().collect()
+    def entries(self) -> DataFrame:
+        """The current entries. The frame keeps reading these, whatever is changed later."""
+        if not self.changes.is_written():
+            return self.table.read()
+        changes = self.changes.read()
+        return _overlaid(self.table.read(), changes).where("vector IS NOT NULL")
 
-        def upsert(entries: DataFrame) -> DataFrame:
-            return entries.join(placed, "item_id", "left_anti").unionByName(placed)
+    def update(self, items: DataFrame) -> None:
+        """Add or replace distinct items around the existing centres. One without a usable vector is removed."""
+        usable = is_usable("vector", self.info.dimensions)
+        self._change(items.where(usable), items.where(~usable).select("item_id"))
+        self._save_info()
 
-        self.entries.rewrite(upsert, [row.cell_range for row in touched])
-        self._count_cells()
+    def sync(self, items: DataFrame, source: str | None = None) -> None:
+        """Make the index hold exactly the usable ones of these items. Only changed vectors are moved."""
+        wanted = _with_digest(items.where(is_usable("vector", self.info.dimensions)))
+        new = wanted.select("item_id", F.col("digest").alias("new")).distinct()
+        both = self.entries().select("item_id", "digest").join(new, "item_id", "full")
+        stale = materialize(both.where("NOT digest <=> new"))
+        likely = possibly_among(wanted, stale, ["item_id"], "likely").where("likely").dropDuplicates(["item_id"])
+        self._change(likely.join(stale, "item_id", "left_semi"), stale.where("new IS NULL").select("item_id"))
+        self.info.source = source
         self._save_info()
 
     def search(
@@ -139,25 +178,20 @@ class VectorIndex:
     ) -> DataFrame:
         """``nearest`` through the index, for the queries that have a usable vector.
 
-        ``effort`` scales the probing margin: 0 is cheapest, 1 is as tuned and ``EXHAUSTIVE`` is exact.
+        ``effort`` scales how far a query probes: 0 is cheapest and ``EXHAUSTIVE`` is exact.
         """
         usable = queries.where(is_usable("vector", self.info.dimensions))
-        return nearest(self._with_cells(usable, k, effort), self.entries.read(), k, count_matches, self._in_cells)
+        return nearest(self._with_cells(usable, k, effort), self.entries(), k, count_matches, self._in_cells)
 
     def neighbours(self, k: int = NEIGHBOURS, effort: float = 1.0) -> DataFrame:
         """For every item, as ``query_id``, about its ``k`` nearest other items."""
-        candidates = entries = self.entries.read()
-        mean_size = len(self) / len(self.centres)
-        cells_are_large = mean_size > VECTOR_BLOCK_ROWS.of(self.spark)
-        if cells_are_large or max(self.info.cell_sizes) > _SWOLLEN * mean_size:
-            # Equal vectors tie, so only their lowest ids can be anyone's neighbours.
-            hashed = entries.withColumn("_hash", F.xxhash64("vector"))
-            candidates = materialize(top_per_key(hashed, ["_hash", "vector"], ["item_id"], k + 1))
+        entries = self.entries()
+        # Equal vectors tie, so only their lowest ids can be anyone's neighbours.
+        crowds = entries.groupBy("digest").count().where(F.col("count") > k + 1)
+        marked = possibly_among(entries, crowds, ["digest"], "crowded")
+        thinned = top_per_key(marked.where("crowded"), ["digest", "vector"], ["item_id"], k + 1).drop("rank")
         queries = self._with_cells(entries.selectExpr("item_id AS query_id", "vector"), k + 1, effort)
-        if cells_are_large:
-            found = nearest_by_leaders(queries, candidates, k + 1, followers=math.isqrt(int(mean_size)))
-        else:
-            found = nearest(queries, candidates, k + 1)
+        found = nearest(queries, marked.where("NOT crowded").union(thinned), k + 1)
         return top_per_key(found.where("item_id != query_id"), ["query_id"], ["distance", "item_id"], k)
 
     def describe(self) -> DataFrame:
@@ -168,25 +202,36 @@ class VectorIndex:
         def distance(vectors: pa.Array, cells: pa.Array) -> pa.Array:
             return pa.array(np.abs(1.0 - row_dots(directions(vectors), means.value[cells.to_numpy()])))
 
-        return self.entries.read().select("item_id", "cell", distance("vector", "cell").alias("centre_distance"))
+        return self.entries().select("item_id", "cell", distance("vector", "cell").alias("centre_distance"))
 
     def _cell_means(self) -> np.ndarray:
         def partial_sums(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             return clustering.sums_by_cell(directions(rows["vector"]), rows["cell"].to_numpy())
 
-        with Shards(self.entries.read().select("vector", "cell"), partial_sums) as shards:
-            return unit_rows(*shards.sum(partial(clustering.spread_over, len(self.centres))))
+        with Shards(self.entries().select("vector", "cell"), partial_sums) as shards:
+            return unit_rows(shards.sum_rows(tuple, self.centres.shape))
 
     def _placed(self, items: DataFrame) -> DataFrame:
         """The items as entries, each in the cell of its nearest centre."""
-        centres, cells_per_range, names = self._shared_centres, self.info.cells_per_range, list(_ENTRIES.columns)
+        centres, cells_per_range = self._shared_centres, self.info.cells_per_range
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, labels, vectors in (batch.columns for batch in batches):
-                cells = clustering.nearest_cells(directions(vectors), centres.value).astype(np.int32)
-                yield pa.record_batch([ids, labels, pack(vectors), cells, cells // cells_per_range], names)
-
-        return items.selectExpr("bigint(item_id)", "string(label)", "vector").mapInArrow(place, ddl(_ENTRIES.columns))
+            for *known, vectors in (batch.columns for batch in batches):
+                units = directions(vectors)
+                cells = clustering.nearest_cells(units, centres.value).astype(np.int32)
+                offsets = np.rint((1.0 - row_dots(units, centres.value[cells])) * _OFFSET_UNITS).astype(np.int32)
+                yield pa.record_batch([*known, pack(vectors), offsets, cells, cells // cells_per_range], list(_COLUMNS))
+
+        return _with_digest(items).mapInArrow(place, ddl(_COLUMNS))
+
+    def _change(self, items: DataFrame, removed_ids: DataFrame) -> None:
+        """Note new vectors and removals, the latter as entries without a vector."""
+        news = materialize(self._placed(items).unionByName(removed_ids, allowMissingColumns=True))
+        self.changes.rewrite(lambda waiting: _overlaid(waiting, news))
+        version = self.changes.version()
+        if self.changes.read().count() > _FOLD_AT * len(self):
+            self.table.replace(self.entries())
+            self.changes.clear(version)
 
     def _in_cells(self, cells: list[int]) -> Column:
         ranges = {cell // self.info.cells_per_range for cell in cells}
@@ -194,30 +239,14 @@ class VectorIndex:
         return F.expr(f"cell_range IN ({listed_ranges}) AND cell IN ({listed_cells})")
 
     def _with_cells(self, queries: DataFrame, k: int, effort: Column | float) -> DataFrame:
-        margin = F.lit(effort) * self.info.margin
-        cells = partial(cells_to_probe, self._shared_centres, np.array(self.info.cell_sizes), k)
+        prober = Prober(self._shared_centres, np.array(self.info.cell_sizes), self.info.spread)
         if "label" not in queries.columns:
-            return queries.withColumn("cells", cells("vector", margin))
+            return queries.withColumn("cells", prober.cells(k, "vector", F.lit(effort)))
         # A label's list has at most one element per cell.
-        per_cell = self.entries.read().groupBy("label", "cell").count()
+        per_cell = self.entries().groupBy("label", "cell").count()
         per_label = per_cell.groupBy("label").agg(F.collect_list(F.struct("cell", "count")).alias("_sizes"))
         answerable = lookup(queries, per_label, ["label"]).where("label IS NULL OR _sizes IS NOT NULL")
-        return answerable.withColumn("cells", cells("vector", margin, "_sizes"))
-
-    def _count_cells(self) -> None:
-        counts = dict(self.entries.read().groupBy("cell").count().collect())
-        self.info.cell_sizes = [counts.get(cell, 0) for cell in range(len(self.centres))]
-
-    def _tune_margin(self, vectors: np.ndarray) -> None:
-        """Widen the margin until the given stored vectors find ``TUNING_RECALL`` of their neighbours."""
-        queries = pa.table({"query_id": np.arange(len(vectors)), "vector": to_vectors(vectors)})
-        entries, k = self.entries.read(), NEIGHBOURS + 1
-        # There are ``NEIGHBOURS`` rows for each of at most ``TUNING_QUERIES`` vectors.
-        exact = F.broadcast(nearest(self.spark.createDataFrame(queries), entries, k).where("rank > 1"))
-        gaps = centre_gaps(vectors, self.centres, np.array(self.info.cell_sizes), k)
-        homes = exact.join(entries, "item_id").select("query_id", "cell").collect()
-        needed = [gaps[query, cell] for query, cell in homes]
-        self.info.margin = max(float(np.quantile(needed or [0.0], TUNING_RECALL, method="higher")), _MIN_MARGIN)
+        return answerable.withColumn("cells", prober.cells(k, "vector", F.lit(effort), "_sizes"))
 
     def _save_centres(self) -> None:
         content = io.BytesIO()
@@ -225,4 +254,17 @@ class VectorIndex:
         Folder(self.spark, self.path).publish(self.info.centres_file, content.getvalue())
 
     def _save_info(self) -> None:
+        """Measure the cells over all entries, and publish that together with the other facts."""
+        cells = self.entries().groupBy("cell").agg(F.count("*").alias("size"), F.sum("offset").alias("offsets"))
+        measured = {row.cell: row for row in cells.collect()}
+        self.info.cell_sizes = [measured[cell].size if cell in measured else 0 for cell in range(len(self.centres))]
+        self.info.spread = sum(row.offsets for row in measured.values()) / _OFFSET_UNITS / max(len(self), 1)
         Document(self.spark, f"{self.path}/info").write(asdict(self.info))
+
+
+def _with_digest(items: DataFrame) -> DataFrame:
+    return items.selectExpr("bigint(item_id)", "string(label)", "xxhash64(string(label), vector) AS digest", "vector")
+
+
+def _overlaid(entries: DataFrame, newer: DataFrame) -> DataFrame:
+    return entries.join(newer.select("item_id"), "item_id", "left_anti").unionByName(newer)

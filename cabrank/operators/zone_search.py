@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabrank.functions.vectors import is_usable
+from cabrank.functions.vectors import DIMENSIONS, is_usable
+from cabrank.operators.phrases import first_containing
+from cabrank.operators.skew import lookup
 
 # Cosine distances below which a zone counts as similar: in general, and inside a chosen borough.
 RADIUS = 0.5
@@ -17,18 +19,32 @@ def zone_items(zones: DataFrame) -> DataFrame:
     return zones.selectExpr("zone_id AS item_id", "borough AS label", "embedding AS vector")
 
 
-def searchable(zones: DataFrame) -> DataFrame:
+def searchable(zones: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """The search items of the zones that have a usable vector. Repeated rows stay."""
-    return zone_items(zones).where(is_usable("vector"))
+    return zone_items(zones).where(is_usable("vector", dimensions))
 
 
-def vector_queries(searches: DataFrame, radius: float | None = None, in_borough: bool = False) -> DataFrame:
+def vector_queries(
+    searches: DataFrame, radius: float | None = None, in_borough: bool = False, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """The searches that have a usable vector, as queries for ``nearest``."""
     columns = ["search_id AS query_id", "query_vector AS vector", *(["borough AS label"] if in_borough else [])]
-    queries = searches.where(is_usable("query_vector")).selectExpr(*columns)
+    queries = searches.where(is_usable("query_vector", dimensions)).selectExpr(*columns)
     return queries if radius is None else queries.withColumn("radius", F.lit(radius))
 
 
+def three_ways(example: DataFrame, borough: str) -> DataFrame:
+    """The queries ``nearest``, ``radius`` and ``hybrid`` for the ``vector`` of a single example."""
+    modes = (("nearest", None, None), ("radius", RADIUS, None), ("hybrid", BOROUGH_RADIUS, borough))
+    settings = F.array(*(F.struct(*map(F.lit, mode)) for mode in modes))
+    return example.select("vector", F.inline(settings).alias("query_id", "radius", "label"))
+
+
+def with_examples(searches: DataFrame, zones: DataFrame) -> DataFrame:
+    """The searches whose ``phrase`` is part of a zone's name, with the lowest such ``zone_id``."""
+    return lookup(searches, first_containing(searches, zones, "zone_name", "zone_id"), ["phrase"], "inner")
+
+
 def answers(found: DataFrame, *more: str) -> DataFrame:
     """The result of ``nearest`` in terms of searches and zones."""
     return found.selectExpr("query_id AS search_id", "item_id AS zone_id", "rank", "distance", *more)

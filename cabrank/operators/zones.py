@@ -58,7 +58,7 @@ def with_text_vectors(zones: DataFrame, encoder: Encoder = WordHashEncoder()) ->
 def with_fallback_vectors(zones: DataFrame, seed: int = 42) -> DataFrame:
     """Each zone once, with a random embedding close to the others of its ``vector_group``."""
     airport = F.col("zone_type") == AIRPORT
-    grouped = distinct_zones(zones, "borough", "zone_type")
+    grouped = distinct_zones(zones.drop("embedding"))
     grouped = grouped.withColumn("vector_group", F.when(airport, AIRPORT).otherwise(F.col("borough")))
     deviation = F.when(airport, AIRPORT_DEVIATION).otherwise(ZONE_DEVIATION)
     vector = grouped_random_vector(

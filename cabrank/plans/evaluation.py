@@ -17,9 +17,9 @@ from cabrank.operators.ensemble import Ensemble
 from cabrank.operators.metrics import CLASS_COUNTS
 from cabrank.operators.predictions import pair_tallies
 from cabrank.operators.zones import with_zones
-from cabrank.plans.scoring import batch_score_write
+from cabrank.plans.scoring import batch_score_write, trips_for
 from cabrank.plans.training import AFTER_TRAINING
-from cabrank.sources.inputs import local_frame, read_input
+from cabrank.sources.inputs import Data, local_frame, read_input
 from cabrank.sources.models import TIP_CLASSIFIER, read_model, read_models
 from cabrank.sources.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 PROBE = (1, 1, 0, 2.5, 1, 10)
 
 
-def _log_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _log_tallies(spark: SparkSession, data_dir: Data) -> DataFrame:
     return pair_tallies(read_input(spark, data_dir, "prediction_log"), read_input(spark, data_dir, "trips"))
 
 
@@ -40,28 +40,29 @@ def _tallies_by_model(trips: DataFrame, models: Mapping[str, Ensemble]) -> DataF
     return groups.select(F.explode(scores).alias("model_name", "score"), *CLASS_COUNTS)
 
 
-def prediction_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_latest(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The current score of each trip key in the append-only prediction log."""
     return predictions.latest(read_input(spark, data_dir, "prediction_log"))
 
 
-def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_summary(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The size of the prediction log, its mean probability and its predicted positives."""
     return predictions.summary(read_input(spark, data_dir, "prediction_log"))
 
 
-def prediction_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_actuals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each logged prediction beside the outcome of each paid trip with its key."""
-    pairs = predictions.paired(read_input(spark, data_dir, "prediction_log"), read_input(spark, data_dir, "trips"))
+    logged, trips = read_input(spark, data_dir, "prediction_log"), read_input(spark, data_dir, "trips")
+    pairs = predictions.paired(logged, trips, in_file_order=True)
     return pairs.select("trip_id", PICKUP, "tip_probability", "predicted_at", "actual")
 
 
-def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Logged probabilities against observed outcomes, in buckets of one tenth."""
     return metrics.calibration(_log_tallies(spark, data_dir)).orderBy("prob_bucket")
 
 
-def calibration_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_by_borough(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The calibration of logged probabilities within each pickup borough."""
     paid = read_input(spark, data_dir, "trips").where(is_paid())
     trips = with_zones(paid, read_input(spark, data_dir, "zones"), ["borough"])
@@ -69,17 +70,17 @@ def calibration_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(tallies, ["pickup_borough"]).withColumnRenamed("pickup_borough", "borough")
 
 
-def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The accuracy of logged predictions, with the four counts behind it."""
     return metrics.confusion(_log_tallies(spark, data_dir))
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The exact area under the ROC curve of logged predictions."""
     return metrics.roc_auc(_log_tallies(spark, data_dir))
 
 
-def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_model_quality(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per pickup month: mean logged probability, observed rate, accuracy and AUC."""
     trips = read_input(spark, data_dir, "trips").withColumn("pickup_month", year_month(PICKUP))
     tallies = pair_tallies(read_input(spark, data_dir, "prediction_log"), trips, ["pickup_month"])
@@ -93,7 +94,7 @@ def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_and_calibrate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_and_calibrate(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Score and store half a year of trips, log a summary, and calibrate the stored predictions."""
     stored = batch_score_write(spark, data_dir, output_dir)
     log.info("stored predictions: %s", predictions.summary(stored).first().asDict())
@@ -101,15 +102,15 @@ def score_and_calibrate(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def roc_auc_approx(
-    spark: SparkSession, data_dir: str, model: str = TIP_CLASSIFIER, models_dir: str | None = None
+    spark: SparkSession, data_dir: Data, model: str = TIP_CLASSIFIER, models_dir: str | None = None
 ) -> DataFrame:
     """A stored model's AUC on all paid trips, to within 0.002, without ranking the scores."""
     ensemble = read_model(spark, data_dir, model, models_dir)
-    groups = predictions.labelled_groups(read_input(spark, data_dir, "trips"), ensemble)
+    groups = predictions.labelled_groups(trips_for(spark, data_dir, ensemble), ensemble)
     return metrics.approximate_roc_auc(groups.withColumn("score", sigmoid(ensemble.log_odds())))
 
 
-def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_compare(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The accuracy and AUC of every stored model on the paid trips after the training period."""
     models = read_models(spark, data_dir)
     later = read_input(spark, data_dir, "trips").where(AFTER_TRAINING.contains(PICKUP))
@@ -121,7 +122,7 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Register every stored model, load it again by name, and describe how the loaded copy scores."""
     registry = Warehouse(spark, output_dir).models
     loaded = {}

@@ -12,32 +12,33 @@ from cabrank.operators import hourly
 from cabrank.operators.cleaning import valid_trips
 from cabrank.operators.hourly import STATE, WEEKLY_HOUR
 from cabrank.sources.hourly_store import HourlyStore
-from cabrank.sources.inputs import read_input
+from cabrank.sources.inputs import Data, read_input
+from cabrank.sources.tables import Batches
 from cabrank.sources.warehouse import HISTORY
 from cabrank.sources.window_store import WindowStore
 
 
-def _store_of_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> HourlyStore:
+def _store_of_history(spark: SparkSession, data_dir: Data, output_dir: str | None) -> HourlyStore:
     store = HourlyStore(spark, output_dir)
     store.add(read_input(spark, data_dir, "trips"), HISTORY)
     return store
 
 
-def hourly_feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hourly_feature_store(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Insert the history and then the feed; serve the mean tip and trip count of each hour of the week."""
     store = _store_of_history(spark, data_dir, output_dir)
     store.add_feed(read_input(spark, data_dir, "trip_feed"))
     return hourly.final_values(store.states())
 
 
-def feature_state_partials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_state_partials(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Store the mergeable hourly states of each feed batch, and return them."""
     store = HourlyStore(spark, output_dir)
     store.add_feed(read_input(spark, data_dir, "trip_feed"))
     return store.states()
 
 
-def feature_state_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_state_compact(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Insert the history and the feed, then compact their states to one per hour of the week."""
     store = _store_of_history(spark, data_dir, output_dir)
     store.add_feed(read_input(spark, data_dir, "trip_feed"))
@@ -45,27 +46,32 @@ def feature_state_compact(spark: SparkSession, data_dir: str, output_dir: str |
     return store.states().select(*WEEKLY_HOUR, *STATE)
 
 
-def feature_state_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_state_rollup(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Merge the history's hourly states into mean tips per hour, per weekday and overall."""
     return hourly.rollup(_store_of_history(spark, data_dir, output_dir).states())
 
 
-def store_feature_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_feature_join(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Serve each valid feed trip the stored mean tip and trip count of its hour of the week."""
     states = _store_of_history(spark, data_dir, output_dir).states()
     served = hourly.with_current_values(valid_trips(read_input(spark, data_dir, "trip_feed")), states)
     return served.select("batch_no", PICKUP, *WEEKLY_HOUR, "trip_count", "avg_tip")
 
 
-def store_feature_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_feature_as_of(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every trip with the values that the hourly store held just before its pickup."""
     served = hourly.with_values_as_of_pickup(read_input(spark, data_dir, "trips").select(PICKUP, "tip_amount"))
     return served.select(PICKUP, *WEEKLY_HOUR, "earlier_trips", "earlier_avg_tip")
 
 
-def late_trip_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the history's rolling means, add the feed, and list the seconds whose mean was repaired."""
-    store = WindowStore(spark, output_dir)
-    store.rebuild(read_input(spark, data_dir, "trips"))
-    repaired = store.add(valid_trips(read_input(spark, data_dir, "trip_feed"))).where("added_trips > 0")
+def late_trip_backfill(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
+    """Add the feed's new batches to the stored rolling means, and list the seconds whose mean was repaired.
+
+    The store is built from the history the first time. A batch that it has counted adds nothing again.
+    """
+    store, feed = WindowStore(spark, output_dir, lags=False), read_input(spark, data_dir, "trip_feed")
+    if not store.table.version():
+        store.rebuild(read_input(spark, data_dir, "trips"))
+    new = sorted(set(Batches.found_in(feed, "trip_feed").numbers) - store.table.loaded("trip_feed"))
+    repaired = store.add(valid_trips(feed.where(feed["batch_no"].isin(new))), Batches("trip_feed", new))
     return repaired.select(PICKUP, "is_new", "window_trips", "added_trips", "rolling_avg_tip_3h")

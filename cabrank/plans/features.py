@@ -14,7 +14,7 @@ from cabrank.functions.trips import PICKUP, is_generous, is_paid, tip_ratio
 from cabrank.operators.cleaning import PLAUSIBLE, clamp_measures
 from cabrank.operators.windows import Lag, Rolling, window_features
 from cabrank.operators.zones import AIRPORT, with_zones
-from cabrank.sources.inputs import read_input
+from cabrank.sources.inputs import Data, read_input
 from cabrank.sources.schemas import FEATURES
 
 FEATURE_PERIOD = Period(datetime(2015, 1, 1), datetime(2015, 3, 1))
@@ -41,7 +41,7 @@ def build_feature_table(trips: DataFrame) -> DataFrame:
     return windowed.withColumns(features).select(*FEATURES)
 
 
-def feature_table(spark: SparkSession, data_dir: str, period: Period = FEATURE_PERIOD) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: Data, period: Period = FEATURE_PERIOD) -> DataFrame:
     """Calendar fields, rounded measures, the 3-hour mean tip, the previous distance and the label.
 
     The mean includes the trip's own tip, from which the label is made. For a mean that is safe to
@@ -50,7 +50,7 @@ def feature_table(spark: SparkSession, data_dir: str, period: Period = FEATURE_P
     return build_feature_table(read_input(spark, data_dir, "trips").where(period.contains(PICKUP)))
 
 
-def row_features(spark: SparkSession, data_dir: str, period: Period = SINCE_2015) -> DataFrame:
+def row_features(spark: SparkSession, data_dir: Data, period: Period = SINCE_2015) -> DataFrame:
     """Calendar fields, the tip ratio and the label of each paid trip; a scan with no shuffle."""
     trips = read_input(spark, data_dir, "trips").where(period.contains(PICKUP) & is_paid())
     return trips.select(
@@ -64,7 +64,7 @@ def row_features(spark: SparkSession, data_dir: str, period: Period = SINCE_2015
     )
 
 
-def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_mean(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every trip with the mean tip, taken in cents, of the three hours up to its pickup."""
     # Whole thousandths add up exactly, so a mean that lies on a rounding tie is recognised as one.
     trips = read_input(spark, data_dir, "trips").select(
@@ -78,14 +78,14 @@ def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lag_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_feature(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every trip with the distance of the trip before it, in one time order over the whole table."""
     trips = read_input(spark, data_dir, "trips").select(PICKUP, "trip_distance")
     lagged = window_features(trips, PICKUP, lag=PREVIOUS_DISTANCE)
     return lagged.withColumn("prev_trip_distance", rounded("prev_trip_distance", 2))
 
 
-def zone_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_window_features(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The 3-hour trip count and mean tip, and the previous distance, within each pickup zone."""
     kept = ["pickup_zone_id", PICKUP, "trip_distance"]
     trips = read_input(spark, data_dir, "trips").select(*kept, "tip_amount")
@@ -98,7 +98,7 @@ def zone_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prior_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_window_features(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Mean tips of the past hour, three hours and week, leaving out the trip's own second."""
     horizons = [
         Rolling("prior_avg_tip_1h", "tip_amount", HOUR, own_second=False),
@@ -110,7 +110,7 @@ def prior_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_features(trips, PICKUP, horizons).select(PICKUP, "tip_amount", "prior_trips_3h", *means)
 
 
-def trip_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_zone_lookup(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every trip with the borough and centre of its pickup zone and of its dropoff zone."""
     kept = [PICKUP, "pickup_zone_id", "dropoff_zone_id"]
     trips, zones = read_input(spark, data_dir, "trips").select(kept), read_input(spark, data_dir, "zones")
@@ -118,7 +118,7 @@ def trip_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select(*kept, *(name for name in located.columns if name not in kept))
 
 
-def tip_rate_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_rate_by_flags(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How often night, weekend and airport trips are tipped generously."""
     paid = read_input(spark, data_dir, "trips").where(is_paid())
     airports = read_input(spark, data_dir, "zones").where(F.col("zone_type") == AIRPORT)
@@ -131,7 +131,7 @@ def tip_rate_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinds.agg(F.count("*").alias("trips"), F.avg(is_generous()).alias("positive_share"))
 
 
-def clamp_trip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def clamp_trip_measures(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every trip with its distance, fare, tip and duration clamped to plausible ranges."""
     clamped = clamp_measures(read_input(spark, data_dir, "trips"))
     return clamped.select(PICKUP, "dropoff_datetime", *PLAUSIBLE, "clamped_values")

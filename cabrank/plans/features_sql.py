@@ -5,12 +5,15 @@ from cabrank.plans.shared_sql import DISTINCT_ZONES, WEEKEND, WEEKLY_HOUR, gener
 _FARE = rounded("fare_amount", 2)
 _TRIP_ORDER = "ORDER BY pickup_datetime, trip_distance NULLS FIRST"
 
-FEATURE_TABLE = f"""
+
+def features_of(trips: str) -> str:
+    """The feature rows of a table of trips."""
+    return f"""
 WITH windowed AS (
     SELECT *, avg(tip_amount::DOUBLE) OVER {trailing(10800)} AS mean_tip,
            lag(trip_distance, 1, 0) OVER (
                {_TRIP_ORDER}, fare_amount, tip_amount NULLS FIRST, passenger_count NULLS FIRST) AS previous
-    FROM trips WHERE pickup_datetime BETWEEN '2015-01-01' AND '2015-03-01' AND {_FARE} > 0)
+    FROM {trips} WHERE {_FARE} > 0)
 SELECT pickup_datetime, {WEEKLY_HOUR}, {WEEKEND} AS is_weekend,
        {rounded("trip_distance", 2)} AS trip_distance, passenger_count, {_FARE} AS fare_amount,
        {rounded("mean_tip", 3)} AS rolling_avg_tip_3h, {rounded("previous", 2)} AS prev_trip_distance,
@@ -18,6 +21,9 @@ SELECT pickup_datetime, {WEEKLY_HOUR}, {WEEKEND} AS is_weekend,
 FROM windowed
 """
 
+
+FEATURE_TABLE = features_of("(FROM trips WHERE pickup_datetime BETWEEN '2015-01-01' AND '2015-03-01')")
+
 ROW_FEATURES = f"""
 SELECT pickup_datetime, {WEEKLY_HOUR}, {WEEKEND} AS is_weekend, trip_distance, fare_amount, tip_amount,
        {rounded("tip_amount::DOUBLE / fare_amount::DOUBLE", 3)} AS tip_ratio, {generous()} AS target

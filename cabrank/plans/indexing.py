@@ -1,6 +1,7 @@
 """Jobs that build the approximate zone index, search it and keep it current.
 
-Here ``output_dir`` is the folder of the index. Jobs that are given the same one build it only once.
+Here ``output_dir`` is the folder of the index. Jobs that are given the same one build it only once,
+and bring it up to date when the zones have changed. Zones from a warehouse come with their own index.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.vector_index import EXHAUSTIVE, VectorIndex
 from cabrank.operators.zone_search import BOROUGH_RADIUS, RADIUS, answers, searchable, vector_queries, zone_items
 from cabrank.operators.zones import distinct_zones, newest_deliveries
-from cabrank.sources.files import scratch_folder
-from cabrank.sources.inputs import local_frame, read_input
+from cabrank.sources.files import files_state, scratch_folder
+from cabrank.sources.inputs import Data, local_frame, read_input
+from cabrank.sources.warehouse import stored_zones, vector_size
 
 EFFORTS = {"low": 0.0, "default": 1.0, "full": EXHAUSTIVE}
 
@@ -28,50 +30,55 @@ _RECALL_COLUMNS = {
 }
 
 
-def zone_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> VectorIndex:
-    """The index stored in ``output_dir``, built from the zones first if there is none."""
-    path = output_dir or scratch_folder(spark, "zone-index")
-    if VectorIndex.exists(spark, path):
-        return VectorIndex.open(spark, path)
-    return VectorIndex.build(zone_items(read_input(spark, data_dir, "zones")), path)
+def zone_index(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> VectorIndex:
+    """The index of the zones as they are now: the one in ``output_dir``, else their warehouse's, else a new one."""
+    if not output_dir and (store := stored_zones(data_dir)):
+        return store.index()
+    zones, path = read_input(spark, data_dir, "zones"), output_dir or scratch_folder(spark, "zone-index")
+    return VectorIndex.of(zone_items(zones), files_state(zones), path, vector_size(data_dir))
 
 
-def ann_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _queries(spark: SparkSession, data_dir: Data, **limits) -> DataFrame:
+    return vector_queries(read_input(spark, data_dir, "zone_searches"), dimensions=vector_size(data_dir), **limits)
+
+
+def ann_index_build(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Build and store the index; list each zone's cell and its distance from the cell's centre."""
     return zone_index(spark, data_dir, output_dir).describe().withColumnRenamed("item_id", "zone_id")
 
 
 def ann_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: float = 1.0, radius: float = RADIUS
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, effort: float = 1.0, radius: float = RADIUS
 ) -> DataFrame:
     """About the nearest zones within a radius of every search vector. Less ``effort`` costs recall."""
-    queries = vector_queries(read_input(spark, data_dir, "zone_searches"), radius)
+    queries = _queries(spark, data_dir, radius=radius)
     return answers(zone_index(spark, data_dir, output_dir).search(queries, effort=effort))
 
 
 def ann_hybrid_search(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     effort: float = 1.0,
     radius: float = BOROUGH_RADIUS,
 ) -> DataFrame:
     """As ``ann_search`` within each search's borough, probing only cells that have zones of that borough."""
-    queries = vector_queries(read_input(spark, data_dir, "zone_searches"), radius, in_borough=True)
+    queries = _queries(spark, data_dir, radius=radius, in_borough=True)
     return answers(zone_index(spark, data_dir, output_dir).search(queries, effort=effort))
 
 
-def ann_index_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ann_index_update(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Apply the newest delivered vectors to the stored index without rebuilding it, then search it."""
-    index = zone_index(spark, data_dir, output_dir)
+    # A warehouse's own index changes only together with its zones.
+    index = zone_index(spark, data_dir, output_dir or scratch_folder(spark, "zone-index"))
     boroughs = distinct_zones(read_input(spark, data_dir, "zones"), "borough")
     delivered = newest_deliveries(read_input(spark, data_dir, "vector_feed")).join(boroughs, "zone_id")
     index.update(zone_items(delivered))
-    return answers(index.search(vector_queries(read_input(spark, data_dir, "zone_searches"))))
+    return answers(index.search(_queries(spark, data_dir)))
 
 
 def zone_neighbours(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: float = 1.0, k: int = NEIGHBOURS
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, effort: float = 1.0, k: int = NEIGHBOURS
 ) -> DataFrame:
     """About the most similar other zones of every zone."""
     found = zone_index(spark, data_dir, output_dir).neighbours(k, effort)
@@ -79,12 +86,12 @@ def zone_neighbours(
 
 
 def ann_recall(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, efforts: Mapping[str, float] = EFFORTS
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, efforts: Mapping[str, float] = EFFORTS
 ) -> DataFrame:
     """Per effort setting, the share of exact neighbours found and the share of pairs compared to find them."""
     index = zone_index(spark, data_dir, output_dir)
-    queries = vector_queries(read_input(spark, data_dir, "zone_searches"))
-    exact = nearest(queries, searchable(read_input(spark, data_dir, "zones")))
+    queries = _queries(spark, data_dir)
+    exact = nearest(queries, searchable(read_input(spark, data_dir, "zones"), index.info.dimensions))
     reach = answers(exact).groupBy("search_id").agg(F.max("distance").alias("reach"))
 
     # All settings run as one batch of queries, so the index is scanned once.

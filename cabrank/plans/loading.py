@@ -7,16 +7,17 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabrank.functions.times import Period
 from cabrank.functions.trips import PICKUP
 from cabrank.operators.cleaning import rejected_trips, valid_trips, verdict
-from cabrank.sources.inputs import read_input
+from cabrank.sources.files import materialize
+from cabrank.sources.inputs import Data, read_input
 from cabrank.sources.monthly import read_period
 from cabrank.sources.schemas import TRIPS
-from cabrank.sources.tables import Batches
+from cabrank.sources.tables import ROWS_PER_COMPACT_FILE, Batches
 from cabrank.sources.warehouse import HISTORY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ SCAN_RANGES = {
 }
 
 
-def trip_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trip_load(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Create the tables and load the trip feed: quarantine, cast, store by month, update the states."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.create_tables()
@@ -39,7 +40,7 @@ def trip_load(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def trip_load_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 4
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, stop_after: int = 4
 ) -> DataFrame:
     """Load a few batches of the feed, then resume with all of it; list what each batch stored per month."""
     warehouse = Warehouse(spark, output_dir)
@@ -50,7 +51,7 @@ def trip_load_resume(
     return per_batch.agg(F.count("*").alias("row_count"), F.sum("tip_amount").alias("tip_sum"))
 
 
-def trip_feed_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trip_feed_validation(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Quarantine the feed rows that do not fit the trip table, and count each batch's rows by verdict."""
     warehouse = Warehouse(spark, output_dir)
     feed = read_input(spark, data_dir, "trip_feed")
@@ -58,7 +59,7 @@ def trip_feed_validation(spark: SparkSession, data_dir: str, output_dir: str | N
     return feed.groupBy("batch_no", verdict().alias("verdict")).agg(F.count("*").alias("row_count"))
 
 
-def trip_merge_new(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trip_merge_new(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored history without storing resent trips again; count rows per month."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.trips.append(read_input(spark, data_dir, "trips"), HISTORY)
@@ -70,7 +71,7 @@ def trip_merge_new(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(DataFrame.union, tagged).groupBy("pickup_month").agg(*counts)
 
 
-def month_partitioned_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def month_partitioned_write(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Store the trip history by month, sorted by pickup time, and describe each month as read back."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.trips.append(read_input(spark, data_dir, "trips"), HISTORY)
@@ -85,7 +86,7 @@ def month_partitioned_write(spark: SparkSession, data_dir: str, output_dir: str
 
 def time_range_scan(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     ranges: Mapping[str, Period] = SCAN_RANGES,
 ) -> DataFrame:
@@ -98,3 +99,27 @@ def time_range_scan(
         for name, period in ranges.items()
     )
     return reduce(DataFrame.union, scans)
+
+
+def trip_table_compact(
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, rows_per_file: int = ROWS_PER_COMPACT_FILE
+) -> DataFrame:
+    """Insert the history and each feed batch, then merge the files of every month into a few in pickup order.
+
+    Returns the stored trips with ``file_no``, the place of their file within its month.
+    """
+    warehouse, feed = Warehouse(spark, output_dir), read_input(spark, data_dir, "trip_feed")
+    warehouse.trips.append(read_input(spark, data_dir, "trips"), HISTORY)
+    batches = Batches.found_in(feed, "trip_feed")
+    warehouse.rejected_trips.append_missing(rejected_trips(feed), batches)
+    for number in sorted(batches.numbers):
+        warehouse.trips.append_missing(valid_trips(feed), Batches(batches.source, [number]))
+    warehouse.hourly.follow(warehouse.trips)
+    warehouse.trips.compact(rows_per_file)
+
+    # A compacted month comes from one write, whose tasks are numbered in pickup order.
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).cast("int")
+    stored = warehouse.trips.read().select(*TRIPS, "pickup_month", task.alias("task"))
+    number = F.row_number().over(Window.partitionBy("pickup_month").orderBy("task"))
+    files = stored.select("pickup_month", "task").distinct().withColumn("file_no", number)
+    return stored.join(materialize(files), ["pickup_month", "task"]).select(*TRIPS, "pickup_month", "file_no")

@@ -1,6 +1,7 @@
 """Jobs that score trips with a stored model and maintain the prediction table.
 
-``model`` names a model of the ``model_trees`` input, or of the registry in ``models_dir``.
+``model`` names a model of the ``model_trees`` input, or of the registry in ``models_dir``. Inputs that
+it needs from the trip history or the zones are rebuilt as it was trained with them.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from cabrank.functions.times import Period
 from cabrank.functions.trips import PICKUP, is_generous, is_paid, trip_key
 from cabrank.operators import predictions
 from cabrank.operators.ensemble import Ensemble, register_sql_function
-from cabrank.operators.skew import top_per_key
-from cabrank.sources.inputs import read_input
+from cabrank.operators.extra_features import with_extra_inputs
+from cabrank.operators.skew import possibly_among, top_per_key
+from cabrank.sources.inputs import Data, read_input
 from cabrank.sources.models import TIP_CLASSIFIER, read_model, read_models
 from cabrank.sources.schemas import PREDICTIONS
 from cabrank.sources.tables import Table
@@ -43,6 +45,12 @@ FROM (SELECT *, hour(pickup_datetime) AS hour, weekday(pickup_datetime) + 1 AS d
 """
 
 
+def trips_for(spark: SparkSession, data_dir: Data, model: Ensemble, history: DataFrame | None = None) -> DataFrame:
+    """All trips, or those of ``history``, with whatever inputs the model needs beyond their own columns."""
+    trips = history or read_input(spark, data_dir, "trips")
+    return with_extra_inputs(trips, model.preparation, lambda: read_input(spark, data_dir, "zones"))
+
+
 def _scored_trips(trips: DataFrame, period: Period, model: Ensemble) -> DataFrame:
     shown = {
         "distance": rounded("trip_distance", 1),
@@ -57,19 +65,19 @@ def _scored_trips(trips: DataFrame, period: Period, model: Ensemble) -> DataFram
 
 def score_rows(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     period: Period = SHOWN_PERIOD,
     model: str = TIP_CLASSIFIER,
     models_dir: str | None = None,
 ) -> DataFrame:
     """Each paid trip with its predicted chance of a generous tip, beside what really happened."""
     ensemble = read_model(spark, data_dir, model, models_dir)
-    return _scored_trips(read_input(spark, data_dir, "trips"), period, ensemble).select(*_SHOWN)
+    return _scored_trips(trips_for(spark, data_dir, ensemble), period, ensemble).select(*_SHOWN)
 
 
 def score_top_k(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     period: Period = SHOWN_DAY,
     k: int = 10,
     model: str = TIP_CLASSIFIER,
@@ -78,42 +86,42 @@ def score_top_k(
     """The trips of a period with the highest predicted chance of a generous tip."""
     ensemble = read_model(spark, data_dir, model, models_dir)
     order = [F.desc("tip_probability"), *_TIES]
-    top = _scored_trips(read_input(spark, data_dir, "trips"), period, ensemble).orderBy(order).limit(k)
+    top = _scored_trips(trips_for(spark, data_dir, ensemble), period, ensemble).orderBy(order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(order)).alias("rank"), *_SHOWN)
 
 
 def daily_top_trips(
-    spark: SparkSession, data_dir: str, k: int = 10, model: str = TIP_CLASSIFIER, models_dir: str | None = None
+    spark: SparkSession, data_dir: Data, k: int = 10, model: str = TIP_CLASSIFIER, models_dir: str | None = None
 ) -> DataFrame:
     """The highest-scoring trips of every day."""
-    trips = read_input(spark, data_dir, "trips").withColumn("pickup_date", F.to_date(PICKUP))
-    scored = _scored_trips(trips, Period(), read_model(spark, data_dir, model, models_dir))
+    ensemble = read_model(spark, data_dir, model, models_dir)
+    trips = trips_for(spark, data_dir, ensemble).withColumn("pickup_date", F.to_date(PICKUP))
+    scored = _scored_trips(trips, Period(), ensemble)
     top = top_per_key(scored, ["pickup_date"], [F.desc("tip_probability"), *_TIES], k)
     return top.select("pickup_date", "rank", *_SHOWN)
 
 
-def score_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_sql_function(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Make the stored models callable from SQL, and score every trip with two of them in one statement."""
-    register_sql_function(spark, read_models(spark, data_dir))
+    register_sql_function(spark, read_models(spark, data_dir, TIP_CLASSIFIER, "tip_baseline"))
     return spark.sql(_TWO_MODELS_SIDE_BY_SIDE, trips=read_input(spark, data_dir, "trips"))
 
 
 def batch_score_write(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     period: Period = SCORING_PERIOD,
     model: str = TIP_CLASSIFIER,
     models_dir: str | None = None,
 ) -> DataFrame:
     """Score the paid trips of a period and append them to the prediction table, stamped with the time."""
-    table = Warehouse(spark, output_dir).predictions
-    trips = read_input(spark, data_dir, "trips").where(period.contains(PICKUP))
-    table.append(predictions.predict(trips, read_model(spark, data_dir, model, models_dir)))
+    ensemble, table = read_model(spark, data_dir, model, models_dir), Warehouse(spark, output_dir).predictions
+    table.append(predictions.predict(trips_for(spark, data_dir, ensemble).where(period.contains(PICKUP)), ensemble))
     return table.read().select(*PREDICTIONS)
 
 
-def _table_of_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> Table:
+def _table_of_log(spark: SparkSession, data_dir: Data, output_dir: str | None) -> Table:
     table = Warehouse(spark, output_dir).predictions
     table.append(read_input(spark, data_dir, "prediction_log"), HISTORY)
     return table
@@ -121,20 +129,20 @@ def _table_of_log(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 def score_missing_trips(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     model: str = TIP_CLASSIFIER,
     models_dir: str | None = None,
 ) -> DataFrame:
     """Score and append only the paid trips that have no prediction yet, and return what was appended."""
     ensemble, table = read_model(spark, data_dir, model, models_dir), _table_of_log(spark, data_dir, output_dir)
-    missing = predictions.unscored(read_input(spark, data_dir, "trips"), table.read())
+    missing = predictions.unscored(trips_for(spark, data_dir, ensemble), table.read())
     return table.append(predictions.predict(missing, ensemble)).select(*SCORE_COLUMNS)
 
 
 def rescore_month(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     month: int = 201503,
     model: str = TIP_CLASSIFIER,
@@ -142,15 +150,18 @@ def rescore_month(
 ) -> DataFrame:
     """Replace one month of predictions by fresh scores, leaving the other months' files untouched."""
     ensemble, table = read_model(spark, data_dir, model, models_dir), _table_of_log(spark, data_dir, output_dir)
-    trips = read_input(spark, data_dir, "trips").where(Period.of_month(month).contains(PICKUP))
+    trips = trips_for(spark, data_dir, ensemble).where(Period.of_month(month).contains(PICKUP))
     table.replace(predictions.predict(trips, ensemble), partitions=[month])
     return table.read().select(*SCORE_COLUMNS)
 
 
-def trip_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_key_repeats(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The trip keys that several trips share. These multiply rows wherever predictions are joined."""
-    trips = read_input(spark, data_dir, "trips")
-    per_key = trips.groupBy(trips.columns).count().groupBy(trip_key().alias("trip_id"))
+    trips = read_input(spark, data_dir, "trips").withColumn("trip_id", trip_key())
+    # Keys are counted on their own first, so that whole rows are shuffled only where a key may repeat.
+    repeated = trips.groupBy("trip_id").count().where("count > 1")
+    likely = possibly_among(trips, repeated, ["trip_id"], "likely").where("likely")
+    per_key = likely.groupBy(trips.columns).count().groupBy("trip_id")
     counted = per_key.agg(
         F.min(PICKUP).alias("first_pickup"), F.sum("count").alias("trips"), F.count("*").alias("distinct_rows")
     )

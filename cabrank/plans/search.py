@@ -1,71 +1,135 @@
-"""Jobs that find similar zones exactly, by cosine distance."""
+"""Jobs that find similar zones exactly, by cosine distance.
+
+``dimensions`` is the size of a usable vector. It defaults to that of the stored zones, or else to 384.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabrank.functions.numbers import total
+from cabrank.functions.numbers import flag, rounded, total
 from cabrank.functions.trips import is_generous, is_paid
-from cabrank.functions.vectors import is_usable
+from cabrank.functions.vectors import DISTANCE_DECIMALS, cosine_distance, is_usable
 from cabrank.operators.embedding import Encoder, WordHashEncoder, embed
 from cabrank.operators.hourly import state_aggregates
 from cabrank.operators.pair_distance import with_pair_distance
-from cabrank.operators.phrases import first_containing
 from cabrank.operators.search import NEIGHBOURS, nearest
-from cabrank.operators.skew import lookup
-from cabrank.operators.zone_search import BOROUGH_RADIUS, RADIUS, answers, searchable, vector_queries, zone_items
+from cabrank.operators.skew import lookup, without_copies
+from cabrank.operators.zone_search import (
+    BOROUGH_RADIUS,
+    RADIUS,
+    answers,
+    searchable,
+    three_ways,
+    vector_queries,
+    with_examples,
+    zone_items,
+)
 from cabrank.operators.zones import TEXT_COLUMNS, distinct_zones, with_text_vectors
+from cabrank.plans.zones import warehouse_with_zones
 from cabrank.sources.files import materialize
-from cabrank.sources.inputs import read_input
+from cabrank.sources.inputs import Data, read_input
+from cabrank.sources.warehouse import stored_zones, vector_size
+
+EXAMPLE_NAME = "QVX"
+EXAMPLE_BOROUGH = "Velmora"
 
 
 def _described(found: DataFrame, zones: DataFrame, *columns: str) -> DataFrame:
-    """A search result with further columns of its zones."""
-    return found.join(distinct_zones(zones, *columns), "zone_id").select(*found.columns, *columns)
+    """A search result with further columns of its zones. Only the zones that were found are deduplicated."""
+    return found.join(zones.select("zone_id", *columns), "zone_id").select(*found.columns, *columns).distinct()
+
+
+def _sides(spark: SparkSession, data_dir: Data, dimensions: int | None, **limits) -> tuple[DataFrame, DataFrame]:
+    """The usable searches as queries, and the usable zones as items."""
+    size = vector_size(data_dir, dimensions)
+    queries = vector_queries(read_input(spark, data_dir, "zone_searches"), dimensions=size, **limits)
+    return queries, searchable(read_input(spark, data_dir, "zones"), size)
 
 
-def knn_exact(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def _first_named(zones: DataFrame, name: str, dimensions: int) -> DataFrame:
+    return searchable(zones.where(F.col("zone_name").contains(name)), dimensions).orderBy("item_id").limit(1)
+
+
+def knn_exact(spark: SparkSession, data_dir: Data, k: int = NEIGHBOURS, dimensions: int | None = None) -> DataFrame:
     """The nearest zones of every search vector."""
-    queries = vector_queries(read_input(spark, data_dir, "zone_searches"))
-    return answers(nearest(queries, searchable(read_input(spark, data_dir, "zones")), k))
+    return answers(nearest(*_sides(spark, data_dir, dimensions), k))
 
 
-def radius_search(spark: SparkSession, data_dir: str, radius: float = RADIUS, k: int = NEIGHBOURS) -> DataFrame:
+def radius_search(
+    spark: SparkSession, data_dir: Data, radius: float = RADIUS, k: int = NEIGHBOURS, dimensions: int | None = None
+) -> DataFrame:
     """The nearest zones within a radius of every search vector, and how many lie within it in all."""
-    queries = vector_queries(read_input(spark, data_dir, "zone_searches"), radius)
-    items = searchable(read_input(spark, data_dir, "zones")).dropDuplicates(["item_id"])
-    return answers(nearest(queries, items, k, count_matches=True), "matches AS zones_in_radius")
+    queries, items = _sides(spark, data_dir, dimensions, radius=radius)
+    found = nearest(queries, without_copies(items, "item_id"), k, count_matches=True)
+    return answers(found, "matches AS zones_in_radius")
 
 
 def hybrid_search(
-    spark: SparkSession, data_dir: str, radius: float = BOROUGH_RADIUS, k: int = NEIGHBOURS
+    spark: SparkSession,
+    data_dir: Data,
+    radius: float = BOROUGH_RADIUS,
+    k: int = NEIGHBOURS,
+    dimensions: int | None = None,
 ) -> DataFrame:
     """The nearest zones of every search vector among those in its borough and within a radius."""
-    zones = read_input(spark, data_dir, "zones")
-    queries = vector_queries(read_input(spark, data_dir, "zone_searches"), radius, in_borough=True)
-    return _described(answers(nearest(queries, searchable(zones), k)), zones, "borough")
+    found = nearest(*_sides(spark, data_dir, dimensions, radius=radius, in_borough=True), k)
+    return _described(answers(found), read_input(spark, data_dir, "zones"), "borough")
 
 
 def similar_zone_report(
-    spark: SparkSession, data_dir: str, name: str = "QVX", borough: str = "Velmora", k: int = NEIGHBOURS
+    spark: SparkSession,
+    data_dir: Data,
+    name: str = EXAMPLE_NAME,
+    borough: str = EXAMPLE_BOROUGH,
+    k: int = NEIGHBOURS,
+    dimensions: int | None = None,
 ) -> DataFrame:
     """The zones most like the first one whose name contains ``name``: overall, in a radius, in a borough."""
-    zones = read_input(spark, data_dir, "zones")
-    example = searchable(zones.where(F.col("zone_name").contains(name))).orderBy("item_id").limit(1)
-    modes = (("nearest", None, None), ("radius", RADIUS, None), ("hybrid", BOROUGH_RADIUS, borough))
-    settings = F.array(*(F.struct(*map(F.lit, mode)) for mode in modes))
-    queries = example.select("vector", F.inline(settings).alias("query_id", "radius", "label"))
-    found = _described(answers(nearest(queries, searchable(zones), k)), zones, *TEXT_COLUMNS)
-    return found.selectExpr("search_id AS search_mode", "rank", "zone_id", *TEXT_COLUMNS, "distance")
+    zones, size = read_input(spark, data_dir, "zones"), vector_size(data_dir, dimensions)
+    found = nearest(three_ways(_first_named(zones, name, size), borough), searchable(zones, size), k)
+    described = _described(answers(found), zones, *TEXT_COLUMNS)
+    return described.selectExpr("search_id AS search_mode", "rank", "zone_id", *TEXT_COLUMNS, "distance")
+
+
+def fallback_zone_search(
+    spark: SparkSession,
+    data_dir: Data,
+    output_dir: str | None = None,
+    name: str = EXAMPLE_NAME,
+    borough: str = EXAMPLE_BOROUGH,
+    seed: int = 42,
+) -> DataFrame:
+    """Store fallback vectors as the zone table, and show where every zone stands in ``similar_zone_report``.
+
+    Without a zone of that name, distances and ranks are null.
+    """
+    store = warehouse_with_zones(spark, data_dir, output_dir).zones
+    store.draw_fallback_vectors(seed)
+    zones, size = store.read(), store.dimensions()
+    example = _first_named(zones, name, size)
+    found = answers(nearest(three_ways(example, borough), searchable(zones, size)))
+    modes = ("nearest", "radius", "hybrid")
+    ranks = found.groupBy("zone_id").pivot("search_id", modes).min("rank")
+
+    example_id, _, vector = example.first() or (None, None, None)
+    distance = cosine_distance("embedding", F.lit(vector).cast("array<float>"))
+    return zones.join(ranks, "zone_id", "left").select(
+        *("zone_id", "borough", "zone_type", "embedding"),
+        flag(F.col("zone_id") == example_id).alias("is_example"),
+        rounded(distance, DISTANCE_DECIMALS).alias("distance"),
+        *(F.col(mode).alias(f"{mode}_rank") for mode in modes),
+    )
 
 
-def search_by_example(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def search_by_example(
+    spark: SparkSession, data_dir: Data, k: int = NEIGHBOURS, dimensions: int | None = None
+) -> DataFrame:
     """For every search, the zones most like the first zone whose name contains its phrase."""
     searches = read_input(spark, data_dir, "zone_searches").select("search_id", "phrase")
-    zones = read_input(spark, data_dir, "zones").where(is_usable("embedding"))
-    first_matches = first_containing(searches, zones, "zone_name", "zone_id")
-    examples = materialize(lookup(searches, first_matches, ["phrase"], "inner"))
+    zones = read_input(spark, data_dir, "zones").where(is_usable("embedding", vector_size(data_dir, dimensions)))
+    examples = materialize(with_examples(searches, zones))
     queries = distinct_zones(zones.join(examples, "zone_id", "left_semi"))
     found = nearest(queries.selectExpr("zone_id AS query_id", "embedding AS vector"), zone_items(zones), k)
     answered = lookup(examples.withColumnRenamed("zone_id", "query_id"), found, ["query_id"], "inner")
@@ -73,33 +137,44 @@ def search_by_example(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -
 
 
 def text_search(
-    spark: SparkSession, data_dir: str, encoder: Encoder = WordHashEncoder(), k: int = NEIGHBOURS
+    spark: SparkSession, data_dir: Data, encoder: Encoder = WordHashEncoder(), k: int = NEIGHBOURS
 ) -> DataFrame:
-    """The zones whose description is closest to each typed phrase, both embedded by one encoder."""
+    """The zones whose description is closest to each typed phrase, both embedded by one encoder.
+
+    Stored zones that this encoder has embedded are searched as they are.
+    """
     phrases = read_input(spark, data_dir, "zone_searches").where(F.col("phrase").rlike("[A-Za-z0-9]"))
     queries = phrases.select(F.col("search_id").alias("query_id"), embed("phrase", encoder).alias("vector"))
-    items = zone_items(with_text_vectors(read_input(spark, data_dir, "zones"), encoder))
-    return answers(nearest(queries, items, k)).select("search_id", "rank", "zone_id", "distance")
-
-
-def similar_zone_trip_stats(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    """Demand and tipping for a described place, pooled from the paid pickups of its most similar zones."""
-    similar = materialize(knn_exact(spark, data_dir, k).selectExpr("search_id", "zone_id AS pickup_zone_id"))
-    paid = read_input(spark, data_dir, "trips").where(is_paid())
-    nearby = lookup(paid, similar.select("pickup_zone_id").distinct(), ["pickup_zone_id"], "left_semi")
-    per_zone = nearby.groupBy("pickup_zone_id").agg(*state_aggregates(), F.sum(is_generous()).alias("generous"))
-    per_search = lookup(similar, per_zone, ["pickup_zone_id"]).groupBy("search_id")
-    return per_search.agg(
-        F.count("*").cast("int").alias("neighbours"),
+    zones, store = read_input(spark, data_dir, "zones"), stored_zones(data_dir)
+    embedded = zones if store and store.is_embedded_by(encoder) else with_text_vectors(zones, encoder)
+    return answers(nearest(queries, zone_items(embedded), k)).select("search_id", "rank", "zone_id", "distance")
+
+
+def similar_zone_trip_stats(
+    spark: SparkSession, data_dir: Data, k: int = NEIGHBOURS, dimensions: int | None = None
+) -> DataFrame:
+    """Demand and tipping for a described place, pooled from the paid pickups of its most similar zones.
+
+    Every usable search gets a row, also while no zone has a vector yet.
+    """
+    queries, items = _sides(spark, data_dir, dimensions)
+    similar = materialize(nearest(queries, items, k).selectExpr("query_id", "item_id AS pickup_zone_id"))
+    paid, zone = read_input(spark, data_dir, "trips").where(is_paid()), ["pickup_zone_id"]
+    nearby = lookup(paid, similar.select(zone).distinct(), zone, "left_semi")
+    per_zone = nearby.groupBy(zone).agg(*state_aggregates(), F.sum(is_generous()).alias("generous"))
+    pooled = queries.select("query_id").join(lookup(similar, per_zone, zone, in_file_order=True), "query_id", "left")
+    return pooled.groupBy(F.col("query_id").alias("search_id")).agg(
+        F.count("pickup_zone_id").cast("int").alias("neighbours"),
         total("trip_n").alias("trips"),
         F.try_divide(F.sum("tip_sum"), F.sum("tip_n")).alias("avg_tip"),
         F.try_divide(F.sum("generous"), F.sum("trip_n")).alias("positive_share"),
     )
 
 
-def route_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_similarity(spark: SparkSession, data_dir: Data, dimensions: int | None = None) -> DataFrame:
     """Each route's paid trips, its share of generous tips, and the distance between its zones' vectors."""
     ends = ["pickup_zone_id", "dropoff_zone_id"]
     paid = read_input(spark, data_dir, "trips").where(is_paid()).dropna(subset=ends)
     routes = paid.groupBy(ends).agg(F.count("*").alias("trips"), F.avg(is_generous()).alias("positive_share"))
-    return with_pair_distance(routes, searchable(read_input(spark, data_dir, "zones")), *ends)
+    items = searchable(read_input(spark, data_dir, "zones"), vector_size(data_dir, dimensions))
+    return with_pair_distance(routes, items, *ends)

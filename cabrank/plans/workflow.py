@@ -2,6 +2,9 @@
 
 A stage records its result when it is complete, and a restart skips the stages that did. A stage
 that was cut short is simply run again: each of its writes either replaces or is taken only once.
+
+``warehouse_refresh`` is the recurring counterpart. It keeps features and predictions for all stored
+trips current, at a cost that follows the new trips.
 """
 
 from __future__ import annotations
@@ -11,17 +14,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabrank.functions.numbers import rounded
+from cabrank.functions.trips import is_paid, trip_key
 from cabrank.operators import metrics, predictions
 from cabrank.operators.boosting import BoostingOptions
 from cabrank.operators.embedding import Encoder, WordHashEncoder
-from cabrank.operators.zones import with_text_vectors
+from cabrank.operators.skew import lookup
 from cabrank.plans.features import FEATURE_PERIOD, build_feature_table
 from cabrank.plans.scoring import SCORING_PERIOD
 from cabrank.plans.training import TRAINING_PERIOD, held_out_report, train_and_register
-from cabrank.sources.files import Document
-from cabrank.sources.inputs import local_frame, read_input
-from cabrank.sources.models import TIP_CLASSIFIER
-from cabrank.sources.monthly import read_period
+from cabrank.sources.files import Document, materialize
+from cabrank.sources.inputs import Data, local_frame, read_input
+from cabrank.sources.models import TIP_CLASSIFIER, read_model
+from cabrank.sources.monthly import adjacent_days, days_of, month_of, months_of, on_days, read_period
+from cabrank.sources.schemas import FEATURES
 from cabrank.sources.tables import Batches
 from cabrank.sources.warehouse import HISTORY, Warehouse
 
@@ -30,6 +36,9 @@ log = logging.getLogger(__name__)
 # The stages in running order, each with the stages whose output it reads.
 STAGES = {"load": (), "features": ("load",), "embed": ("load",), "train": ("load",), "score": ("train",)}
 
+# The source under which a table records how far it has followed the trip table.
+_TRIP_TABLE = "trip_table"
+
 
 class Workflow:
     """Each stage is a method that returns its ``row_count`` and whatever else it has to report."""
@@ -37,7 +46,7 @@ class Workflow:
     def __init__(
         self,
         warehouse: Warehouse,
-        data_dir: str,
+        data_dir: Data,
         encoder: Encoder = WordHashEncoder(),
         options: BoostingOptions = BoostingOptions(),
     ):
@@ -82,7 +91,7 @@ class Workflow:
         return {"row_count": self.warehouse.features.read().count()}
 
     def embed(self) -> dict:
-        self.warehouse.zones.rewrite(lambda zones: with_text_vectors(zones, self.encoder))
+        self.warehouse.zones.embed(self.encoder)
         return {"row_count": self.warehouse.zones.read().count()}
 
     def train(self) -> dict:
@@ -108,7 +117,7 @@ class Workflow:
 
 
 def full_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, stage: str | None = None
 ) -> DataFrame:
     """Load, derive features, embed, train and score, resuming where an earlier run in ``output_dir`` stopped.
 
@@ -117,3 +126,61 @@ def full_run(
     results = Workflow(Warehouse(spark, output_dir), data_dir).run(stage)
     rows = [(name, result["row_count"], result.get("metric")) for name, result in results.items()]
     return local_frame(spark, rows, {"stage": "string", "row_count": "bigint", "metric": "double"})
+
+
+def refresh_features(warehouse: Warehouse) -> None:
+    """Bring the features up to date with the stored trips, rewriting only months in which a row changes.
+
+    A window is shorter than a day and a lag reaches one trip back. New trips can thus change their own days
+    and the next stored one, and each of those depends on the stored day before it.
+    """
+    features = warehouse.features
+    if not (news := features.news_from(warehouse.trips, _TRIP_TABLE)):
+        return
+    new_trips, batches = news
+    new_days = set(days_of(new_trips.where(is_paid(rounded("fare_amount", 2)))))
+    before, after = adjacent_days(features, new_days)
+    days = new_days | after
+    trips = warehouse.trips.read(set(map(month_of, days | before))).where(on_days(days | before))
+    fresh = materialize(features.layout.conform(build_feature_table(trips)).where(on_days(days)))
+    stored = features.read(set(map(month_of, days))).where(on_days(days))
+
+    months = set(map(month_of, new_days))
+    following = ~F.col("pickup_month").isin(months)
+    months.update(months_of(fresh.where(following).exceptAll(stored.where(following))))
+    changed = fresh.where(F.col("pickup_month").isin(months))
+    features.rewrite(lambda rows: rows.where(~on_days(days)).unionByName(changed), months, batches)
+
+
+def refresh_predictions(warehouse: Warehouse, model: str = TIP_CLASSIFIER) -> None:
+    """Score the trips stored since the last refresh with a registered model. Earlier predictions stay as they are."""
+    if news := warehouse.predictions.news_from(warehouse.trips, _TRIP_TABLE):
+        new_trips, batches = news
+        warehouse.predictions.append(predictions.predict(new_trips, warehouse.models.load(model)), batches)
+
+
+def warehouse_refresh(
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, model: str = TIP_CLASSIFIER
+) -> DataFrame:
+    """Load new and late trips into a warehouse, then update its features and predictions from the trip table.
+
+    The first run fills the warehouse from the history and registers the model. Returns the feature table,
+    with the number of predictions for each trip's key and the highest of them.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if model not in warehouse.models.names():
+        warehouse.models.save(model, read_model(spark, data_dir, model))
+
+    def refresh() -> None:
+        refresh_features(warehouse)
+        refresh_predictions(warehouse, model)
+
+    warehouse.insert_trips(read_input(spark, data_dir, "trips"), HISTORY)
+    refresh()
+    warehouse.load_feed(read_input(spark, data_dir, "trip_feed"))
+    refresh()
+
+    totals = F.count("*").alias("predictions"), F.max("tip_probability").alias("tip_probability")
+    scores = warehouse.predictions.read().groupBy("trip_id").agg(*totals)
+    keyed = warehouse.features.read().withColumn("trip_id", trip_key())
+    return lookup(keyed, scores, ["trip_id"], in_file_order=True).select(*FEATURES, *scores.columns)

@@ -12,22 +12,22 @@ from cabrank.functions.vectors import all_finite, is_usable, unit_vector, zero_v
 from cabrank.operators import zones
 from cabrank.operators.embedding import Encoder, WordHashEncoder, embed
 from cabrank.operators.skew import use_all_cores
-from cabrank.sources.inputs import read_input
+from cabrank.sources.inputs import Data, read_input
 from cabrank.sources.schemas import ZONE_RECORD
 from cabrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def warehouse_with_zones(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+def warehouse_with_zones(spark: SparkSession, data_dir: Data, output_dir: str | None) -> Warehouse:
     """A warehouse whose zone table starts as a copy of the input zones, unless it was written before."""
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.zones.table.is_written():
+    if not warehouse.zones.is_written():
         warehouse.zones.replace(read_input(spark, data_dir, "zones"))
     return warehouse
 
 
-def zone_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zone_load(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Fill the zone table from the directory's current entries, with zero vectors as placeholders."""
     table, directory = Warehouse(spark, output_dir).zones, read_input(spark, data_dir, "zone_feed")
     table.replace(zones.current_entries(directory).withColumn("embedding", zero_vector()))
@@ -38,55 +38,53 @@ def zone_load(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return stored.select(*ZONE_RECORD, F.size("embedding").alias("dims"), nonzero.alias("nonzero_values"))
 
 
-def zone_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zone_upsert(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Apply the directory to the zone table, resetting the vectors of zones whose text changed."""
     table = warehouse_with_zones(spark, data_dir, output_dir).zones
-    merged = zones.apply_directory(table.read(), read_input(spark, data_dir, "zone_feed"))
-    table.replace(merged)
+    outcomes = table.apply_directory(read_input(spark, data_dir, "zone_feed"))
     fields = [name for name in ZONE_RECORD if name != "zone_id"]
     stored = table.read().select(*ZONE_RECORD, flag(~is_usable("embedding")).alias("needs_embedding"))
-    outcomes = merged.select("zone_id", "outcome")
     return stored.join(outcomes, "zone_id").select("zone_id", "outcome", *fields, "needs_embedding")
 
 
 def zone_embed_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: Encoder = WordHashEncoder()
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, encoder: Encoder = WordHashEncoder()
 ) -> DataFrame:
     """Embed each zone's description and replace the zone table. A failure leaves the old table as it was."""
     table = warehouse_with_zones(spark, data_dir, output_dir).zones
-    table.rewrite(lambda stored: zones.with_text_vectors(stored, encoder))
+    table.embed(encoder)
     text, dims = zones.zone_text().alias("zone_text"), F.size("embedding").alias("dims")
     return table.read().select("zone_id", text, dims, "embedding")
 
 
-def zone_vector_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zone_vector_merge(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Give each zone its newest usable delivered vector, and quarantine the deliveries that do not fit."""
     table = warehouse_with_zones(spark, data_dir, output_dir).zones
     table.merge_vectors(read_input(spark, data_dir, "vector_feed"))
     return zones.vector_provenance(table.read())
 
 
-def vector_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The number of zones per borough whose vector is missing, broken, a placeholder, off length or fine."""
     status = zones.vector_status("embedding").alias("status")
     judged = read_input(spark, data_dir, "zones").select("zone_id", "borough", status).distinct()
     return judged.groupBy("borough", "status").agg(F.count("*").alias("zone_count"))
 
 
-def vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_normalize(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every finite zone vector scaled to unit length, one row per element. Zero vectors stay zero."""
     vectors = read_input(spark, data_dir, "zones").select("zone_id", "embedding")
     finite = zones.distinct_zones(vectors.where(all_finite("embedding")))
     return finite.select("zone_id", F.posexplode(unit_vector("embedding")).alias("pos", "value"))
 
 
-def embed_by_group(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def embed_by_group(spark: SparkSession, data_dir: Data, seed: int = 42) -> DataFrame:
     """Fallback vectors for when there is no encoder: random, clustered by borough, with airports apart."""
     embedded = zones.with_fallback_vectors(read_input(spark, data_dir, "zones"), seed)
     return embedded.select("zone_id", "vector_group", F.size("embedding").alias("dims"), "embedding")
 
 
-def embed_documents(spark: SparkSession, data_dir: str, encoder: Encoder = WordHashEncoder()) -> DataFrame:
+def embed_documents(spark: SparkSession, data_dir: Data, encoder: Encoder = WordHashEncoder()) -> DataFrame:
     """The vector of each document's whole text."""
     documents = use_all_cores(read_input(spark, data_dir, "documents"))
     embedded = documents.select("doc_id", embed("text", encoder).alias("embedding"))

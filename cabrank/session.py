@@ -26,8 +26,11 @@ HEAVY_KEY_ROWS = Setting("spark.cabrank.heavyKeyRows", 100_000)
 # A lookup table is broadcast if it is measured to take no more than this.
 BROADCAST_BYTES = Setting("spark.cabrank.broadcastBytes", 64 << 20)
 
-# The most scores that are worked out in advance and sent to every task: 8 MB.
-SCORE_TABLE_SIZE = Setting("spark.cabrank.scoreTableSize", 1_000_000)
+# The most scores that are worked out in advance and sent to every task: 16 MB.
+SCORE_TABLE_SIZE = Setting("spark.cabrank.scoreTableSize", 2_000_000)
+
+# Models travel to every task, so more trees than this are refused rather than collected.
+MODEL_TREE_LIMIT = Setting("spark.cabrank.modelTrees", 100_000)
 
 # The most query vectors that are broadcast, and the size of each side of a search tile beyond that.
 VECTOR_BLOCK_ROWS = Setting("spark.cabrank.vectorBlockRows", 10_000)

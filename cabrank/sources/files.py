@@ -6,10 +6,13 @@ import json
 import re
 import tempfile
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabrank.session import SHUFFLE_PARTITIONS
+
 # A row group is the least that a task reads or a filter skips. Parquet's 128 MB is coarse for both.
 PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20)}
 
@@ -44,8 +47,12 @@ class Folder:
         return self._files.isFile(self._child(name))
 
     def create(self) -> str:
-        """Make sure that the folder exists, and return its full location, with the scheme."""
+        """Make sure that the folder exists, and return its ``location``."""
         self._files.mkdirs(self._child(""))
+        return self.location()
+
+    def location(self) -> str:
+        """The full path, with its scheme."""
         return self._files.makeQualified(self._child("")).toString()
 
     def names(self) -> list[str]:
@@ -127,3 +134,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def files_state(rows: DataFrame) -> str:
+    """A digest of the names, sizes and write times of the files that a frame reads."""
+    files = rows.sparkSession.read.format("binaryFile").load([unquote(path) for path in rows.inputFiles()])
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
+def bucketed_once(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """The rows as stored at ``path`` in sorted buckets, so that joins on ``key`` need not shuffle them.
+
+    They are computed only if no earlier call has stored them there. Spark knows of buckets only through
+    its catalog, so the files are entered there for a moment; dropping such an entry leaves them alone.
+    """
+    spark, name = rows.sparkSession, f"cabrank_{uuid4().hex}"
+    record = Document(spark, path)
+    if not record.version():
+        buckets, folder = SHUFFLE_PARTITIONS.of(spark), f"{Folder(spark, path).create()}/{name}"
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=folder)
+        record.write({"buckets": buckets, "folder": name})
+    else:
+        stored = record.read()
+        location = f"{Folder(spark, path).create()}/{stored['folder']}".replace("'", r"\'")
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {stored['buckets']} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet {layout} LOCATION '{location}'")
+    bucketed = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed

@@ -35,9 +35,8 @@ class HourlyStore:
 
     def follow(self, trips: Table) -> None:
         """Count what was appended to a trip table since the last call, reading only those rows."""
-        counted, current = max(self.table.loaded("trip_table"), default=0), trips.version()
-        if (new_trips := trips.appended(counted, current)) is not None:
-            self.add(new_trips, Batches("trip_table", [current]))
+        if news := self.table.news_from(trips, "trip_table"):
+            self.add(*news)
 
     def compact(self) -> None:
         """Merge the states into one per hour of the week. Later inserts append as before."""

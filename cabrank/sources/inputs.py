@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,21 @@ from pyspark.sql.types import StructType
 from cabrank.sources.schemas import INPUTS, Columns, ddl
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+@runtime_checkable
+class Inputs(Protocol):
+    """Input tables that are not simply files, such as those of ``Warehouse.over``."""
+
+    def read(self, name: str) -> DataFrame: ...
+
+
+# What every job takes as its ``data_dir``.
+Data = str | Inputs
+
+
+def read_input(spark: SparkSession, data_dir: Data, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, matching its declared columns by name."""
+    if isinstance(data_dir, Inputs):
+        return data_dir.read(name)
     return spark.read.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 

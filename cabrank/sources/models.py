@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.trips import TRIP_FEATURES
 from cabrank.operators.ensemble import Ensemble, Tree
+from cabrank.session import MODEL_TREE_LIMIT
 from cabrank.sources.files import Document, Folder
-from cabrank.sources.inputs import read_input
+from cabrank.sources.inputs import Data, read_input
 from cabrank.sources.schemas import MODEL_TREES
 
 TIP_CLASSIFIER = "tip_classifier"
 
-# Models travel to every task, so a tree table beyond this size is refused rather than collected.
-MAX_TREES = 100_000
-
 
 class UnknownModelError(LookupError):
     """No model has the requested name."""
@@ -27,27 +25,29 @@ class UnknownModelError(LookupError):
 
 def models_from_trees(trees: DataFrame, features: Sequence[str] = TRIP_FEATURES) -> dict[str, Ensemble]:
     """Every model of a table that has one row per tree."""
-    rows = trees.select(*MODEL_TREES).orderBy("model_name", "tree_no").take(MAX_TREES + 1)
-    if len(rows) > MAX_TREES:
-        raise ValueError(f"more than {MAX_TREES} trees; select the wanted models first")
+    most = MODEL_TREE_LIMIT.of(trees.sparkSession)
+    rows = trees.select(*MODEL_TREES).orderBy("model_name", "tree_no").take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"more than {most} trees; name the wanted models or raise {MODEL_TREE_LIMIT.key}")
     return {
         name: Ensemble(tuple(features), tuple(Tree(*map(tuple, row[2:])) for row in own))
         for name, own in groupby(rows, key=lambda row: row.model_name)
     }
 
 
-def read_models(spark: SparkSession, data_dir: str) -> dict[str, Ensemble]:
-    """All models of the ``model_trees`` input."""
-    return models_from_trees(read_input(spark, data_dir, "model_trees"))
+def read_models(spark: SparkSession, data_dir: Data, *names: str) -> dict[str, Ensemble]:
+    """The named models of the ``model_trees`` input, or all of them."""
+    trees = read_input(spark, data_dir, "model_trees")
+    return models_from_trees(trees.where(F.col("model_name").isin(*names)) if names else trees)
 
 
 def read_model(
-    spark: SparkSession, data_dir: str, name: str = TIP_CLASSIFIER, models_dir: str | None = None
+    spark: SparkSession, data_dir: Data, name: str = TIP_CLASSIFIER, models_dir: str | None = None
 ) -> Ensemble:
     """One model: from the registry in ``models_dir`` if that is given, else from the ``model_trees`` input."""
     if models_dir:
         return ModelRegistry(spark, models_dir).load(name)
-    models = models_from_trees(read_input(spark, data_dir, "model_trees").where(F.col("model_name") == name))
+    models = read_models(spark, data_dir, name)
     if name not in models:
         raise UnknownModelError(f"{data_dir} has no model named {name!r}")
     return models[name]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.functions.times import Period, year_month
@@ -21,7 +25,7 @@ def by_month(columns: Columns, *then_by: str, **defaults: str) -> Layout:
     """
     derived = {"pickup_date": f"to_date({PICKUP})", "pickup_month": f"year({PICKUP}) * 100 + month({PICKUP})"}
     columns = {**columns, "pickup_date": "date", "pickup_month": "int"}
-    return Layout(columns, (PICKUP, *then_by), "pickup_month", derived | defaults)
+    return Layout(columns, (PICKUP, *then_by), "pickup_month", derived | defaults, ordered=True)
 
 
 def months_of(rows: DataFrame) -> list[int]:
@@ -34,7 +38,32 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select(F.to_date(PICKUP)).distinct().collect())
 
 
-def read_period(table: Table, period: Period) -> DataFrame:
-    """The rows of a ``by_month`` table in a period, read only from the months and days it touches."""
-    implied = period.overlaps_month("pickup_month") & period.overlaps_day("pickup_date")
-    return table.read().where(implied & period.contains(PICKUP))
+def read_period(table: Table, *periods: Period) -> DataFrame:
+    """The rows of a ``by_month`` table in any of the periods, read only from the months and days they touch."""
+    inside = (
+        period.overlaps_month("pickup_month") & period.overlaps_day("pickup_date") & period.contains(PICKUP)
+        for period in periods
+    )
+    return table.read().where(reduce(or_, inside))
+
+
+def month_of(day: date) -> int:
+    return day.year * 100 + day.month
+
+
+def on_days(days: Iterable[date]) -> Column:
+    """The condition that a row of a ``by_month`` table lies on one of the days."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"pickup_date IN ({listed or 'NULL'})")
+
+
+def adjacent_days(table: Table, days: Collection[date]) -> tuple[set[date], set[date]]:
+    """Of the days on which a ``by_month`` table has rows, the last before each of ``days`` and the first after it."""
+    months = set(map(month_of, days))
+    return _adjacent(days, days_of(table.read(months.union(*_adjacent(months, table.partitions())))))
+
+
+def _adjacent(wanted: Collection, present: list) -> tuple[set, set]:
+    before = (bisect_left(present, value) - 1 for value in wanted)
+    after = (bisect_right(present, value) for value in wanted)
+    return {present[at] for at in before if at >= 0}, {present[at] for at in after if at < len(present)}

@@ -5,36 +5,56 @@ Spark's own save modes are neither: a failed ``overwrite`` loses the old rows, a
 a small JSON document lists the folders that count and the batches they came from::
 
     trips/_versions/0000000002.json
-    trips/write=w3f9c.../pickup_month=201501/part-....parquet
+    trips/_data/write=w3f9c.../pickup_month=201501/part-....parquet
 
-Nothing is ever deleted, so a DataFrame keeps reading the contents it was created on.
+Nothing is ever deleted, so a DataFrame keeps reading the contents it was created on. Partition
+discovery does not enter ``_data``: a plain read of the folder fails instead of counting replaced rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import math
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabrank.operators.skew import scatter
 from cabrank.sources.files import PARQUET_OPTIONS, ConcurrentWriteError, Document, Folder
 from cabrank.sources.inputs import local_frame
 from cabrank.sources.schemas import Columns, ddl
 
+ROWS_PER_COMPACT_FILE = 4_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns and the arrangement of its files.
 
     ``partition_by`` names an integer column that is never null. ``defaults`` holds the SQL that
-    fills a column when a write leaves it out; every other column is required.
+    fills a column when a write leaves it out; every other column is required. Every file is sorted.
+    If ``ordered``, so are the files of one write among each other, at the price of a sampling pass.
     """
 
     columns: Columns
     sort_by: tuple[str, ...]
     partition_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
+    ordered: bool = False
+
+    @property
+    def partition(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    def deal(self, rows: DataFrame, *files: int) -> DataFrame:
+        """Share rows evenly among the tasks that write them, or among so many ``files``, however skewed they are."""
+        if not self.ordered:
+            return rows.repartition(*files) if files else rows.hint("rebalance", *self.partition)
+        tied = rows.withColumn("_tie", scatter())
+        return tied.repartitionByRange(*files, *self.partition, *self.sort_by, "_tie").drop("_tie")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns by name and cast them to its types."""
@@ -65,6 +85,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self._data = f"{path}/_data"
         self._contents = Document(spark, f"{path}/_versions")
 
     def create(self) -> None:
@@ -83,6 +104,10 @@ class Table:
         """A number that rises with every write."""
         return self._contents.version()
 
+    def properties(self) -> dict:
+        """What ``rewrite`` was last told about the contents."""
+        return self._contents.read().get("properties", {})
+
     def is_written(self) -> bool:
         """Whether the table has any data folder."""
         return bool(self._folders())
@@ -99,10 +124,16 @@ class Table:
 
     def loaded(self, source: str) -> set[int]:
         """The numbers of the batches of ``source`` that are completely stored."""
-        return set(self._contents.read().get("batches", {}).get(source, ()))
+        return {number for first, last in self._runs(source) for number in range(first, last + 1)}
 
     def holds(self, batches: Batches | None) -> bool:
-        return batches is not None and self.loaded(batches.source).issuperset(batches.numbers)
+        return batches is not None and len(_among(batches.numbers, self._runs(batches.source))) == len(batches.numbers)
+
+    def news_from(self, other: Table, source: str) -> tuple[DataFrame, Batches] | None:
+        """What was appended to ``other`` since this table last stored such news, and the batch to store it as."""
+        seen, current = max((last for _, last in self._runs(source)), default=0), other.version()
+        rows = other.appended(seen, current)
+        return None if rows is None else (rows, Batches(source, range(seen + 1, current + 1)))
 
     def append(self, rows: DataFrame, batches: Batches | None = None) -> DataFrame:
         """Add rows, unless their batches are stored already. Returns the added rows as stored."""
@@ -123,25 +154,48 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         partitions: Collection[int] | None = None,
         batches: Batches | None = None,
+        properties: Mapping[str, object] | None = None,
+        dealt: bool = False,
     ) -> None:
-        """Replace all rows, or those of the given partitions, by ``change`` of them."""
+        """Replace all rows, or those of the given partitions, by ``change`` of them.
+
+        ``properties`` take effect together with the rows. ``dealt`` says that ``change`` has already shared
+        the rows among tasks as the layout would.
+        """
         if self.holds(batches):
             return
         version = self.version()
         current = self._folders(version)
         replaced = _within(current, partitions)
-        written = self._write(change(self._read(replaced)))
+        written = self._write(change(self._read(replaced)), dealt)
         if _within(written, partitions) != written:
             raise ValueError(f"new rows lie outside the partitions {sorted(partitions)} being replaced")
-        self._publish(version, sorted(set(current) - set(replaced)) + written, batches)
+        self._publish(version, sorted(set(current) - set(replaced)) + written, batches, properties=properties)
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Replace all rows, or those of the given partitions, by ``rows``."""
         self.rewrite(lambda _: rows, partitions)
 
-    def compact(self, partitions: Collection[int] | None = None) -> None:
-        """Gather the many small files that frequent appends leave behind."""
-        self.rewrite(lambda rows: rows, partitions)
+    def compact(self, rows_per_file: int = ROWS_PER_COMPACT_FILE) -> None:
+        """Gather the small, overlapping files that appends leave behind.
+
+        Only the partitions that stem from several writes, or that have too many files, are rewritten.
+        """
+        if not self.layout.partition_by:
+            self.rewrite(lambda rows: rows)
+            return
+        writes = Counter(map(_partition_of, self._folders()))
+        files = Counter(_partition_of(file.rpartition("/")[0]) for file in self.read().inputFiles())
+        sizes = self.read().groupBy(self.layout.partition_by).count().collect()
+        needed = {value: math.ceil(rows / rows_per_file) for value, rows in sizes}
+        untidy = [value for value in sorted(needed) if writes[value] > 1 or files[value] > needed[value]]
+
+        def regrouped(rows: DataFrame) -> DataFrame:
+            parts = (self.layout.deal(rows.where(rows[self.layout.partition_by] == n), needed[n]) for n in untidy)
+            return reduce(DataFrame.union, parts)
+
+        if untidy:
+            self.rewrite(regrouped, untidy, dealt=True)
 
     def clear(self, version: int) -> None:
         """Drop all rows, provided that ``version`` is still current. Stored batches stay on record."""
@@ -150,8 +204,10 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, for a retention job to act on."""
         live = {folder.split("/")[0] for folder in self._folders()}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in live]
+        return [f"{self._data}/{name}" for name in Folder(self.spark, self._data).names() if name not in live]
+
+    def _runs(self, source: str) -> list[list[int]]:
+        return self._contents.read().get("batches", {}).get(source, [])
 
     def _folders(self, version: int | None = None) -> list[str]:
         return self._contents.read(version).get("folders", [])
@@ -159,38 +215,56 @@ class Table:
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], self.layout.columns)
-        reader = self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("write")
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid4().hex}"
-        partition = [self.layout.partition_by] if self.layout.partition_by else []
-        # Rebalancing splits a large partition over many tasks and gathers small ones, so file sizes
-        # stay even however the rows are skewed. Range partitioning would compute them twice.
-        arranged = self.layout.conform(rows).hint("rebalance", *partition)
-        arranged = arranged.sortWithinPartitions(*partition, *self.layout.sort_by)
-        arranged.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{name}", partitionBy=partition)
+        reader = self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).drop("write")
+
+    def _write(self, rows: DataFrame, dealt: bool = False) -> list[str]:
+        name, partition = f"write=w{uuid4().hex}", self.layout.partition
+        rows = self.layout.conform(rows)
+        arranged = (rows if dealt else self.layout.deal(rows)).sortWithinPartitions(*partition, *self.layout.sort_by)
+        arranged.write.options(**PARQUET_OPTIONS).parquet(f"{self._data}/{name}", partitionBy=partition)
         if not partition:
             return [name]
-        children = Folder(self.spark, f"{self.path}/{name}").names()
+        children = Folder(self.spark, f"{self._data}/{name}").names()
         folders = [f"{name}/{child}" for child in children if "=" in child]
         if any(folder.endswith("__HIVE_DEFAULT_PARTITION__") for folder in folders):
             raise ValueError(f"{self.layout.partition_by} is null in some rows")
         return folders
 
     def _publish(
-        self, version: int, folders: list[str], batches: Batches | None = None, appended: Sequence[str] = ()
+        self,
+        version: int,
+        folders: list[str],
+        batches: Batches | None = None,
+        appended: Sequence[str] = (),
+        properties: Mapping[str, object] | None = None,
     ) -> None:
-        loaded = self._contents.read(version).get("batches", {})
+        contents = {"batches": {}, "properties": {}} | self._contents.read(version)
         if batches is not None:
-            earlier = set(loaded.get(batches.source, ()))
-            if repeated := earlier.intersection(batches.numbers):
-                raise ConcurrentWriteError(f"{self.path} already holds {batches.source} {sorted(repeated)}")
-            loaded[batches.source] = sorted(earlier.union(batches.numbers))
-        contents = {"columns": dict(self.layout.columns), "folders": folders, "appended": appended, "batches": loaded}
+            earlier = contents["batches"].get(batches.source, [])
+            if repeated := _among(batches.numbers, earlier):
+                raise ConcurrentWriteError(f"{self.path} already holds {batches.source} {repeated}")
+            contents["batches"][batches.source] = _joined([*earlier, *([n, n] for n in batches.numbers)])
+        contents["properties"] |= properties or {}
+        contents |= {"columns": dict(self.layout.columns), "folders": folders, "appended": appended}
         self._contents.write(contents, after=version)
 
 
+def _joined(runs: Iterable[list[int]]) -> list[list[int]]:
+    """Batch numbers are kept as runs from a first to a last, so that a long stream takes a single entry."""
+    joined = []
+    for first, last in sorted(runs):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined
+
+
+def _among(numbers: Iterable[int], runs: list[list[int]]) -> list[int]:
+    return [number for number in numbers if any(first <= number <= last for first, last in runs)]
+
+
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabrank.functions.vectors import DIMENSIONS
 from cabrank.operators.cleaning import rejected_trips, valid_trips
-from cabrank.operators.skew import is_small
+from cabrank.operators.skew import possibly_among
 from cabrank.sources import schemas
 from cabrank.sources.files import scratch_folder
 from cabrank.sources.hourly_store import HourlyStore
+from cabrank.sources.inputs import Data, read_input
 from cabrank.sources.models import ModelRegistry
-from cabrank.sources.monthly import by_month, months_of
+from cabrank.sources.monthly import by_month, days_of, month_of, on_days
 from cabrank.sources.tables import Batches, Layout, Table
 from cabrank.sources.zone_store import ZoneStore
 
@@ -77,11 +80,42 @@ class Warehouse:
     def merge_trips(self, trips: DataFrame) -> DataFrame:
         """Add each distinct trip that no stored row equals, null equal to null. Returns those added."""
         columns = list(schemas.TRIPS)
-        stored = self.trips.read(months_of(trips)).select(columns)
-        if is_small(trips):
-            # Only stored rows that hash like an offered one can matter, and the rest need no shuffle.
-            hashes = F.broadcast(trips.select(F.xxhash64(*columns).alias("_hash")).distinct())
-            stored = stored.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+        days = days_of(trips)
+        stored = self.trips.read(set(map(month_of, days))).where(on_days(days))
+        # Only stored rows that hash like an offered one can matter, and the rest need no shuffle.
+        stored = possibly_among(stored, trips, columns, "_offered").where("_offered").select(columns)
         both = stored.withColumn("_stored", F.lit(True)).union(trips.select(*columns, F.lit(False)))
         new = both.groupBy(columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored")
         return self.insert_trips(new)
+
+    def over(self, data_dir: Data) -> StoredInputs:
+        """Inputs for any batch job: what this warehouse stores, and the files in ``data_dir`` for everything else."""
+        return StoredInputs(self, data_dir)
+
+
+@dataclass(frozen=True)
+class StoredInputs:
+    """``trips``, ``zones`` and ``prediction_log`` come from the warehouse, once it has rows of them."""
+
+    warehouse: Warehouse
+    data_dir: Data
+
+    def read(self, name: str) -> DataFrame:
+        stored = self.warehouse
+        table = {"trips": stored.trips, "prediction_log": stored.predictions, "zones": stored.zones}.get(name)
+        if table and table.is_written():
+            return table.read().select(*schemas.INPUTS[name])
+        return read_input(stored.spark, self.data_dir, name)
+
+
+def stored_zones(data_dir: Data) -> ZoneStore | None:
+    """The zone store behind a job's inputs, if its zones come from one."""
+    if isinstance(data_dir, StoredInputs) and data_dir.warehouse.zones.is_written():
+        return data_dir.warehouse.zones
+    return None
+
+
+def vector_size(data_dir: Data, given: int | None = None) -> int:
+    """The size of a usable zone vector: the caller's, else the stored table's, else the usual one."""
+    zones = stored_zones(data_dir)
+    return given or (zones.dimensions() if zones else DIMENSIONS)

@@ -7,8 +7,6 @@ seconds however many trips it has, so a repair never reads or rewrites the trips
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +19,13 @@ from cabrank.operators.hourly import MEAN_DECIMALS, STATE, state_aggregates
 from cabrank.operators.timeline import SECOND, Timeline, field_or
 from cabrank.operators.windows import Lag, join_with_lag
 from cabrank.sources.files import materialize, scratch_folder
-from cabrank.sources.monthly import by_month, days_of, months_of
+from cabrank.sources.monthly import adjacent_days, by_month, days_of, month_of, months_of, on_days
 from cabrank.sources.tables import Batches, Table
 
 WINDOW_SECONDS = 3 * HOUR
 
 _OWN = {PICKUP: "timestamp_ntz", **STATE, "last_distance": "float"}
-_STORED = {**_OWN, "window_trips": "bigint", "rolling_avg_tip_3h": "double", "distance_before": "float"}
+_MEANS = {**_OWN, "window_trips": "bigint", "rolling_avg_tip_3h": "double"}
 
 
 def _per_second(trips: DataFrame) -> DataFrame:
@@ -48,17 +46,16 @@ def _with_features(seconds: DataFrame) -> DataFrame:
     return timeline.cells.withColumns(features)
 
 
-def _with_neighbours(wanted: Iterable, present: list) -> set:
-    """From a sorted list, the wanted values and the nearest value on either side of each."""
-    spans = (present[max(bisect_left(present, value) - 1, 0) : bisect_right(present, value) + 1] for value in wanted)
-    return set().union(*spans)
-
-
 class WindowStore:
-    """The store at a path, or a new one in scratch space."""
+    """The store at a path, or a new one in scratch space.
+
+    Without ``lags`` it holds no previous distance, so a trip changes nothing beyond its three hours.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self.table = Table(spark, path or scratch_folder(spark, "second-windows"), by_month(_STORED))
+    def __init__(self, spark: SparkSession, path: str | None = None, lags: bool = True):
+        self._lags = lags
+        self._columns = _MEANS | ({"distance_before": "float"} if lags else {})
+        self.table = Table(spark, path or scratch_folder(spark, "second-windows"), by_month(self._columns))
 
     def rebuild(self, trips: DataFrame) -> None:
         """Replace the store by the features of ``trips``."""
@@ -79,11 +76,12 @@ class WindowStore:
             .agg(*sums(*STATE, "added_n"), F.max("last_distance").alias("last_distance"))
         )
         is_new = flag(F.col("added_n") == F.col("trip_n")).alias("is_new")
-        affected = _with_features(merged).where((F.col("added_trips") > 0) | F.col("follows_added"))
-        repaired = materialize(affected.select(*_STORED, "added_trips", is_new))
+        affected = _with_features(merged).where((F.col("added_trips") > 0) | (F.col("follows_added") & self._lags))
+        repaired = materialize(affected.select(*self._columns, "added_trips", is_new))
 
         def upsert(rows: DataFrame) -> DataFrame:
-            return rows.join(repaired, PICKUP, "left_anti").select(*_STORED).union(repaired.select(*_STORED))
+            untouched = rows.join(repaired, PICKUP, "left_anti")
+            return untouched.select(*self._columns).union(repaired.select(*self._columns))
 
         self.table.rewrite(upsert, months_of(repaired), batches)
         return repaired
@@ -94,10 +92,8 @@ class WindowStore:
         A window is shorter than a day and a lag reaches one row back, so it is enough to add the
         nearest stored day on either side.
         """
-        months = {day.year * 100 + day.month for day in days}
-        nearby = self.table.read(_with_neighbours(months, self.table.partitions()))
-        listed = ", ".join(f"DATE '{day}'" for day in sorted(_with_neighbours(days, days_of(nearby))))
-        return nearby.where(f"pickup_date IN ({listed or 'NULL'})")
+        nearby = set(days).union(*adjacent_days(self.table, days))
+        return self.table.read(set(map(month_of, nearby))).where(on_days(nearby))
 
     def features_of(self, trips: DataFrame) -> DataFrame:
         """Add ``rolling_avg_tip_3h`` and ``prev_trip_distance`` to the trips that the store counted."""

@@ -1,19 +1,28 @@
-"""The stored zone table, with vector upserts whose cost follows the batch and not the table.
+"""The stored zone table, with the approximate index that follows it.
 
 Deliveries name zones at random, so writing each small batch into the table would rewrite all of it
 every time. They are appended to a side table instead, which reads apply on the fly, and are folded
 into the main table once they have grown to a fair share of it.
+
+Vectors belong to a *space*. Directory changes and deliveries stay within it and update its index, if
+one was built. Replacing all vectors opens a new space, whose index is built when it is first asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import is_dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabrank.functions.vectors import DIMENSIONS
+from cabrank.operators import zones
+from cabrank.operators.embedding import Encoder
 from cabrank.operators.skew import estimated_bytes
-from cabrank.operators.zones import apply_deliveries, newest_deliveries, rejected_deliveries
-from cabrank.sources.schemas import VECTOR_FEED, ZONES
+from cabrank.operators.vector_index import VectorIndex
+from cabrank.operators.zone_search import zone_items
+from cabrank.sources.schemas import VECTOR_FEED, ZONE_RECORD, ZONES
 from cabrank.sources.tables import Batches, Layout, Table
 
 # Pending deliveries are folded in when their files reach this share of the table's.
@@ -24,11 +33,16 @@ _ZONES = Layout(
     {**ZONES, "delivery_id": "bigint", "encoded_at": "timestamp_ntz"},
     ("zone_id",),
     defaults={"delivery_id": "NULL", "encoded_at": "NULL"},
+    ordered=True,
 )
 
 
 class ZoneStore:
+    """If a write fails, the zones stay as they were."""
+
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
         self.table = Table(spark, f"{path}/current", _ZONES)
         self.pending = Table(spark, f"{path}/pending", Layout(VECTOR_FEED, ("zone_id",)))
         self.rejected = Table(spark, f"{path}/rejected", Layout({**VECTOR_FEED, "reason": "string"}, ("delivery_id",)))
@@ -39,31 +53,94 @@ class ZoneStore:
             return self.table.read()
         # Pending rows are listed first: if a fold comes in between, applying them again changes nothing.
         deliveries = self.pending.read()
-        return apply_deliveries(self.table.read(), deliveries)
+        return zones.apply_deliveries(self.table.read(), deliveries)
+
+    def is_written(self) -> bool:
+        return self.table.is_written()
+
+    def dimensions(self) -> int:
+        """The size of the stored vectors."""
+        return self.table.properties().get("dimensions", DIMENSIONS)
+
+    def is_embedded_by(self, encoder: Encoder) -> bool:
+        """Whether every vector is still the one that ``embed`` got from this encoder."""
+        return self.table.properties().get("encoder") == _name_of(encoder) and not self.pending.is_written()
+
+    def index(self) -> VectorIndex:
+        """The index of the zones as they are now. One that is absent or behind is built or updated first."""
+        state = f"{self.table.version()}+{self.pending.version()}"
+        return VectorIndex.of(zone_items(self.read()), state, self._index_path(), self.dimensions())
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the zones by ``change`` of them. If that fails, they stay as they were."""
+    def replace(self, rows: DataFrame, dimensions: int = DIMENSIONS) -> None:
+        """Store these zones and their vectors instead of the present ones."""
         self.fold()
-        self.table.rewrite(change)
+        self.table.rewrite(lambda _: rows, properties=_new_space(dimensions))
 
-    def replace(self, zones: DataFrame) -> None:
-        self.rewrite(lambda _: zones)
+    def embed(self, encoder: Encoder) -> None:
+        """Give every zone the vector of its description."""
+        self._renew(lambda rows: zones.with_text_vectors(rows, encoder), _new_space(DIMENSIONS, _name_of(encoder)))
+
+    def draw_fallback_vectors(self, seed: int) -> None:
+        """Give every zone a random vector near the others of its borough."""
+        self._renew(lambda rows: zones.with_fallback_vectors(rows, seed), _new_space(zones.FALLBACK_DIMENSIONS))
+
+    def apply_directory(self, directory: DataFrame) -> DataFrame:
+        """Merge directory entries in, resetting vectors whose text changed. Returns each zone's ``outcome``."""
+        self.fold()
+        merged = zones.apply_directory(self.table.read(), directory)
+        self._amend(lambda _: merged)
+        self._update_index()
+        return merged.select("zone_id", "outcome")
 
     def merge_vectors(self, deliveries: DataFrame) -> None:
         """Quarantine the deliveries that do not fit, then rewrite the table with the others."""
-        rejected = rejected_deliveries(self.table.read(), deliveries)
+        rejected = zones.rejected_deliveries(self.table.read(), deliveries)
         self.rejected.append(rejected.join(self.rejected.read(), "delivery_id", "left_anti"))
-        self.rewrite(lambda zones: apply_deliveries(zones, deliveries))
+        self.fold()
+        self._amend(lambda rows: zones.apply_deliveries(rows, deliveries))
+        self._update_index()
 
     def upsert_vectors(self, deliveries: DataFrame, batches: Batches) -> None:
         """Give each zone its newest usable delivery, in whatever order deliveries arrive."""
-        self.pending.append(newest_deliveries(deliveries), batches)
+        self.pending.append(zones.newest_deliveries(deliveries), batches)
         if estimated_bytes(self.pending.read()) > _FOLD_AT * estimated_bytes(self.table.read()):
             self.fold()
+        self._update_index()
 
     def fold(self) -> None:
         """Move the pending deliveries into the main table."""
         version = self.pending.version()
         if self.pending.is_written():
-            self.table.rewrite(lambda zones: apply_deliveries(zones, self.pending.read()))
+            self._amend(lambda rows: zones.apply_deliveries(rows, self.pending.read()))
             self.pending.clear(version)
+
+    def _renew(self, with_vectors: Callable[[DataFrame], DataFrame], space: dict) -> None:
+        """The records are put in order first, so that each vector is made once and is never shuffled."""
+
+        def renewed(rows: DataFrame) -> DataFrame:
+            return with_vectors(zones.distinct_zones(rows.select(*ZONE_RECORD)).repartitionByRange("zone_id"))
+
+        self.fold()
+        self.table.rewrite(renewed, properties=space, dealt=True)
+
+    def _amend(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        self.table.rewrite(change, properties={"encoder": None})
+
+    def _index_path(self) -> str:
+        return f"{self.path}/index-{self.table.properties().get('space', 'first')}"
+
+    def _update_index(self) -> None:
+        if VectorIndex.exists(self.spark, self._index_path()):
+            self.index()
+
+
+def _new_space(dimensions: int, encoder: str | None = None) -> dict:
+    return {"space": uuid4().hex, "dimensions": dimensions, "encoder": encoder}
+
+
+def _name_of(encoder: Encoder) -> str:
+    """A dataclass is known again by its fields and a top-level function by its name; anything else never is."""
+    if is_dataclass(encoder):
+        return repr(encoder)
+    name = getattr(encoder, "__qualname__", "<unnamed>")
+    return uuid4().hex if "<" in name else f"{encoder.__module__}.{name}"

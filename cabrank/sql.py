@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame
+
+from cabrank.functions.trips import PICKUP
 from cabrank.operators.ensemble import register_sql_function
 from cabrank.operators.hourly import final_values
 from cabrank.operators.predictions import outcomes
+from cabrank.sources.files import Folder
+from cabrank.sources.monthly import read_period
+from cabrank.sources.scans import scanned_periods
+from cabrank.sources.tables import Table
 from cabrank.sources.warehouse import Warehouse
 
 _FUNCTIONS = (
@@ -24,16 +34,44 @@ def register(warehouse: Warehouse) -> None:
     Functions: ``model_log_odds(name, feature, ...)`` for the registered models, ``dot_product(a, b)``
     and ``cosine_distance(a, b)``, which is null for a zero vector or for unequal sizes.
     """
-    views = {
-        "trips": warehouse.trips.read(),
-        "outcomes": outcomes(warehouse.trips.read()),
-        "hourly_features": final_values(warehouse.hourly.states()),
-        "features": warehouse.features.read(),
-        "zones": warehouse.zones.read(),
-        "predictions": warehouse.predictions.read(),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    _create_monthly_views(warehouse, Table.read)
+    final_values(warehouse.hourly.states()).createOrReplaceTempView("hourly_features")
+    warehouse.zones.read().createOrReplaceTempView("zones")
     register_sql_function(warehouse.spark, warehouse.models.load_all())
     for definition in _FUNCTIONS:
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+
+
+def query(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run a statement on the views of ``register``, reading only the months and days that it asks for.
+
+    Spark prunes folders by ``pickup_month`` but cannot derive that from a filter on ``pickup_datetime``.
+    So the statement is first only optimised, to learn which times each scan keeps, and then runs on
+    views of just those. A command, such as ``CREATE VIEW``, runs on the whole views.
+    """
+    spark = warehouse.spark
+    register(warehouse)
+    try:
+        # As a subquery, a command is refused rather than run.
+        scans = list(scanned_periods(spark.sql(f"SELECT * FROM ({statement.rstrip().rstrip(';')}\n)"), PICKUP))
+    except ParseException:
+        return spark.sql(statement)
+
+    def narrowed(table: Table) -> DataFrame:
+        own = Folder(spark, table.path).location() + "/"
+        wanted = [period for folder, periods in scans if folder.startswith(own) for period in periods]
+        return read_period(table, *wanted) if wanted else table.read()
+
+    _create_monthly_views(warehouse, narrowed)
+    try:
+        return spark.sql(statement)
+    finally:
+        _create_monthly_views(warehouse, Table.read)
+
+
+def _create_monthly_views(warehouse: Warehouse, read: Callable[[Table], DataFrame]) -> None:
+    trips = read(warehouse.trips)
+    trips.createOrReplaceTempView("trips")
+    outcomes(trips).createOrReplaceTempView("outcomes")
+    read(warehouse.features).createOrReplaceTempView("features")
+    read(warehouse.predictions).createOrReplaceTempView("predictions")

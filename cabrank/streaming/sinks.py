@@ -16,7 +16,7 @@ from cabrank.operators.ensemble import Ensemble
 from cabrank.operators.metrics import CLASS_COUNTS
 from cabrank.operators.search import nearest
 from cabrank.operators.zone_search import answers, searchable, vector_queries
-from cabrank.sources.files import materialize
+from cabrank.sources.files import bucketed_once
 from cabrank.sources.monthly import by_month
 from cabrank.sources.tables import Batches, Layout, Table
 from cabrank.sources.window_store import WindowStore
@@ -69,11 +69,11 @@ class KeepCalibration:
 
     def __init__(self, trips: DataFrame, path: str):
         self.table = Table(trips.sparkSession, path, self._LAYOUT)
-        # The trips are at rest, so their keys and outcomes are worked out once for all batches.
-        self._outcomes = materialize(predictions.outcome_counts(trips))
+        # The trips are at rest. Their outcomes are stored once, for all batches and restarts, and never shuffled again.
+        self.outcomes = bucketed_once(predictions.outcome_counts(trips), "trip_id", f"{path}/_outcomes")
 
     def __call__(self, logged: DataFrame, batch: Batches) -> None:
-        tallies = predictions.tallies_against(logged, self._outcomes)
+        tallies = predictions.tallies_against(logged, self.outcomes)
         buckets = tallies.groupBy(metrics.probability_bucket("score").alias("score"))
         self.table.append(buckets.agg(*sums(*CLASS_COUNTS)), batch)
 

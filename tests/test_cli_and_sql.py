@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -73,3 +74,50 @@ def test_sql_searches_zone_vectors(spark, warehouse):
     example = spark.sql("SELECT embedding FROM zones WHERE zone_id = 2").first()[0]
     nearby = spark.sql("SELECT DISTINCT zone_id FROM zones WHERE cosine_distance(embedding, ?) < 1e-9", [example])
     assert tuples(nearby) == [(2,)]
+
+
+def test_a_job_reads_what_a_warehouse_stores(run, odd_dir, warehouse, tmp_path):
+    stored = run("calibration", str(tmp_path), "--warehouse", warehouse.path)
+    assert_same_rows(stored, duckdb_result(odd_dir, evaluation_sql.CALIBRATION))
+
+
+@pytest.fixture(scope="module")
+def only_two_readable_months(spark, odd_dir, tmp_path_factory):
+    """The files of all other months are overwritten with made-up bytes, so a query that opens one fails."""
+    warehouse = Warehouse(spark.newSession(), str(tmp_path_factory.mktemp("two months")))
+    warehouse.trips.append(read_input(warehouse.spark, odd_dir, "trips"))
+    for file in Path(warehouse.path).rglob("*.parquet"):
+        if file.parent.name not in ("pickup_month=201501", "pickup_month=201502"):
+            file.write_bytes(b"unreadable")
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "trips WHERE pickup_datetime BETWEEN '2015-01-01' AND '2015-02-01';",
+        "trips t WHERE '2015-03-01' > t.pickup_datetime AND t.pickup_datetime >= DATE '2015-01-15' -- half-open",
+        "(SELECT pickup_datetime AS t FROM trips) AS renamed "
+        "WHERE t = '2015-01-15 08:00:00' OR t BETWEEN '2015-02-01' AND '2015-02-09'",
+        "trips WHERE pickup_datetime > '2200-01-01'",
+    ],
+)
+def test_plain_time_filters_open_only_the_months_that_they_touch(odd_dir, only_two_readable_months, rest):
+    statement = f"SELECT count(*) AS n FROM {rest}"
+    assert_same_rows(sql.query(only_two_readable_months, statement), duckdb_result(odd_dir, statement))
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "pickup_datetime >= '2015-03-01'",
+        "pickup_datetime < '2015-02-01' OR fare_amount > 50",
+        "NOT (pickup_datetime BETWEEN '2015-01-01' AND '2015-02-01')",
+        "pickup_datetime < '2015-02-01' "
+        "AND fare_amount IN (SELECT fare_amount FROM trips WHERE pickup_datetime > '2015-05-01')",
+    ],
+)
+def test_pruning_loses_no_row_and_leaves_the_views_whole(spark, odd_dir, warehouse, condition):
+    statement = f"SELECT count(*) AS n FROM trips WHERE {condition}"
+    assert_same_rows(sql.query(warehouse, statement), duckdb_result(odd_dir, statement))
+    assert spark.table("trips").count() == warehouse.trips.read().count()

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from cabrank.operators import hourly
@@ -42,3 +44,25 @@ def test_compacting_the_trip_table_does_not_count_its_rows_again(spark, odd_dir)
     warehouse.hourly.follow(warehouse.trips)
     assert len(warehouse.trips.read().inputFiles()) == 1
     assert hourly.final_values(warehouse.hourly.states(), by=[]).first().trip_count == 2 * trips.count()
+
+
+def test_compaction_orders_the_untidy_months_and_changes_nothing_else(spark, odd_dir, tmp_path):
+    compacted = loading.trip_table_compact(spark, odd_dir, str(tmp_path), rows_per_file=40)
+    loaded = valid_trips(read_input(spark, odd_dir, "trip_feed")).select(*TRIPS)
+    assert_same_rows(compacted.select(*TRIPS), read_input(spark, odd_dir, "trips").union(loaded))
+    for _, month in compacted.toPandas().groupby("pickup_month"):
+        files = month.groupby("file_no")["pickup_datetime"].agg(["min", "max"])
+        assert list(files.index) == list(range(1, len(files) + 1)) and len(files) <= math.ceil(len(month) / 40)
+        assert files.stack().is_monotonic_increasing
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    tidy = set(warehouse.trips.read().inputFiles())
+    warehouse.load_feed(read_input(spark, odd_dir, "trip_feed"))
+    warehouse.insert_trips(compacted.where("pickup_month = 201505").limit(1))
+    with crash_before_publishing("/trips/"):
+        warehouse.trips.compact(40)
+    warehouse.trips.compact(40)
+    warehouse.hourly.follow(warehouse.trips)
+    assert {file.split("/")[-2] for file in tidy - set(warehouse.trips.read().inputFiles())} == {"pickup_month=201505"}
+    counted = hourly.final_values(warehouse.hourly.states(), by=[]).first().trip_count
+    assert counted == warehouse.trips.read().count() == compacted.count() + 1

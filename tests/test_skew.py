@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from cabrank.operators import skew
 from cabrank.session import BROADCAST_BYTES, HEAVY_KEY_ROWS
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, plan_of, settings, tuples
 
 ROWS = 24_000
 
@@ -48,7 +48,7 @@ def test_a_salted_join_loses_no_row_when_its_shuffle_is_lost_halfway(spark, fact
 def test_many_to_many_spreads_keys_that_are_heavy_on_either_side(spark, facts):
     left = facts.where("id < 2000")
     right = spark.range(0, 1800, 1, 8).selectExpr("array(7, 3, id)[id % 3] AS key", "id AS b")
-    joined, totals = skew.many_to_many(left, right, ["key"]), ["count(*)", "sum(id * b)"]
+    joined, totals = skew.many_to_many(left, right, ["key"], in_file_order=True), ["count(*)", "sum(id * b)"]
     assert joined.selectExpr(*totals).first() == left.join(right, "key").selectExpr(*totals).first()
     assert largest_task_share(joined) < 0.35
 
@@ -60,12 +60,20 @@ def test_even_keys_are_not_heavy_however_many_rows_each_has(spark, facts):
 
 def test_copies_within_one_input_partition_are_spread_too(spark, facts):
     copies = spark.range(0, ROWS, 1, 1).selectExpr("least(id, 7) AS key")
-    assert largest_task_share(skew.lookup(copies, spark.range(10).toDF("key"), ["key"])) < 0.35
+    assert largest_task_share(skew.lookup(copies, spark.range(10).toDF("key"), ["key"], in_file_order=True)) < 0.35
 
 
-def test_row_positions_are_not_trusted_after_a_shuffle(facts):
-    assert "monotonically_increasing_id" in str(skew.scatter(facts))
-    assert "spark_partition_id" in str(skew.scatter(facts.select("key").distinct())).lower()
+def test_row_positions_are_trusted_only_on_the_callers_word(spark, facts):
+    dimension = spark.range(1000).toDF("key")
+    assert "monotonically_increasing_id" not in plan_of(skew.lookup(facts, dimension, ["key"]))
+    assert "monotonically_increasing_id" in plan_of(skew.lookup(facts, dimension, ["key"], in_file_order=True))
+
+
+def test_the_hash_filter_passes_every_wanted_key_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "id % 10 = 0 AS wanted")
+    marked = skew.possibly_among(rows, rows.where("wanted"), ["key"], "passed")
+    assert marked.where("wanted AND NOT passed").isEmpty()
+    assert marked.where("passed AND NOT wanted").count() < 20
 
 
 def test_range_slices_are_ordered_and_cut_through_copies(facts):

@@ -1,4 +1,5 @@
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from cabrank.sources.monthly import read_period
 from cabrank.sources.schemas import TRIPS
 from cabrank.sources.tables import Batches, Layout, Table
 from cabrank.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, crash_before_publishing, plan_of, tuples
+from tests.support import assert_same_rows, crash_before_publishing, plan_of, settings, tuples
 
 LAYOUT = Layout({"id": "int", "note": "string", "tens": "int"}, ("id",), "tens", {"note": "'-'", "tens": "id DIV 10"})
 
@@ -89,6 +90,28 @@ def test_a_rewrite_that_is_overtaken_fails_instead_of_losing_rows(spark, table):
     assert ids(table) == [0, 8, 9, 10, 11]
 
 
+def test_a_plain_read_of_the_folder_fails_instead_of_counting_replaced_rows(spark, table):
+    table.replace(spark.range(10, 13), partitions=[1])
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_consecutive_batches_are_recorded_as_one_run(spark, table):
+    table.append(spark.range(0), Batches("source", [*range(2, 500), 700]))
+    assert Document(spark, f"{table.path}/_versions").read()["batches"] == {"source": [[1, 499], [700, 700]]}
+    assert table.holds(Batches("source", [250, 700])) and not table.holds(Batches("source", [499, 500]))
+
+
+@pytest.mark.parametrize(("name", "key"), [("zones", "zone_id"), ("trips", "pickup_datetime")])
+def test_the_files_of_one_write_do_not_overlap(spark, odd_dir, name, key):
+    table = getattr(Warehouse(spark), name)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(read_input(spark, odd_dir, name))
+    spans = tuples(table.read().groupBy(F.input_file_name().alias("file")).agg(F.min(key), F.max(key)).drop("file"))
+    assert len(spans) >= 8
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
 def test_document_finds_its_newest_version(spark, tmp_path):
     document = Document(spark, str(tmp_path))
     for number in range(1, 12):

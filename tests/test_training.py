@@ -1,11 +1,12 @@
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabrank.functions.numbers import flag
+from cabrank.functions.numbers import flag, rounded
 from cabrank.functions.times import Period
 from cabrank.functions.trips import PICKUP, TRIP_FEATURES
 from cabrank.operators import extra_features, splitting
@@ -13,11 +14,12 @@ from cabrank.operators.boosting import BoostingOptions, train_classifier
 from cabrank.operators.borders import candidate_borders
 from cabrank.operators.metrics import auc_by_tree
 from cabrank.operators.shards import Shards
-from cabrank.plans import training, training_sql
+from cabrank.plans import scoring, training, training_sql
+from cabrank.plans.shared_sql import VALID_FEED, trailing
 from cabrank.sources.inputs import read_input
 from cabrank.sources.warehouse import Warehouse
 from tests.draws import Draws
-from tests.support import assert_same_rows, brute_force_auc, duckdb_result, tuples
+from tests.support import assert_same_rows, brute_force_auc, duckdb_result, tuples, write_input
 
 QUICK = BoostingOptions(max_trees=40, depth=3, learning_rate=0.3, patience=18)
 
@@ -156,3 +158,41 @@ def test_registered_models_rank_unseen_trips_well(spark, small_dir, training_row
     assert brute_force_auc(later["tip_probability"], actual) >= brute_force_auc(by_hour, actual) - 0.01
     (model,) = Warehouse(spark, str(tmp_path)).models.load_all().values()
     assert len(model.features) == features
+
+
+def test_tips_have_no_say_in_which_of_two_equal_trips_comes_first(spark, tmp_path):
+    def previous_distances(shift):
+        pairs = [{PICKUP: datetime(2015, 1, 1, 0, n // 2), "trip_distance": n // 2 + 1} for n in range(60)]
+        rows = [row | {"tip_amount": n + shift, "pickup_zone_id": n} for n, row in enumerate(pairs)]
+        write_input(tmp_path, "trips", rows)
+        featured = extra_features.with_recent_history(read_input(spark, str(tmp_path), "trips"))
+        return tuples(featured.select("pickup_zone_id", "prev_trip_distance"))
+
+    assert previous_distances(0) == previous_distances(0.01) == [(n, (n + 1) // 2) for n in range(60)]
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (training.train_with_window_features, training.WINDOW_MODEL),
+        (training.train_with_zone_vectors, training.ZONE_MODEL),
+    ],
+)
+def test_a_new_session_scores_by_name_as_the_training_job_did(spark, tiny_dir, tmp_path, job, name):
+    trained = job(spark, tiny_dir, str(tmp_path), replace(QUICK, max_trees=8), fit_rows=900)
+    scored = scoring.score_rows(spark.newSession(), tiny_dir, training.AFTER_TRAINING, name, f"{tmp_path}/models")
+    expected = trained.select(PICKUP, rounded("tip_probability", 3).alias("tip_probability"))
+    assert_same_rows(scored.select(expected.columns), expected)
+
+
+def test_loaded_trips_are_scored_with_windows_over_old_and_new_trips(spark, odd_dir, tmp_path):
+    scored = training.score_registered_models(spark, odd_dir, str(tmp_path), replace(QUICK, max_trees=4))
+    expected = f"""
+        SELECT model_name, pickup_datetime, if(model_name LIKE '%windows', mean_tip, NULL) AS prior_avg_tip_3h
+        FROM (SELECT *, avg(tip_amount::DOUBLE) OVER {trailing(10800, until="1 PRECEDING")} AS mean_tip
+              FROM (FROM trips UNION ALL BY NAME FROM {VALID_FEED}) WHERE fare_amount > 0),
+             unnest(['tip_classifier_windows', 'tip_classifier_zones']) AS models(model_name)
+        WHERE batch_no IS NOT NULL"""
+    assert_same_rows(scored.select("model_name", PICKUP, "prior_avg_tip_3h"), duckdb_result(odd_dir, expected))
+    with patch.object(training, "train_classifier", side_effect=AssertionError("fitted again")):
+        assert_same_rows(training.score_registered_models(spark.newSession(), odd_dir, str(tmp_path)), scored)

@@ -1,14 +1,19 @@
 import numpy as np
 import pytest
 
+from cabrank.operators.clustering import Directions
 from cabrank.operators.matrices import unit_rows
-from cabrank.operators.vector_index import EXHAUSTIVE, VectorIndex
+from cabrank.operators.search import nearest
+from cabrank.operators.shards import Shards
+from cabrank.operators.vector_index import EXHAUSTIVE, MAX_CELLS, VectorIndex
 from cabrank.operators.zone_search import searchable, zone_items
+from cabrank.operators.zones import with_fallback_vectors
 from cabrank.plans import indexing, search_sql, zones_sql
 from cabrank.plans.shared_sql import usable
 from cabrank.session import INDEX_PARTITION_ROWS, VECTOR_BLOCK_ROWS
+from cabrank.sources.files import materialize
 from cabrank.sources.inputs import local_frame, read_input
-from tests.support import assert_same_rows, duckdb_result, plan_of, settings, tuples
+from tests.support import assert_same_rows, duckdb_result, plan_of, settings, tuples, write_input
 
 ITEMS = {"item_id": "bigint", "label": "string", "vector": "array<float>"}
 ZONES_AS_SEARCHES = f"(SELECT zone_id AS search_id, embedding AS query_vector FROM {search_sql.USABLE_ZONES})"
@@ -88,22 +93,70 @@ def test_neighbours_in_tiles_among_many_equal_vectors(spark, odd_dir, tmp_path,
     assert_good_answers(found, odd_dir, search_sql.ranked_zones(ZONES_AS_SEARCHES, "search_id <> zone_id"))
 
 
-def test_neighbours_through_leaders_when_cells_outgrow_a_block(spark, small_dir, tmp_path):
+def test_neighbours_do_not_depend_on_the_block_size(spark, small_dir, tmp_path):
     index = VectorIndex.build(zone_items(read_input(spark, small_dir, "zones")), str(tmp_path), max_cells=3)
     with settings(spark, {VECTOR_BLOCK_ROWS.key: 120}):
         found = index.neighbours()
-    assert not set(found.inputFiles()) & set(index.entries.read().inputFiles())
+    assert_same_rows(found, index.neighbours())
     assert_good_answers(found, small_dir, search_sql.ranked_zones(ZONES_AS_SEARCHES, "search_id <> zone_id"))
 
 
+def test_the_compared_share_falls_as_clustered_vectors_grow(spark, tmp_path):
+    shares = []
+    for count in (3000, 24_000):
+        zones = spark.range(count).selectExpr("id AS zone_id", "string(id % 6) AS borough", "'' AS zone_type")
+        items = materialize(zone_items(with_fallback_vectors(zones)))
+        index = VectorIndex.build(items, str(tmp_path / str(count)), dimensions=64)
+        queries = items.where("item_id < 100").selectExpr("item_id AS query_id", "vector")
+        found, exact = index.search(queries, 6, count_matches=True).toPandas(), nearest(queries, items, 6).toPandas()
+        assert len(found.merge(exact[exact["rank"] > 1], on=["query_id", "item_id"])) >= 0.9 * 500
+        shares.append(found["matches"].mean() / count)
+    assert shares[1] < 0.9 * shares[0] < 0.2
+
+
+def test_the_sums_of_many_cells_and_partitions_are_collected_only_once(spark):
+    """A dense matrix from each partition would come to 3 GB, three times what a job may return."""
+
+    def some_cells(first):
+        cells = np.arange(first % 16, MAX_CELLS, 16)
+        return cells, np.ones((len(cells), 384))
+
+    with Shards(spark.range(0, 64, 1, 64), lambda rows: rows["id"][0].as_py()) as shards:
+        assert (shards.sum_rows(some_cells, (MAX_CELLS, 384)) == 4).all()
+
+
+def test_every_vector_shapes_the_centres(spark):
+    vectors = np.random.default_rng(0).normal(1, 1, (5000, 3)).astype(np.float32)
+    items = local_frame(spark, [(0, None, vector) for vector in vectors.tolist()], ITEMS)
+    with Directions(items, seed=1) as all_of_them:
+        centre = all_of_them.fit(all_of_them.draw(1))
+    assert centre == pytest.approx(unit_rows([unit_rows(vectors).sum(axis=0)]), abs=1e-6)
+
+
+def test_a_few_changes_leave_the_index_files_alone(spark, tmp_path):
+    rows = [(n, None, vector) for n, vector in enumerate(np.random.default_rng(0).normal(size=(50, 4)).tolist())]
+    index = VectorIndex.build(local_frame(spark, rows, ITEMS), str(tmp_path), dimensions=4)
+    index.update(local_frame(spark, [(1, None, rows[0][2]), (0, None, None), (99, None, rows[0][2])], ITEMS))
+    query = local_frame(spark, [(7, rows[0][2])], {"query_id": "int", "vector": "array<float>"})
+    assert tuples(index.search(query).where("distance = 0").select("item_id")) == [(1,), (99,)]
+    assert (len(index), index.table.version()) == (50, 1)
+
+
+def test_an_index_is_not_reused_as_it_is_once_its_zones_have_changed(spark, tmp_path):
+    for ids in ([1, 2], [2, 3, 4]):
+        write_input(tmp_path, "zones", [{"zone_id": n, "embedding": [n] + [1] * 383} for n in ids])
+        indexed = indexing.ann_index_build(spark, str(tmp_path), str(tmp_path / "index"))
+        assert [row[0] for row in tuples(indexed)] == ids
+
+
 def test_an_updated_index_has_only_current_vectors(spark, odd_dir, tmp_path):
     current = f"(SELECT * FROM ({zones_sql.CURRENT_ZONE_VECTORS}) WHERE {usable('embedding')})"
     found = indexing.ann_index_update(spark, odd_dir, str(tmp_path))
     assert_good_answers(found, odd_dir, search_sql.ranked_zones(zones=current))
 
-    once = VectorIndex.open(spark, str(tmp_path)).entries.read()
+    once = VectorIndex.open(spark, str(tmp_path)).entries()
     indexing.ann_index_update(spark, odd_dir, str(tmp_path))
-    assert_same_rows(VectorIndex.open(spark, str(tmp_path)).entries.read(), once)
+    assert_same_rows(VectorIndex.open(spark, str(tmp_path)).entries(), once)
 
 
 def test_row_order_does_not_change_the_cells_and_copies_do_not_change_the_neighbours(spark, tmp_path):
@@ -111,7 +164,7 @@ def test_row_order_does_not_change_the_cells_and_copies_do_not_change_the_neighb
     rows = [(number, None, vector) for number, vector in enumerate(vectors)]
     index = VectorIndex.build(local_frame(spark, rows, ITEMS), str(tmp_path / "a"), dimensions=4)
     other = VectorIndex.build(local_frame(spark, rows[::-1], ITEMS).repartition(3), str(tmp_path / "b"), dimensions=4)
-    assert_same_rows(index.entries.read(), other.entries.read())
+    assert_same_rows(index.entries(), other.entries())
 
     nearest_two = index.neighbours(k=2).where("query_id IN (300, 1199)").select("query_id", "item_id", "distance")
     assert tuples(nearest_two) == [(300, 301, 0), (300, 302, 0), (1199, 300, 0), (1199, 301, 0)]
