@@ -77,7 +77,7 @@ def find_benchmark_passages(
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` found, and their best ``similarity`` or 0."""
+    """For every row: ``doc_id``, ``contaminated``, the ``item_ids`` found, and their best ``similarity`` or 0."""
     pairs = find_benchmark_passages(docs, benchmark, **options)
     items, best = F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
     rows = docs.select("doc_id").join(pairs.groupBy("doc_id").agg(items, best), "doc_id", "left")

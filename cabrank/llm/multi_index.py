@@ -39,7 +39,7 @@ _QUERIES_PER_BLOCK = 2048
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """``entries`` has ``vec_id``, ``vector`` and ``cell``. ``layout`` has both codebooks and the bounds of the cells."""
+    """``entries`` has ``vec_id``, ``vector`` and ``cell``. ``layout`` has both codebooks and the cell bounds."""
 
     entries: DataFrame
     layout: Broadcast

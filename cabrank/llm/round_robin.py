@@ -42,9 +42,9 @@ class RoundRobin:
     def of(cls, tokens: Mapping[int, int], weights: Mapping[int, float]) -> RoundRobin:
         """For queues with so many tokens. A queue without a weight is served when the others are empty."""
         exact = {number: Fraction(weights.get(number, 0)) for number in tokens}
-        order = sorted(tokens, key=lambda number: (tokens[number] / exact[number] if exact[number] else math.inf, number))
+        lasts = {number: tokens[number] / weight if weight else math.inf for number, weight in exact.items()}
         queues, weight_left, tokens_left = [], sum(exact.values()), sum(tokens.values())
-        for number in order:
+        for number in sorted(sorted(tokens), key=lasts.get):
             tokens_left -= tokens[number]
             share = math.ceil(UNIT * exact[number] / weight_left) if weight_left else UNIT
             queues.append(Queue(number, share, tokens[number], tokens_left))

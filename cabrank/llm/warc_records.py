@@ -53,7 +53,8 @@ def records_starting_in(archive: BinaryIO, size: int, start: int, end: int) -> I
     Each range checks as far beyond its end. Damage that makes the next range pass over good records
     is therefore always reported.
     """
-    first = 0 if start == 0 else next(filter(lambda at: _is_boundary(archive, size, at), _magic(archive, start, end)), end)
+    boundaries = (at for at in _magic(archive, start, end) if _is_boundary(archive, size, at))
+    first = next(boundaries, end) if start else 0
     if first < end:
         for record in _chain(archive, size, first, end):
             yield record

@@ -33,7 +33,8 @@ def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     docs = documents(spark, CLEAN + PLANTED).withColumn("n_chars", F.length("text").cast("long"))
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
-    local_frame(spark, [(0, ITEM)], {"item_id": "bigint", "text": "string"}).write.parquet(f"{folder}/benchmark.parquet")
+    items = local_frame(spark, [(0, ITEM)], {"item_id": "bigint", "text": "string"})
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

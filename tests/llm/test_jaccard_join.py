@@ -32,7 +32,7 @@ def brute_force(rows, width, threshold):
     links = [
         (one, other)
         for one, other in combinations(sets, 2)
-        if sets[one] and Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other])) >= Fraction(str(threshold))
+        if sets[one] and len(sets[one] & sets[other]) >= Fraction(str(threshold)) * len(sets[one] | sets[other])
     ]
     roots, degrees = components(sets, links), Counter(doc_id for link in links for doc_id in link)
     return sorted((doc_id, len(sets[doc_id]), roots[doc_id], degrees[doc_id]) for doc_id in sets)

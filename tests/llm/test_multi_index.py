@@ -50,7 +50,8 @@ def test_visiting_everything_is_exact_with_ties_and_a_crowded_cell(spark):
 def test_tuned_search_has_its_recall_and_visits_little_of_clustered_vectors(spark):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(40, 16))
-    vectors = (centres[draw.integers(40, size=4000)] + 0.3 * draw.normal(size=(4000, 16))) * draw.uniform(0.5, 2, (4000, 1))
+    vectors = centres[draw.integers(40, size=4000)] + 0.3 * draw.normal(size=(4000, 16))
+    vectors *= draw.uniform(0.5, 2, (4000, 1))
     rows = list(enumerate(vectors.tolist()))
     frame = embeddings(spark, rows)
     index, asking = build_multi_index(frame, sample_rows=1000), frame.where("vec_id % 20 = 0")

@@ -17,7 +17,8 @@ from cabrank.llm.round_robin import UNIT, RoundRobin
 from cabrank.llm.tokenizing import TextEncoder
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "'", "a", "the", "é", "9", "?!", "語"]
+SPACES = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c"]
+FRAGMENTS = [*SPACES, "'s", "'", "a", "the", "é", "9", "?!", "語"]
 
 
 @pytest.fixture(scope="module", params=[queries.TOKENIZER_FILE, "word_bpe_49k.json"])
@@ -58,7 +59,11 @@ def one_window_at_a_time(schedule, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 300), st.integers(0, 9)), min_size=1, max_size=6), st.integers(1, 40), st.data())
+@given(
+    queues=st.lists(st.tuples(st.integers(1, 300), st.integers(0, 9)), min_size=1, max_size=6),
+    length=st.integers(1, 40),
+    data=st.data(),
+)
 def test_a_partition_starts_with_the_deficits_that_earlier_windows_leave(queues, length, data):
     schedule = RoundRobin.of(*(dict(enumerate(column)) for column in zip(*queues, strict=True)))
     windows = list(one_window_at_a_time(schedule, length))
@@ -110,8 +115,8 @@ def test_every_token_is_packed_once_and_every_sequence_has_the_mixture(spark, to
 
 def test_weights_hold_among_the_sources_that_have_tokens_left(spark, tokenizer_dir, ids_of, as_if_large):
     rows = [(n, prose(n, 40), None, "abcd"[n % 4]) for n in range(60)]
-    weights = {"a": 5, "b": 2, "c": 1}
-    packed = pack_sequences(documents(spark, rows), queries.tokenizer_path(tokenizer_dir), 48, weights, block_tokens=500)
+    docs, weights = documents(spark, rows), {"a": 5, "b": 2, "c": 1}
+    packed = pack_sequences(docs, queries.tokenizer_path(tokenizer_dir), 48, weights, block_tokens=500)
     sequences = sorted(packed.collect())
     assert unpacked(sequences, 48) == {row[0]: ids_of(row[1]) for row in rows}
     windows = mixtures(sequences, rows)

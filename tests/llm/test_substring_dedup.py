@@ -37,7 +37,10 @@ def assert_exact(spark, rows, length, **options):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=40), min_size=1, max_size=4), st.integers(1, 20))
+@given(
+    shards=st.lists(st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=40), min_size=1, max_size=4),
+    depth=st.integers(1, 20),
+)
 def test_merging_gives_the_order_and_common_prefixes_of_sorting(shards, depth):
     transforms, contexts = [], []
     for shard in map(bytes, shards):

@@ -30,7 +30,8 @@ RULED = [
 
 
 def pages(spark, rows):
-    return local_frame(spark, [(*row, None)[:3] for row in rows], {"page_id": "bigint", "url": "string", "verdict": "string"})
+    columns = {"page_id": "bigint", "url": "string", "verdict": "string"}
+    return local_frame(spark, [(*row, None)[:3] for row in rows], columns)
 
 
 def labelled(numbers):
@@ -81,7 +82,8 @@ def test_a_stump_takes_the_newton_step_of_each_side(spark):
 def test_odd_rows_get_a_verdict_and_rules_overrule_the_model(spark, model, as_if_large):
     bad = "https://a.invalid/"
     rows = [(None, bad), (1, None), (2, ""), (3, bad + "ok"), (3, bad + "ok"), (4, bad + "a1/" * 100_000)]
-    verdicts = [row[4] for row in tuples(judge_urls(with_clashing_columns(pages(spark, rows)), {"invalid/ok": "allow"}, model))]
+    judged = judge_urls(with_clashing_columns(pages(spark, rows)), {"invalid/ok": "allow"}, model)
+    verdicts = [row[4] for row in tuples(judged)]
     assert verdicts == ["block", verdicts[2], verdicts[1], "allow", "allow", "block"]
     assert verdicts[1] in ("allow", "block")
 

@@ -39,7 +39,11 @@ DECOYS = [GZIP_MAGIC, gzip.compress(b"no record"), archive_of([b"inner"]), archi
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(DECOYS) | st.binary()).map(b"".join), max_size=6), st.integers(1, 400), st.integers(0, 1))
+@given(
+    blocks=st.lists(st.lists(st.sampled_from(DECOYS) | st.binary()).map(b"".join), max_size=6),
+    split=st.integers(1, 400),
+    level=st.integers(0, 1),
+)
 def test_every_record_has_exactly_one_owner(blocks, split, level):
     assert read_in_splits(archive_of(blocks, level), split) == blocks
 
@@ -59,7 +63,7 @@ def test_damage_is_reported_wherever_the_splits_fall(split):
 
 
 def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, as_if_large):
-    rows = [(n, f"https://site.example/{n}", f"<p>é {prose(n, 30)}</p>" if n % 3 else "<p>common</p>") for n in range(-5, 60)]
+    rows = [(n, f"https://a.example/{n}", f"é {prose(n, 30)}" if n % 3 else "<p>common</p>") for n in range(-5, 60)]
     rows += [(60, None, None), (61, "http://a.example/ b\r\nWARC-Type: x", ""), (62, "", "WARC/1.1\r\n\r\n\x1f\x8b")]
     rows += [(63, "u:long", prose(0, 300_000)), rows[0], (None, "u:none", "<p>common</p>")]
     folder = tmp_path / "with space%20"
@@ -67,7 +71,8 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, as_if_large):
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in folder.iterdir())
 
     records = read_warc(spark, str(folder), split_bytes=5000)
-    columns = [page_id_of("record_id"), page_id_of("refers_to"), "record_type", "payload", "payload_bytes", "payload_digest"]
+    columns = [page_id_of("record_id"), page_id_of("refers_to"), "record_type"]
+    columns += ["payload", "payload_bytes", "payload_digest"]
     expected = []
     for page_id, _, html in rows:
         data = (html or "").encode()
