@@ -12,6 +12,7 @@ merged AS (
     SELECT *, coalesce(offered, if(needs_embedding = 0, old, NULL)) AS new
     FROM ({ZONE_UPSERT}) LEFT JOIN at_start USING (zone_id) LEFT JOIN delivered USING (zone_id))
 SELECT zone_id, (old IS NOT NULL)::INT AS indexed_at_start, 1 - needs_embedding AS indexed_after_upsert,
-       (new IS NOT NULL)::INT AS indexed_after_merge, delivery_id, list_cosine_similarity(old, new) AS similarity
+       (new IS NOT NULL)::INT AS indexed_after_merge, delivery_id,
+       list_cosine_similarity([x FOR x IN old], [x FOR x IN new]) AS similarity
 FROM merged
 """
