@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
+import shutil
 import tempfile
 from functools import cached_property
 from urllib.parse import unquote
@@ -115,13 +117,18 @@ class Document:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
+    """An unused path inside the shared folder that ``spark.checkpoint.dir`` names.
+
+    Only a single-machine session may leave that unset. It gets a new folder that lasts until the program ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cabrank-"))
+        own = tempfile.mkdtemp(prefix="cabrank-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/cabrank-{purpose}-{uuid4().hex}"
 
