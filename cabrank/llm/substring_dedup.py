@@ -187,7 +187,7 @@ class _Search:
             hashes = _sliding(lanes, 8, self.anchor, _chain)
             # Ties go to the leftmost, so that two equal windows never share one occurrence of their anchor.
             ranked = hashes * GOLDEN >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-            least = _sliding(ranked, self.anchor, self.window, np.minimum)
+            least = _sliding(ranked, 1, self.window - self.anchor + 1, np.minimum)
 
             limits = edges[1:] - self.window + 1
             cuts = np.sort(np.concatenate([run_bounds(least), edges[:-1], limits]))
