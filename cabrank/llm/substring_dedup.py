@@ -44,6 +44,9 @@ from cabrank.llm.arrays import (
 from cabrank.llm.exchange import SHARD_BYTES, Entries, Tally, bucket_count, sharded
 from cabrank.llm.staging import memory_bytes, store, workspace
 
+# The range of the bytes that continue a character in UTF-8.
+_CONTINUATION_BYTES = (b"\x80", b"\xbf")
+
 _PIECE_WINDOWS = 4096
 _SHARD_ANCHORS = 1_000_000
 
@@ -101,7 +104,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     def character_edge(at: Column, step: int) -> Column:
         nearby = [at + step * distance for distance in range(4)]
-        return F.coalesce(*(F.when(~_slice(data, edge, edge + 1).between(b"\x80", b"\xbf"), edge) for edge in nearby), at)
+        edges = (F.when(~_slice(data, edge, edge + 1).between(*_CONTINUATION_BYTES), edge) for edge in nearby)
+        return F.coalesce(*edges, at)
 
     def widen(span: Column) -> Column:
         return F.struct(character_edge(span["start"], -1).alias("start"), character_edge(span["end"], 1).alias("end"))
