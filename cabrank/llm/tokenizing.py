@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import os
+import string
+from collections.abc import Container
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,17 @@ _TEXTS_PER_CALL = 256
 _MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
+def _byte_class(values: Container[int]) -> bytes:
+    return bytes(value in values for value in range(256))
+
+
+def _members(data: np.ndarray, byte_class: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(byte_class), bool)
+
+
+_LETTERS = _byte_class(string.ascii_letters.encode())
+
+
 def id_type(tokenizer_json: str, *extra_ids: int) -> np.dtype:
     """The narrowest little-endian type that holds all ids."""
     largest = max([*Tokenizer.from_str(tokenizer_json).get_vocab().values(), *extra_ids])
@@ -27,16 +41,20 @@ def id_type(tokenizer_json: str, *extra_ids: int) -> np.dtype:
 class TextEncoder:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level BPE always starts a new token at a space that precedes a visible character. For such a
-    tokenizer the texts are cut there, and each distinct word is encoded only once.
+    A byte-level BPE always starts a new token at a space or line break that precedes a visible character,
+    and at punctuation that follows a letter. For such a tokenizer the texts are cut there, and each
+    distinct word is encoded only once.
     """
 
     def __init__(self, tokenizer_json: str, dtype: np.dtype):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._dtype = dtype
         added = tokenizer.get_added_tokens_decoder().values()
+        reserved = "".join(token.content for token in added).encode()
         splitter = tokenizer.pre_tokenizer
         vocabulary = tokenizer.get_vocab()
         self._by_word = (
@@ -46,10 +64,15 @@ class TextEncoder:
             and not (splitter.add_prefix_space or tokenizer.normalizer)
             and not (tokenizer.model.end_of_word_suffix or tokenizer.model.continuing_subword_prefix)
             and vocabulary.keys() >= set(splitter.alphabet())
-            and all(token.content.isascii() and " " not in token.content and not token.rstrip for token in added)
+            and set(reserved) <= set(range(0x21, 0x7F))
+            and not any(token.rstrip or token.single_word for token in added)
         )
-        self._opens_word = np.ones(256, bool)
-        self._opens_word[[*_MAY_START_SPACE, *(token.content.encode()[0] for token in added)]] = False
+        if self._by_word:
+            # The model's own cache would never be hit, and is not freed when the task ends.
+            tokenizer.model._resize_cache(0)
+        openings = {ord(token.content[0]) for token in added}
+        self._opens_word = _byte_class(set(range(256)) - {*_MAY_START_SPACE, *openings})
+        self._ends_word = _byte_class(set(string.punctuation.encode()) - set(reserved))
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
@@ -60,6 +83,7 @@ class TextEncoder:
             return self._encode_whole(texts.fill_null("").to_pylist())
         data, bounds = unpack(texts)
         is_cut = np.append(self._word_starts(data, bounds), True)
+        is_cut[1:-1] |= _members(data[:-1], _LETTERS) & _members(data[1:], self._ends_word)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = self._look_up(pack(data, cuts))
@@ -72,10 +96,10 @@ class TextEncoder:
         self._ids, self._id_bounds = np.empty(0, self._dtype), np.zeros(1, np.int64)
 
     def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Marks the spaces that are followed, in their own row, by a visible character."""
-        follows = np.append(self._opens_word[data], False)
+        """Marks the spaces and line breaks that are followed, in their own row, by a visible character."""
+        follows = np.append(_members(data, self._opens_word), False)
         follows[bounds] = False
-        return (data == 0x20) & follows[1:]
+        return ((data == 0x20) | (data == 0x0A)) & follows[1:]
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The numbers of the words among those remembered, after encoding the new ones."""
@@ -96,9 +120,7 @@ class TextEncoder:
         return numbered.indices.to_numpy()[known:].astype(np.int64)
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            encoding.ids
-            for at in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
-        ]
+        ids = []
+        for some in batched(texts, _TEXTS_PER_CALL):
+            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), self._dtype), bounds_of(list(map(len, ids)))
