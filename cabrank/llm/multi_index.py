@@ -27,6 +27,7 @@ from cabrank.llm.arrays import bounds_of, mix, numbers, pack, portions, ranges,
 from cabrank.llm.staging import store
 from cabrank.operators.matrices import to_matrix
 from cabrank.operators.skew import top_per_key
+from cabrank.session import SHUFFLE_PARTITIONS
 
 # With so many centroids per half, the table of cell sizes that is broadcast takes 8 MB.
 MAX_CENTROIDS = 1024
@@ -34,7 +35,7 @@ MAX_CENTROIDS = 1024
 _ENTRIES_PER_CELL = 8
 _LLOYD_PASSES = 10
 _ROWS_PER_PRODUCT = 4096
-_QUERIES_PER_BLOCK = 2048
+_QUERIES_PER_BLOCK = 8192
 
 
 @dataclass(frozen=True)
@@ -55,16 +56,19 @@ class MultiIndex:
         its own id. Queries are screened like the vectors of ``build_multi_index``.
         """
         queries = store(_usable(queries, self.dimensions))
-        slabs = math.ceil(max(self.size, 1) / slab_rows)
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), math.ceil(2 * cores / slabs))
+        # Entries are sent once for every block, so idle cores get smaller slabs rather than more blocks.
+        size, cores = max(self.size, 1), queries.sparkSession.sparkContext.defaultParallelism
+        slab_rows = min(slab_rows, math.ceil(size / (2 * cores)))
+        slabs, blocks = math.ceil(size / slab_rows), queries.count() // _QUERIES_PER_BLOCK + 1
         tiles = _Tiles(self.layout, k, max(visits, k), slab_rows)
 
-        probes = queries.repartition(max(blocks, cores), "vec_id").mapInArrow(tiles.probes, _PROBES)
+        probes = queries.repartition(max(blocks, 2 * cores), "vec_id").mapInArrow(tiles.probes, _PROBES)
         probes = probes.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
         entries = self.entries.mapInArrow(tiles.slabs, f"{_ENTRIES}, slab long")
         entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        probes, entries = (side.repartition(blocks * slabs, *_TILE).groupBy(*_TILE) for side in (probes, entries))
+        # Tiles are small in bytes but large in work, so their partitions must not be coalesced by size.
+        tasks = min(2 * blocks * slabs, 4 * SHUFFLE_PARTITIONS.of(queries.sparkSession))
+        probes, entries = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (probes, entries))
         found = probes.cogroup(entries).applyInArrow(lambda left, right: tiles.rerank(left, right), _FOUND)
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
