@@ -16,9 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabrank.llm.staging import memory_bytes
+from cabrank.functions.numbers import total
+from cabrank.llm.staging import store
+from cabrank.operators.skew import HeavyKeys
 from cabrank.sources.files import PARQUET_OPTIONS
 
+_ROW_BYTES = 64
+
 
 def write_shuffled_shards(
     rows: DataFrame,
@@ -34,18 +38,18 @@ def write_shuffled_shards(
     columns with those names are replaced. Row counts of shards are at most one apart. The order depends
     on the rows, ``seed`` and ``bucket_bytes``, and not on partitioning or on tasks being run again.
 
-    ``keys`` should identify a row. Rows with equal or null keys are all kept, but stay in one bucket.
+    Null values, equal keys and repeated rows are all kept. If one value of ``keys`` has too many rows for
+    a bucket, they are told apart by their place in the input, and then that has a say in the order too.
     An empty input gives an empty table.
     """
     if shards < 1 or seed < 0:
         raise ValueError("shards must be positive and the seed not negative")
-    records = rows.select(F.xxhash64(F.lit(seed), *keys).alias("draw"), F.struct("*").alias("record"))
-    records = records.withColumn("record", F.col("record").dropFields("shard", "slot"))
-    records = records.withColumn("content", F.col("record").cast("string"))
-    buckets = max(shards, math.ceil(memory_bytes(records, "content") / bucket_bytes))
-    scattered = records.select(F.pmod("draw", F.lit(buckets)).alias("bucket"), F.xxhash64("content").alias("tie"), "record")
-    total = rows.count()
-    shard_starts = np.array([total * shard // shards for shard in range(shards)])
+    records = _with_draws(rows, keys, seed)
+    content = F.col("record").cast("string")
+    count, size = records.agg(F.count("*"), total(F.octet_length(content) + _ROW_BYTES)).first()
+    buckets = max(shards, math.ceil(size / bucket_bytes))
+    scattered = records.select(F.pmod("draw", buckets).alias("bucket"), F.xxhash64(content).alias("tie"), "record")
+    shard_starts = np.array([count * shard // shards for shard in range(shards)])
 
     def shuffle(bucket: pa.Table, start: pa.Table) -> pa.Table:
         number, first = start["bucket"][0].as_py(), start["first"][0].as_py()
@@ -71,6 +75,17 @@ def fisher_yates(count: int, random: np.random.Generator) -> list[int]:
     return order
 
 
+def _with_draws(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """Each row as a ``record``, with the seeded hash that chooses its bucket."""
+    records = rows.select(F.xxhash64(F.lit(seed), *keys).alias("draw"), F.struct("*").alias("record"))
+    records = records.withColumn("record", F.col("record").dropFields("shard", "slot"))
+    if not (heavy := HeavyKeys(records, ["draw"])):
+        return records
+    light, crowded = heavy.separate(records)
+    # Stored, so that counting the buckets and filling them see the same places.
+    return light.union(store(crowded.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))))
+
+
 def _bucket_starts(scattered: DataFrame, buckets: int) -> DataFrame:
     """The place of each bucket's ``first`` row, summed in two levels so that no task sees all buckets."""
     sizes = scattered.groupBy("bucket").count().withColumn("band", F.floor(F.col("bucket") / math.isqrt(buckets)))

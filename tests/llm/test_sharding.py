@@ -52,6 +52,15 @@ def test_odd_rows_and_columns_come_back_unchanged(spark, tmp_path):
     assert_even_and_gapless(written, 9)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_scattered_like_any_other(spark, tmp_path, as_if_large):
+    docs = documents(spark, [(n, "own") if n % 3 else (None, "same") for n in range(900)])
+    written = write_shuffled_shards(docs, str(tmp_path / "shards"), 6, bucket_bytes=2000)
+    assert tuples(written.select(docs.columns)) == tuples(docs)
+    copies = [row["count"] for row in written.where("doc_id IS NULL").groupBy("shard").count().collect()]
+    assert len(copies) == 6
+    assert max(copies) < 80
+
+
 def test_empty_table_and_existing_folder(spark, tmp_path):
     assert write_shuffled_shards(documents(spark, []), str(tmp_path / "shards"), 8).count() == 0
     with pytest.raises(AnalysisException, match="already exists"):
