@@ -63,9 +63,11 @@ def find_benchmark_passages(
         window_shingles = attach(_window_shingles(texts, stretches, shingle_words), holders, ["shingle"])
         window_shingles = stage(window_shingles.withColumn("weight", weight))
 
-        item_blocks = _blocks(_fingerprints(item_shingles, _ITEM), blocks, radius // blocks)
+        # Both sides flip some of the bits and meet in the middle, which keeps the table of items small.
+        flips = radius // blocks
+        item_blocks = _blocks(_fingerprints(item_shingles, _ITEM), blocks, flips - flips // 2)
         item_blocks = stage(item_blocks.withColumnsRenamed({"simhash": "item_simhash", "total": "item_total"}))
-        window_blocks = _blocks(_fingerprints(window_shingles, _WINDOW), blocks, 0)
+        window_blocks = _blocks(_fingerprints(window_shingles, _WINDOW), blocks, flips // 2)
         met = attach(window_blocks, item_blocks, ["size", "block", "bits"], "inner")
         met = met.selectExpr(*_WINDOW, "item", "total", "item_total", "bit_count(simhash ^ item_simhash) AS distance")
         verified = _verify(met.where(F.col("distance") <= radius).distinct(), window_shingles, item_shingles)
