@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabrank.llm.arrays import bounds_of, counted, pack, portions, unpack
 from cabrank.llm.staging import workspace
-from cabrank.operators.skew import top_per_key, use_all_cores
+from cabrank.operators.skew import use_all_cores
 from cabrank.sources.inputs import local_frame
 
 UNDETERMINED = "und"
@@ -32,6 +33,7 @@ _TEXTS_PER_PRODUCT = 32
 _GRAMS_PER_PRODUCT = 1 << 14
 _HASH_STEP = np.uint32(0x9E3779B1)
 _DRAWS = 1 << 40
+_TRAINING_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class LanguageClassifier:
 def fit_language_classifier(
     labelled: DataFrame, longest: int = 4, landmarks: int = 256, examples: int = 1000, ridge: float = 0.01
 ) -> LanguageClassifier:
-    """Learn from ``text`` and ``lang``, on at most ``examples`` distinct whole texts per language.
+    """Learn from ``text`` and ``lang``, on a random sample of about ``examples`` whole texts per language.
 
     ``doc_id`` serves only to draw that sample. Rows without a language or without a letter are ignored,
     and copies of a text count once. There must be no more languages than ``landmarks``.
@@ -84,14 +86,13 @@ def fit_language_classifier(
     counts = labelled.groupBy("lang").count().orderBy("lang").take(landmarks + 1)
     if len(counts) > landmarks:
         raise ValueError(f"every language needs a landmark, and there are more than {landmarks} languages")
-    if not counts:
-        return LanguageClassifier((), longest, np.empty(0, np.uint32), np.empty((0, 0), np.float32))
     languages = tuple(language for language, _ in counts)
 
     with workspace(spark) as stage:
         sample = stage(_sample(labelled, counts, examples))
-        chosen = sample.where(F.col("rank") <= landmarks // len(languages))
-        points = _landmark_spectra(chosen, longest)
+        points = _landmark_spectra(sample, landmarks // max(len(languages), 1), longest)
+        if not points:
+            return LanguageClassifier((), longest, np.empty(0, np.uint32), np.empty((0, 0), np.float32))
         grams = np.unique(np.concatenate(points))
         holders = np.zeros((len(grams), (len(points) + 7) // 8), np.uint8)
         for number, point in enumerate(points):
@@ -169,15 +170,19 @@ def _kernel(spectra: Sequence[np.ndarray], grams: np.ndarray, holders: np.ndarra
 
 
 def _sample(labelled: DataFrame, counts: Sequence[tuple[str, int]], examples: int) -> DataFrame:
-    """Texts with their language's number as ``label`` and a random ``rank`` within it."""
-    quotas = [(language, label, 1.25 * examples / count) for label, (language, count) in enumerate(counts)]
+    """Distinct texts with their language's number as ``label`` and a random ``lot``."""
+    quotas = [(language, label, examples / count) for label, (language, count) in enumerate(counts)]
     quotas = local_frame(labelled.sparkSession, quotas, {"lang": "string", "label": "int", "share": "double"})
     rows = labelled.select("doc_id", "lang", F.col("text").cast("binary")).join(F.broadcast(quotas), "lang")
     drawn = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)) < F.col("share") * _DRAWS)
-    return top_per_key(drawn.select("label", "text").distinct(), ["label"], [F.xxhash64("text")], examples)
+    return drawn.select("label", "text").distinct().withColumn("lot", F.xxhash64("label", "text"))
 
 
-def _landmark_spectra(chosen: DataFrame, longest: int) -> list[np.ndarray]:
+def _landmark_spectra(sample: DataFrame, per_language: int, longest: int) -> list[np.ndarray]:
+    """The spectra of each language's texts with the lowest lots."""
+    lots = groupby(sorted(sample.select("label", "lot").collect()), key=lambda row: row.label)
+    chosen = sample.where(F.col("lot").isin([row.lot for _, own in lots for row in islice(own, per_language)]))
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, spectra in _spectra(batch["text"], longest):
@@ -194,13 +199,14 @@ def _moments(sample: DataFrame, landmarks: tuple, languages: int, longest: int)
     points = len(landmarks[-1])
 
     def accumulate(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("rank")
+        rows = rows.sort_by("lot")
+        targets = np.eye(languages)[rows["label"].to_numpy()]
         moments = np.zeros((points, points + languages))
-        for _, spectra in _spectra(rows["text"], longest):
+        for places, spectra in _spectra(rows["text"], longest):
             kernel = _kernel(spectra, *shared.value)
-            moments[:, :points] += kernel.T @ kernel
-            moments[:, points + rows["label"][0].as_py()] += kernel.sum(axis=0)
+            moments += kernel.T @ np.hstack([kernel, targets[places]])
         return pa.table({"moments": [moments.tobytes()]})
 
-    sums = sample.groupBy("label").applyInArrow(accumulate, "moments binary").toArrow().sort_by("moments")
+    parts = sample.withColumn("part", F.pmod("lot", _TRAINING_PARTS)).groupBy("part")
+    sums = parts.applyInArrow(accumulate, "moments binary").toArrow().sort_by("moments")
     return unpack(sums["moments"], np.float64)[0].reshape(len(sums), points, -1).sum(axis=0)
