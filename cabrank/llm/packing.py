@@ -25,7 +25,7 @@ from cabrank.llm.staging import attach, store
 from cabrank.llm.tokenizing import TextEncoder, id_type
 from cabrank.operators.skew import use_all_cores
 
-_TEXT_BATCH_BYTES = 4 << 20
+_TEXT_BATCH_BYTES = 48 << 20
 
 _TOKENS = "run int, queue int, position long, doc_id long, doc_tokens long, ids binary"
 _FRAGMENTS = "block long, queue int, position long, doc_id long, doc_tokens long, start long, ids binary"

@@ -9,13 +9,14 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from cabrank.llm.arrays import bounds_of, pack, ranges, unpack
+from cabrank.llm.arrays import bounds_of, pack, portions, unpack
 
-_REMEMBERED_WORDS = 1_000_000
+_CUT_BYTES = 512 << 10
 _WORDS_PER_CALL = 64
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 64
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -43,7 +44,7 @@ class TextEncoder:
 
     A byte-level BPE always starts a new token at a space or line break that precedes a visible character,
     and at punctuation that follows a letter. For such a tokenizer the texts are cut there, and each
-    distinct word is encoded only once.
+    distinct word of a batch is encoded only once. That is several times faster, more so for large batches.
     """
 
     def __init__(self, tokenizer_json: str, dtype: np.dtype):
@@ -54,9 +55,8 @@ class TextEncoder:
         tokenizer.no_padding()
         self._dtype = dtype
         added = tokenizer.get_added_tokens_decoder().values()
-        reserved = "".join(token.content for token in added).encode()
-        splitter = tokenizer.pre_tokenizer
-        vocabulary = tokenizer.get_vocab()
+        reserved = set("".join(token.content for token in added).encode())
+        splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
         self._by_word = (
             isinstance(tokenizer.model, models.BPE)
             and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -64,36 +64,47 @@ class TextEncoder:
             and not (splitter.add_prefix_space or tokenizer.normalizer)
             and not (tokenizer.model.end_of_word_suffix or tokenizer.model.continuing_subword_prefix)
             and vocabulary.keys() >= set(splitter.alphabet())
-            and set(reserved) <= set(range(0x21, 0x7F))
+            and reserved <= set(range(0x21, 0x7F))
             and not any(token.rstrip or token.single_word for token in added)
         )
-        if self._by_word:
-            # The model's own cache would never be hit, and is not freed when the task ends.
-            tokenizer.model._resize_cache(0)
+        if not self._by_word:
+            return
+        # The model's own cache would never be hit, and is not freed when the task ends.
+        tokenizer.model._resize_cache(0)
+        self._unsplit = Tokenizer(tokenizer.model)
+        self._unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         openings = {ord(token.content[0]) for token in added}
         self._opens_word = _byte_class(set(range(256)) - {*_MAY_START_SPACE, *openings})
-        self._ends_word = _byte_class(set(string.punctuation.encode()) - set(reserved))
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._ends_word = _byte_class(set(string.punctuation.encode()) - reserved)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, and the bounds of each text's ids. A null text has none."""
-        if not self._by_word:
-            return self._encode_whole(texts.fill_null("").to_pylist())
+        data, bounds = unpack(texts)
+        if not self._by_word or not len(data):
+            return self._call(self._tokenizer, data, bounds)
+        parts = [self._cut(texts[first:last]) for first, last in portions(bounds, _CUT_BYTES)]
+        numbered = pa.chunked_array([words for words, _ in parts]).dictionary_encode()
+        numbers = pa.chunked_array([chunk.indices for chunk in numbered.chunks])
+        word_ids = self._encode_words(numbered.chunk(0).dictionary)
+
+        ids, lengths = [], []
+        for words, text_bounds in parts:
+            own, id_bounds = unpack(word_ids.take(numbers[: len(words)]), self._dtype)
+            ids.append(own)
+            lengths.append(np.diff(id_bounds[text_bounds]))
+            numbers = numbers[len(words) :]
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of the texts, and the bounds of each text's words."""
         data, bounds = unpack(texts)
         is_cut = np.append(self._word_starts(data, bounds), True)
         is_cut[1:-1] |= _members(data[:-1], _LETTERS) & _members(data[1:], self._ends_word)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = self._look_up(pack(data, cuts))
-        starts = self._id_bounds[words]
-        lengths = self._id_bounds[words + 1] - starts
-        return self._ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, bounds)]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._id_bounds = np.empty(0, self._dtype), np.zeros(1, np.int64)
+        return pack(data, cuts), np.searchsorted(cuts, bounds)
 
     def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Marks the spaces and line breaks that are followed, in their own row, by a visible character."""
@@ -101,26 +112,28 @@ class TextEncoder:
         follows[bounds] = False
         return ((data == 0x20) | (data == 0x0A)) & follows[1:]
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The numbers of the words among those remembered, after encoding the new ones."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-
-        # Words that may be cut apart may also be strung together, which saves calls.
-        data, bounds = unpack(self._words[known:])
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. A space and letters need no splitting, which is half of the work."""
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), r"^ \pL+$")
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        plain_ids = self._strung(self._unsplit, plain) or self._strung(self._tokenizer, plain)
+        ids = pc.replace_with_mask(words, is_plain, plain_ids)
+        return pc.replace_with_mask(ids, pc.invert(is_plain), self._strung(self._tokenizer, others))
+
+    def _strung(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array | None:
+        """Encode many words per call and part the ids again. None if a token has joined two words."""
+        data, bounds = unpack(words)
         is_cut = np.append(~self._word_starts(data, bounds)[bounds[:-1]], True)
         is_cut[::_WORDS_PER_CALL] = True
-        ids, _ = self._encode_whole(pack(data, bounds[is_cut]).cast(pa.string()).to_pylist())
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
-        self._id_bounds = np.concatenate([self._id_bounds, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
-        return numbered.indices.to_numpy()[known:].astype(np.int64)
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for some in batched(texts, _TEXTS_PER_CALL):
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), self._dtype), bounds_of(list(map(len, ids)))
+        ids, _ = self._call(tokenizer, data, bounds[is_cut])
+        token_bounds = bounds_of(self._token_bytes[ids])
+        id_bounds = np.searchsorted(token_bounds, bounds)
+        return pack(ids, id_bounds) if np.array_equal(token_bounds[id_bounds], bounds) else None
+
+    def _call(self, tokenizer: Tokenizer, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, self._dtype)], []
+        for texts in batched(pack(data, bounds).cast(pa.string()).to_pylist(), _TEXTS_PER_CALL):
+            rows = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(rows), self._dtype))
+            lengths += map(len, rows)
+        return np.concatenate(ids), bounds_of(lengths)
