@@ -31,10 +31,17 @@ def with_extra_inputs(trips: DataFrame, preparation: Mapping[str, object], zones
     """
     if seconds := preparation.get("history_seconds"):
         trips = with_recent_history(trips.where(is_paid()), seconds)
-    if anchors := preparation.get("zone_anchors"):
-        likeness = materialize(zone_likeness(zones(), anchors))
-        trips = with_zones(trips, likeness, likeness.columns[1:])
-    return trips
+    return batch_preparer({"zone_anchors": preparation.get("zone_anchors")}, zones)(trips)
+
+
+def batch_preparer(preparation: Mapping[str, object], zones: Callable[[], DataFrame]) -> Callable:
+    """``with_extra_inputs`` for one batch of trips after another. The zones are measured only once."""
+    if "history_seconds" in preparation:
+        raise ValueError("this model looks at earlier trips, so it cannot score a batch on its own")
+    if not (anchors := preparation.get("zone_anchors")):
+        return lambda trips: trips
+    likeness = materialize(zone_likeness(zones(), anchors))
+    return lambda trips: with_zones(trips, likeness, likeness.columns[1:])
 
 
 def with_recent_history(trips: DataFrame, seconds: int = HISTORY_SECONDS) -> DataFrame:

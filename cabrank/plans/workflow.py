@@ -19,6 +19,7 @@ from cabrank.functions.trips import is_paid, trip_key
 from cabrank.operators import metrics, predictions
 from cabrank.operators.boosting import BoostingOptions
 from cabrank.operators.embedding import Encoder, WordHashEncoder
+from cabrank.operators.extra_features import batch_preparer
 from cabrank.operators.skew import lookup
 from cabrank.plans.features import FEATURE_PERIOD, build_feature_table
 from cabrank.plans.scoring import SCORING_PERIOD
@@ -156,7 +157,9 @@ def refresh_predictions(warehouse: Warehouse, model: str = TIP_CLASSIFIER) -> No
     """Score the trips stored since the last refresh with a registered model. Earlier predictions stay as they are."""
     if news := warehouse.predictions.news_from(warehouse.trips, _TRIP_TABLE):
         new_trips, batches = news
-        warehouse.predictions.append(predictions.predict(new_trips, warehouse.models.load(model)), batches)
+        ensemble = warehouse.models.load(model)
+        prepared = batch_preparer(ensemble.preparation, warehouse.zones.read)(new_trips)
+        warehouse.predictions.append(predictions.predict(prepared, ensemble), batches)
 
 
 def warehouse_refresh(

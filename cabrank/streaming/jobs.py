@@ -50,8 +50,9 @@ def score_stream(
 ) -> DataFrame:
     """Score paid trips as they arrive, appending each prediction exactly once."""
     warehouse = Warehouse(spark, output_dir)
-    sink = sinks.ScoreTrips(read_model(spark, data_dir, model, models_dir), warehouse.predictions)
-    replay(spark, data_dir, "trips", sink, f"{warehouse.path}/_streams/score", MODEL_SOURCES)
+    ensemble = read_model(spark, data_dir, model, models_dir)
+    sink = sinks.ScoreTrips(ensemble, warehouse.predictions, lambda: read_input(spark, data_dir, "zones"))
+    replay(spark, data_dir, "trips", sink, f"{warehouse.path}/_streams/score", [*MODEL_SOURCES, "pickup_zone_id"])
     return warehouse.predictions.read().select(*SCORE_COLUMNS)
 
 

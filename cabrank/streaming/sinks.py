@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from cabrank.functions.numbers import sums
 from cabrank.functions.trips import PICKUP
 from cabrank.operators import metrics, predictions
 from cabrank.operators.ensemble import Ensemble
+from cabrank.operators.extra_features import batch_preparer
 from cabrank.operators.metrics import CLASS_COUNTS
 from cabrank.operators.search import nearest
 from cabrank.operators.zone_search import answers, searchable, vector_queries
@@ -22,15 +24,16 @@ from cabrank.sources.tables import Batches, Layout, Table
 from cabrank.sources.window_store import WindowStore
 
 
-@dataclass
 class ScoreTrips:
-    """Appends a prediction for every paid trip."""
+    """Appends a prediction for every paid trip. ``zones`` is called only for a model with zone inputs."""
 
-    model: Ensemble
-    table: Table
+    def __init__(self, model: Ensemble, table: Table, zones: Callable[[], DataFrame]):
+        self.model = model
+        self.table = table
+        self._prepared = batch_preparer(model.preparation, zones)
 
     def __call__(self, trips: DataFrame, batch: Batches) -> None:
-        self.table.append(predictions.predict(trips, self.model), batch)
+        self.table.append(predictions.predict(self._prepared(trips), self.model), batch)
 
 
 @dataclass

@@ -18,6 +18,7 @@ from cabrank.plans import scoring, training, training_sql
 from cabrank.plans.shared_sql import VALID_FEED, trailing
 from cabrank.sources.inputs import read_input
 from cabrank.sources.warehouse import Warehouse
+from cabrank.streaming import jobs
 from tests.draws import Draws
 from tests.support import assert_same_rows, brute_force_auc, duckdb_result, tuples, write_input
 
@@ -185,6 +186,15 @@ def test_a_new_session_scores_by_name_as_the_training_job_did(spark, tiny_dir, t
     assert_same_rows(scored.select(expected.columns), expected)
 
 
+def test_a_stream_scores_with_zone_inputs_but_refuses_to_guess_the_history(spark, odd_dir, tmp_path):
+    training.train_with_zone_vectors(spark, odd_dir, str(tmp_path), replace(QUICK, max_trees=4))
+    named = {"model": training.ZONE_MODEL, "models_dir": f"{tmp_path}/models"}
+    in_one_batch = scoring.batch_score_write(spark, odd_dir, period=Period(), **named).drop("predicted_at")
+    assert_same_rows(jobs.score_stream(spark, odd_dir, **named), in_one_batch)
+    with pytest.raises(ValueError, match="earlier trips"):
+        extra_features.batch_preparer({"history_seconds": 60}, zones=None)
+
+
 def test_loaded_trips_are_scored_with_windows_over_old_and_new_trips(spark, odd_dir, tmp_path):
     scored = training.score_registered_models(spark, odd_dir, str(tmp_path), replace(QUICK, max_trees=4))
     expected = f"""
