@@ -48,7 +48,8 @@ def _is_job(value: object, module: ModuleType) -> bool:
     if not inspect.isfunction(value) or value.__module__ != module.__name__ or value.__name__.startswith("_"):
         return False
     signature = inspect.signature(value)
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
 
 
 def _period(text: str) -> Period:

@@ -41,7 +41,7 @@ def test_help_lists_the_jobs(capsys):
         cli.main(["--help"])
     words = set(capsys.readouterr().out.split())
     assert {"feature_table", "score_stream"} <= words
-    assert not {"read_input", "zone_index"} & words
+    assert not {"read_input", "zone_index", "trips_for"} & words
 
 
 def test_job_parameters_become_options(run, odd_dir, warehouse):
