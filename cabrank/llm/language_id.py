@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import batched, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,11 @@ _LANDMARK_GRAMS = 4096
 
 _CHARACTERS_AT_ONCE = 1 << 20
 _TEXTS_PER_PRODUCT = 32
-_GRAMS_PER_PRODUCT = 1 << 14
+_GRAMS_PER_PRODUCT = 1 << 12
 _HASH_STEP = np.uint32(0x9E3779B1)
 _DRAWS = 1 << 40
 _TRAINING_PARTS = 32
+_MOMENTS = "moments binary"
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,8 @@ def fit_language_classifier(
         scales = np.array([len(point) for point in points]) ** -0.5
         moments = _moments(sample, (grams, holders, scales), len(languages), longest)
 
-    normal = moments[:, : len(points)] + ridge * _kernel(points, grams, holders, scales)
+    among_landmarks = np.vstack([_kernel(some, grams, holders, scales) for some in batched(points, _TEXTS_PER_PRODUCT)])
+    normal = moments[:, : len(points)] + ridge * among_landmarks
     coefficients = np.linalg.lstsq(normal, moments[:, len(points) :], rcond=1e-9)[0]
     weights = np.zeros((len(grams), len(languages)), np.float32)
     for point, scale, row in zip(points, scales, coefficients, strict=True):
@@ -207,6 +209,10 @@ def _moments(sample: DataFrame, landmarks: tuple, languages: int, longest: int)
             moments += kernel.T @ np.hstack([kernel, targets[places]])
         return pa.table({"moments": [moments.tobytes()]})
 
+    def add_up(parts: pa.Table) -> pa.Table:
+        moments, _ = unpack(parts.sort_by("moments")["moments"], np.float64)
+        return pa.table({"moments": [moments.reshape(len(parts), -1).sum(axis=0).tobytes()]})
+
     parts = sample.withColumn("part", F.pmod("lot", _TRAINING_PARTS)).groupBy("part")
-    sums = parts.applyInArrow(accumulate, "moments binary").toArrow().sort_by("moments")
-    return unpack(sums["moments"], np.float64)[0].reshape(len(sums), points, -1).sum(axis=0)
+    (total,) = parts.applyInArrow(accumulate, _MOMENTS).groupBy().applyInArrow(add_up, _MOMENTS).collect()
+    return np.frombuffer(total.moments).reshape(points, -1)
