@@ -28,6 +28,9 @@ UNDETERMINED = "und"
 # A landmark keeps this many n-grams at most, those with the smallest hashes. That bounds the model.
 _LANDMARK_GRAMS = 4096
 
+# In a script that was never learned, only spaces, digits and punctuation are known, which stays below this share.
+_FAMILIAR_COVERAGE = 0.3
+
 _CHARACTERS_AT_ONCE = 1 << 20
 _TEXTS_PER_PRODUCT = 32
 _GRAMS_PER_PRODUCT = 1 << 12
@@ -51,24 +54,29 @@ class LanguageClassifier:
     weights: np.ndarray
 
     def predict(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score``, that language's share of all positive regression outputs.
+        """A struct of ``lang_pred``, ``score`` and ``coverage``.
 
-        Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with
-        score 0, and so is every text if nothing was learned.
+        The score is that language's share of all positive regression outputs, and the coverage is the share of
+        the text's n-grams that some landmark has. Ties go to the language that sorts first. A text that is null
+        or has no letter is ``und`` with both at 0, and so is every text if nothing was learned.
         """
-        model = spark.sparkContext.broadcast((self.grams, self.weights))
+        # A last column of ones makes the same product count the known n-grams.
+        counting = np.hstack([self.weights, np.ones((len(self.grams), 1), np.float32)])
+        model = spark.sparkContext.broadcast((self.grams, counting))
         names, longest = np.array([*self.languages, UNDETERMINED], object), self.longest
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf("lang_pred string, score double, coverage double")
         def classify(texts: pa.Array) -> pa.Array:
             grams, weights = model.value
-            best, scores = np.full(len(texts), -1), np.zeros(len(texts))
+            best, scores, coverage = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
             for rows, spectra in _spectra(texts, longest) if len(grams) else ():
-                outputs = _presence_product(spectra, grams, weights.__getitem__).astype(np.float64)
+                product = _presence_product(spectra, grams, weights.__getitem__).astype(np.float64)
+                coverage[rows] = product[:, -1] / np.sqrt(list(map(len, spectra)))
+                outputs = product[:, :-1]
                 support = np.maximum(outputs, 0)
                 best[rows] = outputs.argmax(axis=1)
                 scores[rows] = support.max(axis=1) / np.maximum(support.sum(axis=1), np.finfo(float).tiny)
-            columns = {"lang_pred": pa.array(names[best], pa.string()), "score": scores}
+            columns = {"lang_pred": pa.array(names[best], pa.string()), "score": scores, "coverage": coverage}
             return pa.record_batch(columns).to_struct_array()
 
         return classify(text.cast("binary"))
@@ -113,16 +121,28 @@ def fit_language_classifier(
 def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row, from its whole ``text`` alone."""
     texts = use_all_cores(docs.select("doc_id", "text"))
-    return texts.select("doc_id", model.predict(docs.sparkSession, F.col("text")).alias("it")).select("doc_id", "it.*")
+    predicted = texts.select("doc_id", model.predict(docs.sparkSession, F.col("text")).alias("it"))
+    return predicted.select("doc_id", "it.lang_pred", "it.score")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageClassifier, languages: Sequence[str] | None = None, min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageClassifier,
+    languages: Sequence[str] | None = None,
+    min_score: float = 0.5,
+    brief_characters: int = 200,
 ) -> DataFrame:
-    """The rows, unchanged, whose text scores ``min_score`` for one of ``languages``, by default any learned one."""
+    """The rows, unchanged, whose text scores ``min_score`` for one of ``languages``, by default any learned one.
+
+    A few words fit several languages, so their low score is no sign of a bad text. A text of fewer than
+    ``brief_characters`` therefore needs no score if it is written in a familiar script. Texts that are null
+    or have no letter always go.
+    """
     wanted = list(model.languages if languages is None else languages)
     rows = docs.select(F.struct("*").alias("row"), model.predict(docs.sparkSession, F.col("text")).alias("it"))
-    return rows.where(F.col("it.lang_pred").isin(wanted) & (F.col("it.score") >= min_score)).select("row.*")
+    excused = (F.length("row.text") < brief_characters) & (F.col("it.coverage") >= _FAMILIAR_COVERAGE)
+    accepted = F.col("it.lang_pred").isin(wanted) & ((F.col("it.score") >= min_score) | excused)
+    return rows.where(accepted).select("row.*")
 
 
 def spectrum(text: str, longest: int) -> np.ndarray:

@@ -20,7 +20,10 @@ from cabrank.llm.substring_dedup import remove_repeats
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters, or that no language of the corpus claims with a clear majority."""
+    """Drop documents that have no letters, or that no language of the corpus claims with a clear majority.
+
+    Texts too brief for a clear majority stay, unless their script is foreign to the corpus.
+    """
     return keep_identified(docs, fit_language_classifier(docs))
 
 

@@ -67,6 +67,13 @@ def test_filtering_keeps_rows_as_they_are(spark, model):
     assert tuples(keep_identified(docs, model, ["fr"])) == tuples(docs.where("lang = 'fr'"))
 
 
+def test_a_low_score_drops_long_and_foreign_texts_but_not_brief_ones(spark, model):
+    mixed = " ".join(prose(n, 20, language) for n, language in enumerate(LANGUAGES))
+    docs = documents(spark, [(1, "E."), (2, "Be on."), (3, "Привет, как дела?"), (4, "語"), (5, mixed), (6, "42")])
+    assert [row[0] for row in tuples(keep_identified(docs, model, min_score=0.9))] == [1, 2]
+    assert keep_identified(docs, model, min_score=0.9, brief_characters=0).isEmpty()
+
+
 def test_nothing_to_learn_or_to_predict(spark, model):
     unlearned = fit_language_classifier(documents(spark, []))
     assert tuples(identify_languages(documents(spark, [(1, "text")]), unlearned)) == [(1, "und", 0.0)]
