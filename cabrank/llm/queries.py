@@ -18,7 +18,7 @@ from cabrank.llm.multi_index import build_multi_index
 from cabrank.llm.packing import pack_sequences
 from cabrank.llm.sharding import write_shuffled_shards
 from cabrank.llm.substring_dedup import cut_repeats
-from cabrank.llm.url_filter import ALLOW, BLOCK, apply_rules, fit_url_classifier, judge_urls
+from cabrank.llm.url_filter import ALLOW, BLOCK, fit_url_classifier, judge_urls, label_by_host_words
 from cabrank.llm.warc import page_id_of, read_warc, write_warc
 from cabrank.sources.files import scratch_folder
 
@@ -32,6 +32,9 @@ URL_RULES = {
     "net/fr/": BLOCK,
 }
 
+# Words that mark a host as one of adult content, advertising, gambling, or loan and pharmacy spam.
+SPAM_HOST_WORDS = "adult porn xxx ads adserver spam bets betting casino poker payday pills viagra".split()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, a file or a folder, with all its columns."""
@@ -113,9 +116,12 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page's URL. The URLs that the rules decide are the labelled ones that the trees learn from."""
+    """Judge every page's URL by the rules, and else by trees that have learned what the URLs of spam hosts look like.
+
+    The rules would make poor labels: they say nothing about the URLs that the trees have to judge.
+    """
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, fit_url_classifier(apply_rules(pages, URL_RULES)))
+    return judge_urls(pages, URL_RULES, fit_url_classifier(label_by_host_words(pages, SPAM_HOST_WORDS)))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ lookups of suffix statistics, which are broadcast when they measure small.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -30,6 +30,7 @@ _LEXICAL_FEATURES = {
     "length": "length(text)",
     "host_length": "length(host)",
     "host_depth": r"regexp_count(host, r'[^.]+')",
+    "host_hyphens": "regexp_count(host, '-')",
     "path_depth": "regexp_count(path, '[^/]+')",
     "digit_ratio": "regexp_count(text, '[0-9]') / greatest(length(text), 1)",
     "parameters": "regexp_count(query, '[^&]+')",
@@ -93,6 +94,18 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return urls.withColumn("match", first).select(*urls.columns, "match.*")
 
 
+def label_by_host_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Weak labels for a crawl that nobody has labelled: ``url``, and ``block`` if its host has one of the words.
+
+    A host's words are its runs of the letters a-z, so ``bets`` does not match ``alphabets``. Other URLs get ``allow``,
+    and those without a host no ``verdict``. The trees never see the words, only what such URLs look like.
+    """
+    host_words = F.regexp_extract_all("host", F.lit("[a-z]+"), 0)
+    suspect = F.arrays_overlap(host_words, F.array(*map(F.lit, words)).cast("array<string>"))
+    verdict = F.when(suspect, BLOCK).when(F.col("host") != "", ALLOW)
+    return split_urls(pages.select("url")).select("url", verdict.alias("verdict"))
+
+
 def fit_url_classifier(labelled: DataFrame, max_examples: int = 50_000, **boosting) -> UrlClassifier:
     """Learn ``verdict`` from ``url``, ignoring rows whose verdict is neither ``allow`` nor ``block``.
 

@@ -8,7 +8,7 @@ import pytest
 
 from cabrank.llm import queries
 from cabrank.llm.sql_boosting import fit_boosted_trees
-from cabrank.llm.url_filter import apply_rules, fit_url_classifier, judge_urls, split_urls
+from cabrank.llm.url_filter import apply_rules, fit_url_classifier, judge_urls, label_by_host_words, split_urls
 from cabrank.sources.inputs import local_frame
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import plan_of, tuples
@@ -72,6 +72,22 @@ def test_held_out_accuracy_without_python_on_the_executors(spark, model):
     assert not any(word in plan_of(judged) for word in ("Python", "Pandas", "Arrow"))
 
 
+def test_only_whole_words_of_the_host_label_a_url(spark):
+    urls = [None, "casino", "http://a.test/casino", "http://alphabets.test/", "http://m.Top-BETS24.test/"]
+    rows = with_clashing_columns(pages(spark, list(enumerate(urls))))
+    verdicts = [None, None, "allow", "allow", "block"]
+    assert tuples(label_by_host_words(rows, ["bets", "casino"])) == list(zip(urls, verdicts, strict=True))
+    assert label_by_host_words(rows, []).where("verdict = 'block'").isEmpty()
+
+
+def test_the_query_blocks_hosts_that_look_like_spam_and_allows_others_without_a_rule(spark, tmp_path):
+    endings = {"news.org": "allow", "library.net": "allow", "-casino.org": "block", "-pills.net": "block"}
+    rows = [(f"http://{prose(n, 1)}{end}/en/{n}", verdict) for end, verdict in endings.items() for n in range(200)]
+    rows += [(f"http://{prose(50, 1)}-lottos.org/en/50", "block"), ("http://library.net/fr/1", "block")]
+    pages(spark, [(n, *row) for n, row in enumerate(rows)]).write.parquet(f"{tmp_path}/pages.parquet")
+    assert [row[4] for row in tuples(queries.url_verdicts(spark, str(tmp_path)))] == [row[1] for row in rows]
+
+
 def test_a_stump_takes_the_newton_step_of_each_side(spark):
     rows = [(0.0, False)] * 30 + [(0.0, True)] * 10 + [(1.0, False)] * 10 + [(None, True)] * 10 + [(1.0, True)] * 20
     (tree,) = fit_boosted_trees(local_frame(spark, rows, {"x": "double", "label": "boolean"}), ["x"], 1, 1, 1.0).trees
