@@ -7,8 +7,9 @@ import os
 import pytest
 
 from cabrank import session
+from cabrank.sources.schemas import INPUTS
 from tests.odd_inputs import write_odd_inputs
-from tests.support import settings
+from tests.support import settings, write_input
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,18 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def data(tmp_path):
+    """Writes the given tables, and all others empty, and returns their folder."""
+
+    def write(**tables):
+        for name in INPUTS:
+            write_input(tmp_path, name, tables.get(name, []))
+        return str(tmp_path)
+
+    return write
+
+
 def sample_dir(scale: str) -> str:
     root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the folder of sample data")
     return os.path.join(root, scale)

@@ -5,48 +5,16 @@ from datetime import date, datetime
 import pytest
 
 from cabrank.plans import evaluation, feature_store, features, loading, reports, search, workflow, zones
-from cabrank.sources.schemas import INPUTS
 from cabrank.sources.warehouse import Warehouse
 from cabrank.sources.window_store import WindowStore
-from tests.odd_inputs import trip_key
-from tests.support import crash_before_publishing, tuples, write_input
-
-SATURDAY = datetime(2015, 1, 3)
-
-# One tree whose log-odds are 0 up to two miles and ln 3 beyond: probabilities of 0.5 and 0.75.
-STUMP = {"model_name": "tip_classifier", "tree_no": 1, "split_features": [3], "split_borders": [2.0]}
-STUMP["leaf_values"] = [0.0, 1.0986122886681098]
-
-
-def trip(pickup, distance=1.0, fare=10.0, tip=1.0, **more):
-    return {"pickup_datetime": pickup, "trip_distance": distance, "fare_amount": fare, "tip_amount": tip, **more}
-
-
-def logged(row, probability):
-    at = row["pickup_datetime"]
-    return {"trip_id": trip_key(row), "pickup_datetime": at, "tip_probability": probability, "predicted_at": at}
-
-
-def vector(*leading):
-    return [*leading, *[0.0] * (384 - len(leading))]
+from tests.made_up import SATURDAY, STUMP, logged, trip, vector
+from tests.support import crash_before_publishing, tuples
 
 
 def months_in(files):
     return {int(file.split("/")[-2].removeprefix("pickup_month=")) for file in files}
 
 
-@pytest.fixture
-def data(tmp_path):
-    """Writes the given tables, and all others empty, and returns their folder."""
-
-    def write(**tables):
-        for name in INPUTS:
-            write_input(tmp_path, name, tables.get(name, []))
-        return str(tmp_path)
-
-    return write
-
-
 def test_the_window_is_closed_at_both_ends_and_skips_unpaid_trips(spark, data):
     late = SATURDAY.replace(hour=3)
     rows = [trip(SATURDAY, 1, 10, 2), trip(SATURDAY.replace(hour=1), 9, 0, 99), trip(late, 2, 10, 5)]
