@@ -17,6 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabrank.llm.numbering import Numbering
 from cabrank.llm.staging import attach, store, workspace
 
 _BITS = 64
@@ -44,11 +45,13 @@ def find_benchmark_passages(
     always found. A window just at the default threshold is expected to differ in 10 bits, give or take 3.
 
     Texts and items that are null or shorter than one shingle match nothing, nor do documents without an id.
-    Repeated rows give their pairs once. Items with equal words are all reported.
+    Repeated rows give their pairs once, and different texts with one id each give their own. Items with equal
+    words are all reported.
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or radius < 0 or not 2 <= blocks <= _BITS:
         raise ValueError("need 0 < threshold <= 1, shingle_words >= 1, radius >= 0 and 2 to 64 blocks")
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    numbering = Numbering.of(docs)
+    texts = numbering.apply(docs).select("doc_id", "text").where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession) as stage:
         items = _with_words(benchmark.select("item_id", "text"), shingle_words).where("shingles > 0")
         items = stage(items.withColumn("item", F.xxhash64("words")).distinct())
@@ -75,16 +78,17 @@ def find_benchmark_passages(
         best = F.max_by(F.struct("similarity", "start", "distance"), F.struct("similarity", -F.col("start")))
         pairs = verified.where(F.col("similarity") >= threshold).groupBy("doc_id", "item").agg(best.alias("window"))
         pairs = attach(pairs, items.select("item", "item_id"), ["item"], "inner")
-        return store(pairs.select("doc_id", "item_id", "window.*"))
+        return numbering.restore(store(pairs.select("doc_id", "item_id", "window.*")), "doc_id")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, the ``item_ids`` found, and their best ``similarity`` or 0."""
-    pairs = find_benchmark_passages(docs, benchmark, **options)
+    rows = Numbering.of(docs).apply(docs)
+    pairs = find_benchmark_passages(rows, benchmark, **options)
     items, best = F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
-    rows = docs.select("doc_id").join(pairs.groupBy("doc_id").agg(items, best), "doc_id", "left")
-    return rows.selectExpr(
-        "doc_id",
+    ids = rows.select("doc_id", F.col("row.doc_id").alias("given_id"))
+    return ids.join(pairs.groupBy("doc_id").agg(items, best), "doc_id", "left").selectExpr(
+        "given_id AS doc_id",
         "similarity IS NOT NULL AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",
         "coalesce(similarity, 0) AS similarity",
@@ -93,8 +97,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, unchanged, in which ``find_benchmark_passages`` finds nothing."""
-    found = find_benchmark_passages(docs, benchmark, **options).select("doc_id")
-    return attach(docs.select("doc_id", F.struct("*").alias("row")), found, ["doc_id"], "left_anti").select("row.*")
+    rows = Numbering.of(docs).apply(docs)
+    found = find_benchmark_passages(rows, benchmark, **options).select("doc_id")
+    return attach(rows, found, ["doc_id"], "left_anti").select("row.*")
 
 
 def _with_words(rows: DataFrame, width: int) -> DataFrame:

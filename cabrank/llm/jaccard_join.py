@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cabrank.llm.components import component_roots
 from cabrank.llm.exchange import Tally, bucket_count, sharded
+from cabrank.llm.numbering import Numbering
 from cabrank.llm.prefix_filter import CANDIDATES, LINKS, SETS, TILE, PrefixFilter
 from cabrank.llm.staging import Stage, attach, memory_bytes, store, workspace
 from cabrank.operators.skew import lookup
@@ -39,14 +40,16 @@ def similarity_classes(
     links) and ``n_links`` (the other rows that it is linked with). See ``words.shingle_sets`` for the sets.
 
     Null and blank texts have empty sets and no links. A pair exactly at the threshold is linked, and so
-    is a repeated row with its copies. Rows without an id are left out. ``max_matches``, the most prefix
-    matches that a document may demand, and ``block_members``, the side of a tile, change only the cost.
+    is a repeated row with its copies. Rows without an id are left out. Different texts with one id each have
+    their own links. ``max_matches``, the most prefix matches that a document may demand, and ``block_members``,
+    the side of a tile, change only the cost.
     """
     if not 0 < threshold <= 1 or min(shingle_words, max_matches, block_members) < 1:
         raise ValueError("the threshold must be in (0, 1], and the other parameters at least 1")
     method = PrefixFilter(shingle_words, Fraction(threshold).limit_denominator(1_000_000), max_matches)
+    numbering = Numbering.of(docs)
     with workspace(docs.sparkSession) as stage:
-        sets = stage(_ordered_sets(docs, method))
+        sets = stage(_ordered_sets(numbering.apply(docs), method))
         shared = sets.where(F.col("digest").isNotNull())
         equal = [F.first(name).alias(name) for name in ("size", "matches", "prefix", "shingles")]
         classes = stage(shared.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *equal))
@@ -59,13 +62,14 @@ def similarity_classes(
         members = lookup(shared.select("doc_id", "size", "digest"), stage(_outcomes(classes, links, stage)), ["digest"])
         alone = sets.where(F.col("digest").isNull()).select("doc_id", "size", "doc_id", F.lit(0))
         rows = members.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
-        return store(rows.union(alone))
+        return numbering.restore(store(rows.union(alone)), "doc_id", "component_id")
 
 
 def keep_one_per_class(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component of ``similarity_classes``, once, with all its columns."""
-    kept = similarity_classes(docs, shingle_words, threshold).where("doc_id = component_id").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").to(docs.schema)
+    rows = Numbering.of(docs).apply(docs)
+    kept = similarity_classes(rows, shingle_words, threshold).where("doc_id = component_id").select("doc_id")
+    return rows.drop("text").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def _ordered_sets(docs: DataFrame, method: PrefixFilter) -> DataFrame:

@@ -15,6 +15,7 @@ from cabrank.llm.jaccard_join import similarity_classes
 from cabrank.llm.language_id import fit_language_classifier, identify_languages
 from cabrank.llm.language_model import fit_language_model, unigram_baseline
 from cabrank.llm.multi_index import build_multi_index
+from cabrank.llm.numbering import Numbering
 from cabrank.llm.packing import pack_sequences
 from cabrank.llm.sharding import write_shuffled_shards
 from cabrank.llm.substring_dedup import cut_repeats
@@ -125,11 +126,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a bigram model from six sevenths of the documents, and score all beside an exact unigram baseline."""
-    docs = read_table(spark, data_dir, "documents")
-    baseline = unigram_baseline(docs, ~held_out(7))
-    scores = fit_language_model(docs.where(~held_out(7))).score(docs)
+    """Learn a bigram model from six sevenths of the documents, and score all beside an exact unigram baseline.
+
+    Every row gets the scores of its own text, also if its id is null or names other texts too.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (~held_out(7)).alias("is_training"))
+    numbering = Numbering.of(docs, null_ids=True)
+    rows = numbering.apply(docs)
+    baseline = unigram_baseline(rows, F.col("row.is_training"))
+    scores = fit_language_model(docs.where("is_training")).score(rows)
     both = baseline.join(scores.groupBy("doc_id").agg(F.min("score").alias("score")), "doc_id", "left")
+    both = numbering.restore(both, "doc_id")
     return both.select("doc_id", held_out(7).alias("held_out"), *baseline.columns[1:], "score")
 
 

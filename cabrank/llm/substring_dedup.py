@@ -42,6 +42,7 @@ from cabrank.llm.arrays import (
     whole_groups,
 )
 from cabrank.llm.exchange import SHARD_BYTES, Entries, Tally, bucket_count, sharded
+from cabrank.llm.numbering import Numbering
 from cabrank.llm.staging import memory_bytes, store, workspace
 
 # The range of the bytes that continue a character in UTF-8.
@@ -63,20 +64,22 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, merge_copies: int = 51
     bytes in order, for the documents that have any.
 
     Null and short texts have none. Rows without an id take no part. A repeated row is not earlier
-    than itself. ``merge_copies`` is how many occurrences of an anchor go to one merge; it bounds
-    memory and does not change the result.
+    than itself. Different texts with one id are different documents, in the order of their hashes.
+    ``merge_copies`` is how many occurrences of an anchor go to one merge; it bounds memory and does not
+    change the result.
     """
     if min_bytes < 1 or merge_copies < 4:
         raise ValueError("min_bytes must be at least 1 and merge_copies at least 4")
+    numbering = Numbering.of(docs)
     with workspace(docs.sparkSession) as stage:
-        pieces = _pieces(docs, min_bytes)
+        pieces = _pieces(numbering.apply(docs), min_bytes)
         search = _Search(min_bytes, math.ceil(0.4 * min_bytes), merge_copies)
         found = latest = stage(search.run(pieces, memory_bytes(docs, "text")))
         search = _Search(min_bytes, min_bytes, merge_copies)
         while size := memory_bytes(pieces := latest.where("NOT repeated").select(pieces.columns), "bytes"):
             latest = stage(search.run(pieces, size))
             found = found.union(latest)
-        return store(_maximal_spans(found.where("repeated")))
+        return numbering.restore(store(_maximal_spans(found.where("repeated"))), "doc_id")
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -84,7 +87,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     A null text counts as empty. A span can end inside a character, so ``kept`` need not be valid UTF-8.
     """
-    rows = docs.select("doc_id", _utf8().alias("bytes")).join(repeated_spans(docs, min_bytes), "doc_id", "left")
+    rows = _with_spans(docs.select("doc_id", "text"), min_bytes).select("row.*", "spans").withColumn("bytes", _utf8())
     spans = F.coalesce("spans", F.array().cast(rows.schema["spans"].dataType))
     return rows.select(
         "doc_id",
@@ -99,8 +102,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     A text without repeats, also a null one, stays as it is.
     """
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeated_spans(docs, min_bytes), "doc_id", "left")
-    data = F.col("bytes")
+    rows, data = _with_spans(docs, min_bytes), F.col("bytes")
 
     def character_edge(at: Column, step: int) -> Column:
         nearby = [at + step * distance for distance in range(4)]
@@ -115,6 +117,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """Every ``row`` beside its ``spans``, which are null if it has none."""
+    rows = Numbering.of(docs).apply(docs)
+    return rows.join(repeated_spans(rows, min_bytes), "doc_id", "left").select("row", "spans")
+
+
 def _utf8() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
