@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given. Null texts go in the first stage, and rows without an id
-or with a repeated one in the second; every stage also accepts them, as its operator describes.
+the last return the columns that they were given. Null texts go in the first stage, and repeated rows and
+rows without an id in the second; every stage also accepts them, as its operator describes. Different
+texts with one id are different documents throughout.
 """
 
 from __future__ import annotations
