@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.llm.arrays import pack, run_bounds, unpack
+from cabrank.llm.staging import store, treat_crowded
 
 SHARD_BYTES = 4 << 20
 _BUCKET_ENTRIES = 1_000_000
@@ -27,10 +28,20 @@ _BUCKET_ENTRIES = 1_000_000
 Entries = tuple[np.ndarray, Mapping[str, np.ndarray]]
 
 
-def sharded(rows: DataFrame, keys: list[str], size: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Group rows of ``size`` bytes in all by a new ``shard`` column, which depends only on their keys."""
+def sharded(rows: DataFrame, size: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Group rows of ``size`` bytes in all by a new ``shard`` column, which depends only on their ``label``."""
     shards = max(math.ceil(size / shard_bytes), 2 * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(shards))).repartition("shard")
+    return rows.withColumn("shard", F.pmod(F.xxhash64("label"), F.lit(shards))).repartition("shard")
+
+
+def sharded_documents(docs: DataFrame, size: int) -> DataFrame:
+    """``sharded`` by ``doc_id``. Where very many rows have one id, or none, their place in the input parts them."""
+
+    def by_place(rows: DataFrame) -> DataFrame:
+        # Stored, so that a shard has the same rows when it asks, when it is answered, and when it is made again.
+        return store(rows.withColumn("label", F.monotonically_increasing_id()))
+
+    return sharded(treat_crowded(docs.withColumn("label", F.xxhash64("doc_id")), "label", by_place), size)
 
 
 def bucket_count(entries: float) -> int:

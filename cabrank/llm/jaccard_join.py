@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.llm.components import component_roots
-from cabrank.llm.exchange import Tally, bucket_count, sharded
+from cabrank.llm.exchange import Tally, bucket_count, sharded_documents
 from cabrank.llm.numbering import Numbering
 from cabrank.llm.prefix_filter import CANDIDATES, LINKS, SETS, TILE, PrefixFilter
 from cabrank.llm.staging import Stage, attach, memory_bytes, store, workspace
@@ -77,7 +77,7 @@ def _ordered_sets(docs: DataFrame, method: PrefixFilter) -> DataFrame:
     size = memory_bytes(texts, "text")
     # Frequencies only order the shingles and spot the unique ones, so a rare overcount does no harm.
     tally = Tally({"holders": (np.add, np.uint32)}, bucket_count(size / _BYTES_PER_WORD), np.uint32)
-    return tally.run(sharded(texts, ["doc_id"], size), method.frequencies, method.profile, SETS)
+    return tally.run(sharded_documents(texts, size), method.frequencies, method.profile, SETS)
 
 
 def _homes(classes: DataFrame, stage: Stage) -> DataFrame:

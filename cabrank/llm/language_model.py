@@ -117,7 +117,7 @@ class BloomLanguageModel:
         def finish(shard: pa.Table, answers: dict[str, np.ndarray]) -> pa.Table:
             return shape.scores(shard, lambda _: answers["level"], weight)
 
-        shards = exchange.sharded(texts, ["doc_id"], memory_bytes(texts, "text"))
+        shards = exchange.sharded_documents(texts, memory_bytes(texts, "text"))
         questions = exchange.ask(shards, distinct_grams, [], shape.buckets, np.uint32)
         both = questions.groupBy("bucket").cogroup(self.segments.groupBy("bucket"))
         replies = both.applyInArrow(probe, exchange.message_schema("level"))
@@ -192,7 +192,7 @@ def unigram_baseline(docs: DataFrame, is_training: Column) -> DataFrame:
     columns = {"seen": (np.add, np.uint64), "first_shard": (np.minimum, np.uint32)}
     tally = exchange.Tally(columns, exchange.bucket_count(size / _BYTES_PER_TOKEN))
     schema = "doc_id long, is_training boolean, n_tokens long, n_known long, log_counts double, kinds long"
-    rows = store(tally.run(exchange.sharded(texts, ["doc_id"], size), own_counts, finish, schema))
+    rows = store(tally.run(exchange.sharded_documents(texts, size), own_counts, finish, schema))
     tokens, kinds = rows.agg(total(F.when(F.col("is_training"), F.col("n_tokens"))), total("kinds")).first()
     base_score = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(tokens + kinds + 1))
     train_tokens = F.lit(tokens).cast("long").alias("train_tokens")

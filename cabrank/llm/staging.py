@@ -20,6 +20,9 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # What a row costs in memory besides its text, so that a table of empty texts still has a size.
 _ROW_BYTES = 64
 
+# So many documents with one key are still a small part of what a task holds.
+_FEW_ROWS = 64
+
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once into shared scratch space, where they outlive any executor.
@@ -59,6 +62,18 @@ def attach(facts: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "l
     return lookup(facts, stored, on, how)
 
 
+def treat_crowded(rows: DataFrame, key: str, treat: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass the rows of all keys that have more than a few through ``treat``, and leave the others as they are.
+
+    The keys are counted exactly, because texts fill a task long before a sample would show their key as heavy.
+    """
+    crowded = rows.groupBy(key).count().where(F.col("count") > _FEW_ROWS).select(key)
+    if not crowded.count():
+        return rows
+    crowded = store(crowded)
+    return attach(rows, crowded, [key], "left_anti").unionByName(treat(attach(rows, crowded, [key], "left_semi")))
+
+
 def memory_bytes(rows: DataFrame, column: str) -> int:
     """About how much memory all rows take, where one text or binary column is most of each."""
     return rows.agg(total(F.coalesce(F.octet_length(column), F.lit(0)) + _ROW_BYTES)).first()[0]

@@ -43,7 +43,7 @@ from cabrank.llm.arrays import (
 )
 from cabrank.llm.exchange import SHARD_BYTES, Entries, Tally, bucket_count, sharded
 from cabrank.llm.numbering import Numbering
-from cabrank.llm.staging import memory_bytes, store, workspace
+from cabrank.llm.staging import memory_bytes, store, treat_crowded, workspace
 
 # The range of the bytes that continue a character in UTF-8.
 _CONTINUATION_BYTES = (b"\x80", b"\xbf")
@@ -139,8 +139,9 @@ def _without(data: Column, spans: Column) -> Column:
 
 def _pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Cut the texts into short, overlapping pieces, such that every window lies in exactly one."""
-    texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
-    texts = texts.select(F.col("doc_id").cast("long"), _utf8().alias("bytes"))
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), _utf8().alias("bytes"))
+    # Repeats of a row change no span, but they would all go to the same merge.
+    texts = treat_crowded(texts, "doc_id", lambda rows: rows.distinct()).where(F.length("bytes") >= min_bytes)
     starts = F.sequence(F.lit(0).cast("long"), F.length("bytes") - min_bytes, F.lit(_PIECE_WINDOWS))
     piece = _slice(F.col("bytes"), F.col("start"), F.col("start") + _PIECE_WINDOWS + min_bytes - 1)
     return texts.withColumn("start", F.explode(starts)).select("doc_id", "start", piece.alias("bytes"))
@@ -182,7 +183,7 @@ class _Search:
         """Spans that are ``repeated``, and as new pieces the windows that are still undecided."""
         bytes_per_anchor = (self.window - self.anchor + 2) // 2
         labelled = pieces.withColumn("label", F.xxhash64("start", "doc_id"))
-        shards = sharded(labelled, ["label"], size, min(SHARD_BYTES, _SHARD_ANCHORS * bytes_per_anchor))
+        shards = sharded(labelled, size, min(SHARD_BYTES, _SHARD_ANCHORS * bytes_per_anchor))
         columns = {"copies": (np.add, np.uint32), "home": (np.minimum, np.uint64)}
         excerpts = Tally(columns, bucket_count(size / bytes_per_anchor)).run(
             shards, self._entries, self._excerpts, "home long, split boolean, doc_id long, start long, bytes binary"
