@@ -6,7 +6,9 @@ import math
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -58,6 +60,25 @@ def settings(spark: SparkSession, values: dict):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured(spark: SparkSession):
+    """After the block: the bytes that its jobs ``wrote`` and ``returned``, and the most shuffled ``task_rows``."""
+    context, group, work = spark.sparkContext, uuid4().hex, SimpleNamespace(wrote=0, returned=0, task_rows=0)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        for task in (tasks.apply(number).taskMetrics().get() for number in range(tasks.size())):
+            work.wrote += task.shuffleWriteMetrics().bytesWritten() + task.outputMetrics().bytesWritten()
+            work.returned += task.resultSize()
+            work.task_rows = max(work.task_rows, task.shuffleReadMetrics().recordsRead())
+
+
 class Interrupted(Exception):
     """Stands in for a crash."""
 
