@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import rounded
 from cabrank.functions.vectors import DISTANCE_DECIMALS
-from cabrank.operators.matrices import pack, row_dots, to_matrix
+from cabrank.operators.matrices import pack, row_dots, unpack
 from cabrank.operators.skew import lookup
-from cabrank.session import VECTOR_BLOCK_ROWS, VECTOR_LOOKUP_ROWS
+from cabrank.session import SHUFFLE_PARTITIONS, VECTOR_BLOCK_ROWS, VECTOR_LOOKUP_ROWS
 from cabrank.sources.files import materialize
+from cabrank.sources.vector_files import VectorFiles
 
 # This many pairs of vectors fit the CPU cache.
 _PAIRS_PER_PIECE = 128
 
+_ITEM = ("item_id", "vector")
+_TASKS_PER_BLOCK = 4
 _PAIRS_PER_TILE = 1_000_000
 _RIGHT_ITEMS_PER_LEFT = 20
 
@@ -28,26 +31,47 @@ _RIGHT_ITEMS_PER_LEFT = 20
 def with_pair_distance(pairs: DataFrame, items: DataFrame, left: str, right: str) -> DataFrame:
     """Add the rounded ``distance`` between the items ``left`` and ``right``; null if either is absent.
 
-    ``items`` has an ``item_id`` and a usable ``vector``, and may repeat rows. Up to a checked number
-    of items, the vectors are broadcast and only ids pass through the tasks. Beyond it, the rows are
-    cut into tiles, and a vector travels once to each tile that needs it instead of once per row.
+    ``items`` has an ``item_id`` and a usable ``vector``, and may repeat rows. The vectors are stored
+    once, in blocks, and only ids are shuffled to the tasks that read them. Where tasks cannot open the
+    scratch space, a vector travels to each tile of rows that needs it instead.
     """
-    items = items.select("item_id", "vector")
-    measure = _by_broadcast if items.count() <= VECTOR_LOOKUP_ROWS.of(pairs.sparkSession) else _by_tiles
+    items = items.select(*_ITEM)
+    measure = _by_blocks if VectorFiles.available(pairs.sparkSession) else _by_tiles
     measured = measure(pairs, items, [left, right])
     return measured.select(*pairs.columns, rounded("distance", DISTANCE_DECIMALS).alias("distance"))
 
 
-def _by_broadcast(pairs: DataFrame, items: DataFrame, ends: Sequence[str]) -> DataFrame:
-    table = items.toArrow()
-    shared = pairs.sparkSession.sparkContext.broadcast((table["item_id"], to_matrix(table["vector"])))
+def _by_blocks(pairs: DataFrame, items: DataFrame, ends: Sequence[str]) -> DataFrame:
+    """Rows are lined up by the two blocks that hold their items, so a task needs only two at a time."""
+    spark = pairs.sparkSession
+    for_all_cores = math.isqrt(4 * spark.sparkContext.defaultParallelism)
+    blocks = max(math.ceil(2 * items.count() / VECTOR_LOOKUP_ROWS.of(spark)), for_all_cores)
+    own, *both = (F.pmod(F.xxhash64(F.col(name).cast("string")), F.lit(blocks)) for name in ("item_id", *ends))
+    stored = VectorFiles.write(items.withColumn("block", own), "block")
+    columns, schema = pairs.columns, pairs.withColumn("distance", F.lit(None).cast("double")).schema
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for batch in batches:
+            _, starts, sizes = np.unique(batch["_tile"].to_numpy(), return_index=True, return_counts=True)
+            for rows in map(batch.slice, starts, sizes):
+                needed = {rows[side][0].as_py() for side in ("_low", "_high")}
+                held = {block: held[block] for block in needed & held.keys()}
+                held |= {block: _vectors_by_id(stored.read([block])) for block in needed - held.keys()}
+                distances = _distances([rows[end] for end in ends], held[min(needed)] | held[max(needed)])
+                yield rows.select(columns).append_column("distance", distances)
+
+    # Consecutive tiles share their higher block, so each task takes a run of them.
+    tiles = blocks * (blocks + 1) // 2
+    tasks = min(max(SHUFFLE_PARTITIONS.of(spark), _TASKS_PER_BLOCK * blocks), tiles)
+    tiled = pairs.withColumns({"_low": F.least(*both), "_high": F.greatest(*both)})
+    tiled = tiled.withColumn("_tile", F.expr("_high * (_high + 1) DIV 2 + _low"))
+    dealt = tiled.repartitionById(tasks, F.expr(f"int(_tile * {tasks} DIV {tiles})"))
+    return dealt.sortWithinPartitions("_tile").mapInArrow(measure, schema.toNullable())
 
-    @F.arrow_udf("double")
-    def distance(*sides: pa.Array) -> pa.Array:
-        ids, matrix = shared.value
-        return _distances([pc.index_in(side, ids) for side in sides], matrix)
 
-    return pairs.withColumn("distance", distance(*ends))
+def _vectors_by_id(batches: Iterable[pa.RecordBatch]) -> dict[object, bytes]:
+    return {item: vector for rows in batches for item, vector in zip(*(rows[name].to_pylist() for name in _ITEM))}
 
 
 def _by_tiles(pairs: DataFrame, items: DataFrame, ends: Sequence[str]) -> DataFrame:
@@ -66,18 +90,19 @@ def _by_tiles(pairs: DataFrame, items: DataFrame, ends: Sequence[str]) -> DataFr
     vectors = needs.join(packed.hint("merge"), "item_id")
 
     def measure(rows: pa.Table, own: pa.Table) -> pa.Table:
-        matrix, places = to_matrix(own["vector"]), [pc.index_in(rows[end], own["item_id"]) for end in ends]
-        return rows.select(columns).append_column("distance", _distances(places, matrix))
+        distances = _distances([rows[end] for end in ends], _vectors_by_id(own.to_batches()))
+        return rows.select(columns).append_column("distance", distances)
 
     return tiled.groupBy("_tile").cogroup(vectors.groupBy("tile")).applyInArrow(measure, schema.toNullable())
 
 
-def _distances(sides: Sequence[pa.Array], matrix: np.ndarray) -> pa.Array:
-    """The distances between the matrix rows that two columns name, where neither is null."""
-    known = pc.and_(*(side.is_valid() for side in sides)).to_numpy(zero_copy_only=False)
+def _distances(sides: Sequence[pa.Array], vectors: Mapping[object, bytes]) -> pa.Array:
+    """The distances between the packed vectors that two columns of ids name, where both are known."""
+    sides = [np.array([*map(vectors.get, side.to_pylist())], object) for side in sides]
+    known = np.logical_and(*(side.astype(bool) for side in sides))
     positions, distances = np.flatnonzero(known), np.zeros(len(known))
     for start in range(0, len(positions), _PAIRS_PER_PIECE):
         rows = positions[start : start + _PAIRS_PER_PIECE]
-        one, other = (matrix[side.take(rows).to_numpy()].astype(np.float64) for side in sides)
+        one, other = (unpack(side[rows]).astype(np.float64) for side in sides)
         distances[rows] = np.abs(1.0 - row_dots(one, other) / np.sqrt(row_dots(one, one) * row_dots(other, other)))
     return pa.array(distances, mask=~known)
