@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
@@ -15,7 +16,7 @@ from cabrank.sources.monthly import read_period
 from cabrank.sources.schemas import TRIPS
 from cabrank.sources.tables import Batches, Layout, Table
 from cabrank.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, crash_before_publishing, plan_of, settings, tuples
+from tests.support import assert_same_rows, crash_before_publishing, measured, plan_of, settings, tuples
 
 LAYOUT = Layout({"id": "int", "note": "string", "tens": "int"}, ("id",), "tens", {"note": "'-'", "tens": "id DIV 10"})
 
@@ -36,6 +37,17 @@ def test_rows_are_cast_and_defaults_filled(table):
     assert tuples(table.read(partitions=[1])) == [(10, "-", 1), (11, "-", 1)]
 
 
+@pytest.mark.parametrize("ordered", [False, True])
+def test_compaction_sorts_each_partition_in_a_task_of_its_own(spark, tmp_path, ordered):
+    table = Table(spark, str(tmp_path), replace(LAYOUT, ordered=ordered))
+    for first in (0, 1):
+        table.append(spark.range(first, 30, 2, 1))
+    with measured(spark) as work:
+        table.compact()
+    assert work.task_rows <= 10
+    assert ids(table) == list(range(30)) and len(table.read().inputFiles()) == 3
+
+
 def test_creating_again_changes_nothing_but_other_columns_are_refused(spark, table):
     table.create()
     assert table.version() == 1
