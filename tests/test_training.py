@@ -20,7 +20,7 @@ from cabrank.sources.inputs import read_input
 from cabrank.sources.warehouse import Warehouse
 from cabrank.streaming import jobs
 from tests.draws import Draws
-from tests.support import assert_same_rows, brute_force_auc, duckdb_result, tuples, write_input
+from tests.support import assert_same_rows, brute_force_auc, duckdb_result, measured, tuples, write_input
 
 QUICK = BoostingOptions(max_trees=40, depth=3, learning_rate=0.3, patience=18)
 
@@ -102,6 +102,13 @@ def test_model_survives_other_partitioning_and_the_loss_of_its_cache(spark, trai
     assert (again.train_losses, again.test_areas) == (trained.train_losses[:18], trained.test_areas[:18])
 
 
+def test_a_pass_returns_one_sum_however_many_partitions_there_are(spark):
+    with Shards(spark.range(0, 24, 1, 12), len) as shards, measured(spark) as work:
+        (totals,) = shards.sum(lambda rows: [np.full(50_000, float(rows))])
+    assert (totals == 24).all()
+    assert work.returned < 2 * totals.nbytes
+
+
 def test_one_class_gives_a_constant_model_and_no_rows_give_an_error(spark):
     rows, options = spark.range(9).selectExpr("id AS a", "1 AS label"), replace(QUICK, patience=1)
     result = train_classifier(rows, ["a"], "label", options)
