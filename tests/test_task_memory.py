@@ -1,8 +1,57 @@
 """The code that runs inside tasks, on one Arrow batch of as many vectors as Spark sends at a time."""
 
+import tracemalloc
+from unittest.mock import patch
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from cabrank.operators.matrices import pack, to_vectors
 from cabrank.operators.shards import Shards
+from cabrank.operators.vector_index import VectorIndex
 
 ROWS = 10_000
+BATCH_BYTES = ROWS * 384 * 4
+
+
+@pytest.fixture(scope="module")
+def vectors():
+    return to_vectors(np.random.default_rng(0).normal(size=(ROWS, 384)))
+
+
+@pytest.fixture(scope="module")
+def item(spark):
+    return spark.sql("SELECT 1 AS item_id, '' AS label, array_repeat(1F, 384) AS vector")
+
+
+@pytest.fixture(scope="module")
+def index(item, tmp_path_factory):
+    return VectorIndex.build(item, str(tmp_path_factory.mktemp("index")))
+
+
+@pytest.fixture
+def udfs(monkeypatch):
+    """The Python functions behind the Arrow UDFs that a test defines, by name."""
+    functions, arrow_udf = {}, F.arrow_udf
+
+    def noting(*arguments):
+        if callable(arguments[0]):
+            return arrow_udf(*arguments)
+        return lambda function: arrow_udf(functions.setdefault(function.__name__, function), *arguments)
+
+    monkeypatch.setattr(F, "arrow_udf", noting)
+    return functions
+
+
+def with_peak(function, *arguments):
+    """The result of a call, and the most bytes that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
 
 
 def test_a_full_batch_is_cached_as_several_shards(spark):
@@ -10,3 +59,9 @@ def test_a_full_batch_is_cached_as_several_shards(spark):
     with Shards(rows, len) as shards:
         sizes = shards.collect(int)
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 3
+
+
+def test_centre_distances_take_less_memory_than_their_batch(index, vectors, udfs):
+    index.describe()
+    distances, peak = with_peak(udfs["distance"], pack(vectors), pa.array([0] * ROWS))
+    assert len(distances) == ROWS and peak < BATCH_BYTES
