@@ -65,3 +65,12 @@ def test_centre_distances_take_less_memory_than_their_batch(index, vectors, udfs
     index.describe()
     distances, peak = with_peak(udfs["distance"], pack(vectors), pa.array([0] * ROWS))
     assert len(distances) == ROWS and peak < BATCH_BYTES
+
+
+def test_placing_new_vectors_takes_less_memory_than_their_batch(index, item, vectors):
+    with patch.object(type(item), "mapInArrow", autospec=True, side_effect=type(item).mapInArrow) as mapped:
+        index.update(item)
+    place = mapped.call_args.args[1]
+    batch = pa.record_batch({"item_id": range(ROWS), "label": [""] * ROWS, "digest": range(ROWS), "vector": vectors})
+    placed, peak = with_peak(pa.Table.from_batches, place([batch]))
+    assert placed["item_id"].to_pylist() == list(range(ROWS)) and peak < BATCH_BYTES
