@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.numbers import flag
 from cabrank.operators.embedding import Encoder, WordHashEncoder
-from cabrank.operators.matrices import directions, row_dots
+from cabrank.operators.matrices import directions, piecewise, row_dots
 from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.skew import lookup
 from cabrank.operators.zone_search import BOROUGH_RADIUS, RADIUS, searchable, with_examples
@@ -71,6 +71,7 @@ def zone_index_sync(spark: SparkSession, data_dir: Data, output_dir: str | None
     final = store.index().entries()
 
     @F.arrow_udf("double")
+    @piecewise
     def similarity(old: pa.Array, new: pa.Array) -> pa.Array:
         return pa.array(row_dots(directions(old), directions(new)))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cabrank.operators.matrices import pack, to_vectors
 from cabrank.operators.shards import Shards
 from cabrank.operators.vector_index import VectorIndex
+from cabrank.plans import zone_pipeline
 
 ROWS = 10_000
 BATCH_BYTES = ROWS * 384 * 4
@@ -74,3 +75,13 @@ def test_placing_new_vectors_takes_less_memory_than_their_batch(index, item, vec
     batch = pa.record_batch({"item_id": range(ROWS), "label": [""] * ROWS, "digest": range(ROWS), "vector": vectors})
     placed, peak = with_peak(pa.Table.from_batches, place([batch]))
     assert placed["item_id"].to_pylist() == list(range(ROWS)) and peak < BATCH_BYTES
+
+
+def test_comparing_old_and_new_vectors_takes_less_memory_than_their_batch(spark, data, index, vectors, udfs):
+    with patch.object(zone_pipeline, "warehouse_with_zones") as warehouse:
+        store = warehouse.return_value.zones
+        store.index.return_value = index
+        store.read.return_value = spark.sql("SELECT 1 AS zone_id, 1 AS delivery_id")
+        zone_pipeline.zone_index_sync(spark, data())
+    similarities, peak = with_peak(udfs["similarity"], pack(vectors), pack(vectors))
+    assert similarities.to_numpy() == pytest.approx(np.ones(ROWS)) and peak < BATCH_BYTES
