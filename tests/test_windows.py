@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cabrank.functions.times import DAY
 from cabrank.operators.timeline import with_totals_before
 from cabrank.operators.windows import Lag, Rolling, window_features
+from cabrank.session import SHUFFLE_PARTITIONS, WINDOW_TASK_ROWS
 from cabrank.sources.inputs import local_frame
-from tests.support import tuples
+from tests.support import measured, settings, tuples
 
 ORIGIN = datetime(1970, 1, 1)
 COLUMNS = {"key": "int", "time": "timestamp_ntz", "value": "double"}
@@ -61,6 +62,14 @@ def test_a_heavy_second_of_a_heavy_null_group_is_sliced_without_changing_results
     check(spark, crowd + others, 7, False, grouped)
 
 
+@pytest.mark.parametrize("groups", [100, 1], ids=["light", "heavy"])
+def test_more_rows_get_more_tasks_and_not_larger_ones(spark, as_if_large, groups):
+    rows = [(n % groups, n // 4, n % 5) for n in range(2000)]
+    with settings(spark, {SHUFFLE_PARTITIONS.key: 2, WINDOW_TASK_ROWS.key: 200}), measured(spark) as work:
+        check(spark, rows, 7, True, grouped=True)
+    assert work.task_rows < len(rows)
+
+
 def test_an_outlier_spoils_no_window_that_it_is_not_in(spark):
     rows = [(1, 0, 1e30), (1, 11, 0.25), (1, 12, 0.75)]
     found = window_features(frame(spark, rows), "time", [Rolling("mean", "value", 10)])
