@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cabrank.operators.embedding import embed
 from cabrank.operators.matrices import pack, to_vectors
 from cabrank.operators.shards import Shards
 from cabrank.operators.vector_index import VectorIndex
@@ -85,3 +86,9 @@ def test_comparing_old_and_new_vectors_takes_less_memory_than_their_batch(spark,
         zone_pipeline.zone_index_sync(spark, data())
     similarities, peak = with_peak(udfs["similarity"], pack(vectors), pack(vectors))
     assert similarities.to_numpy() == pytest.approx(np.ones(ROWS)) and peak < BATCH_BYTES
+
+
+def test_embedding_makes_no_spare_copies_of_its_batch(spark, udfs):
+    embed("text")
+    embedded, peak = with_peak(udfs["embedding"], pa.array([f"zone {n % 9000}" for n in range(ROWS)]))
+    assert embedded[:1000] == embedded[9000:] and peak - embedded.nbytes < BATCH_BYTES / 2
