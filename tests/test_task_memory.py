@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cabrank.operators.embedding import embed
 from cabrank.operators.matrices import pack, to_vectors
 from cabrank.operators.shards import Shards
+from cabrank.operators.shortlist import shortlist
 from cabrank.operators.vector_index import VectorIndex
 from cabrank.plans import zone_pipeline
 
@@ -92,3 +93,12 @@ def test_embedding_makes_no_spare_copies_of_its_batch(spark, udfs):
     embed("text")
     embedded, peak = with_peak(udfs["embedding"], pa.array([f"zone {n % 9000}" for n in range(ROWS)]))
     assert embedded[:1000] == embedded[9000:] and peak - embedded.nbytes < BATCH_BYTES / 2
+
+
+def test_searching_takes_less_memory_than_its_batch(vectors):
+    limits = {"radius": [2.0] * 100, "wanted": ["a"] * 100, "cells": [[0]] * 100}
+    queries = pa.table({"query_id": range(100), "query_vector": vectors[::100], **limits})
+    items = pa.record_batch({"item_id": range(ROWS), "vector": vectors, "label": ["a"] * ROWS, "cell": [0] * ROWS})
+    found, peak = with_peak(shortlist, queries, [items], 1)
+    assert found["item_id"].to_pylist() == list(range(0, ROWS, 100)) and set(found["matches"].to_pylist()) == {ROWS}
+    assert peak < BATCH_BYTES
