@@ -8,15 +8,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cabrank.operators.clustering import _draw_lots
 from cabrank.operators.embedding import embed
-from cabrank.operators.matrices import pack, to_vectors
+from cabrank.operators.matrices import pack, pieces, to_vectors
 from cabrank.operators.shards import Shards
 from cabrank.operators.shortlist import shortlist
 from cabrank.operators.vector_index import VectorIndex
-from cabrank.plans import zone_pipeline
+from cabrank.plans import indexing, zone_pipeline
+from tests.support import settings
 
 ROWS = 10_000
 BATCH_BYTES = ROWS * 384 * 4
+ARROW_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +105,42 @@ def test_searching_takes_less_memory_than_its_batch(vectors):
     found, peak = with_peak(shortlist, queries, [items], 1)
     assert found["item_id"].to_pylist() == list(range(0, ROWS, 100)) and set(found["matches"].to_pylist()) == {ROWS}
     assert peak < BATCH_BYTES
+
+
+@pytest.fixture
+def no_long_batches(spark, monkeypatch):
+    """Sends all rows to one task, which fails if it is handed more than 2 MB of them at once."""
+
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 2e6:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield from pieces([batch])
+
+    for module in ("matrices", "shards", "shortlist", "vector_index"):
+        monkeypatch.setattr(f"cabrank.operators.{module}.pieces", checked)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        yield
+
+
+@pytest.fixture(scope="module")
+def zones(vectors):
+    return [{"zone_id": n, "embedding": vector} for n, vector in enumerate(vectors[:2000].to_pylist())]
+
+
+def test_building_an_index_hands_tasks_short_batches(spark, data, zones, no_long_batches):
+    described = indexing.ann_index_build(spark, data(zones=zones)).collect()
+    assert sorted(row.zone_id for row in described) == list(range(len(zones)))
+    assert spark.conf.get(ARROW_LIMIT, None) is None
+
+
+@pytest.mark.parametrize("limit", ["16k", "32m"])
+def test_the_sessions_own_batch_limit_is_kept(spark, index, limit):
+    with settings(spark, {ARROW_LIMIT: limit}):
+        index.describe()
+        assert spark.conf.get(ARROW_LIMIT) == limit
+
+
+def test_drawn_directions_do_not_keep_their_shard_alive():
+    drawn = _draw_lots(0.1, 42, np.random.default_rng(0).normal(size=(200, 384)).astype(np.float32))
+    assert drawn and all(row.flags.owndata for row in drawn.values())
