@@ -15,7 +15,8 @@ from cabrank.operators.search import NEIGHBOURS, nearest
 from cabrank.operators.vector_index import EXHAUSTIVE, VectorIndex
 from cabrank.operators.zone_search import BOROUGH_RADIUS, RADIUS, answers, searchable, vector_queries, zone_items
 from cabrank.operators.zones import distinct_zones, newest_deliveries
-from cabrank.sources.files import files_state, scratch_folder
+from cabrank.session import short_batches
+from cabrank.sources.files import files_state, materialize, scratch_folder
 from cabrank.sources.inputs import Data, local_frame, read_input
 from cabrank.sources.warehouse import stored_zones, vector_size
 
@@ -74,7 +75,8 @@ def ann_index_update(spark: SparkSession, data_dir: Data, output_dir: str | None
     boroughs = distinct_zones(read_input(spark, data_dir, "zones"), "borough")
     delivered = newest_deliveries(read_input(spark, data_dir, "vector_feed")).join(boroughs, "zone_id")
     index.update(zone_items(delivered))
-    return answers(index.search(_queries(spark, data_dir)))
+    with short_batches(spark):
+        return materialize(answers(index.search(_queries(spark, data_dir))))
 
 
 def zone_neighbours(

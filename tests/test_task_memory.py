@@ -1,6 +1,7 @@
 """The code that runs inside tasks, on one Arrow batch of as many vectors as Spark sends at a time."""
 
 import tracemalloc
+from datetime import datetime
 from unittest.mock import patch
 
 import numpy as np
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from cabrank.operators.clustering import _draw_lots
 from cabrank.operators.embedding import embed
-from cabrank.operators.matrices import pack, pieces, to_vectors
+from cabrank.operators.matrices import pack, pieces, to_vectors, unit_rows
+from cabrank.operators.probing import Prober
 from cabrank.operators.shards import Shards
 from cabrank.operators.shortlist import shortlist
-from cabrank.operators.vector_index import VectorIndex
+from cabrank.operators.vector_index import MAX_CELLS, VectorIndex
 from cabrank.plans import indexing, zone_pipeline
 from tests.support import settings
 
@@ -144,3 +146,19 @@ def test_the_sessions_own_batch_limit_is_kept(spark, index, limit):
 def test_drawn_directions_do_not_keep_their_shard_alive():
     drawn = _draw_lots(0.1, 42, np.random.default_rng(0).normal(size=(200, 384)).astype(np.float32))
     assert drawn and all(row.flags.owndata for row in drawn.values())
+
+
+def test_updating_an_index_hands_tasks_short_batches(spark, data, zones, vectors, no_long_batches):
+    new = vectors[-len(zones) :].to_pylist()
+    day = datetime(2015, 1, 1)
+    feed = [{"delivery_id": n, "encoded_at": day, "zone_id": n, "embedding": vector} for n, vector in enumerate(new)]
+    searches = [{"search_id": 1, "asked_at": day, "query_vector": new[7]}]
+    found = indexing.ann_index_update(spark, data(zones=zones, vector_feed=feed, zone_searches=searches)).collect()
+    assert len(found) == 5 and (1, 7, 1, 0.0) in found
+
+
+def test_choosing_among_the_most_cells_takes_less_memory_than_a_batch(spark, udfs):
+    centres = unit_rows(np.random.default_rng(0).normal(size=(MAX_CELLS, 16)))
+    Prober(spark.sparkContext.broadcast(centres), np.full(MAX_CELLS, 5), 0.1).cells(5, "vector", F.lit(0.0))
+    cells, peak = with_peak(udfs["probe"], to_vectors(centres[:300]), pa.array([0.0] * 300))
+    assert cells.to_pylist() == [[cell] for cell in range(300)] and peak < BATCH_BYTES
